@@ -12,12 +12,30 @@ from tallyhouse.storage.scratch import materialize
 
 def main_profiles(customers: DataFrame) -> DataFrame:
     """Each main customer's ``customerid`` with its identifying fields, cleaned for comparing."""
-    return _profiles(customers, "customerid", "companyname", "postalcode", "phone")
+    return customers.select(
+        "customerid",
+        cleaned("companyname").alias("name"),
+        F.col("companyname").alias("name_as_typed"),
+        cleaned("contactname").alias("contact"),
+        cleaned("address").alias("address"),
+        cleaned("city").alias("city"),
+        cleaned("postalcode").alias("postcode"),
+        phone_digits("phone").alias("phone"),
+    )
 
 
 def branch_profiles(customers: DataFrame) -> DataFrame:
-    """Each branch customer's ``branch_id`` with the same fields as ``main_profiles``, repeats removed."""
-    return _profiles(customers, "id AS branch_id", "company", "zip_postal_code", "business_phone").distinct()
+    """Each branch customer's ``branch_id`` with the same fields. Rows that share an id must be copies."""
+    in_main_layout = customers.dropDuplicates(["id"]).selectExpr(
+        "id AS customerid",
+        "company AS companyname",
+        "concat_ws(' ', first_name, last_name) AS contactname",
+        "address",
+        "city",
+        "zip_postal_code AS postalcode",
+        "business_phone AS phone",
+    )
+    return main_profiles(in_main_layout).withColumnRenamed("customerid", "branch_id")
 
 
 def match_candidates(main: DataFrame, branch: DataFrame) -> DataFrame:
@@ -57,14 +75,3 @@ def identity_clusters(main: DataFrame, branch: DataFrame) -> DataFrame:
     return spread_join(clustered, followers, ["cluster_id"], "left").selectExpr(
         "record_id", "cluster_id", "1 + coalesce(followers, 0) AS cluster_size"
     )
-
-
-def _profiles(customers: DataFrame, key: str, name: str, postcode: str, phone: str) -> DataFrame:
-    return customers.select(
-        F.expr(key),
-        cleaned(name).alias("name"),
-        cleaned("address").alias("address"),
-        cleaned("city").alias("city"),
-        cleaned(postcode).alias("postcode"),
-        phone_digits(phone).alias("phone"),
-    )

@@ -1,40 +1,52 @@
-"""Learning which main customer a branch customer is, from the orders that both systems booked."""
+"""Learning which main customer a branch customer is, from the orders that both systems booked.
 
+``main`` and ``branch`` are the customer profiles of ``tallyhouse.matching.customers``.
+"""
+
+import math
 from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import edit_similarity
 from tallyhouse.models.training import fit_and_save, with_probability
+from tallyhouse.operators.consolidate import keep_first
 from tallyhouse.operators.skew import spread_join
+from tallyhouse.storage.scratch import materialize
+
+FIELDS = ("name", "name_as_typed", "contact", "address", "city", "postcode", "phone")
 
-FIELDS = ("name", "address", "city", "postcode", "phone")
+# Overall likeness tells one business from another. The number of edits tells apart the registrations of
+# one business, which differ by a character or two.
+_LIKENESS_FIELDS = ("name", "address", "city")
+_EDIT_FIELDS = ("name", "name_as_typed", "contact", "phone")
+FEATURES = (*(f"{field}_likeness" for field in _LIKENESS_FIELDS), *(f"{field}_nearness" for field in _EDIT_FIELDS))
 
-# Values that can bring two records together. The two ends of a name let it survive a typing error.
+# Values that can bring two records together.
 CLUES = {
     "name": "name",
+    "name_start": "left(name, 8)",
     "address": "address",
-    "phone": "phone",
     "place": "postcode || ' ' || city",
-    "name_start": "left(name, 8)",
+    "phone": "phone",
 }
 
 # A value that more main customers share than this does not single out a business.
 DISTINCTIVE_WITHIN = 10
 
-FEATURES = (*(f"{field}_similarity" for field in FIELDS), "same_name", "same_phone")
+_PAIRS_PER_TASK = 100_000
 
 
 def known_pairs(main_orders: DataFrame, branch_orders: DataFrame, main_customers: DataFrame) -> DataFrame:
     """``branch_id`` and ``known_customerid`` where all doubly booked orders point to one main customer."""
     bookings = branch_orders.selectExpr("orderid", "customerid AS branch_id").dropna().distinct()
-    seen = spread_join(bookings, main_orders.select("orderid", "customerid"), ["orderid"]).drop("orderid").distinct()
+    both = spread_join(bookings, main_orders.select("orderid", "customerid"), ["orderid"])
     return (
-        spread_join(seen, main_customers.select("customerid"), ["customerid"], "semi")
+        spread_join(both.drop("orderid").distinct(), main_customers.select("customerid"), ["customerid"], "semi")
         .groupBy("branch_id")
         .agg(F.expr("if(count(1) = 1, min(customerid), NULL) AS known_customerid"))
         .dropna()
@@ -42,67 +54,73 @@ def known_pairs(main_orders: DataFrame, branch_orders: DataFrame, main_customers
 
 
 def candidate_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
-    """The pairs of profiles that share a distinctive clue, each with the ``FEATURES`` of its likeness.
+    """The pairs of ``branch_id`` and ``customerid`` whose profiles share a distinctive clue.
 
-    Every combination of clues is a block. A value that is common by itself, such as a head office's phone,
-    is thus split by the other clues until it is distinctive. Main customers who agree in every field
-    cannot be told apart, and the one with the smallest id stands for them all.
+    Every combination of clues is a block, and so is the whole profile. A value that is common by itself,
+    such as a head office's phone, is thus split by the other clues until it is distinctive. Main customers
+    who agree in every field cannot be told apart, and the one with the smallest id stands for them all.
     """
-    distinct_main = main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid"))
-    main_blocks = _blocks(distinct_main, "customerid")
-    distinctive = main_blocks.groupBy("block").count().where(F.col("count") <= DISTINCTIVE_WITHIN).select("block")
-    wanted = spread_join(_blocks(branch, "branch_id"), distinctive, ["block"], "semi")
-    pairs = spread_join(wanted, main_blocks, ["block"]).select("branch_id", "customerid").distinct()
-    pairs = pairs.join(branch.select("branch_id", F.struct(*FIELDS).alias("branch")), "branch_id")
-    pairs = spread_join(pairs, distinct_main.select("customerid", F.struct(*FIELDS).alias("main")), ["customerid"])
-    # A field that either record lacks speaks neither for nor against the pair.
-    likeness = [F.coalesce(edit_similarity(f"main.{field}", f"branch.{field}"), F.lit(0.5)) for field in FIELDS]
-    equality = [F.expr(f"double((main.{field} = branch.{field}) IS TRUE)") for field in ("name", "phone")]
-    return pairs.select(
-        "branch_id", "customerid", *(feature.alias(name) for feature, name in zip(likeness + equality, FEATURES))
-    )
+    main_blocks = _blocks(main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid")), "customerid")
+    common = main_blocks.groupBy("block").count().where(F.col("count") > DISTINCTIVE_WITHIN).select("block")
+    wanted = spread_join(_blocks(branch, "branch_id"), common, ["block"], "anti")
+    return spread_join(wanted, main_blocks, ["block"]).select("branch_id", "customerid").distinct()
+
+
+def compare(pairs: DataFrame, main: DataFrame, branch: DataFrame) -> DataFrame:
+    """Add the ``FEATURES`` to pairs of ids. A field that either record lacks gets a middling value."""
+    both = pairs.join(branch.select("branch_id", F.struct(*FIELDS).alias("branch")), "branch_id")
+    both = spread_join(both, main.select("customerid", F.struct(*FIELDS).alias("main")), ["customerid"])
+    features = [
+        *(F.coalesce(edit_similarity(f"main.{f}", f"branch.{f}"), F.lit(0.5)) for f in _LIKENESS_FIELDS),
+        *(F.expr(f"1 / (1 + coalesce(levenshtein(main.{f}, branch.{f}), 3))") for f in _EDIT_FIELDS),
+    ]
+    return both.select(*pairs.columns, *(feature.alias(name) for feature, name in zip(features, FEATURES)))
 
 
-def train(candidates: DataFrame, known: DataFrame, output_dir: str) -> PipelineModel | None:
-    """Fit and save a classifier of pairs. The other candidates of a known customer are its wrong examples.
+def train(known: DataFrame, main: DataFrame, branch: DataFrame, output_dir: str) -> PipelineModel | None:
+    """Fit and save a classifier that tells known pairs from the same customers paired with strangers.
 
-    There is no model unless both right and wrong examples exist.
+    Each branch customer's stranger is the partner of the next one in a pseudo-random order. There is no
+    model unless the known pairs cover at least two main customers.
     """
-    examples = candidates.join(known, "branch_id").withColumn("label", F.expr("double(customerid = known_customerid)"))
-    if examples.select("label").distinct().count() < 2:
+    pairs, partners = known.select(F.count("*"), F.count_distinct("known_customerid")).first()
+    if partners < 2:
         return None
+    shuffled = F.xxhash64("branch_id")
+    queue = Window.partitionBy(F.pmod(shuffled, F.lit(math.ceil(pairs / _PAIRS_PER_TASK)))).orderBy(shuffled)
+    examples = (
+        known.withColumn("stranger", F.lead("known_customerid").over(queue))
+        .selectExpr("*", "explode(array(known_customerid, nullif(stranger, known_customerid))) AS customerid")
+        .selectExpr("branch_id", "customerid", "double(customerid = known_customerid) AS label")
+    )
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(maxIter=30, regParam=1e-2, tol=1e-4),
     ]
-    return fit_and_save(Pipeline(stages=stages), examples, output_dir)
+    return fit_and_save(Pipeline(stages=stages), materialize(compare(examples, main, branch)), output_dir)
 
 
-def best_matches(model: PipelineModel | None, candidates: DataFrame) -> DataFrame:
-    """Each branch customer's likeliest candidate, if it is more likely than not that main knows them.
+def best_matches(model: PipelineModel | None, compared: DataFrame) -> DataFrame:
+    """Each branch customer's likeliest candidate, if it is more likely than not to be the same business.
 
-    A business that main registered twice divides the probability, so the candidates' scores are added up
-    for that decision. Without a model, the score is the mean of the features.
+    Without a model, the score is the mean of the features.
     """
     if model is None:
-        scored = candidates.withColumn("score", F.expr(f"({' + '.join(FEATURES)}) / {len(FEATURES)}"))
+        scored = compared.withColumn("score", F.expr(f"({' + '.join(FEATURES)}) / {len(FEATURES)}"))
     else:
-        scored = with_probability(model, candidates, "score")
-    return (
-        scored.groupBy("branch_id")
-        .agg(F.expr("min(struct(-score, customerid, score)) AS best"), F.sum("score").alias("any_candidate"))
-        .where("any_candidate >= 0.5")
-        .selectExpr("branch_id", "best.customerid AS matched_customerid", "best.score")
-    )
+        scored = with_probability(model, compared, "score")
+    best = keep_first(scored, ["branch_id"], [F.desc("score"), "customerid"])
+    return best.where("score >= 0.5").selectExpr("branch_id", "customerid AS matched_customerid", "score")
 
 
 def _blocks(profiles: DataFrame, key: str) -> DataFrame:
-    """One row per profile and combination of clues that it has in full."""
+    """One row for each combination of clues that a profile has in full, and one for the whole profile."""
     subsets = [subset for size in range(1, len(CLUES) + 1) for subset in combinations(CLUES, size)]
-    blocks = ", ".join(
+    blocks = [
         f"if({' OR '.join(f'{clue} IS NULL' for clue in subset)}, NULL, xxhash64({number}, {', '.join(subset)}))"
         for number, subset in enumerate(subsets)
         if not {"name", "name_start"} <= set(subset)
-    )
-    clues = profiles.selectExpr(key, *(f"{expression} AS {clue}" for clue, expression in CLUES.items()))
-    return clues.selectExpr(key, f"explode(array({blocks})) AS block").dropna()
+    ]
+    clues = profiles.withColumns({clue: F.expr(expression) for clue, expression in CLUES.items()})
+    whole = f"xxhash64({', '.join(FIELDS)})"
+    return clues.selectExpr(key, f"explode(array({whole}, {', '.join(blocks)})) AS block").dropna()

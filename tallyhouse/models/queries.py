@@ -118,9 +118,9 @@ def customer_match_model(spark: SparkSession, source_dir: str, output_dir: str |
         customer_links.known_pairs(sources["main_orders"], sources["branch_orders"], sources["main_customers"]),
     ]
     main, branch, known = in_parallel(spark, materialize, inputs)
-    candidates = materialize(customer_links.candidate_pairs(main, branch))
     is_held_out = F.col("branch_id") % 2 != 0
-    model = customer_links.train(candidates, known.where(~is_held_out), output_dir)
+    model = customer_links.train(known.join(branch, "branch_id", "semi").where(~is_held_out), main, branch, output_dir)
+    candidates = customer_links.compare(customer_links.candidate_pairs(main, branch), main, branch)
     matches = customer_links.best_matches(model, candidates)
     mapping = branch.select("branch_id").join(known, "branch_id", "left").join(matches, "branch_id", "left")
     mapping = save(mapping, "CustomerKeyMapping", output_dir)
