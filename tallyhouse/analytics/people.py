@@ -32,12 +32,12 @@ def team_sales(fact: DataFrame, employees: DataFrame) -> DataFrame:
     """Each employee's own sales and those of everyone who reports to them, directly or not."""
     sales = fact.groupBy(F.col("EmployeeID").alias("employeeid")).agg(F.sum("SalesAmount").alias("sales"))
     nodes = employees.join(sales, "employeeid", "left").selectExpr(
-        "employeeid AS node", "reportsto AS parent", "double(coalesce(sales, 0)) AS value"
+        "employeeid AS node", "reportsto AS parent", "CAST(coalesce(sales, 0) AS decimal(37,8)) AS value"
     )
     return roll_up(nodes).selectExpr(
         "node AS employeeid",
         "size AS team_size",
         "int(depth) AS team_depth",
-        "value AS own_sales",
-        "total AS team_sales",
+        "double(value) AS own_sales",
+        "double(total) AS team_sales",
     )

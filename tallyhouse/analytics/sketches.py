@@ -86,8 +86,11 @@ def best_sellers(raw_lines: DataFrame, min_share: float, tolerance: float) -> Da
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(productid, {tracked}) AS summary"), F.count("*").alias("lines"))
     )
-    merged = groups.selectExpr(f"approx_top_k_combine(summary, {tracked}) AS summary", "sum(lines) AS total_lines")
-    estimates = merged.where("total_lines > 0").selectExpr(
+    # Grouping by a constant gives no row for no lines; Spark cannot merge zero summaries.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.sum("lines").alias("total_lines")
+    )
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(summary, {most_reported})) AS (productid, approx_lines)", "total_lines"
     )
     return estimates.where(F.col("approx_lines") >= F.col("total_lines") * (min_share - tolerance / 2))

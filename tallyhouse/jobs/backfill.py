@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import key_month
 from tallyhouse.operators.columns import is_one_of, union_all
+from tallyhouse.operators.skew import matching
 from tallyhouse.plans.schemas import FACT, FACT_SCHEMA
 from tallyhouse.plans.star import Star
 from tallyhouse.sources.catalog import Catalog, entered_between
@@ -35,17 +36,11 @@ class MonthlyFact:
         value or in how often they occur. The files of all other months stay as they are.
         """
         late = entered_between(sources, start=since).values()
-        orders = materialize(union_all(table.selectExpr("orderid AS late_order") for table in late).distinct())
-
-        def of_late_orders(rows: DataFrame, how: str = "semi") -> DataFrame:
-            return rows.join(orders, F.expr("orderid <=> late_order"), how)
-
-        rebuilt = materialize(
-            Star({name: of_late_orders(table) for name, table in entered_between(sources).items()}).fact
-        )
-        months = _months_that_differ(of_late_orders(self.read()), rebuilt)
+        orders = materialize(union_all(table.select("orderid") for table in late).distinct())
+        rebuilt = materialize(Star(sources).fact_of(orders))
+        months = _months_that_differ(matching(self.read(), orders), rebuilt)
         if months:
-            untouched = of_late_orders(self._table.read_parts(months), "anti")
+            untouched = matching(self._table.read_parts(months), orders, "anti")
             renewed = rebuilt.where(is_one_of(key_month("OrderDateKey"), months))
             self._table.replace(untouched.unionByName(renewed), months)
         return months

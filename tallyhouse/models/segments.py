@@ -16,6 +16,7 @@ from tallyhouse.storage.scratch import materialize
 # k-means settles in a local optimum, so it is started several times and the tightest result is kept.
 STARTS = 3
 CUSTOMERS_PER_TASK = 500_000
+MIN_TASKS = 8
 
 
 def customer_measures(fact: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def assign_segments(customers: DataFrame, count: int) -> DataFrame:
     if size == 0:
         return customers.selectExpr("*", "CAST(NULL AS array<double>) AS point", "int(NULL) AS segment")
     # k-means draws its start from the rows as they lie, so they are laid out by their content alone.
-    laid_out = customers.repartition(math.ceil(size / CUSTOMERS_PER_TASK), "customerid")
+    laid_out = customers.repartition(max(MIN_TASKS, math.ceil(size / CUSTOMERS_PER_TASK)), "customerid")
     axes = F.expr("array(double(recency_days), ln(order_count), log1p(greatest(sales, 0)))")
     measured = laid_out.sortWithinPartitions("customerid").withColumn("measures", array_to_vector(axes))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)

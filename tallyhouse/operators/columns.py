@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 @cache
 def struct_of(schema: str) -> StructType:
     """Parse a schema written as ``name type, name type``. Needs an active session."""
-    return StructType.fromDDL(schema)
+    return StructType.fromDDL(schema) if schema else StructType()
 
 
 def quoted(name: str) -> str:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import quoted
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.skew import HotKeys
 
 # Which source a stacked row came from: 0 for the primary, 1 for the secondary.
 SOURCE_RANK = "source_rank"
@@ -30,14 +31,24 @@ def stack(primary: DataFrame, secondary: DataFrame | None) -> DataFrame:
     return stacked.unionByName(aligned, allowMissingColumns=True)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]) -> DataFrame:
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], hot: HotKeys | None = None
+) -> DataFrame:
     """Keep one whole row per key: the first by ``precedence``. Null keys equal each other.
 
-    A name in ``precedence`` sorts ascending with nulls last. Each task drops its own losers before the
-    shuffle, so a key with very many rows sends one row per task.
+    A name in ``precedence`` sorts ascending with nulls last. Each task sorts its rows and drops its own
+    losers before the shuffle, so a key with very many rows sends one row per task.
+
+    Where nearly all keys are unique that extra sort is wasted. Given the ``hot`` values of one key column,
+    only their rows get it. The others are shuffled by that column alone and stay partitioned by it.
     """
     order = [F.asc_nulls_last(quoted(item)) if isinstance(item, str) else item for item in precedence]
-    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+    if hot is None:
+        return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+    ordinary, crowded = hot.split(rows)
+    is_repeat = F.lag(F.lit(True), 1, False).over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
+    firsts = ordinary.repartition(hot.column).withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
+    return firsts.unionByName(keep_first(crowded, keys, precedence)) if hot else firsts
 
 
 def consolidate(
@@ -45,18 +56,20 @@ def consolidate(
     secondary: DataFrame | None,
     keys: Sequence[str],
     precedence: Sequence[Column | str] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Stack two tables and keep one whole row per key, the primary's before the secondary's.
 
     Within a source ``precedence`` decides, by default all other columns from left to right. Without a
-    secondary there is nothing to merge, and the primary comes back as it is, repeats included.
+    secondary there is nothing to merge, and the primary comes back as it is, repeats included. For ``hot``
+    see ``keep_first``.
     """
     if secondary is None:
         return primary
     stacked = stack(primary, secondary)
     if precedence is None:
         precedence = [name for name in stacked.columns if name not in (*keys, SOURCE_RANK)]
-    return keep_first(stacked, keys, [SOURCE_RANK, *precedence]).drop(SOURCE_RANK)
+    return keep_first(stacked, keys, [SOURCE_RANK, *precedence], hot).drop(SOURCE_RANK)
 
 
 def consolidation_counts(primary: DataFrame, secondary: DataFrame | None, keys: Sequence[str]) -> DataFrame:

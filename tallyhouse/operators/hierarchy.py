@@ -32,11 +32,10 @@ def _sum_descendants(nodes: DataFrame) -> tuple[DataFrame, int]:
     teams = materialize(
         nodes.selectExpr("*", "parent AS ancestor", "1L AS size", "value AS total", "0L AS depth")
     )
+    value_type = dict(nodes.dtypes)["value"]
     span, reached_before = 1, None
     while True:
-        handed_up = teams.groupBy(F.col("ancestor").alias("node")).agg(
-            F.expr("sum(size) AS more_size"), F.expr("sum(total) AS more_total"), F.expr("max(depth) AS deepest")
-        )
+        handed_up = _handed_to(teams, "ancestor")
         further = teams.selectExpr("node AS ancestor", "ancestor AS further")
         doubled = spread_join(teams, further, ["ancestor"], "left").join(handed_up, "node", "left")
         teams, reached = materialize_counting(
@@ -44,7 +43,7 @@ def _sum_descendants(nodes: DataFrame) -> tuple[DataFrame, int]:
                 *nodes.columns,
                 "further AS ancestor",
                 "size + coalesce(more_size, 0) AS size",
-                "total + coalesce(more_total, 0) AS total",
+                f"CAST(total + coalesce(more_total, 0) AS {value_type}) AS total",
                 f"coalesce(deepest + {span}, depth) AS depth",
                 "more_size IS NOT NULL AS reached",
             ),
@@ -55,21 +54,26 @@ def _sum_descendants(nodes: DataFrame) -> tuple[DataFrame, int]:
         span, reached_before = span * 2, reached
 
 
+def _handed_to(teams: DataFrame, receiver: str) -> DataFrame:
+    """The sums that each node receives. Keeping the values' type stops decimals from shedding places."""
+    return teams.groupBy(F.col(receiver).alias("node")).agg(
+        F.sum("size").alias("more_size"),
+        F.sum("total").cast(teams.schema["value"].dataType).alias("more_total"),
+        F.max("depth").alias("deepest"),
+    )
+
+
 def _close_cycles(teams: DataFrame) -> DataFrame:
     """The teams of the nodes on cycles: each has its whole cycle and every tree that hangs from it."""
     on_cycle = teams.where("reached").select("node", "parent", "value")
-    subtrees = (
-        teams.where("NOT reached")
-        .groupBy(F.col("parent").alias("node"))
-        .agg(F.expr("sum(size) AS size"), F.expr("sum(total) AS total"), F.expr("max(depth) + 1 AS depth"))
-    )
+    subtrees = _handed_to(teams.where("NOT reached"), "parent")
     rings = _walk_cycles(
         on_cycle.join(subtrees, "node", "left").selectExpr(
             "node",
             "value",
-            "1 + coalesce(size, 0) AS own_size",
-            "value + coalesce(total, 0) AS own_total",
-            "coalesce(depth, 0) AS own_depth",
+            "1 + coalesce(more_size, 0) AS own_size",
+            "value + coalesce(more_total, 0) AS own_total",
+            "coalesce(deepest + 1, 0) AS own_depth",
             "parent AS ancestor",
         )
     )

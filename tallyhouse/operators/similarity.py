@@ -14,11 +14,11 @@ MAX_EDITS = 2
 SEGMENTS = 5
 CROWDED_BUCKET = 200
 
-# Two sets with a similarity of 0.7 share at least one of 48 signatures of 6 elements 99 times in 100.
-# Small sets rarely agree on six elements, so they carry signatures of three as well.
-BANDS = 48
-BAND_WIDTH = 6
-SMALL_BAND_WIDTH = 3
+# A set's signatures are its first and its last six elements in each of 24 random orders. Two sets with a
+# similarity of 0.7 share one 99 times in 100. Small sets rarely agree on six, so they add signatures of three.
+ORDERS = 24
+WIDTH = 6
+SMALL_WIDTH = 3
 SMALL_SET = 16
 
 
@@ -108,14 +108,14 @@ def trigram_similarity_join(left: DataFrame, right: DataFrame, min_similarity: f
 
 
 def _min_hashes(texts: DataFrame, name: str) -> DataFrame:
-    """Per distinct text and band, a hash of the trigrams that come first in that band's random order."""
+    """One row per distinct text and signature."""
 
-    def signature(width: int) -> Column:
-        return F.xxhash64(F.slice("shuffled", 1, width))
+    def both_ends(width: int) -> list[Column]:
+        return [F.xxhash64(F.slice("shuffled", 1, width)), F.xxhash64(F.slice(F.reverse("shuffled"), 1, width))]
 
     sets = before_fan_out(texts.select("text"), "text").distinct().withColumn("grams", trigrams("text"))
-    banded = sets.where("length(text) >= 3").select("*", F.explode(F.lit(list(range(BANDS)))).alias("band"))
-    shuffled = banded.selectExpr("text", "sort_array(transform(grams, gram -> xxhash64(band, gram))) AS shuffled")
-    small = F.when(F.size("shuffled") <= SMALL_SET, signature(SMALL_BAND_WIDTH))
-    signatures = F.explode(F.array(signature(BAND_WIDTH), small)).alias("signature")
+    seeded = sets.where("length(text) >= 3").selectExpr("*", f"explode(sequence(1, {ORDERS})) AS seed")
+    shuffled = seeded.selectExpr("text", "sort_array(transform(grams, gram -> xxhash64(seed, gram))) AS shuffled")
+    small = [F.when(F.size("shuffled") <= SMALL_SET, signature) for signature in both_ends(SMALL_WIDTH)]
+    signatures = F.explode(F.array(*both_ends(WIDTH), *small)).alias("signature")
     return shuffled.select(F.col("text").alias(name), signatures).dropna()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import is_one_of, union_all
+from tallyhouse.operators.columns import is_one_of, quoted, union_all
 
 HOT_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
@@ -24,7 +24,12 @@ class HotKeys:
     """
 
     column: str
-    values: tuple = ()
+    values: tuple
+
+    @classmethod
+    def none(cls, column: str) -> "HotKeys":
+        """The statement that no value of the column is hot."""
+        return cls(column, ())
 
     @classmethod
     def find(cls, column: str, *tables: DataFrame, min_rows: int = HOT_ROWS) -> "HotKeys":
@@ -65,3 +70,12 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """
     spread = F.hash(*keys).alias("_spread")
     return left.select("*", spread).join(right.select("*", spread), [*keys, "_spread"], how).drop("_spread")
+
+
+def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose values in the columns of ``keys`` occur there; with ``"anti"``, all other rows.
+
+    Nulls match each other. Hot keys among the rows can be split, for the same reason as in ``spread_join``.
+    """
+    same = " AND ".join(f"found.{quoted(name)} <=> wanted.{quoted(name)}" for name in keys.columns)
+    return rows.alias("found").join(keys.alias("wanted"), F.expr(same), how)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import first_present, union_all
 from tallyhouse.operators.consolidate import SOURCE_RANK, consolidate, consolidation_counts, keep_first, stack
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.schemas import BRANCH, MAIN
 
@@ -53,7 +54,9 @@ def consolidated(tables: Catalog, name: str) -> DataFrame:
     if branch is None or not shared.keys:
         return stack(main, branch).drop(SOURCE_RANK)
     precedence = [column for column in shared.precedence if column in main.columns + branch.columns]
-    return consolidate(main, branch, shared.keys, precedence)
+    # Looking for hot orders costs a light scan, and spares the largest table a sort.
+    hot = HotKeys.find("orderid", stack(main, branch)) if shared.keys == LINE_KEY else None
+    return consolidate(main, branch, shared.keys, precedence or None, hot)
 
 
 def audit(tables: Catalog) -> DataFrame:
@@ -71,10 +74,10 @@ def source_name() -> Column:
     return F.when(F.col(SOURCE_RANK) == 0, MAIN).otherwise(BRANCH).alias("source")
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
+def first_lines(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One of the stacked lines per order and product: main's before the branch's, then the first entered."""
     precedence = [column for column in LINE_PRECEDENCE if column in lines.columns]
-    return keep_first(lines, LINE_KEY, [SOURCE_RANK, *precedence])
+    return keep_first(lines, LINE_KEY, [SOURCE_RANK, *precedence], hot)
 
 
 def header_precedence() -> list[Column]:

@@ -25,7 +25,7 @@ def lines_with_headers(
     ordinary_lines, hot_lines = hot.split(lines)
     ordinary_headers, hot_headers = hot.split(headers)
     if deduplicate:
-        ordinary_lines = first_lines(ordinary_lines.repartition("orderid"))
+        ordinary_lines = first_lines(ordinary_lines, HotKeys.none("orderid"))
     joined = ordinary_lines.join(ordinary_headers, "orderid", "left")
     if not hot:
         return joined

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.skew import HOT_ROWS, HotKeys
+from tallyhouse.operators.skew import HOT_ROWS, HotKeys, matching
 from tallyhouse.plans import consolidation, dimensions, fact
 from tallyhouse.plans.consolidation import consolidated
 from tallyhouse.plans.schemas import FACT
@@ -65,7 +65,9 @@ class Star(StarTables):
     @cached_property
     def lines(self) -> DataFrame:
         """The lines that the fact is made of, without headers."""
-        return consolidation.first_lines(self.raw_lines) if self._merges_lines else self.raw_lines
+        if not self._merges_lines:
+            return self.raw_lines
+        return consolidation.first_lines(self.raw_lines, self.hot_orders)
 
     @cached_property
     def hot_orders(self) -> HotKeys:
@@ -82,6 +84,11 @@ class Star(StarTables):
         """The fact with one header per order, in which every line counts once."""
         return fact.fact_sales(self.raw_lines, self.current_headers, self.hot_orders, self._merges_lines)
 
+    def fact_of(self, orders: DataFrame) -> DataFrame:
+        """The FactSales rows of just the orders whose ``orderid`` is listed, null included."""
+        lines, headers = (matching(rows, orders) for rows in (self.raw_lines, self.headers))
+        return fact.fact_sales(lines, headers, self.hot_orders, self._merges_lines)
+
 
 def open_star(spark: SparkSession, source_dir: str) -> Star:
     """The star schema over a folder of Parquet extracts, exactly as a refresh would load it."""

@@ -57,3 +57,26 @@ CONTACT_KINDS = {"branch_customers": "customer", "branch_suppliers": "supplier"}
 
 # The tables that grow with every order. Their rows carry the time of entry in ``enteredat``.
 ORDER_TABLES = ("main_orders", "main_order_details", "branch_orders", "branch_order_details")
+
+# The least that a refresh needs, for order systems whose tables differ from those above: for instance with
+# no times of entry, or with separate customer and supplier tables in the branch. Other columns pass through.
+ESSENTIAL_SCHEMAS = {
+    "main_orders": """
+        orderid bigint, customerid string, employeeid bigint, orderdate timestamp_ntz,
+        requireddate timestamp_ntz, shippeddate timestamp_ntz, shipvia bigint, freight decimal(19,4)""",
+    "main_order_details": """
+        orderid bigint, productid bigint, unitprice decimal(19,4), quantity int, discount decimal(5,4)""",
+    "main_customers": "customerid string, companyname string, contactname string, city string, country string",
+    "main_products": """
+        productid bigint, productname string, categoryid bigint, unitprice decimal(19,4), unitsinstock int""",
+    "main_categories": "categoryid bigint, categoryname string",
+    "main_employees": """
+        employeeid bigint, lastname string, firstname string, title string, city string, country string""",
+    "main_shippers": "shipperid bigint, companyname string",
+    "main_suppliers": "supplierid bigint, companyname string, country string",
+    "branch_orders": "",
+    "branch_order_details": "",
+    "branch_customers": "",
+    "branch_products": "",
+    "branch_suppliers": "",
+}

@@ -1,10 +1,14 @@
-"""The CSV dialect of the raw and clean zones: UTF-8, ``;``, a header, doubled quotes, null as nothing."""
+"""The CSV dialect of the raw and clean zones.
+
+Files are UTF-8 with ``;`` between fields, a header and doubled quotes. Null is an empty field, and empty
+text is a pair of quotes.
+"""
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
-from tallyhouse.operators.columns import quoted, struct_of
+from tallyhouse.operators.columns import map_columns, quoted, struct_of
 
 SEPARATOR = ";"
 DIALECT = {
@@ -19,6 +23,9 @@ DIALECT = {
 # A file with line breaks inside quotes cannot be split, so its size bounds the work of a reading task.
 RECORDS_PER_FILE = 2_000_000
 
+# Spark reads quoted empty text as null unless null has a spelling of its own. This one is a noncharacter.
+_NOT_A_TEXT = "\ufdd0"
+
 # What the text of a date or time must look like. Spark alone would take a bare year for a timestamp.
 _DAY = r"\d{4}-\d\d-\d\d"
 _SHAPES = {
@@ -30,25 +37,23 @@ _SHAPES = {
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write a table as a folder of CSV files in place of an earlier export. Returns the record count."""
     seen = Observation()
-    # Spark's CSV writer would cut times to milliseconds and spell small decimals as 0E-8.
-    texts = rows.selectExpr(*(f"try_cast({quoted(name)} AS string) AS {quoted(name)}" for name in rows.columns))
-    # In a table of one column an empty field would be a blank line, which readers skip.
-    empty = '""' if len(rows.columns) == 1 else ""
-    if empty:
+    texts = map_columns(rows, {name: _as_text(quoted(name), kind) for name, kind in rows.dtypes})
+    if len(rows.columns) == 1:
+        # A lone null would be a blank line, which readers skip. Empty text at least keeps the record.
         texts = texts.fillna("")
     writer = texts.observe(seen, F.count("*").alias("rows")).write.options(**DIALECT)
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path, "overwrite", header=True, emptyValue=empty)
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path, "overwrite", header=True)
     return seen.get["rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files with a declared schema; empty text comes back null.
+    """Read CSV files with a declared schema.
 
     The job that reads the rows fails on a header that differs from the schema, on a record with too few
     or too many fields and on a field that does not fit its type.
     """
     declared = struct_of(schema)
-    texts = spark.read.options(**DIALECT).csv(
+    texts = spark.read.options(**DIALECT, nullValue=_NOT_A_TEXT).csv(
         path, text_schema(declared), header=True, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
     return texts.select(*(_parse_or_fail(field).alias(field.name) for field in declared))
@@ -66,15 +71,20 @@ def parse_field(text: Column, kind: DataType) -> Column:
     them. They never pass through a double, so all 64 bits survive.
     """
     if isinstance(kind, IntegralType):
-        return F.coalesce(text.try_cast(kind), F.regexp_replace(text, r"\.0*$", "").try_cast(kind))
+        return F.when(text.contains("."), F.regexp_replace(text, r"\.0*$", "")).otherwise(text).try_cast(kind)
     if kind.simpleString() not in _SHAPES:
         return text.try_cast(kind)
     return F.when(text.rlike(_SHAPES[kind.simpleString()]), text.try_cast(kind))
 
 
+def _as_text(column: str, kind: str) -> str:
+    """Spark's CSV writer alone would cut times to milliseconds and spell a small decimal as 0E-8."""
+    return f"hex({column})" if kind == "binary" else f"try_cast({column} AS string)"
+
+
 def _parse_or_fail(field: StructField) -> Column:
     text = F.col(quoted(field.name))
     if isinstance(field.dataType, StringType):
         return text
     complaint = F.concat(F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(parse_field(text, field.dataType), F.raise_error(complaint)))
+    return F.when(text != "", F.coalesce(parse_field(text, field.dataType), F.raise_error(complaint)))

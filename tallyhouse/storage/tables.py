@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import conform, ensure_columns, schema_of
 from tallyhouse.operators.consolidate import keep_first
+from tallyhouse.operators.skew import matching
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import scratch_folder
 
@@ -144,9 +145,7 @@ class KeyedTable(VersionedTable):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The winning rows that match ``wanted`` on its columns, which must be key columns; nulls match."""
-        matches = [F.expr(f"stored.{key} <=> wanted.{key}") for key in wanted.columns]
-        found = super().read().alias("stored").join(wanted.distinct().alias("wanted"), matches, "semi")
-        return keep_first(found, self._keys, self._precedence)
+        return keep_first(matching(super().read(), wanted.distinct()), self._keys, self._precedence)
 
 
 class PartitionedTable(_Table):

@@ -114,10 +114,11 @@ class LinePairing(StreamJob):
             date_key("orderdate").alias("order_date_key"),
             as_instant("enteredat").alias("header_time"),
         )
+        # An INTERVAL literal would count 24 hours as a calendar day, which daylight saving can stretch.
         in_time = F.expr(
             f"""orderid = header_id
-                AND line_time >= header_time - INTERVAL {hours_before:d} HOURS
-                AND line_time <= header_time + INTERVAL {hours_after:d} HOURS"""
+                AND line_time >= header_time - make_interval(0, 0, 0, 0, {hours_before:d})
+                AND line_time <= header_time + make_interval(0, 0, 0, 0, {hours_after:d})"""
         )
         paired = (
             lines.withWatermark("line_time", disorder)
