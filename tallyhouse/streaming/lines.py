@@ -100,25 +100,38 @@ class LinePairing(StreamJob):
         hours_before: int = 24,
         hours_after: int = 7 * 24,
         disorder: str = "1 day",
+        lanes: int = 1,
     ) -> list[StreamingQuery]:
         """Pair lines entered from ``hours_before`` before their header to ``hours_after`` after it.
 
-        ``disorder`` is how far a feed may depart from the order of entry.
+        ``disorder`` is how far a feed may depart from the order of entry. For feeds with huge orders,
+        ``lanes`` salts the lines of each order over that many state keys, at the price of one copy of the
+        header per lane. It must stay the same across restarts.
         """
         lines = lines.select(
-            "orderid", "productid", "enteredat", net_amount().alias("amount"), as_instant("enteredat").alias("line_time")
+            "orderid",
+            "productid",
+            "enteredat",
+            net_amount().alias("amount"),
+            as_instant("enteredat").alias("line_time"),
+            F.expr(f"pmod(hash(productid, enteredat), {lanes:d}) AS lane"),
         )
         headers = headers.select(
             F.col("orderid").alias("header_id"),
+            F.col("enteredat").alias("header_enteredat"),
             "customerid",
             date_key("orderdate").alias("order_date_key"),
             as_instant("enteredat").alias("header_time"),
+            F.expr(f"explode(sequence(0, {lanes - 1:d})) AS header_lane"),
         )
-        # An INTERVAL literal would count 24 hours as a calendar day, which daylight saving can stretch.
+        # The wall-clock times decide. The instants only tell Spark when to let go of a row, and get two
+        # spare hours because adding to an instant follows the session's daylight saving.
         in_time = F.expr(
-            f"""orderid = header_id
-                AND line_time >= header_time - make_interval(0, 0, 0, 0, {hours_before:d})
-                AND line_time <= header_time + make_interval(0, 0, 0, 0, {hours_after:d})"""
+            f"""orderid = header_id AND lane = header_lane
+                AND enteredat >= header_enteredat - INTERVAL {hours_before:d} HOURS
+                AND enteredat <= header_enteredat + INTERVAL {hours_after:d} HOURS
+                AND line_time >= header_time - INTERVAL {hours_before + 2:d} HOURS
+                AND line_time <= header_time + INTERVAL {hours_after + 2:d} HOURS"""
         )
         paired = (
             lines.withWatermark("line_time", disorder)

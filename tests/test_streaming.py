@@ -17,8 +17,8 @@ from tests.support import header, line, rows_of, settings, write_table
 class Rig:
     """Feeds for a job, and a way to run it as if it had died right after writing each batch."""
 
-    def __init__(self, spark, folder: Path, job_type, tables, *static):
-        self.spark, self.folder, self.tables, self.static = spark, folder, tables, static
+    def __init__(self, spark, folder: Path, job_type, tables, *static, **options):
+        self.spark, self.folder, self.tables, self.static, self.options = spark, folder, tables, static, options
         self.job = job_type(spark, str(folder / "job"))
         self._numbers = count()
         for table in tables:
@@ -37,7 +37,7 @@ class Rig:
     def run(self):
         feeds = [read_feed(self.spark, str(self.folder / table), table) for table in self.tables]
         with settings(self.spark, {"spark.sql.shuffle.partitions": "2"}):
-            wait_for(self.job.start(*feeds, *self.static))
+            wait_for(self.job.start(*feeds, *self.static, **self.options))
 
 
 def test_a_better_line_replaces_the_stored_one_and_a_worse_one_does_not(spark, shop, tmp_path):
@@ -60,8 +60,9 @@ def test_monthly_totals_count_a_redelivery_and_an_order_once(spark, shop, tmp_pa
     assert rows_of(rig.job.totals()) == [("2020-01", 2, 1, 2, 11), ("2020-02", 1, 1, None, None)]
 
 
-def test_lines_are_paired_within_the_period_and_all_are_released_at_the_end(spark, tmp_path):
-    rig = Rig(spark, tmp_path, LinePairing, ["main_order_details", "main_orders"])
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_lines_are_paired_within_the_period_and_all_are_released_at_the_end(spark, tmp_path, lanes):
+    rig = Rig(spark, tmp_path, LinePairing, ["main_order_details", "main_orders"], lanes=lanes)
     # The period spans a change of daylight saving in the session's time zone.
     rig.deliver(
         [line(1, 1, enteredat="2024-03-04 11:59:59.999999"), line(1, 2, enteredat="2024-03-04 12:00")],
