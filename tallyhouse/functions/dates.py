@@ -5,16 +5,24 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def wall_clock(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal. ``F.lit`` would read the value in the machine's time zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def as_instant(column: str) -> Column:
-    """A ``timestamp_ntz`` column read as UTC, for the places where Spark demands an instant."""
-    seconds = (F.col(column) - wall_clock(datetime(1970, 1, 1))).cast("decimal(20,6)")
-    return F.timestamp_seconds(seconds)
+def as_instant(column: str, zone: str = "UTC") -> Column:
+    """The instant at which clocks in ``zone`` show a ``timestamp_ntz`` column."""
+    seconds = (F.col(column) - wall_clock(_EPOCH)).cast("decimal(20,6)")
+    return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
+
+
+def as_wall_clock(column: str, zone: str) -> Column:
+    """What clocks in ``zone`` show at the instant in a ``timestamp`` column."""
+    microseconds = F.unix_micros(F.from_utc_timestamp(column, zone))
+    return wall_clock(_EPOCH) + microseconds * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def date_key(column: Column | str) -> Column:

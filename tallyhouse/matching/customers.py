@@ -7,7 +7,7 @@ from tallyhouse.functions.text import cleaned, phone_digits
 from tallyhouse.operators.components import connected_components, edges_from_shared_keys
 from tallyhouse.operators.similarity import edit_distance_join
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_all
 
 
 def main_profiles(customers: DataFrame) -> DataFrame:
@@ -44,9 +44,11 @@ def match_candidates(main: DataFrame, branch: DataFrame) -> DataFrame:
     ``is_best`` marks the closest main customer of each branch customer; ties go to the smallest id.
     Customers who share a name and city are compared once, as one name.
     """
-    main = main.selectExpr("customerid", "city AS block", "name AS text").dropna()
-    branch = branch.selectExpr("branch_id", "city AS block", "name AS text").dropna()
-    close = edit_distance_join(main, branch)
+    main, branch = materialize_all(
+        main.selectExpr("customerid", "city AS block", "name AS text"),
+        branch.selectExpr("branch_id", "city AS block", "name AS text"),
+    )
+    close = edit_distance_join(main.dropna(), branch.dropna())
     offers = materialize(spread_join(close, main.withColumnRenamed("text", "left_text"), ["block", "left_text"]))
     branch_name = ["block", "right_text"]
     best = offers.groupBy(*branch_name).agg(F.expr("min(struct(distance, customerid)).customerid AS best"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import cleaned
 from tallyhouse.operators.similarity import trigram_similarity_join
 from tallyhouse.operators.skew import spread_join
+from tallyhouse.storage.scratch import materialize_all
 
 
 def similar_names(main_products: DataFrame, branch_products: DataFrame, min_similarity: float) -> DataFrame:
@@ -13,9 +14,11 @@ def similar_names(main_products: DataFrame, branch_products: DataFrame, min_simi
 
     Ids play no part in finding a pair; ``same_id`` tells whether they agree. Namesakes are compared once.
     """
-    main = main_products.select("productid", cleaned("productname").alias("text"))
-    branch = branch_products.select(F.col("id").alias("branch_id"), cleaned("product_name").alias("text"))
+    main, branch = materialize_all(
+        main_products.select("productid", cleaned("productname").alias("text")),
+        branch_products.select(F.col("id").alias("branch_id"), cleaned("product_name").alias("text")).distinct(),
+    )
     pairs = trigram_similarity_join(main, branch, min_similarity)
     pairs = spread_join(pairs, main.withColumnRenamed("text", "left_text"), ["left_text"])
-    pairs = spread_join(pairs, branch.distinct().withColumnRenamed("text", "right_text"), ["right_text"])
+    pairs = spread_join(pairs, branch.withColumnRenamed("text", "right_text"), ["right_text"])
     return pairs.selectExpr("branch_id", "productid", "similarity", "branch_id = productid AS same_id")

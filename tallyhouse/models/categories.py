@@ -19,13 +19,16 @@ def is_training_product(held_out_every: int) -> Column:
 
 def train(products: DataFrame, output_dir: str) -> PipelineModel | None:
     """Fit and save a naive Bayes classifier on the words of ``ProductName`` against ``CategoryName``."""
+    examples = products.withColumn("name", _name())
+    tokenizer = RegexTokenizer(inputCol="name", outputCol="words", pattern=r"^#|[\p{L}\p{M}\p{Nd}]+", gaps=False)
+    min_names = _vocabulary_threshold(tokenizer.transform(examples))
     stages = [
         StringIndexer(inputCol="CategoryName", outputCol="label", stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="name", outputCol="words", pattern=r"^#|[\p{L}\p{M}\p{Nd}]+", gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        tokenizer,
+        CountVectorizer(inputCol="words", outputCol="features", minDF=min_names, binary=True),
         NaiveBayes(smoothing=0.3),
     ]
-    return fit_and_save(Pipeline(stages=stages), products.withColumn("name", _name()), output_dir)
+    return fit_and_save(Pipeline(stages=stages), examples, output_dir)
 
 
 def predict(model: PipelineModel | None, products: DataFrame) -> DataFrame:
@@ -41,6 +44,14 @@ def predict(model: PipelineModel | None, products: DataFrame) -> DataFrame:
     return predicted.select("productid", "known_category", "predicted_category")
 
 
+def _vocabulary_threshold(examples: DataFrame) -> int:
+    """In how many names a word must occur to be kept. Cutting at a size instead would break ties at random."""
+    counts = examples.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    leading = counts.orderBy(F.desc("count")).limit(VOCABULARY_SIZE + 1)
+    words, rarest = leading.select(F.count("*"), F.min("count")).first()
+    return rarest + 1 if words > VOCABULARY_SIZE else 1
+
+
 def _name() -> Column:
     """The name behind a marker word that all products share, so that a null name still has a word."""
     return F.concat_ws(" ", F.lit("#"), "ProductName")

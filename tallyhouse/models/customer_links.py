@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import edit_similarity
 from tallyhouse.models.training import fit_and_save, with_probability
 from tallyhouse.operators.consolidate import keep_first
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.skew import after_fan_out, spread_join
 from tallyhouse.storage.scratch import materialize
 
 FIELDS = ("name", "name_as_typed", "contact", "address", "city", "postcode", "phone")
@@ -27,13 +27,7 @@ _EDIT_FIELDS = ("name", "name_as_typed", "contact", "phone")
 FEATURES = (*(f"{field}_likeness" for field in _LIKENESS_FIELDS), *(f"{field}_nearness" for field in _EDIT_FIELDS))
 
 # Values that can bring two records together.
-CLUES = {
-    "name": "name",
-    "name_start": "left(name, 8)",
-    "address": "address",
-    "place": "postcode || ' ' || city",
-    "phone": "phone",
-}
+CLUES = {"name": "name", "address": "address", "place": "postcode || ' ' || city", "phone": "phone"}
 
 # A value that more main customers share than this does not single out a business.
 DISTINCTIVE_WITHIN = 10
@@ -54,16 +48,20 @@ def known_pairs(main_orders: DataFrame, branch_orders: DataFrame, main_customers
 
 
 def candidate_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
-    """The pairs of ``branch_id`` and ``customerid`` whose profiles share a distinctive clue.
+    """The pairs of ``branch_id`` and ``customerid`` that are worth comparing.
 
     Every combination of clues is a block, and so is the whole profile. A value that is common by itself,
-    such as a head office's phone, is thus split by the other clues until it is distinctive. Main customers
-    who agree in every field cannot be told apart, and the one with the smallest id stands for them all.
+    such as a head office's phone, is thus split by the other clues until it is distinctive, and a branch
+    customer meets all members of its distinctive blocks. Members of a common block that share nothing more
+    with it are alike as far as the clues go, so the first stands for them all. The same holds for main
+    customers who agree in every field.
     """
     main_blocks = _blocks(main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid")), "customerid")
-    common = main_blocks.groupBy("block").count().where(F.col("count") > DISTINCTIVE_WITHIN).select("block")
-    wanted = spread_join(_blocks(branch, "branch_id"), common, ["block"], "anti")
-    return spread_join(wanted, main_blocks, ["block"]).select("branch_id", "customerid").distinct()
+    sizes = main_blocks.groupBy("block").agg(F.count("*").alias("members"), F.min("customerid").alias("first"))
+    common = materialize(sizes.where(F.col("members") > DISTINCTIVE_WITHIN))
+    offered = spread_join(main_blocks, common, ["block"], "left").where("first IS NULL OR first = customerid")
+    pairs = spread_join(_blocks(branch, "branch_id"), after_fan_out(offered), ["block"])
+    return pairs.select("branch_id", "customerid").distinct()
 
 
 def compare(pairs: DataFrame, main: DataFrame, branch: DataFrame) -> DataFrame:
@@ -119,7 +117,6 @@ def _blocks(profiles: DataFrame, key: str) -> DataFrame:
     blocks = [
         f"if({' OR '.join(f'{clue} IS NULL' for clue in subset)}, NULL, xxhash64({number}, {', '.join(subset)}))"
         for number, subset in enumerate(subsets)
-        if not {"name", "name_start"} <= set(subset)
     ]
     clues = profiles.withColumns({clue: F.expr(expression) for clue, expression in CLUES.items()})
     whole = f"xxhash64({', '.join(FIELDS)})"

@@ -17,9 +17,8 @@ from tallyhouse.models.recommendations import Recommender, purchases
 from tallyhouse.models.training import accuracy, ranking_quality, report
 from tallyhouse.plans.queries import DEFAULT_CUTOFF
 from tallyhouse.plans.star import open_star_for_joins
-from tallyhouse.session import in_parallel
 from tallyhouse.sources.catalog import ParquetCatalog
-from tallyhouse.storage.scratch import materialize, scratch_folder
+from tallyhouse.storage.scratch import materialize, materialize_all, scratch_folder
 from tallyhouse.storage.tables import save
 
 
@@ -112,12 +111,11 @@ def customer_match_model(spark: SparkSession, source_dir: str, output_dir: str |
     """Map each branch customer to a main customer. Known pairs with an odd id are held out for testing."""
     output_dir = output_dir or scratch_folder(spark, "customer-links")
     sources = ParquetCatalog(spark, source_dir)
-    inputs = [
+    main, branch, known = materialize_all(
         main_profiles(sources["main_customers"]),
         branch_profiles(sources["branch_customers"]),
         customer_links.known_pairs(sources["main_orders"], sources["branch_orders"], sources["main_customers"]),
-    ]
-    main, branch, known = in_parallel(spark, materialize, inputs)
+    )
     is_held_out = F.col("branch_id") % 2 != 0
     model = customer_links.train(known.join(branch, "branch_id", "semi").where(~is_held_out), main, branch, output_dir)
     candidates = customer_links.compare(customer_links.candidate_pairs(main, branch), main, branch)

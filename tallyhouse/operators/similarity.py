@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import jaccard, trigrams
 from tallyhouse.operators.columns import union_all
-from tallyhouse.operators.skew import before_fan_out, spread_join
+from tallyhouse.operators.skew import after_fan_out, before_fan_out, spread_join
 from tallyhouse.storage.scratch import materialize, materialize_counting
 
 MAX_EDITS = 2
@@ -48,7 +48,7 @@ def edit_distance_join(left: DataFrame, right: DataFrame, crowded_bucket: int =
         candidates.append(
             spread_join(
                 settled.selectExpr("block", "bucket", "text AS left_text"),
-                right.selectExpr("block", "bucket", "text AS right_text"),
+                after_fan_out(right.selectExpr("block", "bucket", "text AS right_text")),
                 ["block", "bucket"],
             )
         )
@@ -118,4 +118,4 @@ def _min_hashes(texts: DataFrame, name: str) -> DataFrame:
     shuffled = seeded.selectExpr("text", "sort_array(transform(grams, gram -> xxhash64(seed, gram))) AS shuffled")
     small = [F.when(F.size("shuffled") <= SMALL_SET, signature) for signature in both_ends(SMALL_WIDTH)]
     signatures = F.explode(F.array(*both_ends(WIDTH), *small)).alias("signature")
-    return shuffled.select(F.col("text").alias(name), signatures).dropna()
+    return after_fan_out(shuffled.select(F.col("text").alias(name), signatures).dropna())

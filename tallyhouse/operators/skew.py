@@ -59,6 +59,11 @@ def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def after_fan_out(rows: DataFrame) -> DataFrame:
+    """Keep the next join from broadcasting rows that were multiplied. Spark sizes them as before that."""
+    return rows.hint("merge")
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
 

@@ -133,10 +133,10 @@ def fact_sales_current(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def date_key_lookup(spark: SparkSession, source_dir: str, loaded_at: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Look up each header's days in main's date dimension as of ``loaded_at``, and flag those it lacks."""
-    star = open_star(spark, source_dir)
-    earlier_days = dimensions.dim_date(entered_between(star.sources, end=loaded_at)["main_orders"])
+    sources = ParquetCatalog(spark, source_dir, ["main_orders", "branch_orders"])
+    earlier_days = dimensions.dim_date(entered_between(sources, end=loaded_at)["main_orders"])
     roles = {"OrderDateKey": "orderdate", "ShippedDateKey": "shippeddate"}
     missing = " OR ".join(f"({date} IS NOT NULL AND {key} IS NULL)" for key, date in roles.items())
-    return fact.look_up_date_keys(star.headers, earlier_days, roles).select(
+    return fact.look_up_date_keys(consolidation.stacked(sources, "Orders"), earlier_days, roles).select(
         F.col("orderid").alias("OrderID"), consolidation.source_name(), *roles, F.expr(missing).alias("missing_day")
     )

@@ -67,7 +67,8 @@ class Star(StarTables):
         """The lines that the fact is made of, without headers."""
         if not self._merges_lines:
             return self.raw_lines
-        return consolidation.first_lines(self.raw_lines, self.hot_orders)
+        hot = HotKeys.find("orderid", self.raw_lines, min_rows=self._hot_rows)
+        return consolidation.first_lines(self.raw_lines, hot)
 
     @cached_property
     def hot_orders(self) -> HotKeys:

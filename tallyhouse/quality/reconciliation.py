@@ -57,8 +57,8 @@ def reconcile_source_lines(main_lines: DataFrame, branch_lines: DataFrame) -> Da
         shared = spread_join(lines, other.select("orderid").distinct(), ["orderid"], "semi")
         return keep_first(shared, LINE_KEY, LINE_PRECEDENCE).select(*LINE_KEY, F.struct(*_COMPARED).alias(name))
 
-    paired = side("main", main_lines, branch_lines).join(side("branch", branch_lines, main_lines), list(LINE_KEY), "full")
-    return paired.selectExpr(
+    main, branch = side("main", main_lines, branch_lines), side("branch", branch_lines, main_lines)
+    return main.join(branch, list(LINE_KEY), "full").selectExpr(
         *LINE_KEY,
         """CASE WHEN branch IS NULL THEN 'main_only' WHEN main IS NULL THEN 'branch_only'
                 WHEN main <=> branch THEN 'equal' ELSE 'different' END AS status""",

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import in_parallel
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,6 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several tables side by side."""
+    return in_parallel(tables[0].sparkSession, materialize, tables)
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, counting on the way the rows that meet a condition, or all rows."""
     seen = Observation()

@@ -114,16 +114,12 @@ class VersionedTable(_Table):
         """Take over the rows of a table under the same root, matched by name, without copying them."""
         self._commit(self.version(), schema=schema, folders=other.version().folders)
 
-    def compact(self) -> None:
-        """Rewrite the whole table as one folder."""
-        self.replace(self.read())
-
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, in which appending a row is an upsert.
 
     Of the stored rows with one key, readers get the first by ``precedence``. A change therefore costs a
-    write of the changed rows only, however large the table is. ``compact`` drops the beaten rows.
+    write of the changed rows only, however large the table is. Call ``compact`` now and then.
     """
 
     def __init__(
@@ -141,7 +137,16 @@ class KeyedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The winning row of every key. Filters on key columns reach the files."""
-        return keep_first(super().read(), self._keys, self._precedence)
+        version = self.version()
+        rows = self._read(version, version.folders)
+        is_compact = list(version.folders) == [version.notes.get("compacted")]
+        return rows if is_compact else keep_first(rows, self._keys, self._precedence)
+
+    def compact(self) -> None:
+        """Drop the beaten rows from storage. Until the next append, reading is then a plain scan."""
+        base = self.version()
+        folder, _ = self._write(self.read())
+        self._commit(base, folders=[folder], notes=base.notes | {"compacted": folder})
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The winning rows that match ``wanted`` on its columns, which must be key columns; nulls match."""

@@ -27,10 +27,10 @@ def close_feed(spark: SparkSession, folder: str, table: str) -> None:
     A watermark moves only when a later row arrives, so the declaration is one record at the end of time.
     """
     schema = SOURCE_SCHEMAS[table]
-    marker = spark.range(1, numPartitions=1).select(F.lit(0).alias("orderid"), wall_clock(END_OF_FEED).alias("enteredat"))
+    marker = spark.range(1, numPartitions=1).toDF("orderid").withColumn("enteredat", wall_clock(END_OF_FEED))
     conform(ensure_columns(marker, schema), schema).write.parquet(folder, mode="append")
 
 
 def real_rows(rows: DataFrame) -> DataFrame:
     """The rows of a feed without its closing record."""
-    return rows.where(F.col("enteredat") != wall_clock(END_OF_FEED))
+    return rows.where(~F.equal_null("enteredat", wall_clock(END_OF_FEED)))

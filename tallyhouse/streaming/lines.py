@@ -39,6 +39,10 @@ class FactLoad(StreamJob):
         """The fact as stored now."""
         return self._table().read().drop(SOURCE_RANK, "enteredat")
 
+    def compact(self) -> None:
+        """Drop the beaten lines from storage. Call it while the job is stopped."""
+        self._table().compact()
+
     def _table(self) -> KeyedTable:
         schema = f"{FACT_SCHEMA}, {SOURCE_RANK} int, enteredat timestamp_ntz"
         precedence = [SOURCE_RANK, "enteredat", "SaleUnitPrice", "OrderQuantity", "Discount"]

@@ -164,8 +164,8 @@ class OverdueAlerts(StreamJob):
 
         The deadline never changes; as part of the key it lets a filter on it skip old files.
         """
-        precedence = [F.desc("shipped"), F.desc("enteredat")]
-        return KeyedTable(self._spark, self._folder, "WatchedOrders", self._WATCHED, ["orderid", "deadline"], precedence)
+        keys, precedence = ["orderid", "deadline"], [F.desc("shipped"), F.desc("enteredat")]
+        return KeyedTable(self._spark, self._folder, "WatchedOrders", self._WATCHED, keys, precedence)
 
     def _alerts(self) -> VersionedTable:
         return VersionedTable(self._spark, self._folder, "OverdueAlerts", self.SCHEMA)

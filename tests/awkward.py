@@ -117,7 +117,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
             ]
         ),
         "main_categories": [
-            {"categoryid": key, "categoryname": name} for key, name in enumerate(["Oil; Salt", "", "Oil; Salt", None], 1)
+            {"categoryid": key, "categoryname": name}
+            for key, name in enumerate(["Oil; Salt", "", "Oil; Salt", None], 1)
         ],
         "main_employees": [
             {"employeeid": key, "reportsto": pick([*range(13), None])}

@@ -9,7 +9,7 @@ from tests.support import sample_folder, write_sources
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone with daylight saving, so that any shift of a wall-clock time shows."""
+    """A local session whose time zone has daylight saving and is not the JVM's, so that any shift shows."""
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=Asia/Kolkata",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -51,7 +51,8 @@ def test_only_missing_columns_are_added(spark):
 
 
 def test_notes_take_the_first_key_candidate_or_go_without(spark):
-    customers = spark.createDataFrame([(1, "a", "x"), (2, "b", ""), (3, "c", None)], "id int, customer_id string, notes string")
+    rows = [(1, "a", "x"), (2, "b", ""), (3, "c", None)]
+    customers = spark.createDataFrame(rows, "id int, customer_id string, notes string")
     assert first_present(customers, ["customerid", "customer_id", "id"]) == "customer_id"
     assert rows_of(customer_notes(customers)) == [("a", "x"), ("b", "")]
     assert rows_of(customer_notes(customers.select("notes"))) == [("",), ("x",)]

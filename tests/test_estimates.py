@@ -60,7 +60,8 @@ def assert_best_sellers(estimates: list, counts: dict[int, int], total: int) ->
 
 
 def test_best_sellers_are_found(spark, folder):
-    counts = dict(exact(folder, "stacked_lines", "SELECT productid, count(*) FROM given WHERE productid NOTNULL GROUP BY 1"))
+    sql = "SELECT productid, count(*) FROM given WHERE productid NOTNULL GROUP BY productid"
+    counts = dict(exact(folder, "stacked_lines", sql))
     assert_best_sellers(analytics.approx_best_sellers(spark, folder).collect(), counts, sum(counts.values()))
 
 

@@ -72,7 +72,8 @@ def test_awkward_tables_give_valid_scores(spark, awkward_sources, job, condition
 
 def test_the_forecast_beats_last_years_mean(spark, sample, tmp_path):
     rows = queries.category_sales_forecast(spark, sample, str(tmp_path)).collect()
-    sales = {(name, month): float(total) for name, month, total in run_in_duckdb(sample, expected_sql("category_month_grid"))[1]}
+    grid = run_in_duckdb(sample, expected_sql("category_month_grid"))[1]
+    sales = {(name, month): float(total) for name, month, total in grid}
     last_year = Counter()
     for (name, month), total in sales.items():
         last_year[name] += total / 12 * (date(2023, 7, 1) <= month < date(2024, 7, 1))
@@ -121,7 +122,8 @@ def test_churn_is_ranked_well(spark, sample):
 def test_churn_training_sees_no_order_from_the_cutoff_on(spark):
     cutoff = date(2024, 7, 1)
     days = [("gone", date(2024, 1, 2)), ("gone", cutoff), ("kept", date(2024, 1, 2)), ("kept", date(2024, 6, 30))]
-    history = churn.snapshots(spark.createDataFrame(days, "customerid string, orderdate date"), churn.training_day(cutoff))
+    orders = spark.createDataFrame(days, "customerid string, orderdate date")
+    history = churn.snapshots(orders, churn.training_day(cutoff))
     assert rows_of(history.select("customerid", "all_orders", "churned")) == [("gone", 1, True), ("kept", 1, False)]
 
 
@@ -191,7 +193,8 @@ def test_branch_customers_are_matched_and_strangers_are_not(spark, sample, tmp_p
     rows = queries.customer_match_model(spark, sample, str(tmp_path)).collect()
     sql = """SELECT DISTINCT id, known FROM branch_contacts LEFT JOIN (
                  SELECT b.customerid AS id, min(c.customerid) AS known
-                 FROM branch_orders b JOIN main_orders m USING (orderid) JOIN main_customers c ON c.customerid = m.customerid
+                 FROM branch_orders b JOIN main_orders m USING (orderid)
+                 JOIN main_customers c ON c.customerid = m.customerid
                  GROUP BY id HAVING count(DISTINCT c.customerid) = 1) USING (id)
              WHERE kind = 'customer'"""
     assert_same_rows([row[:2] for row in rows], run_in_duckdb(sample, sql)[1])
@@ -204,4 +207,5 @@ def test_a_phone_that_everyone_shares_does_not_pair_everyone(spark):
     fields = dict.fromkeys(customer_links.FIELDS, F.lit("shared")) | {"name": F.md5(F.col("id").cast("string"))}
     profiles = spark.range(200).withColumns(fields)
     main, branch = profiles.withColumnRenamed("id", "customerid"), profiles.withColumnRenamed("id", "branch_id")
-    assert rows_of(customer_links.candidate_pairs(main, branch)) == [(key, key) for key in range(200)]
+    namesake_and_first = {(key, other) for key in range(200) for other in (key, 0)}
+    assert rows_of(customer_links.candidate_pairs(main, branch)) == sorted(namesake_and_first)

@@ -136,7 +136,8 @@ def test_trigram_join_is_precise_and_finds_nearly_all_pairs(spark):
 
 @pytest.mark.parametrize("hot_values", [(), (1,), (1, 2)])
 def test_history_starts_a_version_at_each_change_only(spark, hot_values):
-    rows = [(1, 1, None), (1, 1, None), (1, 2, None), (1, 3, "b"), (1, 4, None), (1, 5, None), (2, 9, None), (3, 1, "z")]
+    rows = [(1, 1, None), (1, 1, None), (1, 2, None), (1, 3, "b"), (1, 4, None), (1, 5, None)]
+    rows += [(2, 9, None), (3, 1, "z")]
     table = spark.createDataFrame(rows[::-1], "key int, time int, value string")
     assert rows_of(version_history(table, HotKeys("key", hot_values), "time", ["value"])) == [
         (1, 1, None, 1, 3, False),

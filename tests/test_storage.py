@@ -46,7 +46,9 @@ def test_csv_integers_may_be_spelt_as_floats(spark, tmp_path):
 
 
 # These files are deliberately corrupted for the test.
-@pytest.mark.parametrize("content", ["key;stock\n1.5;1\n", "key;stock\n1;3000000000\n", "stock;key\n1;2\n", "key;stock\n1\n"])
+@pytest.mark.parametrize(
+    "content", ["key;stock\n1.5;1\n", "key;stock\n1;3000000000\n", "stock;key\n1;2\n", "key;stock\n1\n"]
+)
 def test_csv_that_does_not_fit_is_refused(spark, tmp_path, content):
     (tmp_path / "bad.csv").write_text(content)
     with pytest.raises(Exception, match="is not a valid|FAILED_READ_FILE"):
