@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.export import read_clean_zone
 from tallyhouse.jobs.load import load_star
@@ -111,8 +112,9 @@ def _reports(spark: SparkSession, arguments: argparse.Namespace) -> int:
     pack = write_report_pack(spark, _warehouse(spark, arguments), arguments.output)
     shown = {name: pack.reports[name] for name in ("fact_verification", "shipping_status")}
     for name, table in (shown | dict(pack.highlights)).items():
+        figures = {column: F.format_number(column, 2) for column, kind in table.dtypes if kind == "double"}
         print(name)
-        table.show(truncate=False)
+        table.withColumns(figures).show(truncate=False)
     return 0
 
 

@@ -13,7 +13,7 @@ def customer_match_candidates(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the cross-reference from each customer record to the business it describes, and return it."""
+    """Store the table that leads from each customer record to the business it describes, and return it."""
     clusters = customers.identity_clusters(*_customer_profiles(spark, source_dir))
     return save(clusters, "CustomerClusters", output_dir)
 

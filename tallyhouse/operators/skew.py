@@ -52,7 +52,7 @@ class HotKeys:
 
 
 def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over all shuffle partitions ahead of a step that multiplies them.
+    """Spread rows over all shuffle partitions, evenly or by ``keys``, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input and would pack such rows into too few.
     """

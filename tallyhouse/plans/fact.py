@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.measures import net_amount
-from tallyhouse.operators.skew import HotKeys, spread_join
+from tallyhouse.operators.skew import HotKeys, before_fan_out, spread_join
 from tallyhouse.plans.consolidation import first_lines
 
 
@@ -33,8 +33,8 @@ def lines_with_headers(
         hot_lines = first_lines(hot_lines)
     # There are at most MAX_HOT_KEYS hot orders, so their ids are safe to broadcast.
     headerless = hot_lines.join(F.broadcast(hot_headers.select("orderid").distinct()), "orderid", "anti")
-    joined = joined.unionByName(spread_join(hot_lines, hot_headers, ["orderid"]))
-    return joined.unionByName(headerless, allowMissingColumns=True)
+    headed = spread_join(before_fan_out(hot_lines), before_fan_out(hot_headers), ["orderid"])
+    return joined.unionByName(headed).unionByName(headerless, allowMissingColumns=True)
 
 
 def fact_sales(

@@ -1,13 +1,17 @@
 """Jobs on streams of order lines."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import as_instant, date_key, year_month
 from tallyhouse.functions.measures import net_amount
+from tallyhouse.operators.columns import is_one_of
 from tallyhouse.operators.consolidate import SOURCE_RANK, stack
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, matching
+from tallyhouse.plans.consolidation import current_headers
 from tallyhouse.plans.fact import fact_sales
 from tallyhouse.plans.schemas import FACT, FACT_KEY, FACT_SCHEMA
 from tallyhouse.storage.tables import KeyedTable, VersionedTable
@@ -22,13 +26,16 @@ class FactLoad(StreamJob):
     so a better line wins whenever it comes, and no line has to be held in state or dropped for lateness.
     """
 
-    def start(self, main_lines: DataFrame, branch_lines: DataFrame, headers: DataFrame) -> list[StreamingQuery]:
-        """Start loading. ``headers`` is a stored table with one header per order; every batch reads it."""
+    def start(
+        self, main_lines: DataFrame, branch_lines: DataFrame, main_orders: DataFrame, branch_orders: DataFrame
+    ) -> list[StreamingQuery]:
+        """Start loading. The order tables are static; each batch takes the current header of its orders."""
+        headers = stack(main_orders, branch_orders)
 
         def upsert(lines: DataFrame, batch: int) -> None:
             table = self._table()
             if not table.has_batch(batch):
-                needed = headers.join(lines.select("orderid").distinct(), "orderid", "semi")
+                needed = current_headers(matching(headers, lines.select("orderid").distinct()))
                 hot = HotKeys.find("orderid", lines)
                 table.append(fact_sales(lines, needed, hot, keep=[SOURCE_RANK, "enteredat"]), batch)
 
@@ -96,6 +103,7 @@ class LinePairing(StreamJob):
 
     SCHEMA = """orderid bigint, productid bigint, enteredat timestamp_ntz, amount decimal(37,8),
         matched boolean, customerid string, order_date_key int"""
+    HOT_ORDER_LANES = 1024
 
     def start(
         self,
@@ -104,21 +112,22 @@ class LinePairing(StreamJob):
         hours_before: int = 24,
         hours_after: int = 7 * 24,
         disorder: str = "1 day",
-        lanes: int = 1,
+        hot_orders: Collection[int] = (),
     ) -> list[StreamingQuery]:
         """Pair lines entered from ``hours_before`` before their header to ``hours_after`` after it.
 
-        ``disorder`` is how far a feed may depart from the order of entry. For feeds with huge orders,
-        ``lanes`` salts the lines of each order over that many state keys, at the price of one copy of the
-        header per lane. It must stay the same across restarts.
+        ``disorder`` is how far a feed may depart from the order of entry. The lines of the ``hot_orders``
+        are salted over many state keys, each with a copy of the header. Do not add an order to that list or
+        take one off while its rows are still in the state.
         """
+        lanes = F.when(is_one_of(F.col("orderid"), hot_orders), self.HOT_ORDER_LANES).otherwise(1)
         lines = lines.select(
             "orderid",
             "productid",
             "enteredat",
             net_amount().alias("amount"),
             as_instant("enteredat").alias("line_time"),
-            F.expr(f"pmod(hash(productid, enteredat), {lanes:d}) AS lane"),
+            F.pmod(F.hash("productid", "enteredat"), lanes).alias("lane"),
         )
         headers = headers.select(
             F.col("orderid").alias("header_id"),
@@ -126,7 +135,7 @@ class LinePairing(StreamJob):
             "customerid",
             date_key("orderdate").alias("order_date_key"),
             as_instant("enteredat").alias("header_time"),
-            F.expr(f"explode(sequence(0, {lanes - 1:d})) AS header_lane"),
+            F.explode(F.sequence(F.lit(0), lanes - 1)).alias("header_lane"),
         )
         # The wall-clock times decide. The instants only tell Spark when to let go of a row, and get two
         # spare hours because adding to an instant follows the session's daylight saving.

@@ -41,8 +41,8 @@ class Rig:
 
 
 def test_a_better_line_replaces_the_stored_one_and_a_worse_one_does_not(spark, shop, tmp_path):
-    headers = ParquetCatalog(spark, shop)["main_orders"]
-    rig = Rig(spark, tmp_path, FactLoad, ["main_order_details", "branch_order_details"], headers)
+    orders = ParquetCatalog(spark, shop, ["main_orders", "branch_orders"]).values()
+    rig = Rig(spark, tmp_path, FactLoad, ["main_order_details", "branch_order_details"], *orders)
     rig.deliver([line(1, 11, 5)], [line(1, 10, 99), line(None, 10, 7)])
     rig.deliver([line(1, 10, 20, enteredat="2021-01-01"), line(1, 11, 6)], [line(None, 10, 8), line(1, 11, 1)])
     assert rows_of(rig.job.fact().select("OrderID", "ProductID", "CustomerID", "SalesAmount")) == [
@@ -60,9 +60,9 @@ def test_monthly_totals_count_a_redelivery_and_an_order_once(spark, shop, tmp_pa
     assert rows_of(rig.job.totals()) == [("2020-01", 2, 1, 2, 11), ("2020-02", 1, 1, None, None)]
 
 
-@pytest.mark.parametrize("lanes", [1, 3])
-def test_lines_are_paired_within_the_period_and_all_are_released_at_the_end(spark, tmp_path, lanes):
-    rig = Rig(spark, tmp_path, LinePairing, ["main_order_details", "main_orders"], lanes=lanes)
+@pytest.mark.parametrize("hot_orders", [(), (1,)])
+def test_lines_are_paired_within_the_period_and_all_are_released_at_the_end(spark, tmp_path, hot_orders):
+    rig = Rig(spark, tmp_path, LinePairing, ["main_order_details", "main_orders"], hot_orders=hot_orders)
     # The period spans a change of daylight saving in the session's time zone.
     rig.deliver(
         [line(1, 1, enteredat="2024-03-04 11:59:59.999999"), line(1, 2, enteredat="2024-03-04 12:00")],
