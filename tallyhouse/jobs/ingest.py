@@ -1,14 +1,12 @@
 """Taking in CSV deliveries that may hold malformed records."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import quoted, struct_of
-from tallyhouse.storage.csv_zone import DIALECT, SEPARATOR, parse_field, text_schema
+from tallyhouse.operators.columns import map_columns, quoted, struct_of
+from tallyhouse.storage.csv_zone import DIALECT, SEPARATOR, parsed, text_schema
 from tallyhouse.storage.tables import VersionedTable, route
 
 BAD_FIELD_COUNT = "bad_field_count"
@@ -41,11 +39,12 @@ def ingest_csv(spark: SparkSession, path: str, schema: str, output_dir: str, nam
         text_schema(declared).add("_miscounted", "string").simpleString(),
         {**DIALECT, "columnNameOfCorruptRecord": "_miscounted"},
     )
+    # Unpacking through a generator makes Spark split each record once, not once per field.
     texts = records.toDF("record").select("record", F.inline(F.array(fields)))
-    values = {column.name: parse_field(F.col(quoted(column.name)), column.dataType) for column in declared}
-    unreadable = reduce(or_, (F.isnotnull(quoted(column)) & value.isNull() for column, value in values.items()))
-    reason = F.when(F.isnotnull("_miscounted"), BAD_FIELD_COUNT).when(unreadable, BAD_VALUE)
-    judged = texts.withColumns({**values, "reason": reason}).drop("_miscounted")
+    values = {column.name: parsed(column) for column in declared}
+    unreadable = " OR ".join(f"({quoted(column)} IS NOT NULL AND {value} IS NULL)" for column, value in values.items())
+    reason = f"CASE WHEN _miscounted IS NOT NULL THEN '{BAD_FIELD_COUNT}' WHEN {unreadable} THEN '{BAD_VALUE}' END"
+    judged = map_columns(texts, {**values, "record": "record", "reason": reason})
 
     loaded = VersionedTable(spark, output_dir, name, schema)
     quarantine = VersionedTable(spark, output_dir, f"{name}_Quarantine", f"{schema}, record string, reason string")

@@ -3,7 +3,7 @@
 Outputs go under ``output_dir``, by default a new folder in the cluster's shared scratch space.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -41,7 +41,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, output_dir: str | None
     run = refresh(spark, files, files, raw_zone=raw_zone, clean_zone=clean_zone, warehouse=warehouse)
     require_success(run.outcomes)
     zones = {
-        RAW: _read_back(spark, raw_zone, export.raw_tables(run.extraction.tables)),
+        RAW: {name: read_csv(spark, f"{raw_zone}/{name}", schema) for name, schema in run.raw_schemas.items()},
         CLEAN: export.read_clean_zone(spark, clean_zone),
         WAREHOUSE: {name: warehouse.read(name) for name in STAR_SCHEMAS},
     }
@@ -56,9 +56,10 @@ def raw_export(spark: SparkSession, source_dir: str, output_dir: str | None = No
     output_dir = output_dir or scratch_folder(spark, RAW)
     tables = export.raw_tables(ParquetCatalog(spark, source_dir))
     require_success(export.export_raw_zone(spark, tables, output_dir))
+    written = {name: read_csv(spark, f"{output_dir}/{name}", schema_of(table)) for name, table in tables.items()}
     return union_all(
         fill_profile(table).select(F.lit(name).alias("table_name"), "*").drop("position")
-        for name, table in _read_back(spark, output_dir, tables).items()
+        for name, table in written.items()
     )
 
 
@@ -115,7 +116,3 @@ def inferred_dimension_members(spark: SparkSession, source_dir: str, output_dir:
     warehouse = FolderWarehouse(spark, output_dir or scratch_folder(spark, WAREHOUSE))
     require_success(load_star(spark, warehouse, star, dimension_upkeep.INFERRED_KEYS.values()))
     return dimension_upkeep.infer_members(warehouse, star.fact)
-
-
-def _read_back(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: read_csv(spark, f"{folder}/{name}", schema_of(table)) for name, table in tables.items()}

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable, Mapping
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def schema_of(table: DataFrame) -> str:
     """A table's schema written as ``name type, name type``."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in table.dtypes)
@@ -41,6 +46,11 @@ def ensure_columns(table: DataFrame, schema: str) -> DataFrame:
     return table.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in missing))
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops the joins and unions with it."""
+    return ensure_columns(spark.range(0).limit(0).select(), schema)
+
+
 def map_columns(table: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Project a table through a mapping from output column to SQL expression."""
     return table.selectExpr(*(f"{expression} AS {quoted(name)}" for name, expression in mapping.items()))

@@ -1,6 +1,6 @@
 """The whole star schema as plans over a source catalog."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +9,14 @@ from tallyhouse.operators.skew import HOT_ROWS, HotKeys, matching
 from tallyhouse.plans import consolidation, dimensions, fact
 from tallyhouse.plans.consolidation import consolidated
 from tallyhouse.plans.schemas import FACT
-from tallyhouse.sources.catalog import Catalog, ParquetCatalog
+from tallyhouse.sources.catalog import Catalog, LazyTables, ParquetCatalog
 from tallyhouse.sources.schemas import MAIN_SCHEMAS, ORDER_TABLES
 
 # Dimensions and fact under their warehouse names: a ``Star``, or the tables read from a warehouse.
 StarTables = Mapping[str, DataFrame]
 
 
-class Star(StarTables):
+class Star(LazyTables):
     """The seven warehouse tables by name, and the steps that lead to them. Each is planned on first use.
 
     ``hot_rows`` is the number of lines or headers from which an order is spread over several tasks.
@@ -26,7 +26,7 @@ class Star(StarTables):
         self.sources = sources
         self._hot_rows = hot_rows
         self._merges_lines = "branch_order_details" in sources
-        self._plans: dict[str, Callable[[], DataFrame]] = {
+        plans = {
             "DimDate": lambda: dimensions.dim_date(self.headers),
             "DimCustomers": lambda: dimensions.dim_customers(consolidated(sources, "Customers")),
             "DimProducts": lambda: dimensions.dim_products(
@@ -37,15 +37,7 @@ class Star(StarTables):
             "DimSuppliers": lambda: dimensions.dim_suppliers(consolidated(sources, "Suppliers")),
             FACT: lambda: self.fact,
         }
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._plans[name]()
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._plans)
-
-    def __len__(self) -> int:
-        return len(self._plans)
+        super().__init__(plans)
 
     @cached_property
     def headers(self) -> DataFrame:

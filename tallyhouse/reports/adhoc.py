@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.star import StarTables
 
 QUARTERLY_SALES_PER_SHIPPER = """
-    SELECT d.Year, d.Quarter, s.ShipperKey, s.ShipperCompanyName,
+    SELECT /*+ BROADCAST(d) */ d.Year, d.Quarter, s.ShipperKey, s.ShipperCompanyName,
            count(*) AS TotalLines,
            count(DISTINCT f.OrderID) AS TotalOrders,
            CAST(sum(f.SalesAmount) AS double) AS TotalSales

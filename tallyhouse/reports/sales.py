@@ -50,7 +50,7 @@ class Report:
 
 def monthly_sales_trend(star: StarTables) -> Report:
     """Sales and orders per order month, in time order. Months without sales are absent."""
-    dated = _described(_per_order(star, "OrderDateKey"), star, "OrderDateKey")
+    dated = _described(star[FACT], star, "OrderDateKey")
     months = dated.groupBy("Year", "Month", "MonthName").agg(
         F.sum("SalesAmount").alias("MonthlySales"), _orders().alias("TotalOrders")
     )
@@ -176,7 +176,11 @@ REPORTS = {
 def _described(rows: DataFrame, star: StarTables, foreign_key: str) -> DataFrame:
     """The rows whose key is in its dimension, with that dimension's columns."""
     dimension = star[FOREIGN_KEYS[foreign_key]]
-    return spread_join(rows, dimension.withColumnRenamed(dimension.columns[0], foreign_key), [foreign_key])
+    dimension = dimension.withColumnRenamed(dimension.columns[0], foreign_key)
+    if FOREIGN_KEYS[foreign_key] == "DimDate":
+        # One narrow row per calendar day: the only dimension that does not grow with the business.
+        return rows.join(F.broadcast(dimension), foreign_key)
+    return spread_join(rows, dimension, [foreign_key])
 
 
 def _per_order(star: StarTables, header_key: str) -> DataFrame:

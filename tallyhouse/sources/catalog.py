@@ -1,9 +1,10 @@
 """The source catalog: every table of both order systems under its name."""
 
 import logging
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,35 +81,38 @@ def extract(
     return Extraction(main_tables | branch_tables)
 
 
-class ParquetCatalog(Catalog):
-    """The catalog of a folder of Parquet extracts that are known to fit their declared schemas.
-
-    A table is opened on first use and no job is run for it, so a query pays only for what it reads. Use
-    ``extract`` for deliveries that have not been checked.
-    """
+class LazyTables(Catalog):
+    """Tables by name. Each is planned when it is first asked for, so a job pays only for those it uses."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Collection[str] = CATALOG_TABLES) -> None:
-        self._spark = spark
-        self._files = FileSource(folder)
-        self._tables: dict[str, DataFrame | None] = dict.fromkeys(tables)
+    def __init__(self, plans: Mapping[str, Callable[[], DataFrame]]) -> None:
+        self._plans = {name: cache(plan) for name, plan in plans.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._tables[name] is None:
-            kind = CONTACT_KINDS.get(name)
-            self._tables[name] = _contacts_of(self._open(CONTACTS), kind) if kind else self._open(name)
-        return self._tables[name]
+        return self._plans[name]()
 
     def __contains__(self, name: object) -> bool:
-        return name in self._tables
+        return name in self._plans
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return iter(self._plans)
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return len(self._plans)
+
+
+class ParquetCatalog(LazyTables):
+    """The catalog of a folder of Parquet extracts that are known to fit their declared schemas.
+
+    Opening a table runs no job. Use ``extract`` for deliveries that have not been checked.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Collection[str] = CATALOG_TABLES) -> None:
+        def open_table(name: str) -> DataFrame:
+            if name in CONTACT_KINDS:
+                return _contacts_of(open_table(CONTACTS), CONTACT_KINDS[name])
+            return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(FileSource(folder).path(name))
 
-    def _open(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self._files.path(name))
+        super().__init__({name: partial(open_table, name) for name in tables})
 
 
 def entered_between(tables: Catalog, start: datetime | None = None, end: datetime | None = None) -> Catalog:

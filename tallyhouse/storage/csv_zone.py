@@ -4,11 +4,11 @@ Files are UTF-8 with ``;`` between fields, a header and doubled quotes. Null is
 text is a pair of quotes.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tallyhouse.operators.columns import map_columns, quoted, struct_of
+from tallyhouse.operators.columns import literal, map_columns, quoted, struct_of
 
 SEPARATOR = ";"
 DIALECT = {
@@ -27,10 +27,10 @@ RECORDS_PER_FILE = 2_000_000
 _NOT_A_TEXT = "\ufdd0"
 
 # What the text of a date or time must look like. Spark alone would take a bare year for a timestamp.
-_DAY = r"\d{4}-\d\d-\d\d"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SHAPES = {
-    "date": rf"^{_DAY}([ T]00:00:00)?$",
-    "timestamp_ntz": rf"^{_DAY}([ T]\d\d:\d\d(:\d\d(\.\d{{1,6}}0*)?)?)?$",
+    "date": _DAY + "([ T]00:00:00)?",
+    "timestamp_ntz": _DAY + "([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6}0*)?)?)?",
 }
 
 
@@ -56,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     texts = spark.read.options(**DIALECT, nullValue=_NOT_A_TEXT).csv(
         path, text_schema(declared), header=True, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return texts.select(*(_parse_or_fail(field).alias(field.name) for field in declared))
+    return map_columns(texts, {field.name: _parsed_or_failed(field) for field in declared})
 
 
 def text_schema(declared: StructType) -> StructType:
@@ -64,27 +64,28 @@ def text_schema(declared: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in declared.names])
 
 
-def parse_field(text: Column, kind: DataType) -> Column:
-    """A CSV field as a value of the given type, null if it does not fit.
+def parsed(field: StructField) -> str:
+    """SQL that reads the text column of the field's name as the field's type; null if it does not fit.
 
     Integers may be spelt as floats with a zero fraction (``17.0``), as exports from dataframe tools have
     them. They never pass through a double, so all 64 bits survive.
     """
-    if isinstance(kind, IntegralType):
-        return F.when(text.contains("."), F.regexp_replace(text, r"\.0*$", "")).otherwise(text).try_cast(kind)
-    if kind.simpleString() not in _SHAPES:
-        return text.try_cast(kind)
-    return F.when(text.rlike(_SHAPES[kind.simpleString()]), text.try_cast(kind))
+    text, kind = quoted(field.name), field.dataType.simpleString()
+    if isinstance(field.dataType, IntegralType):
+        text = f"if(contains({text}, '.'), regexp_replace({text}, '[.]0*$', ''), {text})"
+    elif kind in _SHAPES:
+        text = f"if({text} RLIKE '^{_SHAPES[kind]}$', {text}, NULL)"
+    return f"unhex({text})" if kind == "binary" else f"try_cast({text} AS {kind})"
+
+
+def _parsed_or_failed(field: StructField) -> str:
+    text = quoted(field.name)
+    if isinstance(field.dataType, StringType):
+        return text
+    complaint = literal(f"{field.name} is not a valid {field.dataType.simpleString()}: ")
+    return f"if({text} != '', coalesce({parsed(field)}, raise_error({complaint} || {text})), NULL)"
 
 
 def _as_text(column: str, kind: str) -> str:
     """Spark's CSV writer alone would cut times to milliseconds and spell a small decimal as 0E-8."""
     return f"hex({column})" if kind == "binary" else f"try_cast({column} AS string)"
-
-
-def _parse_or_fail(field: StructField) -> Column:
-    text = F.col(quoted(field.name))
-    if isinstance(field.dataType, StringType):
-        return text
-    complaint = F.concat(F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: "), text)
-    return F.when(text != "", F.coalesce(parse_field(text, field.dataType), F.raise_error(complaint)))

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import conform, ensure_columns, schema_of
+from tallyhouse.operators.columns import conform, empty_table, schema_of
 from tallyhouse.operators.consolidate import keep_first
 from tallyhouse.operators.skew import matching
 from tallyhouse.storage.files import Folder
@@ -67,7 +67,7 @@ class _Table:
         if version.schema is None:
             raise MissingTableError(f"{self._root.path} has no table {self.name}")
         if not folders:
-            return ensure_columns(self._spark.range(0).limit(0).select(), version.schema)
+            return empty_table(self._spark, version.schema)
         return self._spark.read.schema(version.schema).parquet(*(f"{self._root.path}/{f}" for f in folders))
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> tuple[str, int]:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import settings
+
 
 class LateRowsError(RuntimeError):
     """Rows came later than the watermark allows, and are missing from the output."""
@@ -15,15 +17,23 @@ class StreamJob:
 
     Starting a job on the same folder resumes it, and loses or doubles nothing wherever it had stopped.
     With ``every``, such as ``"1 minute"``, it keeps running; without, it takes what has arrived and stops.
+
+    ``state_partitions`` is fixed at a job's first start, and each of them writes files in every batch. It
+    defaults to the session's shuffle partitions; about one per core is usually better.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, every: str | None = None, state_partitions: int | None = None
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        return writer.option("checkpointLocation", f"{self._folder}/progress/{name}").trigger(**self._trigger).start()
+        # A query takes a copy of the session's settings as it starts.
+        with settings(self._spark, self._settings):
+            return writer.trigger(**self._trigger).start(checkpointLocation=f"{self._folder}/progress/{name}")
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.expected import expected_sql
 from tallyhouse.models import churn, customer_links, forecast, queries
+from tallyhouse.session import settings
 from tallyhouse.storage.warehouse import FolderWarehouse
-from tests.support import assert_same_rows, rows_of, run_in_duckdb, sample_folder, settings
+from tests.support import assert_same_rows, rows_of, run_in_duckdb, sample_folder
 
 JOBS = [
     queries.category_sales_forecast,
@@ -147,6 +148,10 @@ def test_segments_are_tight_and_do_not_depend_on_the_layout(spark, sample, tmp_p
         assert rows_of(queries.customer_segments(spark, sample)) == rows
 
 
+def test_fewer_customers_than_segments_get_one_each(spark, shop):
+    assert sorted(row.segment for row in queries.customer_segments(spark, shop).collect()) == [0, 1]
+
+
 def recommended(spark, folder: str, output_dir: str | None = None) -> dict[str, list[int]]:
     """Each customer's list, checked for length, order and eligibility."""
     owned, _ = purchases(folder)

@@ -15,7 +15,8 @@ from tallyhouse.operators.itemsets import association_rules
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.operators.similarity import edit_distance_join, trigram_similarity_join
 from tallyhouse.operators.skew import HotKeys
-from tests.support import assert_same_rows, rows_of, settings
+from tallyhouse.session import settings
+from tests.support import assert_same_rows, rows_of
 
 
 def edits(left: str, right: str) -> int:

@@ -12,8 +12,9 @@ from tallyhouse.operators.skew import HotKeys, matching, spread_join
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.star import Star
 from tallyhouse.reports import queries as reports
+from tallyhouse.session import settings
 from tallyhouse.sources.catalog import ParquetCatalog
-from tests.support import assert_matches_sql, final_plan, settings
+from tests.support import assert_matches_sql, final_plan
 
 # Settings under which a few thousand rows are planned like a table too large to broadcast.
 AS_IF_LARGE = {

@@ -11,7 +11,7 @@ from tallyhouse.streaming.feeds import close_feed, read_feed
 from tallyhouse.streaming.job import LateRowsError, wait_for
 from tallyhouse.streaming.lines import FactLoad, LinePairing, MonthlySales
 from tallyhouse.streaming.orders import OverdueAlerts, ShippingStatus, WeeklyOrders
-from tests.support import header, line, rows_of, settings, write_table
+from tests.support import header, line, rows_of, write_table
 
 
 class Rig:
@@ -19,7 +19,7 @@ class Rig:
 
     def __init__(self, spark, folder: Path, job_type, tables, *static, **options):
         self.spark, self.folder, self.tables, self.static, self.options = spark, folder, tables, static, options
-        self.job = job_type(spark, str(folder / "job"))
+        self.job = job_type(spark, str(folder / "job"), state_partitions=2)
         self._numbers = count()
         for table in tables:
             (folder / table).mkdir()
@@ -36,8 +36,7 @@ class Rig:
 
     def run(self):
         feeds = [read_feed(self.spark, str(self.folder / table), table) for table in self.tables]
-        with settings(self.spark, {"spark.sql.shuffle.partitions": "2"}):
-            wait_for(self.job.start(*feeds, *self.static, **self.options))
+        wait_for(self.job.start(*feeds, *self.static, **self.options))
 
 
 def test_a_better_line_replaces_the_stored_one_and_a_worse_one_does_not(spark, shop, tmp_path):
