@@ -51,7 +51,7 @@ def sample_sources() -> str:
     return sample_folder("sf0.001")
 
 
-@pytest.fixture(params=["sample_sources", "awkward_sources", "empty_sources"])
+@pytest.fixture(scope="module", params=["sample_sources", "awkward_sources", "empty_sources"])
 def any_sources(request) -> str:
     """Each of the three general sets in turn."""
     return request.getfixturevalue(request.param)
