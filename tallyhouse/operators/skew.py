@@ -33,12 +33,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, column: str, *tables: DataFrame, min_rows: int = HOT_ROWS) -> "HotKeys":
-        """Estimate the hottest values, null included, in one job that scans only this column."""
+        """Estimate the hottest values, null included, in one job that scans only this column.
+
+        A value is hot if it has at least ``min_rows`` rows and would fill half of a shuffle partition.
+        """
         fraction = min(1.0, _SAMPLE_HITS / min_rows)
         sample = union_all(table.select(column) for table in tables).sample(fraction, seed=0)
-        counts = sample.groupBy(column).count().where(F.col("count") >= min_rows * fraction)
-        hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        return cls(column, tuple(row[0] for row in hottest.collect()))
+        counts = sample.rollup(column).agg(F.count("*").alias("hits"), F.grouping(column).alias("is_total"))
+        large = counts.where(f"hits >= {min_rows * fraction}").orderBy(["is_total", "hits"], ascending=False)
+        # If any value is large enough, the total of all values is too, and comes first.
+        found = large.limit(1 + MAX_HOT_KEYS).collect()
+        partitions = _shuffle_partitions(sample)
+        return cls(column, tuple(row[0] for row in found[1:] if 2 * row.hits * partitions >= found[0].hits))
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -56,7 +62,7 @@ def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would pack such rows into too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def after_fan_out(rows: DataFrame) -> DataFrame:
@@ -84,3 +90,7 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     """
     same = " AND ".join(f"found.{quoted(name)} <=> wanted.{quoted(name)}" for name in keys.columns)
     return rows.alias("found").join(keys.alias("wanted"), F.expr(same), how)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

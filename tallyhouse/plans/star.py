@@ -19,7 +19,7 @@ StarTables = Mapping[str, DataFrame]
 class Star(LazyTables):
     """The seven warehouse tables by name, and the steps that lead to them. Each is planned on first use.
 
-    ``hot_rows`` is the number of lines or headers from which an order is spread over several tasks.
+    ``hot_rows`` is the least number of lines and headers for which an order is spread over several tasks.
     """
 
     def __init__(self, sources: Catalog, hot_rows: int = HOT_ROWS) -> None:

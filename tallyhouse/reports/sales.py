@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
 from tallyhouse.functions.dates import year_month
-from tallyhouse.functions.measures import percentage, ratio
+from tallyhouse.functions.measures import or_zero, percentage, ratio
 from tallyhouse.operators import ranking
 from tallyhouse.operators.columns import decimals_as_doubles
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.schemas import FACT, FOREIGN_KEYS
 from tallyhouse.plans.star import StarTables
+from tallyhouse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -87,16 +88,29 @@ def employee_performance(star: StarTables) -> Report:
 
 
 def category_volume(star: StarTables) -> Report:
-    """Quantity, sales, orders, products sold and share of quantity per category, largest first."""
-    totals = (
-        _described(star[FACT], star, "ProductID")
-        .groupBy("CategoryName")
-        .agg(
-            F.sum("OrderQuantity").alias("TotalQuantity"),
-            _total_sales(),
-            _orders().alias("TotalOrders"),
-            F.count_distinct("ProductID").alias("TotalProducts"),
-        )
+    """Quantity, sales, orders, products sold and share of quantity per category, largest first.
+
+    Two distinct counts would make Spark triple the fact and keep a group per category and order. Here a row
+    counts once towards its product, and sets its order's bit in a word of 64 neighbouring ids. That is exact
+    for any ids, and leaves far fewer groups when they are consecutive.
+    """
+    tallies = _described(star[FACT], star, "ProductID").selectExpr(
+        "CategoryName",
+        """stack(2,
+               ProductID, OrderQuantity, SalesAmount, NULL, NULL,
+               NULL, NULL, NULL, shiftright(OrderID, 6), shiftleft(1L, int(OrderID & 63))
+           ) AS (ProductID, quantity, SalesAmount, order_word, order_bits)""",
+    )
+    parts = tallies.groupBy("CategoryName", "ProductID", "order_word").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("SalesAmount").alias("SalesAmount"),
+        F.bit_or("order_bits").alias("order_bits"),
+    )
+    totals = parts.groupBy("CategoryName").agg(
+        F.sum("quantity").alias("TotalQuantity"),
+        _total_sales(),
+        or_zero(F.sum(F.bit_count("order_bits"))).alias("TotalOrders"),
+        F.count("ProductID").alias("TotalProducts"),
     )
     shares = totals.withColumn("Percentage", _share_of_all("TotalQuantity", places=2))
     return Report(shares, [F.desc("TotalQuantity"), "CategoryName"])
@@ -148,10 +162,18 @@ def shipping_status(star: StarTables) -> Report:
 
 
 def product_performance(star: StarTables) -> Report:
-    """Quantity, sales, orders and unweighted mean price per product name and category, best first."""
+    """Quantity, sales, orders and unweighted mean price per product name and category, best first.
+
+    Namesakes share a row. Their fact rows are moved to the smallest of their ids, so the fact meets only the
+    short list of namesakes and is summed by a number. The names of the catalog are joined to the totals.
+    """
+    products = star["DimProducts"].selectExpr("ProductKey AS ProductID", "struct(ProductName, CategoryName) AS name")
+    names = products.groupBy("name").agg(F.min("ProductID").alias("first_id"), F.count("ProductID").alias("ids"))
+    # Stored first, so that Spark knows the list's size before it decides whether to shuffle the fact for it.
+    namesakes = materialize(spread_join(products, names.where("ids > 1"), ["name"]).select("ProductID", "first_id"))
     totals = (
-        _described(star[FACT], star, "ProductID")
-        .groupBy("ProductName", "CategoryName")
+        spread_join(star[FACT], namesakes, ["ProductID"], "left")
+        .groupBy(F.coalesce("first_id", "ProductID").alias("first_id"))
         .agg(
             F.sum("OrderQuantity").alias("TotalQuantity"),
             _total_sales(),
@@ -159,7 +181,8 @@ def product_performance(star: StarTables) -> Report:
             ratio(F.sum("SaleUnitPrice"), F.count("SaleUnitPrice")).alias("AvgPrice"),
         )
     )
-    return Report(totals, [F.desc("TotalSales"), "ProductName", "CategoryName"])
+    named = names.select("first_id", "name.*").join(totals, "first_id").drop("first_id")
+    return Report(named, [F.desc("TotalSales"), "ProductName", "CategoryName"])
 
 
 REPORTS = {

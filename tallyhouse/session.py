@@ -17,6 +17,8 @@ SETTINGS = {
     # Joins leave it to adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # This limit applies to sizes that Spark has measured, not estimated. It covers about a million products.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # A refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows down plan building.

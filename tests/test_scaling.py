@@ -19,6 +19,7 @@ from tests.support import assert_matches_sql, final_plan
 # Settings under which a few thousand rows are planned like a table too large to broadcast.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -54,15 +55,17 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_sources):
     assert read == {"orderid", "productid", "unitprice", "quantity", "discount", "enteredat", "customerid", "country"}
 
 
-def test_hot_keys_are_found_from_a_sample(lopsided):
+def test_a_key_is_hot_if_it_is_large_both_in_rows_and_for_a_partition(lopsided):
     assert HotKeys.find("key", lopsided, min_rows=10_000).values == (0,)
     assert not HotKeys.find("key", lopsided, min_rows=100_000)
+    assert HotKeys.find("key", lopsided.selectExpr("key % 100 AS key"), min_rows=100).values == (0,)
 
 
 @pytest.mark.parametrize("hot_rows", [1, 22])
 def test_hot_orders_give_the_same_fact(spark, awkward_sources, hot_rows):
     star = Star(ParquetCatalog(spark, awkward_sources), hot_rows)
-    assert star.hot_orders
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert star.hot_orders
     assert_matches_sql(star.fact, awkward_sources, expected_sql("fact_sales"))
     assert_matches_sql(star.current_fact, awkward_sources, expected_sql("fact_sales_current"))
     freight = allocate_freight(star.current_fact, star.hot_orders)
