@@ -38,12 +38,11 @@ def fill_months(months: DataFrame, last: Column | None = None) -> DataFrame:
     """Give every category every month from the earliest of all to ``last``, by default the latest of all."""
     overall = Window.partitionBy()
     last = F.max("month_start").over(overall) if last is None else last
-    spans = months.select(
-        "*",
-        F.min("month_start").over(overall).alias("first"),
-        last.alias("last"),
-    ).groupBy("category", "first", "last")
-    series = spans.agg(F.expr("map_from_entries(collect_list(struct(month_start, sales))) AS sold"))
+    series = (
+        months.withColumns({"first": F.min("month_start").over(overall), "last": last})
+        .groupBy("category", "first", "last")
+        .agg(F.expr("map_from_entries(collect_list(struct(month_start, sales))) AS sold"))
+    )
     calendar = series.selectExpr("*", "explode(sequence(first, last, INTERVAL 1 MONTH)) AS month_start")
     return calendar.selectExpr("category", "month_start", "coalesce(sold[month_start], 0) AS sales")
 
@@ -81,19 +80,21 @@ def sales_cube(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFram
     grouped just twice, with and without category, and the other subtotals come from those few rows.
     """
     described = with_country(with_category(fact, dim_products, "left"), dim_customers, "left")
-    per_order = ["order_year", "country"]
+    per_order, fixed = ["order_year", "country"], ["all_categories", "category"]
+    # Unlike grouping sets, exploding keeps the fact's partitioning by order, which the distinct count can use.
     cells = (
-        described.withColumn("order_year", key_year("OrderDateKey"))
-        .groupingSets([[*per_order, "category"], per_order], *per_order, "category")
+        described.withColumn("all_categories", F.explode(F.lit([0, 1])))
+        .withColumn("category", F.expr("if(all_categories = 0, category, NULL)"))
+        .withColumn("order_year", key_year("OrderDateKey"))
+        .groupBy(*per_order, *fixed)
         .agg(
-            F.grouping("category").alias("all_categories"),
             F.count("*").alias("line_count"),
             F.sum("OrderQuantity").alias("quantity"),
             F.sum("SalesAmount").alias("sales"),
             F.count_distinct("OrderID").alias("order_count"),
         )
     )
-    fixed, figures = ["all_categories", "category"], ["line_count", "quantity", "sales", "order_count"]
+    figures = ["line_count", "quantity", "sales", "order_count"]
     subsets = [per_order, ["order_year"], ["country"], []]
     cube = cells.groupingSets([fixed + subset for subset in subsets], *fixed, *per_order).agg(
         F.expr("int(4 * grouping(order_year) + 2 * all_categories + grouping(country)) AS rolled_up"),

@@ -44,11 +44,11 @@ def ingest_csv(spark: SparkSession, path: str, schema: str, output_dir: str, nam
     values = {column.name: parsed(column) for column in declared}
     unreadable = " OR ".join(f"({quoted(column)} IS NOT NULL AND {value} IS NULL)" for column, value in values.items())
     reason = f"CASE WHEN _miscounted IS NOT NULL THEN '{BAD_FIELD_COUNT}' WHEN {unreadable} THEN '{BAD_VALUE}' END"
-    judged = map_columns(texts, {**values, "record": "record", "reason": reason})
+    checked = map_columns(texts, {**values, "record": "record", "reason": reason})
 
     loaded = VersionedTable(spark, output_dir, name, schema)
     quarantine = VersionedTable(spark, output_dir, f"{name}_Quarantine", f"{schema}, record string, reason string")
     rejected = F.isnotnull("reason")
     destination = F.when(rejected, quarantine.name).otherwise(loaded.name)
-    route(judged.withColumn("record", F.when(rejected, F.col("record"))), destination, loaded, quarantine)
+    route(checked.withColumn("record", F.when(rejected, F.col("record"))), destination, loaded, quarantine)
     return Ingested(loaded.read(), quarantine.read())

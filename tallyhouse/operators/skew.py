@@ -11,7 +11,7 @@ from tallyhouse.operators.columns import is_one_of, quoted, union_all
 HOT_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 
-# How often a key that is just hot is expected in the sample. A key twice as large is never missed.
+# How often a key that is just hot is expected in the sample. One twice as large is all but sure to show.
 _SAMPLE_HITS = 100
 
 

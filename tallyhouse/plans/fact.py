@@ -11,9 +11,7 @@ from tallyhouse.operators.skew import HotKeys, before_fan_out, spread_join
 from tallyhouse.plans.consolidation import first_lines
 
 
-def lines_with_headers(
-    lines: DataFrame, headers: DataFrame, hot: HotKeys, deduplicate: bool = True
-) -> DataFrame:
+def lines_with_headers(lines: DataFrame, headers: DataFrame, hot: HotKeys, deduplicate: bool = True) -> DataFrame:
     """Keep the first of the stacked lines per order and product, and left-join the headers to them.
 
     Lines without a header stay, and an order with several headers has its lines once per header.

@@ -39,7 +39,7 @@ class Screening:
     rule_counts: DataFrame
 
 
-def judge_lines(sources: Catalog) -> DataFrame:
+def check_lines(sources: Catalog) -> DataFrame:
     """Every line of both sources with its ``reasons``: the broken rules, comma-separated, or empty text."""
     lines = stacked(sources, "OrderDetails")
     for key, places in _DEFINITIONS.items():
@@ -52,10 +52,10 @@ def judge_lines(sources: Catalog) -> DataFrame:
 
 def screen_lines(spark: SparkSession, sources: Catalog, output_dir: str) -> Screening:
     """Write the good lines and the quarantine in one pass, then the count per source and broken rule."""
-    judged = judge_lines(sources)
-    accepted = VersionedTable(spark, output_dir, "AcceptedLines", schema_of(judged.drop("reasons")))
-    quarantine = VersionedTable(spark, output_dir, "QuarantinedLines", schema_of(judged))
-    route(judged, F.when(F.col("reasons") == "", accepted.name).otherwise(quarantine.name), accepted, quarantine)
+    checked = check_lines(sources)
+    accepted = VersionedTable(spark, output_dir, "AcceptedLines", schema_of(checked.drop("reasons")))
+    quarantine = VersionedTable(spark, output_dir, "QuarantinedLines", schema_of(checked))
+    route(checked, F.when(F.col("reasons") == "", accepted.name).otherwise(quarantine.name), accepted, quarantine)
     quarantined = quarantine.read()
     breaches = quarantined.select("source", F.explode(F.split("reasons", ",")).alias("rule"))
     counts = breaches.groupBy("source", "rule").agg(F.count("*").alias("line_count"))

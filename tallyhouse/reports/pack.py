@@ -72,21 +72,22 @@ def write_report_pack(spark: SparkSession, warehouse: Warehouse, output_dir: str
 
     reports = dict(zip(REPORTS, in_parallel(spark, compute, REPORTS)))
 
-    def write(section: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        def store(name: str) -> DataFrame:
-            path = f"{output_dir}/{section}/{name}"
-            tables[name].write.parquet(path, mode="overwrite")
-            return spark.read.schema(tables[name].schema).parquet(path)
-
-        return dict(zip(tables, in_parallel(spark, store, tables)))
-
-    points = in_parallel(spark, lambda chart: chart_points(chart, reports[chart.report]), CHARTS.values())
-    leaders = {name: reports[report].top(count) for name, (report, count) in LEADERS.items()}
-    summary = monthly_sales_summary(reports["monthly_sales_trend"])
+    def store(section: str, name: str, table: DataFrame) -> tuple[str, DataFrame]:
+        path = f"{output_dir}/{section}/{name}"
+        table.write.parquet(path, mode="overwrite")
+        return name, spark.read.schema(table.schema).parquet(path)
+
+    def store_chart(name: str) -> tuple[str, DataFrame]:
+        return store("charts", name, chart_points(CHARTS[name], reports[CHARTS[name].report]))
+
+    highlights = {
+        "monthly_sales_summary": monthly_sales_summary(reports["monthly_sales_trend"]),
+        **{name: reports[report].top(count) for name, (report, count) in LEADERS.items()},
+    }
     return ReportPack(
-        reports=write("reports", {name: report.table() for name, report in reports.items()}),
-        charts=write("charts", dict(zip(CHARTS, points))),
-        highlights=write("highlights", {"monthly_sales_summary": summary, **leaders}),
+        reports=dict(in_parallel(spark, lambda name: store("reports", name, reports[name].table()), reports)),
+        charts=dict(in_parallel(spark, store_chart, CHARTS)),
+        highlights=dict(in_parallel(spark, lambda name: store("highlights", name, highlights[name]), highlights)),
     )
 
 

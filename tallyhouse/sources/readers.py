@@ -32,16 +32,16 @@ class FileSource:
         return self.paths.get(table, f"{self.folder}/{table}.{self.format}")
 
     def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
-        """Open the table's files. CSV and JSON carry no types, so they are read as declared."""
+        """Open the table's files.
+
+        CSV and JSON carry no types, so they are read as declared and copied to shared storage. They are
+        thus parsed once, and a malformed record shows up now rather than halfway through a load.
+        """
         if self.format == "csv":
-            rows = read_csv(spark, self.path(table), schema)
-        elif self.format == "json":
-            rows = spark.read.json(self.path(table), schema, mode="FAILFAST")
-        else:
-            return spark.read.load(self.path(table), self.format)
-        # Text files are not opened until a row is wanted; a wrong header should show up now.
-        rows.first()
-        return rows
+            return materialize(read_csv(spark, self.path(table), schema))
+        if self.format == "json":
+            return materialize(spark.read.json(self.path(table), schema, mode="FAILFAST"))
+        return spark.read.load(self.path(table), self.format)
 
 
 @dataclass(frozen=True)

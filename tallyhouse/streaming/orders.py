@@ -78,18 +78,18 @@ class WeeklyOrders(StreamJob):
 
     def start(self, headers: DataFrame, closes_after_days: int = 14) -> list[StreamingQuery]:
         """Start counting. A week closes at midnight, ``closes_after_days`` after its Monday."""
-        judged = (
+        dated = (
             real_rows(headers)
             .dropna(subset=["orderdate"])
             .withColumn("week_start", F.expr("date_sub(date(orderdate), weekday(orderdate))"))
             .withColumn("is_late", F.datediff("enteredat", "week_start") >= closes_after_days)
         )
-        weeks = judged.groupBy("week_start").agg(
+        weeks = dated.groupBy("week_start").agg(
             F.expr("count_if(NOT is_late) AS on_time_orders"),
             F.expr("count_if(is_late) AS late_orders"),
             F.expr("sum(if(is_late, NULL, freight)) AS on_time_freight"),
         )
-        late = judged.where("is_late").drop("is_late")
+        late = dated.where("is_late").drop("is_late")
         return [
             self._start(weeks.writeStream.outputMode("complete").foreachBatch(self._table().replace), "weeks"),
             self._start(late.writeStream.format("parquet").option("path", f"{self._folder}/LateOrders"), "late"),
