@@ -97,25 +97,36 @@ def trigram_similarity_join(left: DataFrame, right: DataFrame, min_similarity: f
     Both tables have a ``text`` column. The result has one row per ``left_text`` and ``right_text``, with
     their exact ``similarity``. Candidates come from MinHash signatures: equal sets are always found and
     pairs at 0.7 nearly always, but recall falls off for lower thresholds.
+
+    Texts that share only stock words meet by chance. Each trigram flips one bit of its text's 64-bit
+    ``parity``, so two parities differ in no more bits than the sets do in trigrams. That bound rejects nearly
+    all chance meetings inside the join, and never a true pair.
     """
-    candidates = spread_join(_min_hashes(left, "left_text"), _min_hashes(right, "right_text"), ["signature"])
-    similarity = jaccard(trigrams("left_text"), trigrams("right_text"))
-    pairs = candidates.select("left_text", "right_text").distinct()
+    met = spread_join(_min_hashes(left, "left"), _min_hashes(right, "right"), ["signature"])
+    most_different = F.ceil(F.expr("left_size + right_size") * (1 - min_similarity) / (1 + min_similarity))
+    plausible = met.where(F.expr("bit_count(left_parity ^ right_parity)") <= most_different)
+    pairs = plausible.select("left_text", "right_text").distinct()
     # Computing the measure inside a generator keeps its filter above the distinct, so it runs once per pair.
-    return pairs.select("*", F.explode(F.array(similarity)).alias("similarity")).where(
-        F.col("similarity") >= min_similarity
-    )
+    similarity = F.explode(F.array(jaccard(trigrams("left_text"), trigrams("right_text"))))
+    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
 
 
-def _min_hashes(texts: DataFrame, name: str) -> DataFrame:
-    """One row per distinct text and signature."""
+def _min_hashes(texts: DataFrame, side: str) -> DataFrame:
+    """One row per distinct text and ``signature``, with the side's text, set size and parity."""
 
     def both_ends(width: int) -> list[Column]:
         return [F.xxhash64(F.slice("shuffled", 1, width)), F.xxhash64(F.slice(F.reverse("shuffled"), 1, width))]
 
-    sets = before_fan_out(texts.select("text"), "text").distinct().withColumn("grams", trigrams("text"))
-    seeded = sets.where("length(text) >= 3").selectExpr("*", f"explode(sequence(1, {ORDERS})) AS seed")
-    shuffled = seeded.selectExpr("text", "sort_array(transform(grams, gram -> xxhash64(seed, gram))) AS shuffled")
+    distinct = before_fan_out(texts.select("text").where("length(text) >= 3"), "text").distinct()
+    sets = distinct.withColumn("grams", trigrams("text")).selectExpr(
+        f"text AS {side}_text",
+        f"size(grams) AS {side}_size",
+        f"aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, hash(gram) & 63)) AS {side}_parity",
+        "grams",
+    )
+    shuffled = sets.withColumn("seed", F.expr(f"explode(sequence(1, {ORDERS}))")).withColumn(
+        "shuffled", F.expr("sort_array(transform(grams, gram -> xxhash64(seed, gram)))")
+    )
     small = [F.when(F.size("shuffled") <= SMALL_SET, signature) for signature in both_ends(SMALL_WIDTH)]
-    signatures = F.explode(F.array(*both_ends(WIDTH), *small)).alias("signature")
-    return after_fan_out(shuffled.select(F.col("text").alias(name), signatures).dropna())
+    signed = shuffled.withColumn("signature", F.explode(F.array(*both_ends(WIDTH), *small)))
+    return after_fan_out(signed.drop("grams", "seed", "shuffled").dropna(subset=["signature"]))
