@@ -7,7 +7,8 @@ subset of that basket. It also collects all frequent items on one machine.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import before_fan_out, spread_join
+from tallyhouse.operators.consolidate import keep_first
+from tallyhouse.operators.skew import HotKeys, after_fan_out, before_fan_out, spread_join
 from tallyhouse.storage.scratch import materialize, materialize_counting
 
 # Pairs are listed directly only in baskets with at most this many frequent items.
@@ -21,8 +22,10 @@ def association_rules(contents: DataFrame, min_baskets: int, small_basket: int =
     per member: ``antecedent_1``, ``antecedent_2`` (null for a pair), ``consequent``, ``basket_count``,
     ``confidence`` and ``lift``.
     """
-    contents = materialize(contents.select("basket", "item").distinct())
-    singles = _frequent(contents, ["item"], min_baskets)
+    # Removing repeats this way keeps ordinary baskets together, which makes the counts per basket cheap.
+    contents = contents.select("basket", "item")
+    contents = materialize(keep_first(contents, contents.columns, ["item"], HotKeys.find("basket", contents)))
+    singles = materialize(_frequent(contents, ["item"], min_baskets))
     # Members sort rarest first. A set is built from its rarest item, which has the fewest partners.
     members = spread_join(contents, singles, ["item"]).selectExpr("basket", "struct(baskets, item) AS member")
     held = _pairs_held(members, min_baskets, small_basket)
@@ -69,7 +72,7 @@ def _pairs_held(members: DataFrame, min_baskets: int, small_basket: int) -> Data
     in_small = _pairs_of_small(spread_join(members, large, ["basket"], "anti"))
     members = materialize(spread_join(members, large, ["basket"], "semi"))
     items = members.select("basket", "member.item")
-    probed = spread_join(in_small.select("a", "b").distinct(), items.toDF("basket", "a"), ["a"])
+    probed = spread_join(after_fan_out(in_small.select("a", "b").distinct()), items.toDF("basket", "a"), ["a"])
     probed = spread_join(probed, items.toDF("basket", "b"), ["basket", "b"], "semi")
     common = spread_join(members, _frequent(members, ["member"], min_baskets).drop("baskets"), ["member"])
     among_large = (
@@ -81,9 +84,8 @@ def _pairs_held(members: DataFrame, min_baskets: int, small_basket: int) -> Data
 
 
 def _pairs_of_small(members: DataFrame) -> DataFrame:
-    baskets = before_fan_out(members, "basket").groupBy("basket")
-    return (
-        baskets.agg(F.expr("sort_array(collect_list(member)).item AS items"))
-        .selectExpr("basket", "items", "posexplode(items) AS (place, a)")
-        .selectExpr("basket", "a", "explode(slice(items, place + 2, size(items))) AS b")
-    )
+    """The pairs within baskets of bounded size. The baskets are stored; the pairs are many, and are not."""
+    grouped = before_fan_out(members, "basket").groupBy("basket")
+    baskets = materialize(grouped.agg(F.expr("sort_array(collect_list(member)).item AS items")))
+    anchors = baskets.selectExpr("basket", "items", "posexplode(items) AS (place, a)")
+    return anchors.selectExpr("basket", "a", "explode(slice(items, place + 2, size(items))) AS b")
