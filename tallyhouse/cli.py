@@ -18,6 +18,7 @@ from tallyhouse.jobs.load import load_star
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.jobs.steps import Journal, Outcome
 from tallyhouse.plans.schemas import STAR_SCHEMAS
+from tallyhouse.plans.star import Star, corrected_star
 from tallyhouse.reports.adhoc import run_sql
 from tallyhouse.reports.pack import write_report_pack
 from tallyhouse.session import build_session
@@ -66,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
         help="the path or database name of a source table, where it is not the usual one",
     )
     command.add_argument("--essential", action="store_true", help="demand only the columns that the star needs")
+    command.add_argument(
+        "--corrected", action="store_true", help="one header per order, and keep the branch's customers and products"
+    )
     command.add_argument("--raw-zone", help="the folder for the consolidated sources as CSV")
     command.add_argument("--clean-zone", help="the folder for the star schema as CSV")
     command.add_argument("--warehouse", help="the warehouse to load")
@@ -100,6 +104,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
         warehouse=_warehouse(spark, arguments) if arguments.warehouse else None,
         journal=Journal(spark, arguments.journal) if arguments.journal else None,
         schemas=ESSENTIAL_SCHEMAS if arguments.essential else SOURCE_SCHEMAS,
+        plan_star=corrected_star if arguments.corrected else Star,
     )
     return _summarize(run.outcomes)
 

@@ -19,7 +19,7 @@ class MonthlyFact:
     """FactSales stored by order month. Undated rows form one month, None."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = PartitionedTable(spark, root, FACT, FACT_SCHEMA, key_month("OrderDateKey"))
+        self._table = PartitionedTable(spark, root, f"{FACT}_Monthly", FACT_SCHEMA, key_month("OrderDateKey"))
 
     def read(self) -> DataFrame:
         """The fact as it is now. A later backfill does not change the returned DataFrame."""

@@ -106,7 +106,7 @@ def product_price_upsert(spark: SparkSession, source_dir: str, output_dir: str |
     sources = ParquetCatalog(spark, source_dir)
     warehouse = FolderWarehouse(spark, output_dir or scratch_folder(spark, WAREHOUSE))
     warehouse.replace("DimProducts", dimensions.dim_products(sources["main_products"], sources["main_categories"]))
-    price_list = dimensions.mapped("DimProducts", sources["branch_products"], dimensions.BRANCH_PRODUCT_COLUMNS)
+    price_list = dimensions.mapped("DimProducts", sources["branch_products"], dimensions.BRANCH_COLUMNS["DimProducts"])
     return dimension_upkeep.upsert_prices(warehouse, price_list)
 
 

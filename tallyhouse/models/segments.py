@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import key_date
 from tallyhouse.functions.measures import or_zero
+from tallyhouse.session import in_parallel
 from tallyhouse.storage.scratch import materialize
 
+# k-means settles in a local optimum, so it is started several times and the tightest result is kept.
+STARTS = 3
 CUSTOMERS_PER_TASK = 500_000
 MIN_TASKS = 8
 
@@ -43,9 +46,16 @@ def assign_segments(customers: DataFrame, count: int) -> DataFrame:
     measured = laid_out.sortWithinPartitions("customerid").withColumn("measures", array_to_vector(axes))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)
     points = scaler.transform(measured)
-    # Unlike the default solver, this one copes with fewer distinct points than segments.
-    model = KMeans(k=count, seed=0, initSteps=3, maxIter=60, tol=5e-3, solver="row").fit(points)
-    return model.transform(points).select(
+
+    def fit(seed: int) -> KMeansModel:
+        # Unlike the default solver, this one copes with fewer distinct points than segments.
+        return KMeans(k=count, seed=seed, maxIter=60, tol=5e-3, solver="row").fit(points)
+
+    models = in_parallel(customers.sparkSession, fit, range(STARTS))
+    # Starts that end in the same optimum differ by rounding only; the first of them must always win.
+    lowest = min(model.summary.trainingCost for model in models)
+    best = next(model for model in models if math.isclose(model.summary.trainingCost, lowest, abs_tol=1e-9))
+    return best.transform(points).select(
         *customers.columns, vector_to_array("features").alias("point"), F.col("prediction").alias("segment")
     )
 

@@ -43,20 +43,28 @@ MAIN_COLUMNS = {
     "DimSuppliers": {"SupplierKey": "supplierid", "SupplierCompanyName": "companyname", "Country": "country"},
 }
 
-# The usual mappings from the branch's own layout, as SQL expressions.
-BRANCH_CUSTOMER_COLUMNS = {
-    "CustomerKey": "id",
-    "CustomerCompanyName": "company",
-    "CustomerContactName": "coalesce(first_name || ' ' || last_name, first_name, last_name)",
-    "CustomerCountry": "country_region",
-    "CustomerCity": "city",
-    "CustomerNotes": "notes",
+# The branch table behind each dimension that has one, and the usual mapping from its layout, as SQL.
+# Suppliers have no usual mapping: the two systems give the same numbers to different companies.
+BRANCH_TABLES = {
+    "DimCustomers": "branch_customers",
+    "DimProducts": "branch_products",
+    "DimSuppliers": "branch_suppliers",
 }
-BRANCH_PRODUCT_COLUMNS = {
-    "ProductKey": "id",
-    "ProductName": "product_name",
-    "CategoryName": "category",
-    "StandardPrice": "list_price",
+BRANCH_COLUMNS = {
+    "DimCustomers": {
+        "CustomerKey": "id",
+        "CustomerCompanyName": "company",
+        "CustomerContactName": "coalesce(first_name || ' ' || last_name, first_name, last_name)",
+        "CustomerCountry": "country_region",
+        "CustomerCity": "city",
+        "CustomerNotes": "notes",
+    },
+    "DimProducts": {
+        "ProductKey": "id",
+        "ProductName": "product_name",
+        "CategoryName": "category",
+        "StandardPrice": "list_price",
+    },
 }
 
 

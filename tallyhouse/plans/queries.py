@@ -86,7 +86,7 @@ def dim_customers_from_main(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers_mapped(
-    spark: SparkSession, source_dir: str, mapping: Mapping[str, str] = dimensions.BRANCH_CUSTOMER_COLUMNS
+    spark: SparkSession, source_dir: str, mapping: Mapping[str, str] = dimensions.BRANCH_COLUMNS["DimCustomers"]
 ) -> DataFrame:
     """The customer dimension with the branch's customers kept, through a mapping of its columns."""
     sources = ParquetCatalog(spark, source_dir)
@@ -97,7 +97,7 @@ def dim_customers_mapped(
 
 
 def dim_products_mapped(
-    spark: SparkSession, source_dir: str, mapping: Mapping[str, str] = dimensions.BRANCH_PRODUCT_COLUMNS
+    spark: SparkSession, source_dir: str, mapping: Mapping[str, str] = dimensions.BRANCH_COLUMNS["DimProducts"]
 ) -> DataFrame:
     """The product dimension with the products that only the branch lists, through a column mapping."""
     sources = ParquetCatalog(spark, source_dir)

@@ -1,7 +1,7 @@
 """The whole star schema as plans over a source catalog."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +83,26 @@ class Star(LazyTables):
         return fact.fact_sales(lines, headers, self.hot_orders, self._merges_lines)
 
 
+def corrected_star(
+    sources: Catalog, mappings: Mapping[str, Mapping[str, str]] = dimensions.BRANCH_COLUMNS
+) -> StarTables:
+    """The star schema without the two distortions of the standard one.
+
+    The fact has one header per order, so no line counts twice. The dimensions named in ``mappings`` keep the
+    branch's own members, so their sales show up in the reports.
+    """
+    star = Star(sources)
+    main_only = Star(LazyTables({name: partial(sources.get, name) for name in MAIN_SCHEMAS}))
+
+    def plan(name: str) -> DataFrame:
+        if name in mappings and dimensions.BRANCH_TABLES[name] in sources:
+            members = dimensions.mapped(name, sources[dimensions.BRANCH_TABLES[name]], mappings[name])
+            return dimensions.with_branch(main_only[name], members).drop("source")
+        return star.current_fact if name == FACT else star[name]
+
+    return LazyTables({name: partial(plan, name) for name in star})
+
+
 def open_star(spark: SparkSession, source_dir: str) -> Star:
     """The star schema over a folder of Parquet extracts, exactly as a refresh would load it."""
     return Star(ParquetCatalog(spark, source_dir))

@@ -1,6 +1,6 @@
 """What all streaming jobs share: a folder for results and progress, and a trigger."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,15 +36,17 @@ class StreamJob:
             return writer.trigger(**self._trigger).start(checkpointLocation=f"{self._folder}/progress/{name}")
 
 
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
+def wait_for(queries: Sequence[StreamingQuery], poll_seconds: int = 10) -> None:
     """Wait until a job's queries have ended. If one fails or has dropped late rows, stop the rest and raise."""
-    queries = list(queries)
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            query = running.pop(0)
+            if not query.awaitTermination(poll_seconds):
+                running.append(query)
             operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
             if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
                 raise LateRowsError(f"{dropped} rows arrived behind the watermark; raise the allowed disorder")
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

@@ -1,6 +1,9 @@
 """The command line, from sources to reports."""
 
 from tallyhouse.cli import main
+from tallyhouse.expected import expected_sql
+from tallyhouse.storage.warehouse import FolderWarehouse
+from tests.support import assert_matches_sql
 
 
 def test_refresh_load_report_and_query(spark, shop, tmp_path, capsys):
@@ -17,6 +20,19 @@ def test_refresh_load_report_and_query(spark, shop, tmp_path, capsys):
     assert "150.00000000" in capsys.readouterr().out
 
 
+def test_a_corrected_refresh_counts_lines_once_and_keeps_branch_members(spark, awkward_sources, tmp_path):
+    sources = ["--main", awkward_sources, "--branch", awkward_sources]
+    assert main(["refresh", *sources, "--corrected", "--warehouse", str(tmp_path)]) == 0
+    statements = {
+        "FactSales": expected_sql("fact_sales_current"),
+        "DimCustomers": f"SELECT * EXCLUDE (source) FROM ({expected_sql('dim_customers_mapped')})",
+        "DimProducts": f"SELECT * EXCLUDE (source) FROM ({expected_sql('dim_products_mapped')})",
+        "DimSuppliers": expected_sql("dim_suppliers"),
+    }
+    for name, statement in statements.items():
+        assert_matches_sql(FolderWarehouse(spark, str(tmp_path)).read(name), awkward_sources, statement)
+
+
 def test_unusable_input_is_an_error_status(spark, tmp_path):
     assert main(["refresh", "--main", str(tmp_path)]) == 1
     assert main(["reports", "--warehouse", str(tmp_path), "--output", str(tmp_path / "pack")]) == 1

@@ -90,6 +90,19 @@ def test_a_line_behind_the_watermark_is_not_lost_in_silence(spark, tmp_path):
         rig.deliver([line(2, 1, enteredat="2024-01-01")])
 
 
+def test_one_failing_query_stops_the_others(spark, tmp_path):
+    def fail(rows, batch):
+        raise OSError("disk full")
+
+    write_table(tmp_path / "feed" / "0.parquet", "main_orders", [header(1)])
+    feed = read_feed(spark, str(tmp_path / "feed"), "main_orders")
+    endless = WeeklyOrders(spark, str(tmp_path / "job"), every="1 second", state_partitions=1).start(feed)
+    failing = feed.writeStream.foreachBatch(fail).start(checkpointLocation=str(tmp_path / "failing"))
+    with pytest.raises(Exception, match="disk full"):
+        wait_for([*endless, failing], poll_seconds=1)
+    assert not any(query.isActive for query in endless)
+
+
 def test_an_order_leaves_its_old_shipping_group(spark, tmp_path):
     rig = Rig(spark, tmp_path, ShippingStatus, ["branch_orders"])
     rig.deliver([header(1, enteredat="2024-01-02", shipvia=1, freight=5), header(2, shipvia=1)])

@@ -55,7 +55,7 @@ def test_a_backfill_rewrites_changed_months_only_and_empties_a_vacated_one(spark
 def test_a_price_list_changes_prices_only_and_only_once(spark, shop, tmp_path):
     star, warehouse = open_star(spark, shop), FolderWarehouse(spark, str(tmp_path))
     warehouse.replace("DimProducts", star["DimProducts"])
-    prices = dimensions.mapped("DimProducts", star.sources["branch_products"], dimensions.BRANCH_PRODUCT_COLUMNS)
+    prices = dimensions.mapped("DimProducts", star.sources["branch_products"], dimensions.BRANCH_COLUMNS["DimProducts"])
     assert rows_of(upsert_prices(warehouse, prices)) == [
         (10, "Tea", "Drinks", 20, None, "unchanged", 20),
         (11, "Tea", "Drinks", 12, None, "updated", 10),
