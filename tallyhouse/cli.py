@@ -5,12 +5,14 @@ database of the Spark catalog.
 """
 
 import argparse
+import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.export import read_clean_zone
@@ -31,10 +33,17 @@ from tallyhouse.storage.warehouse import CatalogWarehouse, DatabaseWarehouse, Fo
 
 log = logging.getLogger(__name__)
 
+QUERY_PACKAGES = ("sources", "plans", "jobs", "reports", "quality", "analytics", "matching", "models")
+OUTPUT_HELP = "a new Parquet folder for the whole result; without it, the first rows are shown"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if an input is unusable or any output failed."""
     arguments = _parser().parse_args(argv)
+    if arguments.command == "list":
+        for name, query in _named_queries().items():
+            print(f"{name:<30} {query.__doc__.splitlines()[0]}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
@@ -88,9 +97,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("sql", help="run a Spark SQL statement on the warehouse")
     command.add_argument("--warehouse", required=True)
-    command.add_argument("--output", help="a new Parquet folder for the whole result; else 50 rows are shown")
+    command.add_argument("--output", help=OUTPUT_HELP)
     command.add_argument("statement")
     command.set_defaults(run=_sql)
+
+    command = commands.add_parser("query", help="run one of the named queries on a folder of Parquet extracts")
+    command.add_argument("name", choices=_named_queries(), metavar="NAME")
+    command.add_argument("--sources", required=True, help="the folder of extracts")
+    command.add_argument("--output", help=OUTPUT_HELP)
+    command.set_defaults(run=_query)
+
+    commands.add_parser("list", help="list the named queries")
     return parser
 
 
@@ -130,9 +147,27 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
             tables[name] = warehouse.read(name)
         except MissingTableError as error:
             log.warning("%s", error)
-    result = run_sql(spark, tables, arguments.statement)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    return _deliver(run_sql(spark, tables, arguments.statement), arguments.output)
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    return _deliver(_named_queries()[arguments.name](spark, arguments.sources), arguments.output)
+
+
+def _named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's ``queries`` module."""
+    modules = [import_module(f"tallyhouse.{package}.queries") for package in QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _deliver(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(50, truncate=False)
     return 0

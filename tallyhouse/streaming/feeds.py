@@ -17,7 +17,7 @@ BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """The feed of a source table as a stream with that table's declared schema."""
+    """The feed of a source table as a stream with that table's declared schema. Files are taken oldest first."""
     return spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 

@@ -33,6 +33,13 @@ def test_a_corrected_refresh_counts_lines_once_and_keeps_branch_members(spark, a
         assert_matches_sql(FolderWarehouse(spark, str(tmp_path)).read(name), awkward_sources, statement)
 
 
+def test_a_listed_query_can_be_run_by_name(spark, shop, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert "Control totals over the whole fact." in capsys.readouterr().out
+    assert main(["query", "fact_verification", "--sources", shop, "--output", str(tmp_path / "totals")]) == 0
+    assert spark.read.parquet(str(tmp_path / "totals")).first().TotalRevenue == 150
+
+
 def test_unusable_input_is_an_error_status(spark, tmp_path):
     assert main(["refresh", "--main", str(tmp_path)]) == 1
     assert main(["reports", "--warehouse", str(tmp_path), "--output", str(tmp_path / "pack")]) == 1
