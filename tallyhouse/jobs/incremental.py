@@ -1,5 +1,7 @@
 """Keeping the one-header-per-order fact current by merging deliveries into it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ class IncrementalFact:
         new_headers, new_lines = stacked(delivery, "Orders"), stacked(delivery, "OrderDetails")
         if not self._headers.has_batch(batch):
             self._headers.append(new_headers, batch)
-        orders = new_lines.select("orderid").union(new_headers.select("orderid"))
+        orders = materialize(new_lines.select("orderid").union(new_headers.select("orderid")).distinct())
         stored = materialize(self._fact.lookup(orders))
         lines = _as_lines(stored).unionByName(new_lines, allowMissingColumns=True)
         rebuilt = fact_sales(lines, self._headers.lookup(orders), HotKeys.find("orderid", lines), keep=_LINE_ORIGIN)
@@ -76,7 +78,7 @@ def _as_lines(stored: DataFrame) -> DataFrame:
 def _changes(stored: DataFrame, rebuilt: DataFrame, batch: int) -> DataFrame:
     """The rebuilt rows that are new or differ from the stored ones, with their batch columns."""
 
-    def same(columns: tuple[str, ...] | list[str]) -> str:
+    def same(columns: Sequence[str]) -> str:
         return " AND ".join(f"new.{column} <=> old.{column}" for column in columns)
 
     same_values = f"old.first_batch IS NOT NULL AND {same(struct_of(FACT_SCHEMA).names)}"

@@ -149,8 +149,8 @@ class KeyedTable(VersionedTable):
         self._commit(base, folders=[folder], notes=base.notes | {"compacted": folder})
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The winning rows that match ``wanted`` on its columns, which must be key columns; nulls match."""
-        return keep_first(matching(super().read(), wanted.distinct()), self._keys, self._precedence)
+        """The winning rows that match ``wanted``, a table of distinct values of key columns; nulls match."""
+        return keep_first(matching(super().read(), wanted), self._keys, self._precedence)
 
 
 class PartitionedTable(_Table):

@@ -39,7 +39,7 @@ class ShippingStatus(StreamJob):
         orders, counts = self._orders(), self._counts()
         # The counts go first. A replay then either finds them done, or finds the old states still in place.
         if not counts.has_batch(batch):
-            before = orders.lookup(states.select("orderid"))
+            before = orders.lookup(states.select("orderid").distinct())
             after = _last_entered(before.unionByName(states))
             moves = union_all([counts.read(), self._signed(before, -1), self._signed(after, 1)])
             totals = moves.groupBy("shipvia", "shipping_status").agg(
@@ -135,7 +135,7 @@ class OverdueAlerts(StreamJob):
     def _watch(self, rows: DataFrame, days: int, batch: int) -> None:
         """Record the headers that came in time for their order's deadline."""
         watched = self._watched()
-        known = watched.lookup(rows.select("orderid")).select("orderid", "first_seen")
+        known = watched.lookup(rows.select("orderid").distinct()).select("orderid", "first_seen")
         arrived = rows.groupBy("orderid").agg(F.min("enteredat").alias("arrived"))
         deadlines = known.join(arrived, "orderid", "right").selectExpr(
             "orderid", "coalesce(first_seen, arrived) AS first_seen"
