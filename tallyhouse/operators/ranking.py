@@ -55,6 +55,28 @@ def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column])
     )
 
 
+def running_total_per_group(rows: DataFrame, group: str, order: Order, name: str, amount: Column) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` within the row's group, up to and including the row.
+
+    Works like ``running_totals``, so a large group is shared by many tasks. Null is a group like any other.
+    """
+    ranged = materialize(
+        rows.withColumn(name, amount).repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.struct("_range", group).alias("_piece")
+    per_piece = ranged.groupBy("_range", group).agg(F.sum(name).alias(name))
+    # Only the first group of a range can have begun in an earlier one, so a row per range remains at most.
+    carried = per_piece.select(piece, F.sum(name).over(earlier).alias("_carried")).where("_carried IS NOT NULL")
+    so_far = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.select("*", piece)
+        .join(F.broadcast(carried), "_piece", "left")
+        .withColumn(name, F.sum(name).over(so_far) + F.coalesce("_carried", F.lit(0)))
+        .drop("_range", "_piece", "_carried")
+    )
+
+
 def row_numbers(rows: DataFrame, order: Order, number: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
     return running_totals(rows, order, {number: F.lit(1)}).drop(f"{number}_overall")

@@ -43,7 +43,7 @@ class HotKeys:
         large = counts.where(f"hits >= {min_rows * fraction}").orderBy(["is_total", "hits"], ascending=False)
         # If any value is large enough, the total of all values is too, and comes first.
         found = large.limit(1 + MAX_HOT_KEYS).collect()
-        partitions = _shuffle_partitions(sample)
+        partitions = shuffle_partitions(sample)
         return cls(column, tuple(row[0] for row in found[1:] if 2 * row.hits * partitions >= found[0].hits))
 
     def __bool__(self) -> bool:
@@ -62,7 +62,7 @@ def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would pack such rows into too few.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def after_fan_out(rows: DataFrame) -> DataFrame:
@@ -79,7 +79,9 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
     An inner join can be split on both sides; left, semi and anti joins on the left side.
     """
-    spread = F.hash(*keys).alias("_spread")
+    # Equal values of unlike types, such as int and bigint, hash differently. A union finds the type of both.
+    common = left.select(*keys).union(right.select(*keys)).schema
+    spread = F.hash(*(F.col(quoted(key.name)).cast(key.dataType) for key in common)).alias("_spread")
     return left.select("*", spread).join(right.select("*", spread), [*keys, "_spread"], how).drop("_spread")
 
 
@@ -92,5 +94,6 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     return rows.alias("found").join(keys.alias("wanted"), F.expr(same), how)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

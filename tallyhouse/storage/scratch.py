@@ -7,10 +7,15 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SPARING_DISK = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the session's shared folder.
@@ -37,6 +42,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """``materialize`` a step that moves much data: compress harder, and free its shuffle files once it is stored.
+
+    A job of such steps needs disk for its largest shuffle, not for the sum of them.
+    """
+    with settings(rows.sparkSession, _SPARING_DISK):
+        return materialize(rows)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several tables side by side."""
     return in_parallel(tables[0].sparkSession, materialize, tables)
