@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import read_table, text_or_empty, word_count
+from tallyhouse.llm.corpus import id_remainder, read_table, text_or_empty, word_count, words
+from tallyhouse.llm.language_model import score_documents
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
+from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.repeated_passages import remove_repeated_passages
 from tallyhouse.llm.sharding import assign_shards, shard_of
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -28,3 +31,21 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     return assign_shards(described, SHARDS).withColumn("grown_shard", shard_of(F.col("doc_id"), SHARDS + 1))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at 85% of five-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to runs of 13 that an earlier one has, and a digest of the rest."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"))
+    digest = F.sha2(F.array_join(words(F.col("text")), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability and perplexity under a model learned from six sevenths of the corpus."""
+    scores = score_documents(read_table(spark, folder, "documents"), learn_from=id_remainder(7) != 2)
+    return scores.drop("token_scores")
