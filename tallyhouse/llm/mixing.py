@@ -29,8 +29,12 @@ class Mix:
     targets: DataFrame
     served: DataFrame
 
+    def documents(self) -> DataFrame:
+        """Each input row, unchanged, once per time that it is taken."""
+        return unpack(self.records.join(self.served, "row_id"))
+
     def stream(self) -> DataFrame:
-        """Each document once per time that it is taken, with its ``epoch`` and ``position``, both from 0."""
+        """The same rows with their ``epoch`` and their ``position`` in the mix, both from 0."""
         return unpack(self.records.join(self.served, "row_id"), "epoch", "position")
 
     def usage(self) -> DataFrame:

@@ -1,14 +1,18 @@
 """Each corpus operator applied to a folder of tables, as a report with one row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.contamination import flag_contamination
 from tallyhouse.llm.corpus import id_remainder, read_table, text_or_empty, word_count, words
 from tallyhouse.llm.language_model import score_documents
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.personal_data import find_personal_data, fit_span_classifier
+from tallyhouse.llm.repeated_lines import remove_repeated_lines
 from tallyhouse.llm.repeated_passages import remove_repeated_passages
 from tallyhouse.llm.sharding import assign_shards, shard_of
+from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
@@ -49,3 +53,55 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability and perplexity under a model learned from six sevenths of the corpus."""
     scores = score_documents(read_table(spark, folder, "documents"), learn_from=id_remainder(7) != 2)
     return scores.drop("token_scores")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The classifier learned from a folder's labels, leaving out a fifth of the ids for evaluation."""
+    labels = read_table(spark, folder, "labels").where(id_remainder(5) != 0)
+    return train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out of training."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    held_out, predicted = F.coalesce(id_remainder(5) == 0, F.lit(True)), (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which, as ``item:edits`` joined by commas."""
+    flagged = flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    listed = F.array_join(F.transform("matches", lambda match: F.concat_ws(":", match["item_id"], match["edits"])), ",")
+    return flagged.select("doc_id", "contaminated", F.size("matches").alias("n_items"), listed.alias("items"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that each document loses to earlier ones within two edits, and a digest of the rest."""
+    cut = remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        "n_lines",
+        F.size("removed").cast("long").alias("n_removed"),
+        "n_links",
+        F.sha2(text_or_empty(), 256).alias("kept_sha256"),
+        F.to_json("removed").alias("removed"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    documents = read_table(spark, folder, "documents")
+    certain = F.filter("spans", lambda span: span.certain)
+    return find_personal_data(documents, fit_span_classifier(documents)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
