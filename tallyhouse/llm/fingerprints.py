@@ -40,7 +40,8 @@ class OrderMinHash:
 
     def of(self, text: Column) -> Column:
         """The fingerprint of a text that is not null, as an array of integers."""
-        return let(let(words(text), self._kmers), self._tuple_hashes)
+        numbered = let(F.sort_array(let(words(text), self._kmers)), _numbered)
+        return let(F.sort_array(let(numbered, self._visits)), self._tuple_hashes)
 
     def _kmers(self, tokens: Column) -> Column:
         """Each k-mer's hash with its position in the low bits. A shorter text is one k-mer."""
@@ -51,19 +52,6 @@ class OrderMinHash:
 
         return F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - self.kmer_words, F.lit(0))), kmer)
 
-    def _tuple_hashes(self, kmers: Column) -> Column:
-        slot_shift = 63 - self._slot_bits
-
-        def tuple_hash(visits: Column, slot: Column) -> Column:
-            earliest = F.slice(visits, count_below(visits, F.shiftleft(slot, slot_shift)) + 1, self.tuple_size)
-            own = F.filter(earliest, lambda visit: F.shiftright(visit, slot_shift) == slot)
-            in_text_order = F.sort_array(F.transform(own, lambda visit: visit.bitwiseAND(_POSITION).cast("int")))
-            return F.hash(F.transform(in_text_order, lambda at: F.shiftright(kmers[at], _POSITION_BITS)))
-
-        slots = F.sequence(F.lit(0).cast("long"), F.lit(self.slots - 1).cast("long"))
-        visits = let(let(F.sort_array(kmers), _numbered), self._visits)
-        return let(F.sort_array(visits), lambda ordered: F.transform(slots, lambda slot: tuple_hash(ordered, slot)))
-
     def _visits(self, numbered: Column) -> Column:
         """A k-mer's top bits choose its first slot, and the next bits the odd stride that leads it to all others."""
         slot_shift, round_shift = 63 - self._slot_bits, 63 - 2 * self._slot_bits
@@ -77,6 +65,22 @@ class OrderMinHash:
         rounds = indexes(F.least(F.ceil(wanted / F.size(numbered)), F.lit(self.slots)))
         return F.flatten(F.transform(rounds, lambda turn: F.transform(numbered, lambda kmer: visit(kmer, turn))))
 
+    def _tuple_hashes(self, visits: Column) -> Column:
+        """For each slot, a hash of its earliest visitors in text order. The rank stands for the numbered k-mer."""
+        slot_shift, rank = 63 - self._slot_bits, 2 ** (63 - 2 * self._slot_bits - _POSITION_BITS) - 1
+
+        def position_first(visit: Column) -> Column:
+            position = F.shiftleft(visit.bitwiseAND(_POSITION), 63 - _POSITION_BITS)
+            return position + F.shiftright(visit, _POSITION_BITS).bitwiseAND(rank)
+
+        def tuple_hash(slot: Column) -> Column:
+            earliest = F.slice(visits, count_below(visits, F.shiftleft(slot, slot_shift)) + 1, self.tuple_size)
+            own = F.filter(earliest, lambda visit: F.shiftright(visit, slot_shift) == slot)
+            in_text_order = F.sort_array(F.transform(own, position_first))
+            return F.hash(F.transform(in_text_order, lambda kmer: kmer.bitwiseAND(rank)))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(self.slots - 1).cast("long")), tuple_hash)
+
     @property
     def _slot_bits(self) -> int:
         return self.slots.bit_length() - 1
