@@ -184,7 +184,8 @@ RULES = (
     Rule(
         "secret",
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+",
-        usual=r"(?i)[0-9a-f]{32,64}|(?:AKIA|AIza|gh[opsu]_|sk[-_]|xox[bp]-).*",
+        usual=r"(?i:[0-9a-f]{32,64})|[A-Z0-9]{20}|(?=.*[A-Z])(?=.*[a-z]).{32,128}",
+        known=r"^(?:AKIA|AIza|gh[opsu]_|sk[-_]|xox[bp]-)",
         cues="apikey bearer key password secret token",
     ),
     Rule(
