@@ -1,15 +1,28 @@
-"""Learning product categories from product names."""
+"""Learning product categories from product names, with naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+The model is a pair of tables and is applied by a join, so it keeps every word of a catalog of any size.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.models.training import fit_and_save
+from tallyhouse.operators.skew import spread_join
+from tallyhouse.storage.tables import save
+
+SMOOTHING = 0.3
+
+# Every name gets this word, so that a null name has one too. Its count in a category is that of the products.
+_MARKER = "#"
+
 
-# The model keeps the most frequent words only, which bounds its size whatever the size of the catalog.
-VOCABULARY_SIZE = 65_536
+@dataclass(frozen=True)
+class CategoryModel:
+    """``words`` has each word's count by category; ``categories`` has their priors and their chance of a new word."""
+
+    words: DataFrame
+    categories: DataFrame
 
 
 def is_training_product(held_out_every: int) -> Column:
@@ -17,41 +30,42 @@ def is_training_product(held_out_every: int) -> Column:
     return F.isnotnull("CategoryName") & (F.col("ProductKey") % held_out_every != 0)
 
 
-def train(products: DataFrame, output_dir: str) -> PipelineModel | None:
-    """Fit and save a naive Bayes classifier on the words of ``ProductName`` against ``CategoryName``."""
-    examples = products.withColumn("name", _name())
-    tokenizer = RegexTokenizer(inputCol="name", outputCol="words", pattern=r"^#|[\p{L}\p{M}\p{Nd}]+", gaps=False)
-    min_names = _vocabulary_threshold(tokenizer.transform(examples))
-    stages = [
-        StringIndexer(inputCol="CategoryName", outputCol="label", stringOrderType="alphabetAsc"),
-        tokenizer,
-        CountVectorizer(inputCol="words", outputCol="features", minDF=min_names, binary=True),
-        NaiveBayes(smoothing=0.3),
-    ]
-    return fit_and_save(Pipeline(stages=stages), examples, output_dir)
-
-
-def predict(model: PipelineModel | None, products: DataFrame) -> DataFrame:
-    """Each product's ``known_category`` and the ``predicted_category`` for its name; null without a model."""
-    rows = products.select(
-        F.col("ProductKey").alias("productid"), F.col("CategoryName").alias("known_category"), _name().alias("name")
+def train(products: DataFrame, output_dir: str) -> CategoryModel:
+    """Count the words of ``ProductName`` by ``CategoryName``, save the model and return the saved copy."""
+    counts = products.select("CategoryName", _word()).groupBy("word", "CategoryName").count()
+    by_category = F.map_from_entries(F.collect_list(F.struct("CategoryName", "count")))
+    words = save(counts.groupBy("word").agg(by_category.alias("counts")), "CategoryWords", output_dir)
+    totals = words.selectExpr("word", "explode(counts) AS (category, count)").groupBy("category")
+    totals = totals.agg(F.expr("sum(count) AS words"), F.expr(f"sum(if(word = '{_MARKER}', count, 0)) AS products"))
+    categories = totals.select(
+        "category",
+        F.log(F.col("products") / F.sum("products").over(Window.partitionBy())).alias("log_prior"),
+        F.log(SMOOTHING / (F.col("words") + SMOOTHING * words.count())).alias("log_unseen"),
     )
-    if model is None:
-        return rows.selectExpr("productid", "known_category", "string(NULL) AS predicted_category")
-    labeller, *classifier = model.stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labeller.labels)
-    predicted = PipelineModel([*classifier, names]).transform(rows)
-    return predicted.select("productid", "known_category", "predicted_category")
+    return CategoryModel(words, save(categories, "CategoryPriors", output_dir))
+
+
+def predict(model: CategoryModel, products: DataFrame) -> DataFrame:
+    """Each product's ``known_category`` and the ``predicted_category`` for its name; null if nothing was learned."""
+
+    def cost(option: Column) -> Column:
+        def add(total: Column, counts: Column) -> Column:
+            return total + option["log_unseen"] + F.log1p(F.coalesce(counts[option["category"]], F.lit(0)) / SMOOTHING)
 
+        # Rounding keeps the order in which the words were collected from deciding a tie.
+        surprise = F.round(-F.aggregate("evidence", option["log_prior"], add), 9)
+        return F.struct(surprise.alias("surprise"), option["category"].alias("category"))
 
-def _vocabulary_threshold(examples: DataFrame) -> int:
-    """In how many names a word must occur to be kept. Cutting at a size instead would break ties at random."""
-    counts = examples.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    leading = counts.orderBy(F.desc("count")).limit(VOCABULARY_SIZE + 1)
-    words, rarest = leading.select(F.count("*"), F.min("count")).first()
-    return rarest + 1 if words > VOCABULARY_SIZE else 1
+    rows = products.select(F.expr("ProductKey AS productid"), F.expr("CategoryName AS known_category"), _word())
+    known = spread_join(rows, model.words, ["word"], "left").groupBy("productid", "known_category")
+    options = model.categories.select(F.collect_list(F.struct("*"))).scalar()
+    weighed = known.agg(F.collect_list("counts").alias("evidence")).withColumn("options", options)
+    best = F.array_min(F.transform("options", cost))["category"]
+    return weighed.select("productid", "known_category", best.alias("predicted_category"))
 
 
-def _name() -> Column:
-    """The name behind a marker word that all products share, so that a null name still has a word."""
-    return F.concat_ws(" ", F.lit("#"), "ProductName")
+def _word() -> Column:
+    """A row for each distinct word of the name."""
+    name = F.lower(F.concat_ws(" ", F.lit(_MARKER), "ProductName"))
+    words = F.regexp_extract_all(name, F.lit(rf"^{_MARKER}|[\p{{L}}\p{{M}}\p{{Nd}}]+"), 0)
+    return F.explode(F.array_distinct(words)).alias("word")

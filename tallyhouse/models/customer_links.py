@@ -4,7 +4,7 @@
 """
 
 import math
-from itertools import combinations
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +16,7 @@ from tallyhouse.functions.text import edit_similarity
 from tallyhouse.models.training import fit_and_save, with_probability
 from tallyhouse.operators.consolidate import keep_first
 from tallyhouse.operators.skew import after_fan_out, spread_join
+from tallyhouse.sources.schemas import BRANCH
 from tallyhouse.storage.scratch import materialize
 
 FIELDS = ("name", "name_as_typed", "contact", "address", "city", "postcode", "phone")
@@ -26,11 +27,12 @@ _LIKENESS_FIELDS = ("name", "address", "city")
 _EDIT_FIELDS = ("name", "name_as_typed", "contact", "phone")
 FEATURES = (*(f"{field}_likeness" for field in _LIKENESS_FIELDS), *(f"{field}_nearness" for field in _EDIT_FIELDS))
 
-# Values that can bring two records together.
-CLUES = {"name": "name", "address": "address", "place": "postcode || ' ' || city", "phone": "phone"}
+# Two records meet if they agree in one of these fields, and in all or one end of any other field.
+_ANCHORS = ("name", "contact", "address", "postcode", "phone")
+_END_CHARACTERS = 6
 
-# A value that more main customers share than this does not single out a business.
-DISTINCTIVE_WITHIN = 10
+# A signature is worth following unless the same record has one that is this many times more telling.
+_RARITY_RATIO = 8
 
 _PAIRS_PER_TASK = 100_000
 
@@ -50,18 +52,18 @@ def known_pairs(main_orders: DataFrame, branch_orders: DataFrame, main_customers
 def candidate_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
     """The pairs of ``branch_id`` and ``customerid`` that are worth comparing.
 
-    Every combination of clues is a block, and so is the whole profile. A value that is common by itself,
-    such as a head office's phone, is thus split by the other clues until it is distinctive, and a branch
-    customer meets all members of its distinctive blocks. Members of a common block that share nothing more
-    with it are alike as far as the clues go, so the first stands for them all. The same holds for main
-    customers who agree in every field.
+    A profile's signatures cover all its fields and survive a typo in any of them. A branch customer meets every
+    main customer behind its most telling signatures, however many there are: those nearly as rare as its rarest.
+    The name and phone of a chain thus pair up all its shops only for a record that tells nothing more. Main
+    customers who agree in every field would score alike, and the first stands for them.
     """
-    main_blocks = _blocks(main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid")), "customerid")
-    sizes = main_blocks.groupBy("block").agg(F.count("*").alias("members"), F.min("customerid").alias("first"))
-    common = materialize(sizes.where(F.col("members") > DISTINCTIVE_WITHIN))
-    offered = spread_join(main_blocks, common, ["block"], "left").where("first IS NULL OR first = customerid")
-    pairs = spread_join(_blocks(branch, "branch_id"), after_fan_out(offered), ["block"])
-    return pairs.select("branch_id", "customerid").distinct()
+    distinct = main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid"))
+    held = materialize(_signatures(distinct, "customerid"))
+    holders = held.groupBy("signature").agg(F.count("*").alias("holders"))
+    shared = spread_join(after_fan_out(_signatures(branch, "branch_id")), holders, ["signature"])
+    telling = shared.withColumn("rarest", F.min("holders").over(Window.partitionBy("branch_id")))
+    telling = telling.where(F.col("holders") <= _RARITY_RATIO * F.col("rarest"))
+    return spread_join(telling, held, ["signature"]).select("branch_id", "customerid").distinct()
 
 
 def compare(pairs: DataFrame, main: DataFrame, branch: DataFrame) -> DataFrame:
@@ -111,13 +113,36 @@ def best_matches(model: PipelineModel | None, compared: DataFrame) -> DataFrame:
     return best.where("score >= 0.5").selectExpr("branch_id", "customerid AS matched_customerid", "score")
 
 
-def _blocks(profiles: DataFrame, key: str) -> DataFrame:
-    """One row for each combination of clues that a profile has in full, and one for the whole profile."""
-    subsets = [subset for size in range(1, len(CLUES) + 1) for subset in combinations(CLUES, size)]
-    blocks = [
-        f"if({' OR '.join(f'{clue} IS NULL' for clue in subset)}, NULL, xxhash64({number}, {', '.join(subset)}))"
-        for number, subset in enumerate(subsets)
-    ]
-    clues = profiles.withColumns({clue: F.expr(expression) for clue, expression in CLUES.items()})
-    whole = f"xxhash64({', '.join(FIELDS)})"
-    return clues.selectExpr(key, f"explode(array({whole}, {', '.join(blocks)})) AS block").dropna()
+def linked_fact(fact: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Replace the branch's customer ids in a fact with ``header_source`` by main's, where the mapping has one.
+
+    What the orders prove goes before what the model believes; ``linked_by`` says which it was.
+    """
+    links = mapping.selectExpr(
+        f"'{BRANCH}' AS header_source",
+        "string(branch_id) AS CustomerID",
+        "coalesce(known_customerid, matched_customerid) AS linked_id",
+        "nvl2(known_customerid, 'orders', 'model') AS linked_by",
+    )
+    linked = spread_join(fact, links.dropna(), ["header_source", "CustomerID"], "left")
+    columns = {"source_customerid": F.col("CustomerID"), "CustomerID": F.coalesce("linked_id", "CustomerID")}
+    return linked.withColumns(columns).select(*fact.columns[:-1], "source_customerid", "header_source", "linked_by")
+
+
+def unlinked_sales(linked: DataFrame) -> DataFrame:
+    """The fact rows and sales of each branch customer id that the mapping left as it was."""
+    unlinked = linked.where(f"header_source = '{BRANCH}' AND linked_by IS NULL").groupBy("source_customerid")
+    return unlinked.agg(F.count("*").alias("fact_rows"), F.sum("SalesAmount").alias("sales"))
+
+
+def _signatures(profiles: DataFrame, key: str) -> DataFrame:
+    """A row for the whole profile, and one for each anchor with each part of each other field that is filled."""
+    signatures = [f"xxhash64({', '.join(FIELDS)})"]
+    for anchor, field in product(_ANCHORS, (*_ANCHORS, "city")):
+        parts = (field, f"left({field}, {_END_CHARACTERS})", f"right({field}, {_END_CHARACTERS})")
+        signatures += [
+            f"nvl2({anchor} || {field}, xxhash64('{anchor} {part}', {anchor}, {part}), NULL)"
+            for part in parts
+            if field != anchor
+        ]
+    return profiles.selectExpr(key, f"explode(array({', '.join(signatures)})) AS signature").dropna()

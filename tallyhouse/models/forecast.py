@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.trends import fill_months
 from tallyhouse.functions.dates import month_index
 
-HISTORY_MONTHS = 48
+# Every earlier month counts, and its weight halves with each such stretch of age.
+HALF_LIFE_MONTHS = 48
 
 # The season of all categories together counts as this many years of a category's own.
 SHARED_SEASON_YEARS = 0.5
@@ -23,26 +24,32 @@ def forecast(months: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     ``months`` has ``category``, ``month_start`` and ``sales``. The result has ``forecast_sales``, the
     ``actual_sales`` and ``baseline_sales``, the category's mean over the twelve months before the cutoff.
 
-    Growth is shared by all categories, and compares months with the same months a year earlier. With the
-    growth taken out, a category's mean is its level and its calendar months give its season.
+    Growth is shared by all categories, and compares the months with sales to those a year earlier. Measured
+    against that trend, all of a category's sales give its level, and those of a calendar month its season.
     """
     start = F.lit(cutoff.replace(day=1))
     history = months.where(F.col("month_start") < start)
     grid = fill_months(history, last=F.add_months(start, horizon - 1)).select(
         "category", "month_start", "sales", (month_index("month_start") - month_index(start)).alias("ahead")
     )
+
+    def against_trend(group: str) -> str:
+        return f"try_divide(sum(weight * known) OVER ({group}), sum(weighted_trend) OVER ({group}))"
+
     steps = {
-        "known": f"if(ahead BETWEEN -{HISTORY_MONTHS} AND -1, greatest(double(sales), 0), NULL)",
+        "known": "if(ahead < 0, greatest(double(sales), 0), NULL)",
+        "weight": f"power(2, ahead / {HALF_LIFE_MONTHS})",
         "year_before": "lag(known, 12) OVER (PARTITION BY category ORDER BY ahead)",
-        "measured_growth": """try_divide(sum(if(year_before IS NULL, NULL, known)) OVER (),
-                                         sum(if(known IS NULL, NULL, year_before)) OVER ())""",
-        "trend": "power(least(greatest(coalesce(measured_growth, 1), 0.5), 2), ahead / 12)",
-        "level": "avg(known / trend) OVER (PARTITION BY category)",
-        "shared_season": """coalesce(try_divide(avg(known / trend) OVER (PARTITION BY month(month_start)),
-                                                avg(known / trend) OVER ()), 1)""",
-        "own_total": "coalesce(sum(known / trend) OVER (PARTITION BY category, month(month_start)), 0)",
+        "compared": "if(known > 0 AND year_before > 0, weight, NULL)",
+        "growth": "coalesce(try_divide(sum(compared * known) OVER (), sum(compared * year_before) OVER ()), 1)",
+        "trend": "power(growth, ahead / 12)",
+        "weighted_trend": "if(ahead < 0, weight * trend, NULL)",
+        "level": against_trend("PARTITION BY category"),
+        "shared_level": against_trend("PARTITION BY month(month_start)"),
+        "shared_season": f"coalesce(try_divide(shared_level, {against_trend('')}), 1)",
+        "own_level": f"coalesce({against_trend('PARTITION BY category, month(month_start)')}, 0)",
         "own_years": "count(known) OVER (PARTITION BY category, month(month_start))",
-        "forecast_sales": f"""trend * (own_total + {SHARED_SEASON_YEARS} * level * shared_season)
+        "forecast_sales": f"""trend * (own_years * own_level + {SHARED_SEASON_YEARS} * level * shared_season)
                               / (own_years + {SHARED_SEASON_YEARS})""",
         "baseline_sales": "double(sum(if(ahead BETWEEN -12 AND -1, sales, 0)) OVER (PARTITION BY category)) / 12",
     }

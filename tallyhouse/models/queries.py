@@ -16,7 +16,9 @@ from tallyhouse.models import categories, churn, customer_links, forecast, late_
 from tallyhouse.models.recommendations import Recommender, purchases
 from tallyhouse.models.training import accuracy, ranking_quality, report
 from tallyhouse.plans.queries import DEFAULT_CUTOFF
+from tallyhouse.plans.schemas import FACT
 from tallyhouse.plans.star import open_star_for_joins
+from tallyhouse.reports.sales import sales_by_country
 from tallyhouse.sources.catalog import ParquetCatalog
 from tallyhouse.storage.scratch import materialize, materialize_all, scratch_folder
 from tallyhouse.storage.tables import save
@@ -124,3 +126,16 @@ def customer_match_model(spark: SparkSession, source_dir: str, output_dir: str |
     mapping = save(mapping, "CustomerKeyMapping", output_dir)
     report(accuracy(mapping.where(is_held_out), "matched_customerid", "known_customerid"), output_dir)
     return mapping
+
+
+def fact_sales_linked(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the current fact under main's customer ids, so that branch sales reach the country report.
+
+    Beside it go the mapping that was applied, that report, and the branch sales that stay unlinked.
+    """
+    output_dir = output_dir or scratch_folder(spark, "linked-fact")
+    star, mapping = open_star_for_joins(spark, source_dir), customer_match_model(spark, source_dir, output_dir)
+    linked = save(customer_links.linked_fact(star.sourced_fact, mapping), f"{FACT}_Linked", output_dir)
+    save(sales_by_country({FACT: linked, "DimCustomers": star["DimCustomers"]}).table(), "SalesByCountry", output_dir)
+    save(customer_links.unlinked_sales(linked), "UnlinkedSales", output_dir)
+    return linked

@@ -14,6 +14,10 @@ MAX_HOT_KEYS = 2_000
 # How often a key that is just hot is expected in the sample. One twice as large is all but sure to show.
 _SAMPLE_HITS = 100
 
+# A key with fewer rows on both sides together gives a join at most a quarter of a million, which any task can take.
+_FEW_JOINED_ROWS = 1_000
+_LEAST_GRID_CELLS = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -37,14 +41,26 @@ class HotKeys:
 
         A value is hot if it has at least ``min_rows`` rows and would fill half of a shuffle partition.
         """
-        fraction = min(1.0, _SAMPLE_HITS / min_rows)
-        sample = union_all(table.select(column) for table in tables).sample(fraction, seed=0)
-        counts = sample.rollup(column).agg(F.count("*").alias("hits"), F.grouping(column).alias("is_total"))
-        large = counts.where(f"hits >= {min_rows * fraction}").orderBy(["is_total", "hits"], ascending=False)
-        # If any value is large enough, the total of all values is too, and comes first.
-        found = large.limit(1 + MAX_HOT_KEYS).collect()
-        partitions = shuffle_partitions(sample)
-        return cls(column, tuple(row[0] for row in found[1:] if 2 * row.hits * partitions >= found[0].hits))
+        values = union_all(table.select(column) for table in tables)
+        large, rows = _largest_in_sample(values, column, min(1.0, _SAMPLE_HITS / min_rows), min_rows)
+        partitions = shuffle_partitions(values)
+        return cls(column, tuple(value for value, own in large.items() if 2 * own * partitions >= rows))
+
+    @classmethod
+    def of_join(cls, column: str, left: DataFrame, right: DataFrame, min_rows: int = HOT_ROWS) -> "HotKeys":
+        """Like ``find``, but a value counts for the rows that it gives a join: its left rows times its right rows.
+
+        A sample shows which values have enough rows to matter. Usually none do; any that do are counted exactly.
+        """
+        fraction, few = min(1.0, 10 * _SAMPLE_HITS / min_rows), min(min_rows, _FEW_JOINED_ROWS)
+        sides = left.select(column, F.lit(True).alias("is_left")).union(right.select(column, F.lit(False)))
+        suspects, rows = _largest_in_sample(sides, column, fraction, few)
+        if not suspects:
+            return cls.none(column)
+        counts = sides.where(is_one_of(F.col(column), suspects)).groupBy(column)
+        counted = counts.agg(F.count_if("is_left"), F.count_if(~F.col("is_left"))).collect()
+        limit = max(min_rows, rows / shuffle_partitions(sides) / 2)
+        return cls(column, tuple(value for value, own, other in counted if max(own * other, own + other) >= limit))
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -85,6 +101,30 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.select("*", spread).join(right.select("*", spread), [*keys, "_spread"], how).drop("_spread")
 
 
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of the rows of ``HotKeys``, which shares every key's output evenly among all tasks.
+
+    Adaptive execution sees only the bytes that go in, and a few thousand rows a side can make millions. Here the
+    tasks form a grid for each key, shaped like its two sides. A left row goes to one row of the grid and a right row
+    to one column, so every pair meets exactly once.
+    """
+    cells = max(shuffle_partitions(left), _LEAST_GRID_CELLS)
+    sizes = left.groupBy(key).agg(F.count("*").alias("_left")).join(right.groupBy(key).count(), key)
+    columns = F.expr(f"int(least(greatest(sqrt({cells} * count / _left), 1), {cells}))")
+    # There are at most MAX_HOT_KEYS keys, so their shapes are safe to broadcast.
+    shapes = F.broadcast(sizes.select(key, columns.alias("_columns"), (cells / columns).cast("int").alias("_rows")))
+
+    def dealt(rows: DataFrame, own_cells: str) -> DataFrame:
+        # Dealing in turn is repeatable, and unlike a hash it also spreads rows that are equal.
+        turns = rows.repartition(cells).withColumn("_turn", F.spark_partition_id()).join(shapes, key)
+        placed = turns.withColumn("_cell", F.explode(F.expr(own_cells))).drop("_turn", "_columns", "_rows")
+        return after_fan_out(placed.repartitionById(cells, "_cell"))
+
+    left = dealt(left, "sequence(_turn % _rows * _columns, (_turn % _rows + 1) * _columns - 1)")
+    right = dealt(right, "sequence(_turn % _columns, _rows * _columns - 1, _columns)")
+    return left.join(right, ["_cell", key]).drop("_cell")
+
+
 def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     """The rows whose values in the columns of ``keys`` occur there; with ``"anti"``, all other rows.
 
@@ -97,3 +137,13 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _largest_in_sample(rows: DataFrame, column: str, fraction: float, min_rows: int) -> tuple[dict, float]:
+    """The estimated rows of up to ``MAX_HOT_KEYS`` values that reach ``min_rows``, and of the whole table."""
+    sample = rows.select(column).sample(fraction, seed=0)
+    counts = sample.rollup(column).agg(F.count("*").alias("hits"), F.grouping(column).alias("is_total"))
+    large = counts.where(f"hits >= {min_rows * fraction}").orderBy(["is_total", "hits"], ascending=False)
+    # If any value is large enough, the total of all values is too, and comes first.
+    found = large.limit(1 + MAX_HOT_KEYS).collect()
+    return {row[0]: row.hits / fraction for row in found[1:]}, found[0].hits / fraction if found else 0

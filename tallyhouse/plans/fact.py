@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.measures import net_amount
-from tallyhouse.operators.skew import HotKeys, before_fan_out, spread_join
+from tallyhouse.operators.skew import HotKeys, grid_join
 from tallyhouse.plans.consolidation import first_lines
 
 
@@ -17,8 +17,8 @@ def lines_with_headers(lines: DataFrame, headers: DataFrame, hot: HotKeys, dedup
     Lines without a header stay, and an order with several headers has its lines once per header.
 
     Ordinary orders are shuffled once, by order id. That one partitioning serves the de-duplication, the
-    join and any later step per order. The ``hot`` orders, with very many lines or headers, are instead
-    de-duplicated by order and product and then inner-joined, which Spark can split on either side.
+    join and any later step per order. The ``hot`` orders, with very many lines times headers, are instead
+    de-duplicated by order and product and then joined on a grid of all tasks.
     """
     ordinary_lines, hot_lines = hot.split(lines)
     ordinary_headers, hot_headers = hot.split(headers)
@@ -31,14 +31,14 @@ def lines_with_headers(lines: DataFrame, headers: DataFrame, hot: HotKeys, dedup
         hot_lines = first_lines(hot_lines)
     # There are at most MAX_HOT_KEYS hot orders, so their ids are safe to broadcast.
     headerless = hot_lines.join(F.broadcast(hot_headers.select("orderid").distinct()), "orderid", "anti")
-    headed = spread_join(before_fan_out(hot_lines), before_fan_out(hot_headers), ["orderid"])
+    headed = grid_join(hot_lines, hot_headers, "orderid")
     return joined.unionByName(headed).unionByName(headerless, allowMissingColumns=True)
 
 
 def fact_sales(
     lines: DataFrame, headers: DataFrame, hot: HotKeys, deduplicate: bool = True, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The fact rows of stacked lines and headers, followed by the line columns named in ``keep``.
+    """The fact rows of stacked lines and headers, followed by the columns named in ``keep``.
 
     ``Freight`` belongs to the whole order and repeats on each of its lines, so never sum it over the fact.
     The date keys are computed rather than looked up: the date dimension is built from the same headers and
@@ -52,6 +52,7 @@ def fact_sales(
         "freight",
         date_key("orderdate").alias("OrderDateKey"),
         date_key("shippeddate").alias("ShippedDateKey"),
+        *(name for name in keep if name not in lines.columns),
     )
     joined = lines_with_headers(lines, header_columns, hot, deduplicate)
     return joined.withColumn("SalesAmount", net_amount()).selectExpr(

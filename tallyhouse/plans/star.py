@@ -19,13 +19,13 @@ StarTables = Mapping[str, DataFrame]
 class Star(LazyTables):
     """The seven warehouse tables by name, and the steps that lead to them. Each is planned on first use.
 
-    ``hot_rows`` is the least number of lines and headers for which an order is spread over several tasks.
+    ``hot_rows`` is the least number of lines times headers for which an order is spread over several tasks.
     """
 
     def __init__(self, sources: Catalog, hot_rows: int = HOT_ROWS) -> None:
         self.sources = sources
         self._hot_rows = hot_rows
-        self._merges_lines = "branch_order_details" in sources
+        self._merges_lines = "branch_order_details" in sources and "OrderDetails" not in sources
         plans = {
             "DimDate": lambda: dimensions.dim_date(self.headers),
             "DimCustomers": lambda: dimensions.dim_customers(consolidated(sources, "Customers")),
@@ -51,7 +51,9 @@ class Star(LazyTables):
 
     @cached_property
     def raw_lines(self) -> DataFrame:
-        """Every line row of both sources."""
+        """Every line row of both sources, or the consolidated lines if the catalog has them stored."""
+        if "OrderDetails" in self.sources:
+            return self.sources["OrderDetails"]
         return consolidation.stacked(self.sources, "OrderDetails")
 
     @cached_property
@@ -64,8 +66,8 @@ class Star(LazyTables):
 
     @cached_property
     def hot_orders(self) -> HotKeys:
-        """The orders with too many lines or headers for one task. Finding them runs one light job."""
-        return HotKeys.find("orderid", self.raw_lines, self.headers, min_rows=self._hot_rows)
+        """The orders with too many lines times headers for one task. Finding them runs a light job."""
+        return HotKeys.of_join("orderid", self.raw_lines, self.headers, min_rows=self._hot_rows)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -77,20 +79,20 @@ class Star(LazyTables):
         """The fact with one header per order, in which every line counts once."""
         return fact.fact_sales(self.raw_lines, self.current_headers, self.hot_orders, self._merges_lines)
 
+    @cached_property
+    def sourced_fact(self) -> DataFrame:
+        """``current_fact`` with the ``header_source``, whose ``CustomerID`` means something only in that source."""
+        headers = self.current_headers.withColumn("header_source", consolidation.source_name())
+        return fact.fact_sales(self.raw_lines, headers, self.hot_orders, self._merges_lines, keep=["header_source"])
+
     def fact_of(self, orders: DataFrame) -> DataFrame:
         """The FactSales rows of just the orders whose ``orderid`` is listed, null included."""
         lines, headers = (matching(rows, orders) for rows in (self.raw_lines, self.headers))
         return fact.fact_sales(lines, headers, self.hot_orders, self._merges_lines)
 
 
-def corrected_star(
-    sources: Catalog, mappings: Mapping[str, Mapping[str, str]] = dimensions.BRANCH_COLUMNS
-) -> StarTables:
-    """The star schema without the two distortions of the standard one.
-
-    The fact has one header per order, so no line counts twice. The dimensions named in ``mappings`` keep the
-    branch's own members, so their sales show up in the reports.
-    """
+def mapped_star(sources: Catalog, mappings: Mapping[str, Mapping[str, str]] = dimensions.BRANCH_COLUMNS) -> StarTables:
+    """The star schema in which the dimensions named in ``mappings`` keep the branch's own members."""
     star = Star(sources)
     main_only = Star(LazyTables({name: partial(sources.get, name) for name in MAIN_SCHEMAS}))
 
@@ -98,11 +100,23 @@ def corrected_star(
         if name in mappings and dimensions.BRANCH_TABLES[name] in sources:
             members = dimensions.mapped(name, sources[dimensions.BRANCH_TABLES[name]], mappings[name])
             return dimensions.with_branch(main_only[name], members).drop("source")
-        return star.current_fact if name == FACT else star[name]
+        return star[name]
 
     return LazyTables({name: partial(plan, name) for name in star})
 
 
+def corrected_star(
+    sources: Catalog, mappings: Mapping[str, Mapping[str, str]] = dimensions.BRANCH_COLUMNS
+) -> StarTables:
+    """The star schema without the two distortions of the standard one.
+
+    The fact has one header per order, so no line counts twice. The dimensions are those of ``mapped_star``, so the
+    sales of the branch's own members show up in the reports.
+    """
+    mapped = mapped_star(sources, mappings)
+    return LazyTables({name: partial(mapped.get, name) for name in mapped} | {FACT: lambda: Star(sources).current_fact})
+
+
 def open_star(spark: SparkSession, source_dir: str) -> Star:
     """The star schema over a folder of Parquet extracts, exactly as a refresh would load it."""
     return Star(ParquetCatalog(spark, source_dir))

@@ -1,7 +1,9 @@
 """The models: quality on held-out rows, no look into the future, repeatability and odd input."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -9,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.expected import expected_sql
-from tallyhouse.models import churn, customer_links, forecast, queries
+from tallyhouse.models import categories, churn, customer_links, forecast, queries
 from tallyhouse.session import settings
 from tallyhouse.storage.warehouse import FolderWarehouse
-from tests.support import assert_same_rows, rows_of, run_in_duckdb, sample_folder
+from tests.support import assert_same_rows, header, rows_of, run_in_duckdb, sample_folder, write_sources
 
 JOBS = [
     queries.category_sales_forecast,
@@ -106,7 +108,7 @@ def test_late_shipments_are_ranked_well(spark, sample, tmp_path):
     assert_same_rows([(row.orderid, row.is_late) for row in rows], run_in_duckdb(sample, sql)[1])
     quality = area_under_roc(*zip(*(row[1:] for row in rows if row.is_late is not None)))
     assert quality >= 0.8
-    assert metrics(spark, tmp_path).area_under_roc == pytest.approx(quality, abs=1e-3)
+    assert metrics(spark, tmp_path).area_under_roc == pytest.approx(quality, abs=1e-12)
     assert list(tmp_path.glob("model-*"))
 
 
@@ -212,5 +214,63 @@ def test_a_phone_that_everyone_shares_does_not_pair_everyone(spark):
     fields = dict.fromkeys(customer_links.FIELDS, F.lit("shared")) | {"name": F.md5(F.col("id").cast("string"))}
     profiles = spark.range(200).withColumns(fields)
     main, branch = profiles.withColumnRenamed("id", "customerid"), profiles.withColumnRenamed("id", "branch_id")
-    namesake_and_first = {(key, other) for key in range(200) for other in (key, 0)}
-    assert rows_of(customer_links.candidate_pairs(main, branch)) == sorted(namesake_and_first)
+    assert rows_of(customer_links.candidate_pairs(main, branch)) == [(key, key) for key in range(200)]
+
+
+def test_shops_are_matched_in_chains_of_any_size(spark, tmp_path):
+    def word() -> str:
+        return "".join(rng.choices(ascii_lowercase, k=9))
+
+    # The shops are made up. Within a chain they share name and phone, and the branch mistypes every address.
+    rng, tables, sizes = random.Random(1), defaultdict(list), []
+    for size in [10, 11] * 5 + [500]:
+        name, phone = word(), str(rng.randrange(10**9, 10**10))
+        for _ in range(size):
+            key, city, contact, address = len(sizes), word(), word(), word()
+            sizes.append(size)
+            own = {"companyname": name, "phone": phone, "contactname": contact, "address": address}
+            typed = {"company": name, "business_phone": phone, "last_name": contact, "address": f"x{address[1:]}"}
+            tables["main_customers"].append({"customerid": f"M{key}", "city": city, **own})
+            tables["branch_contacts"].append({"id": key, "kind": "customer", "city": city, **typed})
+            tables["main_orders"].append(header(key, customerid=f"M{key}"))
+            tables["branch_orders"].append(header(key, customerid=key))
+    rows = queries.customer_match_model(spark, write_sources(tmp_path, **tables)).collect()
+    for size in set(sizes):
+        assert np.mean([row[1] == row[2] for row in rows if sizes[row[0]] == size and row[0] % 2]) >= 0.95
+
+
+def test_categories_are_learned_from_every_word_of_a_large_vocabulary(spark, tmp_path):
+    products = spark.range(70_000).selectExpr("id ProductKey", "'w' || id ProductName", "string(id % 4) CategoryName")
+    predicted = categories.predict(categories.train(products, str(tmp_path)), products)
+    assert predicted.where("predicted_category = known_category").count() == 70_000
+
+
+def test_the_forecast_learns_from_the_oldest_months_and_follows_steep_growth(spark):
+    def next_month(sales: list[float]) -> float:
+        rows = [("Tea", date(2015 + month // 12, month % 12 + 1, 1), value) for month, value in enumerate(sales)]
+        months = spark.createDataFrame(rows, "category string, month_start date, sales double")
+        return forecast.forecast(months, date(2015 + len(sales) // 12, 1, 1), 1).first().forecast_sales
+
+    assert next_month([5.0] * 96) == pytest.approx(5)
+    assert next_month([50.0] + [5.0] * 95) != pytest.approx(5)
+    assert next_month([3 ** (month / 12) for month in range(24)]) == pytest.approx(9)
+
+
+def test_linking_changes_only_branch_customer_ids_and_no_total(spark, sample_sources, tmp_path):
+    rows = queries.fact_sales_linked(spark, sample_sources, str(tmp_path)).collect()
+    sql = f"""SELECT f.*, source FROM ({expected_sql("fact_sales_current")}) f
+              LEFT JOIN ({expected_sql("current_orders")}) USING (orderid)"""
+    unlinked = [(row[0], row.source_customerid, *row[2:12], row.header_source) for row in rows]
+    assert_same_rows(unlinked, run_in_duckdb(sample_sources, sql)[1])
+    outputs = FolderWarehouse(spark, str(tmp_path))
+    links = {
+        ("branch", str(key)): (known, "orders") if known else (matched, "model")
+        for key, known, matched, _ in outputs.read("CustomerKeyMapping").collect()
+        if known or matched
+    }
+    for row in rows:
+        expected = links.get((row.header_source, row.source_customerid), (row.source_customerid, None))
+        assert (row.CustomerID, row.linked_by) == expected
+    assert {row.linked_by for row in rows} == {"orders", "model", None}
+    before = sum(row[1] for row in run_in_duckdb(sample_sources, expected_sql("sales_by_country"))[1])
+    assert outputs.read("SalesByCountry").groupBy().sum("TotalSales").first()[0] > before
