@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.consolidate import keep_first
+from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.skew import HotKeys, after_fan_out, before_fan_out, spread_join
 from tallyhouse.storage.scratch import materialize, materialize_counting
 
@@ -31,8 +32,7 @@ def association_rules(contents: DataFrame, min_baskets: int, small_basket: int =
     held = _pairs_held(members, min_baskets, small_basket)
     pairs = materialize(_frequent(held, ["a", "b"], min_baskets))
     held = materialize(spread_join(held, pairs.drop("baskets"), ["a", "b"], "semi"))
-    extended = spread_join(held, held.withColumnRenamed("b", "c"), ["basket", "a"]).where("b < c")
-    triples = _frequent(extended, ["a", "b", "c"], min_baskets)
+    triples = _frequent(_triples_held(held, pairs.drop("baskets")), ["a", "b", "c"], min_baskets)
 
     single_sets = singles.selectExpr("array(item) AS items", "baskets")
     pair_sets = pairs.selectExpr("sort_array(array(a, b)) AS items", "baskets")
@@ -63,24 +63,45 @@ def _frequent(held: DataFrame, items: list[str], min_baskets: int) -> DataFrame:
 def _pairs_held(members: DataFrame, min_baskets: int, small_basket: int) -> DataFrame:
     """Rows ``basket``, ``a``, ``b`` for every occurrence of every pair that can be frequent.
 
-    A large basket is not expanded. It is probed for the pairs that small baskets hold. Any other pair is
-    frequent only if ``min_baskets`` large baskets hold both its items, so only such items are paired up.
+    A large basket is not expanded. It is probed for the pairs that small baskets hold, and for those that could
+    be frequent in large baskets alone. The occurrences are not stored before they have been counted.
     """
     large, large_count = materialize_counting(_frequent(members, ["basket"], small_basket + 1).select("basket"))
     if not large_count:
         return _pairs_of_small(members)
     in_small = _pairs_of_small(spread_join(members, large, ["basket"], "anti"))
     members = materialize(spread_join(members, large, ["basket"], "semi"))
+    candidates = in_small.select("a", "b").union(_candidates_among_large(members, min_baskets)).distinct()
     items = members.select("basket", "member.item")
-    probed = spread_join(after_fan_out(in_small.select("a", "b").distinct()), items.toDF("basket", "a"), ["a"])
-    probed = spread_join(probed, items.toDF("basket", "b"), ["basket", "b"], "semi")
-    common = spread_join(members, _frequent(members, ["member"], min_baskets).drop("baskets"), ["member"])
-    among_large = (
-        spread_join(common, common.withColumnRenamed("member", "partner"), ["basket"])
-        .where("member < partner")
-        .selectExpr("basket", "member.item AS a", "partner.item AS b")
-    )
-    return in_small.unionByName(materialize(among_large.unionByName(probed).distinct()))
+    probed = spread_join(after_fan_out(candidates), items.toDF("basket", "a"), ["a"])
+    return in_small.unionByName(spread_join(probed, items.toDF("basket", "b"), ["basket", "b"], "semi"))
+
+
+def _candidates_among_large(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that include all which ``min_baskets`` of these baskets hold.
+
+    List each item's baskets from small to large. The first basket that two such items share is followed by
+    ``min_baskets - 1`` more in both lists, so that many can be cut from every list before pairing items up.
+    """
+    sized = spread_join(members, members.groupBy("basket").agg(F.count("*").alias("size")), ["basket"])
+    sized = sized.select("member", "basket", F.struct("size", "basket").alias("order"))
+    last_needed = top_per_group(sized, ["member"], [F.desc("order")], min_baskets, "place")
+    last_needed = last_needed.where(F.col("place") == min_baskets).selectExpr("member", "order AS last")
+    leading = materialize(spread_join(sized, last_needed, ["member"]).where("order <= last").select("basket", "member"))
+    met = spread_join(leading, leading.withColumnRenamed("member", "partner"), ["basket"])
+    return met.where("member < partner").selectExpr("member.item AS a", "partner.item AS b")
+
+
+def _triples_held(held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows ``basket``, ``a``, ``b``, ``c`` for the triples whose three pairs are all frequent."""
+
+    def extended(rows: DataFrame, *keys: str) -> DataFrame:
+        return spread_join(rows, rows.withColumnRenamed("b", "c"), [*keys, "a"]).where("b < c")
+
+    by_id = pairs.selectExpr("least(a, b) AS b", "greatest(a, b) AS c")
+    candidates = materialize(spread_join(extended(pairs), by_id, ["b", "c"], "semi"))
+    useful = spread_join(held, candidates.selectExpr("a", "explode(array(b, c)) AS b").distinct(), ["a", "b"], "semi")
+    return spread_join(extended(useful, "basket"), candidates, ["a", "b", "c"], "semi")
 
 
 def _pairs_of_small(members: DataFrame) -> DataFrame:

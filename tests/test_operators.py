@@ -3,19 +3,23 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from functools import reduce
 from itertools import accumulate, combinations, product
+from operator import and_
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import itemsets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.hierarchy import roll_up
 from tallyhouse.operators.history import version_history
 from tallyhouse.operators.itemsets import association_rules
-from tallyhouse.operators.ranking import running_totals
+from tallyhouse.operators.ranking import running_total_per_group, running_totals
 from tallyhouse.operators.similarity import edit_distance_join, trigram_similarity_join
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import settings
+from tallyhouse.storage.scratch import materialize_counting
 from tests.support import assert_same_rows, rows_of
 
 
@@ -45,6 +49,14 @@ def test_running_totals_cross_range_boundaries_and_ties(spark):
         assert_same_rows(running_totals(table, [F.desc("value"), "id"], {"sum": F.col("value")}).collect(), expected)
 
 
+def test_running_totals_start_over_with_each_group_however_many_ranges_it_spans(spark):
+    groups = [None] * 90 + ["a"] * 3 + ["b"] * 107
+    table = spark.createDataFrame(list(enumerate(groups)), "id int, team string")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(running_total_per_group(table, "team", ["id"], "sum", F.lit(2)))
+    assert found == [(number, team, 2 * groups[: number + 1].count(team)) for number, team in enumerate(groups)]
+
+
 def test_components_follow_long_chains_and_dense_groups(spark):
     rng = random.Random(5)
     chain = rng.sample(range(1000, 1200), 200)
@@ -81,23 +93,53 @@ def test_roll_up_handles_deep_chains_cycles_and_unknown_parents(spark, seed):
     assert rows_of(roll_up(nodes)) == sorted(expected)
 
 
-@pytest.mark.parametrize("small_basket", [200, 4])
+def rules_by_brute_force(baskets: list[set], min_baskets: int) -> list[tuple]:
+    holders = Counter()
+    for number, basket in enumerate(baskets):
+        holders.update(dict.fromkeys(basket, 1 << number))
+
+    def support(*items: int) -> int:
+        return reduce(and_, map(holders.get, items)).bit_count()
+
+    every_pair = combinations(sorted(holders), 2)
+    pairs = [(a, b) for a, b in every_pair if (holders[a] & holders[b]).bit_count() >= min_baskets]
+    triples = [(a, b, c) for a, b in pairs for c in holders if c > b and support(a, b, c) >= min_baskets]
+    rules = []
+    for items in pairs + triples:
+        for consequent in items:
+            given = tuple(item for item in items if item != consequent)
+            confidence = support(*items) / support(*given)
+            lift = confidence * len(baskets) / support(consequent)
+            rules.append((*(*given, None)[:2], consequent, support(*items), confidence, lift))
+    return rules
+
+
+def contents_of(spark, baskets: list[set]):
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return spark.createDataFrame(rows + rows[:20], "basket int, item int")
+
+
+@pytest.mark.parametrize("small_basket", [200, 4, 0])
 def test_association_rules_are_exact_for_small_and_large_baskets(spark, small_basket):
     rng = random.Random(7)
     baskets = [set(rng.sample(range(12), rng.randint(1, 6))) for _ in range(80)]
     # Items 50 to 54 occur in large baskets only, and one basket holds nearly everything.
     baskets += [set(range(50, 55))] * 3 + [set(range(53))]
-    support = Counter(items for basket in baskets for size in (1, 2, 3) for items in combinations(sorted(basket), size))
-    expected = []
-    for items, count in support.items():
-        for consequent in items if len(items) > 1 and count >= 4 else ():
-            given = tuple(item for item in items if item != consequent)
-            confidence = count / support[given]
-            lift = confidence * len(baskets) / support[(consequent,)]
-            expected.append((*(*given, None)[:2], consequent, count, confidence, lift))
-    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    contents = spark.createDataFrame(rows + rows[:20], "basket int, item int")
-    assert_same_rows(association_rules(contents, 4, small_basket).collect(), expected)
+    rules = association_rules(contents_of(spark, baskets), 4, small_basket)
+    assert_same_rows(rules.collect(), rules_by_brute_force(baskets, 4))
+
+
+def test_the_pairs_of_large_baskets_are_not_stored(spark, monkeypatch):
+    def counting(rows):
+        stored, count = materialize_counting(rows)
+        sizes.append(count)
+        return stored
+
+    rng, sizes = random.Random(8), []
+    baskets = [set(rng.sample(range(3_500), 350)) | ({-1, -2, -3} if number < 12 else set()) for number in range(100)]
+    monkeypatch.setattr(itemsets, "materialize", counting)
+    assert_same_rows(association_rules(contents_of(spark, baskets), 10).collect(), rules_by_brute_force(baskets, 10))
+    assert max(sizes) <= sum(map(len, baskets))
 
 
 @pytest.mark.parametrize("crowded_bucket", [200, 2])
