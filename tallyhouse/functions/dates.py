@@ -13,9 +13,9 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def as_instant(column: str, zone: str = "UTC") -> Column:
+def as_instant(column: Column | str, zone: str = "UTC") -> Column:
     """The instant at which clocks in ``zone`` show a ``timestamp_ntz`` column."""
-    seconds = (F.col(column) - wall_clock(_EPOCH)).cast("decimal(20,6)")
+    seconds = (F.to_timestamp_ntz(column) - wall_clock(_EPOCH)).cast("decimal(20,6)")
     return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
 
 

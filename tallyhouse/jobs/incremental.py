@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import struct_of
+from tallyhouse.operators.columns import conform, struct_of
 from tallyhouse.operators.consolidate import SOURCE_RANK
-from tallyhouse.operators.skew import HotKeys
-from tallyhouse.plans.consolidation import header_precedence, stacked
+from tallyhouse.operators.skew import HotKeys, matching
+from tallyhouse.plans.consolidation import current_headers, stacked
 from tallyhouse.plans.fact import fact_sales
 from tallyhouse.plans.schemas import FACT, FACT_KEY, FACT_SCHEMA
 from tallyhouse.sources.catalog import Catalog
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.tables import KeyedTable
+from tallyhouse.storage.order_ranges import OrderRanges
+from tallyhouse.storage.scratch import materialize, materialize_counting
+from tallyhouse.storage.tables import PartitionedTable
 
 _HEADER_SCHEMA = f"""
     orderid bigint, customerid string, employeeid bigint, orderdate timestamp_ntz, shippeddate timestamp_ntz,
@@ -22,27 +23,27 @@ _HEADER_SCHEMA = f"""
 # A stored row remembers where and when its line was entered, so that a later line can be weighed against it.
 _LINE_ORIGIN = ("enteredat", SOURCE_RANK)
 _STORED_SCHEMA = f"""{FACT_SCHEMA}, enteredat timestamp_ntz, {SOURCE_RANK} int,
-    first_batch int, last_changed_batch int, written_batch int"""
+    first_batch int, last_changed_batch int"""
 
 
 class IncrementalFact:
     """A stored fact that always equals a full rebuild from all deliveries so far.
 
     A late main line or header displaces a branch one, a newer branch header displaces an older one, and a
-    late header fills the lines that waited for it. Only the orders in a delivery are rebuilt, and only the
-    rows that differ are written.
+    late header fills the lines that waited for it. The fact and its headers are stored by ``ranges`` of order ids.
+    Only the orders in a delivery are rebuilt, and only their ranges are read and replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._headers = KeyedTable(spark, root, "OrderHeaders", _HEADER_SCHEMA, ["orderid"], header_precedence())
-        self._fact = KeyedTable(spark, root, f"{FACT}_Merged", _STORED_SCHEMA, FACT_KEY, [F.desc("written_batch")])
+    def __init__(self, spark: SparkSession, root: str, ranges: OrderRanges = OrderRanges()) -> None:
+        self._headers = PartitionedTable(spark, root, "OrderHeaders", _HEADER_SCHEMA, ranges.part())
+        self._fact = PartitionedTable(spark, root, f"{FACT}_Merged", _STORED_SCHEMA, ranges.part())
 
     def read(self) -> DataFrame:
         """The fact, with the batch that inserted each row and the last one that changed its values."""
-        return self._fact.read().drop(*_LINE_ORIGIN, "written_batch")
+        return self._fact.read().drop(*_LINE_ORIGIN)
 
     def merge(self, batch: int, delivery: Catalog) -> int:
-        """Apply newly entered headers and lines. Returns the number of fact rows written.
+        """Apply newly entered headers and lines. Returns the number of fact rows inserted or changed.
 
         Batch numbers must rise. A batch that is already committed is skipped. The fact changes in one
         commit at the end, so a merge that fails can simply be run again.
@@ -51,17 +52,18 @@ class IncrementalFact:
             return 0
         new_headers, new_lines = stacked(delivery, "Orders"), stacked(delivery, "OrderDetails")
         if not self._headers.has_batch(batch):
-            self._headers.append(new_headers, batch)
+            parts = self._headers.parts_of(new_headers)
+            headers = self._headers.read_parts(parts).unionByName(conform(new_headers, _HEADER_SCHEMA))
+            self._headers.replace(current_headers(headers), parts, batch)
         orders = materialize(new_lines.select("orderid").union(new_headers.select("orderid")).distinct())
-        stored = materialize(self._fact.lookup(orders))
+        parts = self._fact.parts_of(orders)
+        nearby, headers = self._fact.read_parts(parts), matching(self._headers.read_parts(parts), orders)
+        stored = materialize(matching(nearby, orders))
         lines = _as_lines(stored).unionByName(new_lines, allowMissingColumns=True)
-        rebuilt = fact_sales(lines, self._headers.lookup(orders), HotKeys.find("orderid", lines), keep=_LINE_ORIGIN)
-        return self._fact.append(_changes(stored, rebuilt, batch), batch)
-
-    def compact(self) -> None:
-        """Drop the superseded rows from storage."""
-        self._headers.compact()
-        self._fact.compact()
+        rebuilt = fact_sales(lines, headers, HotKeys.find("orderid", lines), keep=_LINE_ORIGIN)
+        rebuilt, changed = materialize_counting(_dated(stored, rebuilt, batch), F.col("last_changed_batch") == batch)
+        self._fact.replace(matching(nearby, orders, "anti").unionByName(rebuilt), parts, batch)
+        return changed
 
 
 def _as_lines(stored: DataFrame) -> DataFrame:
@@ -75,8 +77,8 @@ def _as_lines(stored: DataFrame) -> DataFrame:
     )
 
 
-def _changes(stored: DataFrame, rebuilt: DataFrame, batch: int) -> DataFrame:
-    """The rebuilt rows that are new or differ from the stored ones, with their batch columns."""
+def _dated(stored: DataFrame, rebuilt: DataFrame, batch: int) -> DataFrame:
+    """The rebuilt rows with their batch columns."""
 
     def same(columns: Sequence[str]) -> str:
         return " AND ".join(f"new.{column} <=> old.{column}" for column in columns)
@@ -85,11 +87,9 @@ def _changes(stored: DataFrame, rebuilt: DataFrame, batch: int) -> DataFrame:
     return (
         rebuilt.alias("new")
         .join(stored.alias("old"), F.expr(same(FACT_KEY)), "left")
-        .where(f"NOT ({same_values} AND {same(_LINE_ORIGIN)})")
         .selectExpr(
             "new.*",
             f"coalesce(old.first_batch, {batch:d}) AS first_batch",
             f"if({same_values}, old.last_changed_batch, {batch:d}) AS last_changed_batch",
-            f"{batch:d} AS written_batch",
         )
     )

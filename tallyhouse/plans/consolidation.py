@@ -1,6 +1,7 @@
 """How the tables that both order systems have are merged."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import first_present, union_all
 from tallyhouse.operators.consolidate import SOURCE_RANK, consolidate, consolidation_counts, keep_first, stack
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.sources.catalog import Catalog
+from tallyhouse.sources.catalog import Catalog, LazyTables
 from tallyhouse.sources.schemas import BRANCH, MAIN
+from tallyhouse.storage.scratch import materialize
 
 LINE_KEY = ("orderid", "productid")
 LINE_PRECEDENCE = ("enteredat", "unitprice", "quantity", "discount")
@@ -49,6 +51,8 @@ def stacked(tables: Catalog, name: str) -> DataFrame:
 
 def consolidated(tables: Catalog, name: str) -> DataFrame:
     """A shared table after merging. Without a branch it is main's table as delivered."""
+    if name in tables:
+        return tables[name]
     shared = SHARED_TABLES[name]
     main, branch = tables[shared.main], tables.get(shared.branch)
     if branch is None or not shared.keys:
@@ -59,6 +63,14 @@ def consolidated(tables: Catalog, name: str) -> DataFrame:
     return consolidate(main, branch, shared.keys, precedence or None, hot)
 
 
+def with_stored_lines(tables: Catalog) -> Catalog:
+    """The catalog plus ``OrderDetails``: the consolidated lines, stored on first use for every step that needs them."""
+    if "branch_order_details" not in tables:
+        return tables
+    plans = {name: partial(tables.get, name) for name in tables}
+    return LazyTables(plans | {"OrderDetails": lambda: materialize(consolidated(tables, "OrderDetails"))})
+
+
 def audit(tables: Catalog) -> DataFrame:
     """Per shared table: the rows from each source, the rows kept and the duplicates removed."""
     return union_all(
@@ -80,14 +92,9 @@ def first_lines(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return keep_first(lines, LINE_KEY, [SOURCE_RANK, *precedence], hot)
 
 
-def header_precedence() -> list[Column]:
-    """Which header speaks for an order: main's, or else the branch's last entered."""
-    return [F.asc(SOURCE_RANK), F.desc("enteredat")]
-
-
 def current_headers(headers: DataFrame) -> DataFrame:
-    """The one authoritative row per order among the stacked headers."""
-    return keep_first(headers, ["orderid"], header_precedence())
+    """The one stacked header that speaks for each order: main's, or else the branch's last entered."""
+    return keep_first(headers, ["orderid"], [F.asc(SOURCE_RANK), F.desc("enteredat")])
 
 
 def current_orders(headers: DataFrame) -> DataFrame:

@@ -28,14 +28,18 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._entry(name))
 
-    def read_record(self, name: str) -> dict:
-        """Read a file that ``add_record`` wrote."""
+    def read_text(self, name: str) -> str:
+        """Read a small UTF-8 file."""
         stream = self._files.open(self._entry(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_record(self, name: str) -> dict:
+        """Read a file that ``add_record`` wrote."""
+        return json.loads(self.read_text(name))
+
     def add_record(self, name: str, record: dict) -> None:
         """Create a JSON file that appears whole or not at all. Fails if the name is taken."""
         draft = self._entry(posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft"))

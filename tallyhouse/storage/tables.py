@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import conform, empty_table, schema_of
-from tallyhouse.operators.consolidate import keep_first
-from tallyhouse.operators.skew import matching
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import scratch_folder
 
-# After this many appends, the appended folders are rewritten as one.
-MAX_APPENDED_FOLDERS = 64
+# This many appended folders are folded into one, this many folded ones into a larger one, and so on.
+FOLDERS_PER_FOLD = 32
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,6 +37,7 @@ class Version:
     schema: str | None = None
     folders: Sequence[str] = ()
     last_batch: int = -1
+    appends: int = 0
     notes: dict[str, str] = field(default_factory=dict)
 
 
@@ -63,6 +62,10 @@ class _Table:
         version = self.version()
         return self._read(version, version.folders)
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether this batch is committed already. Writers use it to skip a replay."""
+        return batch <= self.version().last_batch
+
     def _read(self, version: Version, folders: Sequence[str]) -> DataFrame:
         if version.schema is None:
             raise MissingTableError(f"{self._root.path} has no table {self.name}")
@@ -87,70 +90,34 @@ class _Table:
 class VersionedTable(_Table):
     """A table that is replaced or appended to. A write may carry the number of the batch that it applies."""
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether this batch is committed already. Writers use it to skip a replay."""
-        return batch <= self.version().last_batch
-
     def replace(self, rows: DataFrame, batch: int | None = None) -> int:
         """Replace all rows and the schema. Returns the number of rows written."""
         base = self.version()
         folder, count = self._write(rows)
-        self._commit(base, schema=schema_of(rows), folders=[folder], last_batch=batch)
+        self._commit(base, schema=schema_of(rows), folders=[folder], last_batch=batch, appends=0)
         return count
 
-    def append(self, rows: DataFrame, batch: int | None = None, **notes: str) -> int:
-        """Add rows, matched to the table's columns by name, and commit ``notes`` together with them."""
+    def append(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Add rows, matched to the table's columns by name.
+
+        Only folders of like age are folded together, so a row is rewritten a logarithmic number of times.
+        """
         base = self.version()
-        schema, folders = base.schema or schema_of(rows), list(base.folders)
-        if len(folders) > MAX_APPENDED_FOLDERS:
-            folders[1:] = [self._write(self._read(base, folders[1:]))[0]]
+        schema, folders, appends = base.schema or schema_of(rows), list(base.folders), base.appends
         folder, count = self._write(conform(rows, schema))
         if count:
             folders.append(folder)
-        self._commit(base, schema=schema, folders=folders, last_batch=batch, notes=base.notes | notes)
+            appends += 1
+            span = FOLDERS_PER_FOLD
+            while appends % span == 0:
+                folders[-FOLDERS_PER_FOLD:] = [self._write(self._read(base, folders[-FOLDERS_PER_FOLD:]))[0]]
+                span *= FOLDERS_PER_FOLD
+        self._commit(base, schema=schema, folders=folders, last_batch=batch, appends=appends)
         return count
 
     def adopt(self, other: "VersionedTable", schema: str) -> None:
         """Take over the rows of a table under the same root, matched by name, without copying them."""
-        self._commit(self.version(), schema=schema, folders=other.version().folders)
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per key, in which appending a row is an upsert.
-
-    Of the stored rows with one key, readers get the first by ``precedence``. A change therefore costs a
-    write of the changed rows only, however large the table is. Call ``compact`` now and then.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        name: str,
-        schema: str,
-        keys: Sequence[str],
-        precedence: Sequence[Column | str],
-    ) -> None:
-        super().__init__(spark, root, name, schema)
-        self._keys = keys
-        self._precedence = precedence
-
-    def read(self) -> DataFrame:
-        """The winning row of every key. Filters on key columns reach the files."""
-        version = self.version()
-        rows = self._read(version, version.folders)
-        is_compact = list(version.folders) == [version.notes.get("compacted")]
-        return rows if is_compact else keep_first(rows, self._keys, self._precedence)
-
-    def compact(self) -> None:
-        """Drop the beaten rows from storage. Until the next append, reading is then a plain scan."""
-        base = self.version()
-        folder, _ = self._write(self.read())
-        self._commit(base, folders=[folder], notes=base.notes | {"compacted": folder})
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The winning rows that match ``wanted``, a table of distinct values of key columns; nulls match."""
-        return keep_first(matching(super().read(), wanted), self._keys, self._precedence)
+        self._commit(self.version(), schema=schema, folders=other.version().folders, appends=0)
 
 
 class PartitionedTable(_Table):
@@ -160,19 +127,30 @@ class PartitionedTable(_Table):
         super().__init__(spark, root, name, schema)
         self._part = part
 
+    def parts_of(self, rows: DataFrame) -> set[int | None]:
+        """The parts to which some rows belong."""
+        return {row[0] for row in rows.select(self._part).distinct().collect()}
+
+    def parts(self) -> set[int | None]:
+        """The parts that have rows."""
+        return set(map(_part_of, self.version().folders))
+
     def read_parts(self, parts: Collection[int | None]) -> DataFrame:
         """The rows of some parts. No other file is opened."""
         version = self.version()
-        return self._read(version, [f for f in version.folders if _holds_any(f, parts)])
+        return self._read(version, [folder for folder in version.folders if _part_of(folder) in parts])
 
-    def replace(self, rows: DataFrame, parts: Collection[int | None] | None = None) -> int:
-        """Replace the named parts, or all, by ``rows`` in one commit. A part without rows becomes empty."""
+    def replace(
+        self, rows: DataFrame, parts: Collection[int | None] | None = None, batch: int | None = None, **notes: str
+    ) -> int:
+        """Replace the named parts, or all, by ``rows``, in one commit with the ``notes``. A part may become empty."""
         base = self.version()
-        kept = [] if parts is None else [f for f in base.folders if not _holds_any(f, parts)]
+        kept = [] if parts is None else [folder for folder in base.folders if _part_of(folder) not in parts]
         # Rebalancing gives each part few files, and still splits a large part over many tasks.
         parted = conform(rows, base.schema).withColumn("part", self._part).hint("rebalance", "part")
         folder, count = self._write(parted, partition_by="part")
-        self._commit(base, folders=kept + [f"{folder}/{name}" for name in self._root.names(f"{folder}/part=*")])
+        written = [f"{folder}/{name}" for name in self._root.names(f"{folder}/part=*")]
+        self._commit(base, folders=kept + written, last_batch=batch, notes=base.notes | notes)
         return count
 
 
@@ -192,7 +170,7 @@ def route(rows: DataFrame, destination: Column, *tables: VersionedTable) -> None
     folder, _ = tables[0]._write(rows.withColumn("part", destination), partition_by="part")
     for table in tables:
         part = f"{folder}/part={table.name}"
-        table._commit(table.version(), schema=table._schema, folders=[part] if table._root.has(part) else [])
+        table._commit(table.version(), schema=table._schema, folders=[part] if table._root.has(part) else [], appends=0)
 
 
 def unused_folders(spark: SparkSession, root: str) -> list[str]:
@@ -209,5 +187,6 @@ def unused_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{folder.path}/{name}" for name in written if name not in used]
 
 
-def _holds_any(folder: str, parts: Collection[int | None]) -> bool:
-    return folder.endswith(tuple(f"/part={_NULL_PARTITION if part is None else part}" for part in parts))
+def _part_of(folder: str) -> int | None:
+    name = folder.rpartition("/part=")[2]
+    return None if name == _NULL_PARTITION else int(name)

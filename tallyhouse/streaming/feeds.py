@@ -12,13 +12,13 @@ from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 # The time of entry of the record that closes a feed.
 END_OF_FEED = datetime(9000, 1, 1)
 
-# Bounds the work and the hot keys of one batch, also when a job has a long backlog to catch up on.
-BYTES_PER_BATCH = 64 * 2**30
 
+def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The feed of a source table as a stream with that table's declared schema.
 
-def read_feed(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """The feed of a source table as a stream with that table's declared schema. Files are taken oldest first."""
-    return spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+    A batch takes all files that have arrived. The files of one delivery are in no order, so it is never split.
+    """
+    return spark.readStream.schema(SOURCE_SCHEMAS[table]).parquet(folder)
 
 
 def close_feed(spark: SparkSession, folder: str, table: str) -> None:

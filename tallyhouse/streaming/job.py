@@ -1,15 +1,26 @@
 """What all streaming jobs share: a folder for results and progress, and a trigger."""
 
+import json
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import settings
+from tallyhouse.storage.files import Folder
+from tallyhouse.storage.order_ranges import OrderRanges
 
+log = logging.getLogger(__name__)
 
-class LateRowsError(RuntimeError):
-    """Rows came later than the watermark allows, and are missing from the output."""
+# State on local disk, not on the heap, of which a batch uploads only its own changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob:
@@ -19,34 +30,49 @@ class StreamJob:
     With ``every``, such as ``"1 minute"``, it keeps running; without, it takes what has arrived and stops.
 
     ``state_partitions`` is fixed at a job's first start, and each of them writes files in every batch. It
-    defaults to the session's shuffle partitions; about one per core is usually better.
+    defaults to the session's shuffle partitions; about one per core is usually better. ``ranges`` divides the
+    tables that a job keeps per order, and is fixed likewise.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, every: str | None = None, state_partitions: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        every: str | None = None,
+        state_partitions: int | None = None,
+        ranges: OrderRanges = OrderRanges(),
     ) -> None:
         self._spark = spark
         self._folder = folder
+        self._ranges = ranges
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         # A query takes a copy of the session's settings as it starts.
-        with settings(self._spark, self._settings):
+        with settings(self._spark, _STATE_STORE | self._settings):
             return writer.trigger(**self._trigger).start(checkpointLocation=f"{self._folder}/progress/{name}")
 
+    def _too_late_up_to(self, name: str, batch: int) -> Column:
+        """The event time up to which Spark drops a batch's rows: the watermark logged for the batch before."""
+        if not batch:
+            return F.timestamp_millis(F.lit(0))
+        entry = Folder(self._spark, self._folder).read_text(f"progress/{name}/offsets/{batch - 1}")
+        return F.timestamp_millis(F.lit(json.loads(entry.splitlines()[1])["batchWatermarkMs"]))
+
 
 def wait_for(queries: Sequence[StreamingQuery], poll_seconds: int = 10) -> None:
-    """Wait until a job's queries have ended. If one fails or has dropped late rows, stop the rest and raise."""
+    """Wait until a job's queries have ended. If one fails, stop the rest and raise."""
     running = list(queries)
     try:
         while running:
             query = running.pop(0)
             if not query.awaitTermination(poll_seconds):
                 running.append(query)
+                continue
             operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
             if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-                raise LateRowsError(f"{dropped} rows arrived behind the watermark; raise the allowed disorder")
+                log.warning("%d rows came too late to be paired; consider allowing more disorder", dropped)
     finally:
         for query in running:
             query.stop()

@@ -1,31 +1,37 @@
 """Jobs on streams of order lines."""
 
-from collections.abc import Collection
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import as_instant, date_key, year_month
-from tallyhouse.functions.measures import net_amount
-from tallyhouse.operators.columns import is_one_of
-from tallyhouse.operators.consolidate import SOURCE_RANK, stack
+from tallyhouse.functions.dates import as_instant, date_key, wall_clock, year_month
+from tallyhouse.functions.measures import SALES_TYPE, net_amount
+from tallyhouse.operators.columns import conform, decimals_as_doubles
+from tallyhouse.operators.consolidate import SOURCE_RANK, keep_first, stack
 from tallyhouse.operators.skew import HotKeys, matching
 from tallyhouse.plans.consolidation import current_headers
 from tallyhouse.plans.fact import fact_sales
 from tallyhouse.plans.schemas import FACT, FACT_KEY, FACT_SCHEMA
-from tallyhouse.storage.tables import KeyedTable, VersionedTable
-from tallyhouse.streaming.feeds import real_rows
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.tables import PartitionedTable, VersionedTable
+from tallyhouse.streaming.feeds import END_OF_FEED, real_rows
 from tallyhouse.streaming.job import StreamJob
 
+# Spark's first watermark is 1970, and its last one trails the record that closes the feed.
+_EVENT_TIMES = (datetime(1971, 1, 1), END_OF_FEED - timedelta(days=36_500))
+
 
 class FactLoad(StreamJob):
     """Loads the fact from both sources' line streams, keeping the best line per order and product.
 
-    Each batch is an upsert that writes only its own rows. The table applies the usual precedence of lines,
-    so a better line wins whenever it comes, and no line has to be held in state or dropped for lateness.
+    Each batch is an upsert into the ranges of its own orders. A better line wins whenever it comes, so no line
+    has to be held in state or dropped for lateness.
     """
 
+    _PRECEDENCE = (SOURCE_RANK, "enteredat", "SaleUnitPrice", "OrderQuantity", "Discount")
+
     def start(
         self, main_lines: DataFrame, branch_lines: DataFrame, main_orders: DataFrame, branch_orders: DataFrame
     ) -> list[StreamingQuery]:
@@ -34,10 +40,13 @@ class FactLoad(StreamJob):
 
         def upsert(lines: DataFrame, batch: int) -> None:
             table = self._table()
-            if not table.has_batch(batch):
-                needed = current_headers(matching(headers, lines.select("orderid").distinct()))
-                hot = HotKeys.find("orderid", lines)
-                table.append(fact_sales(lines, needed, hot, keep=[SOURCE_RANK, "enteredat"]), batch)
+            if table.has_batch(batch):
+                return
+            needed = matching(headers.where(self._ranges.covering(lines)), lines.select("orderid").distinct())
+            hot, parts = HotKeys.find("orderid", lines), table.parts_of(lines)
+            new = fact_sales(lines, current_headers(needed), hot, keep=[SOURCE_RANK, "enteredat"])
+            best = keep_first(table.read_parts(parts).unionByName(new), FACT_KEY, self._PRECEDENCE)
+            table.replace(best, parts, batch)
 
         lines = real_rows(stack(main_lines, branch_lines))
         return [self._start(lines.writeStream.foreachBatch(upsert), "fact")]
@@ -46,52 +55,50 @@ class FactLoad(StreamJob):
         """The fact as stored now."""
         return self._table().read().drop(SOURCE_RANK, "enteredat")
 
-    def compact(self) -> None:
-        """Drop the beaten lines from storage. Call it while the job is stopped."""
-        self._table().compact()
-
-    def _table(self) -> KeyedTable:
+    def _table(self) -> PartitionedTable:
         schema = f"{FACT_SCHEMA}, {SOURCE_RANK} int, enteredat timestamp_ntz"
-        precedence = [SOURCE_RANK, "enteredat", "SaleUnitPrice", "OrderQuantity", "Discount"]
-        return KeyedTable(self._spark, self._folder, f"{FACT}_Streamed", schema, FACT_KEY, precedence)
+        return PartitionedTable(self._spark, self._folder, f"{FACT}_Streamed", schema, self._ranges.part())
 
 
 class MonthlySales(StreamJob):
     """Keeps lines, orders, quantity and sales per order month. A redelivered line counts once.
 
-    A line counts however late it comes, so the state remembers every line. Use the RocksDB state store for
-    large feeds.
+    A line counts however late it comes, so the state remembers every line. New lines are summed per order before
+    they meet their headers, which leaves even the largest order as one row.
     """
 
-    SCHEMA = "year_month string, line_count bigint, order_count bigint, quantity bigint, sales double"
+    _TOTALS = f"year_month string, line_count bigint, order_count bigint, quantity bigint, sales {SALES_TYPE}"
 
     def start(self, lines: DataFrame, headers: DataFrame) -> list[StreamingQuery]:
         """Start totalling. ``headers`` is a static table with one header per order."""
-        # Streams cannot count distinct values. Each line therefore also gives a bare mark of its order,
-        # and the step that drops redeliveries lets exactly one mark per order through.
-        line = F.struct(*(name for name in lines.columns if name != "orderid"))
-        marks = real_rows(lines).select("orderid", F.explode(F.array(line, F.lit(None))).alias("line"))
         months = headers.select("orderid", year_month(F.year("orderdate"), F.month("orderdate")).alias("year_month"))
-        totals = (
-            marks.dropDuplicates()
-            .join(months.dropna(), "orderid")
-            .selectExpr("year_month", "line IS NOT NULL AS is_line", "line.*")
-            .groupBy("year_month")
-            .agg(
-                F.expr("count_if(is_line) AS line_count"),
-                F.expr("count_if(NOT is_line) AS order_count"),
-                F.sum("quantity").alias("quantity"),
-                F.sum(net_amount()).cast("double").alias("sales"),
-            )
-        )
-        return [self._start(totals.writeStream.outputMode("complete").foreachBatch(self._table().replace), "totals")]
+
+        def add(new_lines: DataFrame, batch: int) -> None:
+            totals, counted = self._table(), self._counted_orders()
+            sums = new_lines.groupBy("orderid").agg(F.count("*"), F.sum("quantity"), F.sum(net_amount()))
+            orders = materialize(sums.toDF("orderid", "line_count", "quantity", "sales"))
+            parts = counted.parts_of(orders)
+            known = counted.read_parts(parts)
+            # The totals go first. A replay then either finds them done, or finds its orders still uncounted.
+            if not totals.has_batch(batch):
+                dated = months.where(self._ranges.covering(orders)).dropna().join(orders, "orderid")
+                dated = dated.join(known.withColumn("order_count", F.lit(0)), "orderid", "left")
+                rows = totals.read().union(conform(dated.fillna({"order_count": 1}), self._TOTALS))
+                totals.replace(rows.groupBy("year_month").sum().toDF(*rows.columns), batch)
+            if not counted.has_batch(batch):
+                counted.replace(known.union(orders.select("orderid")).distinct(), parts, batch)
+
+        return [self._start(real_rows(lines).dropDuplicates().writeStream.foreachBatch(add), "totals")]
 
     def totals(self) -> DataFrame:
         """The totals as published after the last batch."""
-        return self._table().read()
+        return decimals_as_doubles(self._table().read())
 
     def _table(self) -> VersionedTable:
-        return VersionedTable(self._spark, self._folder, "MonthlySales", self.SCHEMA)
+        return VersionedTable(self._spark, self._folder, "MonthlySales", self._TOTALS)
+
+    def _counted_orders(self) -> PartitionedTable:
+        return PartitionedTable(self._spark, self._folder, "CountedOrders", "orderid bigint", self._ranges.part())
 
 
 class LinePairing(StreamJob):
@@ -103,7 +110,6 @@ class LinePairing(StreamJob):
 
     SCHEMA = """orderid bigint, productid bigint, enteredat timestamp_ntz, amount decimal(37,8),
         matched boolean, customerid string, order_date_key int"""
-    HOT_ORDER_LANES = 1024
 
     def start(
         self,
@@ -112,30 +118,29 @@ class LinePairing(StreamJob):
         hours_before: int = 24,
         hours_after: int = 7 * 24,
         disorder: str = "1 day",
-        hot_orders: Collection[int] = (),
+        lanes: int = 16,
     ) -> list[StreamingQuery]:
         """Pair lines entered from ``hours_before`` before their header to ``hours_after`` after it.
 
-        ``disorder`` is how far a feed may depart from the order of entry. The lines of the ``hot_orders``
-        are salted over many state keys, each with a copy of the header. Do not add an order to that list or
-        take one off while its rows are still in the state.
+        ``disorder`` is how far a feed may depart from the order of entry; a line that is later still is written as
+        unmatched. Every order's lines are spread over ``lanes`` state keys, each with a copy of the header, so that
+        a huge order is no single task's work. Keep that number for the life of the job.
         """
-        lanes = F.when(is_one_of(F.col("orderid"), hot_orders), self.HOT_ORDER_LANES).otherwise(1)
         lines = lines.select(
             "orderid",
             "productid",
             "enteredat",
             net_amount().alias("amount"),
-            as_instant("enteredat").alias("line_time"),
-            F.pmod(F.hash("productid", "enteredat"), lanes).alias("lane"),
+            _event_time().alias("line_time"),
+            F.pmod(F.hash("productid", "enteredat"), F.lit(lanes)).alias("lane"),
         )
         headers = headers.select(
             F.col("orderid").alias("header_id"),
             F.col("enteredat").alias("header_enteredat"),
             "customerid",
             date_key("orderdate").alias("order_date_key"),
-            as_instant("enteredat").alias("header_time"),
-            F.explode(F.sequence(F.lit(0), lanes - 1)).alias("header_lane"),
+            _event_time().alias("header_time"),
+            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("header_lane"),
         )
         # The wall-clock times decide. The instants only tell Spark when to let go of a row, and get two
         # spare hours because adding to an instant follows the session's daylight saving.
@@ -151,19 +156,29 @@ class LinePairing(StreamJob):
             .join(headers.withWatermark("header_time", disorder), in_time, "left")
             .withColumn("matched", F.isnotnull("header_id"))
         )
-        return [self._start(paired.writeStream.foreachBatch(self._append), "pairs")]
+        # The join drops late lines, so every line also passes it by, with a null for ``matched``.
+        both = paired.unionByName(lines, allowMissingColumns=True)
+        return [self._start(both.writeStream.foreachBatch(self._append), "pairs")]
 
     def paired_lines(self) -> DataFrame:
         """The lines written so far."""
         return self._table().read()
 
-    def _append(self, paired: DataFrame, batch: int) -> None:
+    def _append(self, rows: DataFrame, batch: int) -> None:
         table = self._table()
         if table.has_batch(batch):
             # A replayed batch must still be computed, or the join would not save its state.
-            paired.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
         else:
-            table.append(real_rows(paired), batch)
+            wanted = F.isnotnull("matched") | (F.col("line_time") <= self._too_late_up_to("pairs", batch))
+            table.append(real_rows(rows).where(wanted).fillna({"matched": False}), batch)
 
     def _table(self) -> VersionedTable:
         return VersionedTable(self._spark, self._folder, "PairedLines", self.SCHEMA)
+
+
+def _event_time() -> Column:
+    """The time of entry as an instant, moved into the span that the watermark passes through."""
+    entered, (earliest, latest) = F.col("enteredat"), map(wall_clock, _EVENT_TIMES)
+    within = F.least(F.greatest(entered, earliest), latest)
+    return as_instant(F.when(entered == wall_clock(END_OF_FEED), entered).otherwise(within))

@@ -1,6 +1,6 @@
 """Jobs on streams of order headers."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from tallyhouse.functions.dates import wall_clock
 from tallyhouse.functions.measures import shipping_status
 from tallyhouse.operators.columns import conform, union_all
 from tallyhouse.operators.consolidate import keep_first
-from tallyhouse.operators.skew import spread_join
-from tallyhouse.storage.tables import KeyedTable, VersionedTable
+from tallyhouse.operators.skew import matching, spread_join
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 from tallyhouse.streaming.feeds import real_rows
 from tallyhouse.streaming.job import StreamJob
 
@@ -20,7 +21,7 @@ class ShippingStatus(StreamJob):
     """Keeps the shipped and unshipped orders per shipper while headers are re-sent in any order.
 
     An order's state is its last entered header. A batch takes its orders out of their old groups and puts
-    them into their new ones, so the counts are never rebuilt from all orders.
+    them into their new ones, and opens only the ranges of those orders.
     """
 
     _STATE = "orderid bigint, enteredat timestamp_ntz, shipvia bigint, shipping_status string, freight decimal(19,4)"
@@ -37,10 +38,14 @@ class ShippingStatus(StreamJob):
 
     def _apply(self, states: DataFrame, batch: int) -> None:
         orders, counts = self._orders(), self._counts()
+        if orders.has_batch(batch):
+            return
+        parts, ids = orders.parts_of(states), states.select("orderid").distinct()
+        nearby = orders.read_parts(parts)
+        before = matching(nearby, ids)
+        after = keep_first(before.unionByName(states), ["orderid"], [F.desc("enteredat")])
         # The counts go first. A replay then either finds them done, or finds the old states still in place.
         if not counts.has_batch(batch):
-            before = orders.lookup(states.select("orderid").distinct())
-            after = _last_entered(before.unionByName(states))
             moves = union_all([counts.read(), self._signed(before, -1), self._signed(after, 1)])
             totals = moves.groupBy("shipvia", "shipping_status").agg(
                 F.expr("sum(order_count) AS order_count"),
@@ -48,8 +53,7 @@ class ShippingStatus(StreamJob):
                 F.expr("sum(charged) AS charged"),
             )
             counts.replace(conform(totals.where("order_count > 0"), self._COUNTS), batch)
-        if not orders.has_batch(batch):
-            orders.append(_last_entered(states), batch)
+        orders.replace(matching(nearby, ids, "anti").unionByName(after), parts, batch)
 
     @staticmethod
     def _signed(states: DataFrame, sign: int) -> DataFrame:
@@ -61,8 +65,8 @@ class ShippingStatus(StreamJob):
             f"if(freight IS NULL, 0, {sign}) AS charged",
         )
 
-    def _orders(self) -> KeyedTable:
-        return KeyedTable(self._spark, self._folder, "OrderStates", self._STATE, ["orderid"], [F.desc("enteredat")])
+    def _orders(self) -> PartitionedTable:
+        return PartitionedTable(self._spark, self._folder, "OrderStates", self._STATE, self._ranges.part())
 
     def _counts(self) -> VersionedTable:
         return VersionedTable(self._spark, self._folder, "ShippingStatus", self._COUNTS)
@@ -112,6 +116,9 @@ class OverdueAlerts(StreamJob):
 
     Headers are expected in the order of entry. The clock is the latest time of entry seen, to the
     microsecond, and an alert is raised as soon as it passes a deadline, whichever order moved it.
+
+    Orders are watched in a table divided by the day of the deadline, and leave it when that has passed. After that
+    only their first sighting is kept, by ranges of ids, so that a later header does not start the watch again.
     """
 
     SCHEMA = "orderid bigint, first_seen timestamp_ntz, deadline timestamp_ntz, shipvia bigint"
@@ -119,57 +126,51 @@ class OverdueAlerts(StreamJob):
 
     def start(self, headers: DataFrame, days: int = 14) -> list[StreamingQuery]:
         """Start watching. An order's deadline is ``days`` after it was first seen."""
-
-        def apply(rows: DataFrame, batch: int) -> None:
-            if not self._watched().has_batch(batch):
-                self._watch(rows, days, batch)
-            if not self._alerts().has_batch(batch):
-                self._raise_alerts(rows, days, batch)
-
-        return [self._start(real_rows(headers).writeStream.foreachBatch(apply), "alerts")]
+        writer = real_rows(headers).writeStream.foreachBatch(lambda rows, batch: self._apply(rows, days, batch))
+        return [self._start(writer, "alerts")]
 
     def alerts(self) -> DataFrame:
         """All alerts raised so far, each with the shipper that the order had at its deadline."""
         return self._alerts().read()
 
-    def _watch(self, rows: DataFrame, days: int, batch: int) -> None:
-        """Record the headers that came in time for their order's deadline."""
-        watched = self._watched()
-        known = watched.lookup(rows.select("orderid").distinct()).select("orderid", "first_seen")
-        arrived = rows.groupBy("orderid").agg(F.min("enteredat").alias("arrived"))
-        deadlines = known.join(arrived, "orderid", "right").selectExpr(
-            "orderid", "coalesce(first_seen, arrived) AS first_seen"
-        )
-        sightings = spread_join(deadlines, rows, ["orderid"]).selectExpr(
-            "*", f"first_seen + INTERVAL {days:d} DAYS AS deadline", "shippeddate IS NOT NULL AS shipped"
-        )
-        watched.append(sightings.where("enteredat <= deadline"), batch)
-
-    def _raise_alerts(self, rows: DataFrame, days: int, batch: int) -> None:
-        """Alert on the deadlines that the clock has passed since the last batch."""
-        earliest, latest = rows.select(F.min("enteredat"), F.max("enteredat")).first()
-        if latest is None:
+    def _apply(self, rows: DataFrame, days: int, batch: int) -> None:
+        """The watched orders and the clock are committed last, so a replay starts from what the batch found."""
+        watched, alerts = self._watched(), self._alerts()
+        latest = rows.select(F.max("enteredat")).first()[0]
+        if latest is None or watched.has_batch(batch):
             return
-        alerts = self._alerts()
-        before = datetime.fromisoformat(alerts.version().notes.get("clock", earliest.isoformat()))
+        before = datetime.fromisoformat(watched.version().notes.get("clock", datetime.min.isoformat()))
         clock = max(before, latest)
-        # An order that comes out of turn may have a deadline that the clock had already passed.
-        since = min(before, earliest + timedelta(days=days))
-        passed = (F.col("deadline") >= wall_clock(since)) & (F.col("deadline") < wall_clock(clock))
-        overdue = self._watched().read().where(passed & ~F.col("shipped"))
-        alerts.append(overdue.join(alerts.read().where(passed), "orderid", "anti"), batch, clock=clock.isoformat())
-
-    def _watched(self) -> KeyedTable:
-        """Per order, a header that reports it shipped or else its last one.
+        # An order that comes out of turn is judged at once, even if the clock had already passed its deadline.
+        is_open = (F.col("first_batch") == batch) | (F.col("deadline") >= wall_clock(before))
+        sightings = materialize(conform(self._sightings(rows, days, batch).where(is_open), self._WATCHED))
+        today = (clock.date() - date(1970, 1, 1)).days
+        parts = watched.parts_of(sightings) | {day for day in watched.parts() if day <= today}
+        known = watched.read_parts(parts).unionByName(sightings)
+        states = keep_first(known, ["orderid"], [F.desc("shipped"), F.desc("enteredat")])
+        has_passed = F.col("deadline") < wall_clock(clock)
+        if not alerts.has_batch(batch):
+            alerts.append(states.where(has_passed & ~F.col("shipped")), batch)
+        watched.replace(states.where(~has_passed), parts, batch, clock=clock.isoformat())
+
+    def _sightings(self, rows: DataFrame, days: int, batch: int) -> DataFrame:
+        """Record the orders that are new, and return the headers that came in time for their deadline."""
+        schema = "orderid bigint, first_seen timestamp_ntz, first_batch bigint"
+        seen = PartitionedTable(self._spark, self._folder, "SeenOrders", schema, self._ranges.part())
+        parts = seen.parts_of(rows)
+        if not seen.has_batch(batch):
+            arrived = rows.selectExpr("orderid", "enteredat AS first_seen", f"{batch:d} AS first_batch")
+            firsts = keep_first(seen.read_parts(parts).unionByName(arrived), ["orderid"], ["first_batch", "first_seen"])
+            seen.replace(firsts, parts, batch)
+        sightings = spread_join(seen.read_parts(parts), rows, ["orderid"]).selectExpr(
+            "*", f"first_seen + INTERVAL {days:d} DAYS AS deadline", "shippeddate IS NOT NULL AS shipped"
+        )
+        return sightings.where("enteredat <= deadline")
 
-        The deadline never changes; as part of the key it lets a filter on it skip old files.
-        """
-        keys, precedence = ["orderid", "deadline"], [F.desc("shipped"), F.desc("enteredat")]
-        return KeyedTable(self._spark, self._folder, "WatchedOrders", self._WATCHED, keys, precedence)
+    def _watched(self) -> PartitionedTable:
+        """Per order whose deadline lies ahead, a header that reports it shipped or else its last one."""
+        day = F.unix_date(F.to_date("deadline"))
+        return PartitionedTable(self._spark, self._folder, "WatchedOrders", self._WATCHED, day)
 
     def _alerts(self) -> VersionedTable:
         return VersionedTable(self._spark, self._folder, "OverdueAlerts", self.SCHEMA)
-
-
-def _last_entered(states: DataFrame) -> DataFrame:
-    return keep_first(states, ["orderid"], [F.desc("enteredat")])

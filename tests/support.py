@@ -3,7 +3,8 @@
 import math
 import os
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -67,6 +68,18 @@ def header(orderid, orderdate=None, enteredat="2020-01-01", **more) -> dict:
     return {"orderid": orderid, "orderdate": orderdate, "enteredat": enteredat, **more}
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for the length of a block, to show that it does not read them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_text("corrupted for the test")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """A table's rows as tuples in a fixed order, nulls last."""
     return in_fixed_order(table.collect())

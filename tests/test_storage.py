@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.storage import tables
 from tallyhouse.storage.csv_zone import read_csv, write_csv
 from tallyhouse.storage.files import Folder
+from tallyhouse.storage.order_ranges import OrderRanges
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.tables import KeyedTable, MissingTableError, PartitionedTable, VersionedTable, unused_folders
+from tallyhouse.storage.tables import MissingTableError, PartitionedTable, VersionedTable, unused_folders
 from tests.support import in_fixed_order, rows_of
 
 
@@ -72,26 +73,23 @@ def test_a_reader_keeps_its_version_and_a_failed_write_changes_nothing(spark, tm
     assert not any(folder in table.read().inputFiles()[0] for folder in unused)
 
 
-def test_many_appends_are_folded_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_APPENDED_FOLDERS", 2)
+def test_appends_are_folded_without_rewriting_old_rows_again_and_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 3)
     table = VersionedTable(spark, str(tmp_path), "Numbers", "id bigint")
     assert table.read().count() == 0
-    for batch in range(5):
-        table.append(spark.range(batch, batch + 1), batch)
-    assert rows_of(table.read()) == [(number,) for number in range(5)]
+    for batch in range(13):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert rows_of(table.read()) == [(number,) for number in range(13)]
     assert len(table.version().folders) == 3
-    assert table.has_batch(4) and not table.has_batch(5)
-
-
-def test_a_keyed_table_shows_the_best_row_whenever_it_came(spark, tmp_path):
-    schema = "key int, rank int"
-    table = KeyedTable(spark, str(tmp_path), "Best", schema, ["key"], ["rank"])
-    table.append(spark.createDataFrame([(1, 5), (2, 5), (None, 5)], schema), 0)
-    table.append(spark.createDataFrame([(1, 9), (2, 1), (None, 1)], schema), 1)
-    assert rows_of(table.lookup(spark.createDataFrame([(None,), (1,), (1,)], "key int"))) == [(1, 5), (None, 1)]
-    table.compact()
-    assert rows_of(table.read()) == [(1, 5), (2, 1), (None, 1)]
-    assert table.has_batch(1) and len(table.version().folders) == 1
+    assert spark.read.parquet(f"{tmp_path}/Numbers/rows-*").count() == 13 + 12 + 9
+    assert table.has_batch(12) and not table.has_batch(13)
+
+
+def test_the_ranges_of_some_orders_cover_them_and_leave_out_the_gaps(spark):
+    ids, ranges = spark.range(-50, 500).toDF("orderid"), OrderRanges(ids_per_part=10, parts=20)
+    orders = spark.createDataFrame([(-21,), (3,), (5,), (42,), (242,), (77,), (None,)], "orderid bigint")
+    assert rows_of(ids.where(ranges.covering(orders))) == [(n,) for n in (-21, 3, 4, 5, *range(42, 243))]
+    assert ids.where(ranges.covering(orders.limit(0))).isEmpty()
 
 
 def test_replacing_parts_leaves_the_other_files_alone(spark, tmp_path):

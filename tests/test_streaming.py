@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.sources.catalog import ParquetCatalog
+from tallyhouse.storage.order_ranges import OrderRanges
 from tallyhouse.streaming.feeds import close_feed, read_feed
-from tallyhouse.streaming.job import LateRowsError, wait_for
+from tallyhouse.streaming.job import wait_for
 from tallyhouse.streaming.lines import FactLoad, LinePairing, MonthlySales
 from tallyhouse.streaming.orders import OverdueAlerts, ShippingStatus, WeeklyOrders
-from tests.support import header, line, rows_of, write_table
+from tests.support import header, line, rows_of, unreadable, write_table
 
 
 class Rig:
@@ -19,7 +20,7 @@ class Rig:
 
     def __init__(self, spark, folder: Path, job_type, tables, *static, **options):
         self.spark, self.folder, self.tables, self.static, self.options = spark, folder, tables, static, options
-        self.job = job_type(spark, str(folder / "job"), state_partitions=2)
+        self.job = job_type(spark, str(folder / "job"), state_partitions=2, ranges=OrderRanges(ids_per_part=10))
         self._numbers = count()
         for table in tables:
             (folder / table).mkdir()
@@ -59,9 +60,8 @@ def test_monthly_totals_count_a_redelivery_and_an_order_once(spark, shop, tmp_pa
     assert rows_of(rig.job.totals()) == [("2020-01", 2, 1, 2, 11), ("2020-02", 1, 1, None, None)]
 
 
-@pytest.mark.parametrize("hot_orders", [(), (1,)])
-def test_lines_are_paired_within_the_period_and_all_are_released_at_the_end(spark, tmp_path, hot_orders):
-    rig = Rig(spark, tmp_path, LinePairing, ["main_order_details", "main_orders"], hot_orders=hot_orders)
+def test_lines_are_paired_within_the_period_and_all_are_released_at_the_end(spark, tmp_path):
+    rig = Rig(spark, tmp_path, LinePairing, ["main_order_details", "main_orders"])
     # The period spans a change of daylight saving in the session's time zone.
     rig.deliver(
         [line(1, 1, enteredat="2024-03-04 11:59:59.999999"), line(1, 2, enteredat="2024-03-04 12:00")],
@@ -83,11 +83,43 @@ def test_lines_are_paired_within_the_period_and_all_are_released_at_the_end(spar
     ]
 
 
-def test_a_line_behind_the_watermark_is_not_lost_in_silence(spark, tmp_path):
+def test_no_line_is_lost_however_old_late_or_scattered_over_files(spark, tmp_path):
     rig = Rig(spark, tmp_path, LinePairing, ["main_order_details", "main_orders"])
-    rig.deliver([line(1, 1, enteredat="2024-06-01")], [header(1, enteredat="2024-06-01")])
-    with pytest.raises(LateRowsError):
-        rig.deliver([line(2, 1, enteredat="2024-01-01")])
+    for product, entered in [(1, "2024-06-02"), (2, "2024-01-01"), (3, "1900-01-01"), (4, "1901-01-01")]:
+        file = tmp_path / "main_order_details" / f"first-{product}.parquet"
+        write_table(file, "main_order_details", [line(min(product, 3), product, enteredat=entered)])
+    times = ["2024-06-02", "2024-01-01", "1900-01-01"]
+    rig.deliver([], [header(order, enteredat=entered) for order, entered in enumerate(times, start=1)])
+    # The watermark now stands at midnight on the first of June.
+    times = ["2024-01-01", "2024-01-01", "2024-06-01", "2024-06-01 00:00:00.000001", "9999-12-31"]
+    rig.deliver([line(1, product, enteredat=entered) for product, entered in zip([5, 5, 6, 7, 8], times)])
+    for table in rig.tables:
+        close_feed(spark, str(tmp_path / table), table)
+    rig.run()
+    matched = [(product, product in (1, 2, 3, 7)) for product in (1, 2, 3, 4, 5, 5, 6, 7, 8)]
+    assert rows_of(rig.job.paired_lines().select("productid", "matched")) == matched
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "static"),
+    [
+        (FactLoad, ["main_order_details", "branch_order_details"], ["main_orders", "branch_orders"]),
+        (MonthlySales, ["main_order_details"], ["main_orders"]),
+        (ShippingStatus, ["branch_orders"], []),
+        (OverdueAlerts, ["branch_orders"], []),
+    ],
+)
+def test_a_batch_opens_only_the_ranges_of_its_orders(spark, shop, tmp_path, job, tables, static):
+    def deliver(name: str, *orders: int) -> None:
+        rows = [line(order, 1) if "details" in tables[0] else header(order) for order in orders]
+        write_table(tmp_path / tables[0] / f"{name}.parquet", tables[0], rows)
+        rig.run()
+
+    rig = Rig(spark, tmp_path, job, tables, *ParquetCatalog(spark, shop, static).values())
+    deliver("many", 1, 11, 21)
+    with unreadable(tmp_path.glob("job/*/*/part=[02]/*.parquet")):
+        deliver("one", 12)
+    assert sorted(part.name for part in tmp_path.glob("job/*/*/part=?")) == ["part=0", "part=1", "part=1", "part=2"]
 
 
 def test_one_failing_query_stops_the_others(spark, tmp_path):
