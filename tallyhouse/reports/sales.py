@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
-from tallyhouse.functions.dates import year_month
+from tallyhouse.functions.dates import key_month, year_month
 from tallyhouse.functions.measures import or_zero, percentage, ratio
 from tallyhouse.operators import ranking
 from tallyhouse.operators.columns import decimals_as_doubles
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.schemas import FACT, FOREIGN_KEYS
-from tallyhouse.plans.star import StarTables
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.plans.star import Star, StarTables
+from tallyhouse.storage.scratch import materialize_counting
+
+# Two ids each, so about 64 MB as a hash table.
+BROADCAST_NAMESAKES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -51,10 +54,18 @@ class Report:
 
 def monthly_sales_trend(star: StarTables) -> Report:
     """Sales and orders per order month, in time order. Months without sales are absent."""
-    dated = _described(star[FACT], star, "OrderDateKey")
-    months = dated.groupBy("Year", "Month", "MonthName").agg(
-        F.sum("SalesAmount").alias("MonthlySales"), _orders().alias("TotalOrders")
-    )
+    totals = F.sum("SalesAmount").alias("MonthlySales"), _orders().alias("TotalOrders")
+    if isinstance(star, Star):
+        # This calendar would be built from the fact's own dates, so the key says all that it could.
+        months = star[FACT].dropna(subset=["OrderDateKey"]).groupBy(key_month("OrderDateKey").alias("key")).agg(*totals)
+        months = months.selectExpr(
+            "int(key div 100) AS Year",
+            "key % 100 AS Month",
+            "date_format(make_date(2000, key % 100, 1), 'MMMM') AS MonthName",
+            "* EXCEPT (key)",
+        )
+    else:
+        months = _described(star[FACT], star, "OrderDateKey").groupBy("Year", "Month", "MonthName").agg(*totals)
     labels = {
         "YearMonth": year_month(F.col("Year"), F.col("Month")),
         "YearMonthLabel": F.concat_ws(" ", "MonthName", "Year"),
@@ -137,14 +148,32 @@ def fact_verification(star: StarTables) -> Report:
 
 
 def sales_by_country(star: StarTables) -> Report:
-    """Sales, orders, buying customers and mean line amount per customer country, best first."""
+    """Sales, orders, buying customers and mean line amount per customer country, best first.
+
+    The fact is summed per customer before it meets the dimension. Only an order that is booked under several
+    customers keeps rows of its own, so that it counts once in a country that has more than one of them.
+    """
+    is_shared = F.count("OrderID").over(Window.partitionBy("OrderID")) > 1
+    orders = _per_order(star, "CustomerID").withColumn("is_shared", is_shared)
+    tallies = orders.selectExpr(
+        "CustomerID",
+        """stack(2,
+               NULL, SalesAmount, priced_lines, OrderID IS NOT NULL AND NOT is_shared,
+               if(is_shared, OrderID, NULL), NULL, NULL, false
+           ) AS (shared_order, SalesAmount, priced_lines, is_own_order)""",
+    )
+    customers = tallies.groupBy("CustomerID", "shared_order").agg(
+        F.sum("SalesAmount").alias("SalesAmount"),
+        F.sum("priced_lines").alias("priced_lines"),
+        F.count_if("is_own_order").alias("own_orders"),
+    )
     totals = (
-        _described(_per_order(star, "CustomerID"), star, "CustomerID")
+        _described(customers, star, "CustomerID")
         .groupBy(F.col("CustomerCountry").alias("Country"))
         .agg(
             _total_sales(),
-            _orders().alias("TotalOrders"),
-            F.count_distinct("CustomerID").alias("TotalCustomers"),
+            (F.sum("own_orders") + F.count_distinct("shared_order")).alias("TotalOrders"),
+            F.count_if(F.isnull("shared_order")).alias("TotalCustomers"),
             _mean_line_amount(),
         )
     )
@@ -161,26 +190,35 @@ def shipping_status(star: StarTables) -> Report:
     return Report(totals.withColumn("Percentage", _share_of_all("OrderCount", places=1)), ["ShippingStatus"])
 
 
-def product_performance(star: StarTables) -> Report:
+def product_performance(star: StarTables, broadcast_namesakes: int = BROADCAST_NAMESAKES) -> Report:
     """Quantity, sales, orders and unweighted mean price per product name and category, best first.
 
-    Namesakes share a row. Their fact rows are moved to the smallest of their ids, so the fact meets only the
-    short list of namesakes and is summed by a number. The names of the catalog are joined to the totals.
+    Namesakes share a row, under the smallest of their ids; the names are joined to the totals. If there are few
+    enough to broadcast, the fact's ids are replaced where they lie. Otherwise the fact is summed per product before
+    any join, and only pairs of order and product are shuffled, to count the orders of namesakes.
     """
     products = star["DimProducts"].selectExpr("ProductKey AS ProductID", "struct(ProductName, CategoryName) AS name")
     names = products.groupBy("name").agg(F.min("ProductID").alias("first_id"), F.count("ProductID").alias("ids"))
-    # Stored first, so that Spark knows the list's size before it decides whether to shuffle the fact for it.
-    namesakes = materialize(spread_join(products, names.where("ids > 1"), ["name"]).select("ProductID", "first_id"))
-    totals = (
-        spread_join(star[FACT], namesakes, ["ProductID"], "left")
-        .groupBy(F.coalesce("first_id", "ProductID").alias("first_id"))
-        .agg(
-            F.sum("OrderQuantity").alias("TotalQuantity"),
-            _total_sales(),
-            _orders().alias("TotalOrders"),
-            ratio(F.sum("SaleUnitPrice"), F.count("SaleUnitPrice")).alias("AvgPrice"),
-        )
-    )
+    namesakes = spread_join(products, names.where("ids > 1"), ["name"]).select("ProductID", "first_id")
+    namesakes, count = materialize_counting(namesakes)
+    merged_id = F.coalesce("first_id", "ProductID").alias("first_id")
+    sums = [
+        F.sum("OrderQuantity").alias("TotalQuantity"),
+        _total_sales(),
+        _orders().alias("TotalOrders"),
+        F.sum("SaleUnitPrice").alias("prices"),
+        F.count("SaleUnitPrice").alias("priced"),
+    ]
+    if count <= broadcast_namesakes:
+        totals = star[FACT].join(F.broadcast(namesakes), "ProductID", "left").groupBy(merged_id).agg(*sums)
+    else:
+        own = star[FACT].groupBy("ProductID").agg(*sums)
+        merged = spread_join(own, namesakes, ["ProductID"], "left").groupBy(merged_id)
+        merged = merged.agg(*(F.sum(name).alias(name) for name in own.columns[1:]))
+        pairs = spread_join(star[FACT].select("OrderID", "ProductID").distinct(), namesakes, ["ProductID"])
+        totals = merged.join(pairs.groupBy("first_id").agg(_orders().alias("orders")), "first_id", "left")
+        totals = totals.withColumn("TotalOrders", F.coalesce("orders", "TotalOrders")).drop("orders")
+    totals = totals.withColumn("AvgPrice", ratio(F.col("prices"), F.col("priced"))).drop("prices", "priced")
     named = names.select("first_id", "name.*").join(totals, "first_id").drop("first_id")
     return Report(named, [F.desc("TotalSales"), "ProductName", "CategoryName"])
 
