@@ -5,10 +5,11 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType, DecimalType, NullType
 
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.operators.columns import struct_of
@@ -59,7 +60,7 @@ def extract(
 
     A main table that is missing or does not fit raises ``SourceError``. The branch is optional, and all or
     nothing: if one of its tables fails, the others are dropped too, as half a source would give lines
-    without headers. Columns beyond the declared ones are passed on.
+    without headers. A column declared as ``void`` may have any type, and undeclared columns are passed on.
     """
 
     def read_all(source: Source, system: Collection[str]) -> dict[str, DataFrame]:
@@ -86,9 +87,11 @@ class LazyTables(Catalog):
 
     def __init__(self, plans: Mapping[str, Callable[[], DataFrame]]) -> None:
         self._plans = {name: cache(plan) for name, plan in plans.items()}
+        self._locks = {name: Lock() for name in plans}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._plans[name]()
+        with self._locks[name]:
+            return self._plans[name]()
 
     def __contains__(self, name: object) -> bool:
         return name in self._plans
@@ -140,7 +143,7 @@ def _read_checked(spark: SparkSession, source: Source, name: str, schema: str) -
     for column in struct_of(schema):
         if column.name not in delivered:
             raise SourceError(f"{name} lacks the column {column.name}")
-        if delivered[column.name] != column.dataType:
+        if column.dataType not in (delivered[column.name], NullType()):
             if not _converts(delivered[column.name], column.dataType):
                 found, wanted = delivered[column.name].simpleString(), column.dataType.simpleString()
                 raise SourceError(f"{name}.{column.name} is {found}, not {wanted}")

@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.columns import quoted, struct_of
 from tallyhouse.storage.csv_zone import read_csv
 from tallyhouse.storage.database import Database
 from tallyhouse.storage.scratch import materialize
@@ -60,6 +61,24 @@ class DatabaseSource:
         return materialize(self.database.read(spark, self.names.get(table, table)))
 
 
+@dataclass(frozen=True)
+class RenamedSource:
+    """A source with column names of its own. For each table, ``columns`` maps them to the catalog's names."""
+
+    source: Source
+    columns: Mapping[str, Mapping[str, str]]
+
+    def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        """Read the table under its own names and rename its columns. Case and spacing of a name do not matter."""
+        mapping = self.columns.get(table, {})
+        own_name = {new: own for own, new in mapping.items()}
+        declared = [(own_name.get(column.name, column.name), column.dataType) for column in struct_of(schema)]
+        own_schema = ", ".join(f"{quoted(name)} {kind.simpleString()}" for name, kind in declared)
+        rows = self.source.read(spark, table, own_schema)
+        new_name = {plain_name(own): new for own, new in mapping.items()}
+        return rows.toDF(*(new_name.get(plain_name(name), name) for name in rows.columns))
+
+
 def plain_name(column: str) -> str:
     """A source's column name in the catalog's spelling: ``ZIP/Postal Code`` is ``zip_postal_code``."""
     return re.sub(r"\W+", "_", column.replace("-", "").strip()).lower()

@@ -74,8 +74,9 @@ ESSENTIAL_SCHEMAS = {
         employeeid bigint, lastname string, firstname string, title string, city string, country string""",
     "main_shippers": "shipperid bigint, companyname string",
     "main_suppliers": "supplierid bigint, companyname string, country string",
-    "branch_orders": "",
-    "branch_order_details": "",
+    # These may have any type, as they are cast to main's. Without them the branch's sales would vanish unnoticed.
+    "branch_orders": "orderid void, customerid void, orderdate void",
+    "branch_order_details": "orderid void, productid void, unitprice void, quantity void, discount void",
     "branch_customers": "",
     "branch_products": "",
     "branch_suppliers": "",

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import queries as analytics
 from tallyhouse.analytics.logistics import allocate_freight
 from tallyhouse.expected import expected_sql
+from tallyhouse.jobs.refresh import refresh
+from tallyhouse.operators import consolidate
 from tallyhouse.operators.skew import HotKeys, matching, spread_join
+from tallyhouse.plans import consolidation
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.star import Star
 from tallyhouse.reports import queries as reports
+from tallyhouse.reports import sales
 from tallyhouse.session import settings
 from tallyhouse.sources.catalog import ParquetCatalog
-from tests.support import assert_matches_sql, final_plan
+from tallyhouse.sources.readers import FileSource
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 # Settings under which a few thousand rows are planned like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -81,6 +86,51 @@ def test_no_task_gets_a_whole_hot_order(spark, shop, lopsided):
     assert max(size for _, size in sizes) < 3_000
 
 
+def test_an_order_that_is_hot_by_lines_times_headers_is_spread(spark, shop):
+    sources = dict(ParquetCatalog(spark, shop))
+    rows = spark.range(3_000).selectExpr("77L AS orderid", "id AS productid")
+    for name, more in {"main_order_details": rows, "branch_orders": rows.select("orderid")}.items():
+        sources[name] = sources[name].unionByName(more, allowMissingColumns=True)
+    with settings(spark, {name: value for name, value in AS_IF_LARGE.items() if "Broadcast" in name}):
+        sizes = [size for _, size in Star(sources).fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9_000_005 and max(sizes) < 900_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_the_spread_join_matches_keys_of_unlike_types(spark, how):
+    left, right = spark.range(20).selectExpr("int(id) AS key"), spark.range(10, 30).selectExpr("id AS key", "id")
+    assert rows_of(spread_join(left, right, ["key"], how)) == rows_of(left.join(right, "key", how)) != []
+
+
+@pytest.mark.parametrize("name", sales.REPORTS)
+def test_reports_are_right_on_stored_dimensions_with_narrow_keys(spark, shop, name):
+    star = dict(Star(ParquetCatalog(spark, shop)))
+    for table, key in {"DimEmployees": "EmployeeKey", "DimProducts": "ProductKey"}.items():
+        star[table] = star[table].withColumn(key, F.col(key).cast("int"))
+    assert_matches_sql(sales.REPORTS[name](star).table(), shop, expected_sql(name))
+
+
+def test_products_are_summed_alike_when_namesakes_are_too_many_to_broadcast(spark, any_sources):
+    report = sales.product_performance(Star(ParquetCatalog(spark, any_sources)), broadcast_namesakes=-1)
+    assert_matches_sql(report.table(), any_sources, expected_sql("product_performance"), ordered=True)
+
+
+def test_the_country_report_does_not_multiply_its_rows(spark, sample_sources):
+    assert "Expand" not in final_plan(reports.sales_by_country(spark, sample_sources))
+
+
+def test_a_refresh_removes_repeated_lines_once(spark, shop, tmp_path, monkeypatch):
+    def recording(rows, keys, *more):
+        calls.append(tuple(keys))
+        return original(rows, keys, *more)
+
+    calls, original, files = [], consolidate.keep_first, FileSource(shop)
+    for module in (consolidate, consolidation):
+        monkeypatch.setattr(module, "keep_first", recording)
+    run = refresh(spark, files, files, raw_zone=str(tmp_path / "raw"), clean_zone=str(tmp_path / "clean"))
+    assert all(outcome.ok for outcome in run.outcomes) and calls.count(consolidation.LINE_KEY) == 1
+
+
 def test_a_join_to_an_aggregate_of_the_same_rows_is_split(spark, lopsided):
     totals = lopsided.groupBy("key").count()
     with settings(spark, AS_IF_LARGE):

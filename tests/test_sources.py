@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.jobs.export import raw_tables
 from tallyhouse.plans.star import Star
 from tallyhouse.sources.catalog import CATALOG_TABLES, ParquetCatalog, SourceError, extract
-from tallyhouse.sources.readers import FileSource, plain_name
+from tallyhouse.sources.readers import FileSource, RenamedSource, plain_name
 from tallyhouse.sources.schemas import ESSENTIAL_SCHEMAS, MAIN_SCHEMAS, SOURCE_SCHEMAS
 from tallyhouse.storage.csv_zone import write_csv
 from tests.support import rows_of
@@ -79,3 +79,13 @@ def test_systems_with_other_spellings_types_and_columns_can_be_loaded(spark, sho
     tables = extract(spark, source, source, ESSENTIAL_SCHEMAS).tables
     assert rows_of(Star(tables).fact.select("ProductID", "SalesAmount")) == [(10, 8.5), (11, 3)]
     assert rows_of(raw_tables(tables)["Customers_Access_Notes"]) == [(5, "call first")]
+
+
+def test_a_branch_with_its_own_column_names_loads_through_a_mapping_and_is_refused_without(spark, shop, tmp_path):
+    mapping = {"Order ID": "orderid", "Product ID": "productid", "Unit Price": "unitprice"}
+    lines = ParquetCatalog(spark, shop)["branch_order_details"].withColumnsRenamed({b: a for a, b in mapping.items()})
+    contacts = dict.fromkeys(["branch_customers", "branch_suppliers"], spark.sql("SELECT 5 ID"))
+    source = with_tables(shop, tmp_path, branch_order_details=lines, **contacts)
+    assert "lacks the column orderid" in extract(spark, source, source, ESSENTIAL_SCHEMAS).branch_error
+    mapped = extract(spark, source, RenamedSource(source, {"branch_order_details": mapping}), ESSENTIAL_SCHEMAS)
+    assert rows_of(Star(mapped.tables).fact) == rows_of(Star(ParquetCatalog(spark, shop)).fact)
