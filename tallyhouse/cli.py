@@ -15,8 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.export import read_clean_zone
-from tallyhouse.jobs.load import load_star
+from tallyhouse.jobs.load import load_clean_zone
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.jobs.steps import Journal, Outcome
 from tallyhouse.plans.schemas import STAR_SCHEMAS
@@ -75,6 +74,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "PLACE"),
         help="the path or database name of a source table, where it is not the usual one",
     )
+    command.add_argument(
+        "--branch-columns",
+        type=Path,
+        metavar="FILE",
+        help='JSON that renames the columns of branch tables, such as {"branch_orders": {"Order ID": "orderid"}}',
+    )
     command.add_argument("--essential", action="store_true", help="demand only the columns that the star needs")
     command.add_argument(
         "--corrected", action="store_true", help="one header per order, and keep the branch's customers and products"
@@ -121,13 +126,14 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
         warehouse=_warehouse(spark, arguments) if arguments.warehouse else None,
         journal=Journal(spark, arguments.journal) if arguments.journal else None,
         schemas=ESSENTIAL_SCHEMAS if arguments.essential else SOURCE_SCHEMAS,
+        branch_columns=_json_file(arguments.branch_columns),
         plan_star=corrected_star if arguments.corrected else Star,
     )
     return _summarize(run.outcomes)
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    return _summarize(load_star(spark, _warehouse(spark, arguments), read_clean_zone(spark, arguments.clean_zone)))
+    return _summarize(load_clean_zone(spark, _warehouse(spark, arguments), arguments.clean_zone))
 
 
 def _reports(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -196,5 +202,8 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
 
 
 def _database(url: str, arguments: argparse.Namespace) -> Database:
-    settings = arguments.database_settings
-    return Database(url, **(json.loads(settings.read_text(encoding="utf-8")) if settings else {}))
+    return Database(url, **_json_file(arguments.database_settings))
+
+
+def _json_file(path: Path | None) -> dict:
+    return json.loads(path.read_text(encoding="utf-8")) if path else {}

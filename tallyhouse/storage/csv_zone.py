@@ -6,7 +6,7 @@ text is a pair of quotes.
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
 from tallyhouse.operators.columns import literal, map_columns, quoted, struct_of
 
@@ -68,11 +68,16 @@ def parsed(field: StructField) -> str:
     """SQL that reads the text column of the field's name as the field's type; null if it does not fit.
 
     Integers may be spelt as floats with a zero fraction (``17.0``), as exports from dataframe tools have
-    them. They never pass through a double, so all 64 bits survive.
+    them. They never pass through a double, so all 64 bits survive. A decimal that would need rounding does not fit.
     """
     text, kind = quoted(field.name), field.dataType.simpleString()
     if isinstance(field.dataType, IntegralType):
         text = f"if(contains({text}, '.'), regexp_replace({text}, '[.]0*$', ''), {text})"
+    elif isinstance(field.dataType, DecimalType):
+        has_exponent = f"contains({text}, 'e') OR contains({text}, 'E')"
+        changes = f"try_cast({text} AS double) != double(try_cast({text} AS {kind}))"
+        surplus = f"substr({text}, nullif(instr({text}, '.'), 0) + {field.dataType.scale + 1})"
+        text = f"if(if({has_exponent}, {changes}, btrim({surplus}, '0 ') != ''), NULL, {text})"
     elif kind in _SHAPES:
         text = f"if({text} RLIKE '^{_SHAPES[kind]}$', {text}, NULL)"
     return f"unhex({text})" if kind == "binary" else f"try_cast({text} AS {kind})"
