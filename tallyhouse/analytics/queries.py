@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import logistics, people, products, sketches, trends
+from tallyhouse.analytics import logistics, people, products, sales_change, sketches, trends
 from tallyhouse.operators.history import version_history
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.star import open_star_for_joins
@@ -37,6 +37,12 @@ def category_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.sales_trend_lines(trends.category_months(star.current_fact, star["DimProducts"]))
 
 
+def sales_price_volume_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's change in yearly sales, explained by volume, product mix, price and assortment."""
+    star = open_star_for_joins(spark, source_dir)
+    return sales_change.price_volume_mix(star.current_fact, star["DimProducts"])
+
+
 def top_products_per_country(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
     """The best-selling products of each customer country and year."""
     star = open_star_for_joins(spark, source_dir)

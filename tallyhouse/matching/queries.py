@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.matching import customers, products
+from tallyhouse.matching import customers, master, products
+from tallyhouse.plans.star import open_star
 from tallyhouse.sources.catalog import ParquetCatalog
+from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.tables import save
 
 
@@ -18,6 +20,14 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str, output_dir:
     return save(clusters, "CustomerClusters", output_dir)
 
 
+def customer_master(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one master record per business, beside the table that leads to it from each source record."""
+    output_dir = output_dir or scratch_folder(spark, "customer-master")
+    star, clusters = open_star(spark, source_dir), customer_identity_clusters(spark, source_dir, output_dir)
+    main, branch = star.sources["main_customers"], star.sources["branch_customers"]
+    return save(master.master_records(clusters, main, branch, star.sourced_fact), "CustomerMaster", output_dir)
+
+
 def similar_product_names(spark: SparkSession, source_dir: str, min_similarity: float = 0.7) -> DataFrame:
     """Products that the two catalogs list under similar names, whatever their ids."""
     sources = ParquetCatalog(spark, source_dir)

@@ -9,12 +9,14 @@ from tallyhouse.jobs.dimension_upkeep import infer_members, upsert_prices
 from tallyhouse.jobs.incremental import IncrementalFact
 from tallyhouse.jobs.ingest import ingest_csv
 from tallyhouse.jobs.load import load_star
+from tallyhouse.jobs.surrogate_keys import KeyedWarehouse
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.star import Star, open_star
 from tallyhouse.quality.validation import screen_lines
 from tallyhouse.sources.catalog import ParquetCatalog, entered_between
+from tallyhouse.storage.order_ranges import OrderRanges
 from tallyhouse.storage.warehouse import FolderWarehouse
-from tests.support import header, line, rows_of, write_sources
+from tests.support import header, line, rows_of, unreadable, write_sources
 
 CUTOFF = datetime(2024, 1, 1)
 
@@ -28,11 +30,57 @@ def test_the_merged_fact_equals_a_rebuild_after_each_batch_in_any_order(spark, a
         assert rows_of(fact.read().drop("first_batch", "last_changed_batch")) == rows_of(Star(so_far).current_fact)
     merged = rows_of(fact.read())
     assert fact.merge(2, earlier) == 0
-    fact.compact()
     assert fact.merge(3, later) == 0
     assert rows_of(IncrementalFact(spark, str(tmp_path)).read()) == merged
 
 
+def test_a_merge_opens_only_the_ranges_of_its_orders(spark, tmp_path):
+    folder = write_sources(
+        tmp_path / "sources",
+        main_orders=[header(order) for order in (1, 11, 21)],
+        main_order_details=[line(1, 1), line(11, 1), line(21, 1), line(11, 2, enteredat="2024-02-01")],
+    )
+    sources, fact = ParquetCatalog(spark, folder), IncrementalFact(spark, str(tmp_path / "fact"), OrderRanges(10))
+    fact.merge(1, entered_between(sources, end=CUTOFF))
+    with unreadable(tmp_path.glob("fact/*/*/part=[02]/*.parquet")):
+        assert fact.merge(2, entered_between(sources, start=CUTOFF)) == 1
+    assert rows_of(fact.read().select("OrderID", "first_batch")) == [(1, 1), (11, 1), (11, 2), (21, 1)]
+
+
+def test_warehouse_keys_are_kept_and_never_reused(spark, tmp_path):
+    def load(number: int, customers: list[str]) -> dict:
+        folder = write_sources(
+            tmp_path / f"load{number}",
+            main_customers=[{"customerid": key} for key in customers],
+            branch_contacts=[{"id": 7, "kind": "customer"}] * 2,
+            main_suppliers=[{"supplierid": 5}],
+            main_products=[{"productid": 1, "supplierid": 5}],
+            branch_products=[{"id": 1}, {"id": 2}],
+            main_orders=[header(1, customerid="7"), header(3, customerid="nobody")],
+            branch_orders=[header(2, customerid=7)],
+            main_order_details=[line(1, 1), line(2, 2), line(3, 3)],
+        )
+        warehouse.load(ParquetCatalog(spark, folder))
+        return {row[:2]: row.surrogate_key for row in warehouse.dimension("customer").collect()}
+
+    warehouse = KeyedWarehouse(spark, str(tmp_path / "warehouse"))
+    first = load(1, ["7", "gone"])
+    assert first == {(None, None): 0, ("branch", "7"): 1, ("main", "7"): 2, ("main", "gone"): 3}
+    assert load(2, ["0 new", "7"]) == first | {("main", "0 new"): 4}
+    keys = warehouse.fact().select("OrderID", "customer_key", "product_key", "supplier_key")
+    assert rows_of(keys) == [(1, 2, 2, 1), (2, 1, 1, 0), (3, 0, 0, 0)]
+    suppliers = warehouse.usage().where("dimension = 'supplier'")
+    assert rows_of(suppliers.select("surrogate_key", "fact_rows")) == [(0, 2), (1, 1)]
+
+
+def test_a_decimal_with_too_many_places_is_quarantined_not_rounded(spark, tmp_path):
+    prices = ["1.2345", "1.234500", "12", "25E-4", "1.23456", "0.00004", "4E-5"]
+    (tmp_path / "in.csv").write_text("id;price\n" + "".join(f"{n};{price}\n" for n, price in enumerate(prices)))
+    ingested = ingest_csv(spark, str(tmp_path / "in.csv"), "id int, price decimal(19,4)", str(tmp_path), "Prices")
+    assert rows_of(ingested.loaded.selectExpr("double(price)")) == [(0.0025,), (1.2345,), (1.2345,), (12,)]
+    assert rows_of(ingested.quarantined.select("id", "reason")) == [(n, "bad_value") for n in (4, 5, 6)]
+
+
 def test_a_backfill_rewrites_changed_months_only_and_empties_a_vacated_one(spark, tmp_path):
     late = "2024-02-01"
     folder = write_sources(
