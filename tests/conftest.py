@@ -1,5 +1,7 @@
 """The Spark session and the sets of source tables that the tests share."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.session import build_session
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=Asia/Kolkata",
             "spark.ui.showConsoleProgress": "false",

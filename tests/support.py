@@ -98,8 +98,8 @@ def in_fixed_order(rows: Iterable[Sequence]) -> list[tuple]:
 def run_in_duckdb(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a folder of source tables."""
     with duckdb.connect() as database:
-        for table in SOURCE_SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         described = [(row[0], row[1].lower()) for row in database.execute(f"DESCRIBE {sql}").fetchall()]
         columns = [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in described]
         return columns, database.execute(sql).fetchall()
