@@ -29,6 +29,9 @@ MAX_EXAMPLES = 30_000
 
 # The G statistic that an n-gram unrelated to the label exceeds once in 10,000 times. Below it, a ratio counts as 0.
 _SIGNIFICANT = 15.1
+# One text cannot make an n-gram toxic: its repeats count only so often, and other toxic texts must agree.
+_COUNTED_REPEATS = 4
+_AGREEING_TEXTS = 3
 _PRIOR_COUNT = 2.0
 _PRIOR_CHARACTERS = 200
 _RIDGE = 0.3
@@ -101,38 +104,38 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The slots whose n-grams tell the labels apart, and how much likelier each is in toxic text, as a logarithm."""
     parcels = Parcels.deal(examples)
     sent = parcels.send(partial(_send_counts, buckets=parcels.count))
-    counts = materialize_large(blocks.finish(_add_counts, "slot long, toxic long, clean long", sent))
+    counts = materialize_large(blocks.finish(_add_counts, "slot long, toxic long, clean long, texts long", sent))
     all_toxic, all_clean = (total or 1 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     shares = {"toxic": all_toxic / (all_toxic + all_clean), "clean": all_clean / (all_toxic + all_clean)}
     both = F.col("toxic") + F.col("clean")
     surprise = sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * share)) for name, share in shares.items())
     in_toxic, in_clean = (F.col(name) / share + _PRIOR_COUNT for name, share in shares.items())
-    telling = counts.where(2 * surprise > _SIGNIFICANT).select("slot", F.log(in_toxic / in_clean).alias("ratio"))
+    is_telling = (2 * surprise > _SIGNIFICANT) & ((in_toxic < in_clean) | (F.col("texts") >= _AGREEING_TEXTS))
+    telling = counts.where(is_telling).select("slot", F.log(in_toxic / in_clean).alias("ratio"))
     # There is a row per slot at most, however many examples there are.
     found = telling.toArrow().sort_by("slot")
     return found["slot"].to_numpy(), found["ratio"].to_numpy()
 
 
 def _send_counts(parcel: pa.Table, group: Group, buckets: int) -> Iterator[Block]:
-    """In how many toxic and clean texts of a parcel each slot occurs."""
-    counts = np.zeros(2 * 2**SLOT_BITS, np.int64)
-    for chunk in arrays.chunks(parcel.to_batches()):
-        characters, offsets = _characters(chunk["text"])
-        owners, toxic = np.repeat(np.arange(chunk.num_rows), np.diff(offsets)), np.asarray(chunk["toxic"])
-        room = offsets[1:][owners] - np.arange(len(owners))
-        for size, slots in _ngram_slots(characters):
-            whole = np.flatnonzero(room >= size)
-            found = arrays.distinct((owners[whole] << SLOT_BITS) + slots[whole])
-            np.add.at(counts, 2 * (found % 2**SLOT_BITS) + toxic[found >> SLOT_BITS], 1)
-    clean, toxic = counts.reshape(-1, 2).T
-    seen = np.flatnonzero(clean + toxic)
-    return group.send("counts", seen % buckets, seen, toxic[seen], clean[seen])
+    """Each slot's occurrences in a parcel's toxic and clean texts, and the number of toxic texts that have it."""
+    toxic, clean, texts = np.zeros((3, 2**SLOT_BITS), np.int64)
+    every_slot = np.arange(2**SLOT_BITS, dtype=np.int32)
+    for chunk in arrays.chunks(parcel.to_batches(), arrays.CHUNK_BYTES // 4):
+        owners, slots, counts, _ = _occurrences(chunk["text"], every_slot)
+        is_toxic, counts = np.asarray(chunk["toxic"])[owners], np.minimum(counts, _COUNTED_REPEATS)
+        np.add.at(toxic, slots[is_toxic], counts[is_toxic])
+        np.add.at(clean, slots[~is_toxic], counts[~is_toxic])
+        np.add.at(texts, slots[is_toxic], 1)
+    seen = np.flatnonzero(toxic + clean)
+    return group.send("counts", seen % buckets, seen, toxic[seen], clean[seen], texts[seen])
 
 
 def _add_counts(group: Group) -> pa.Table:
-    parts = pa.table(group.read("counts", 3), names=["slot", "toxic", "clean"])
-    sums = parts.group_by("slot", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
-    return sums.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"})
+    slots, *counts = group.read("counts", 4)
+    examples, numbers = arrays.classes(slots)
+    sums = [np.bincount(numbers, column).astype(np.int64) for column in counts]
+    return pa.table([slots[examples], *sums], names=["slot", "toxic", "clean", "texts"])
 
 
 def _vectors(batches: Iterator[pa.RecordBatch], slots: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -158,7 +161,13 @@ def _feature_numbers(slots: np.ndarray) -> np.ndarray:
 
 
 def _rates(texts: pa.Array, feature_of_slot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, feature and damped rate of every feature that occurs, ordered by text and feature."""
+    """``_occurrences`` with damped rates in place of the counts."""
+    owners, features, counts, lengths = _occurrences(texts, feature_of_slot)
+    return owners, features, np.log1p(1000 * counts / (lengths[owners] + _PRIOR_CHARACTERS))
+
+
+def _occurrences(texts: pa.Array, feature_of_slot: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, feature and count of every feature that occurs, in that order, and the length of each text."""
     characters, offsets = _characters(texts)
     is_feature, found = feature_of_slot >= 0, []
     for size, slots in _ngram_slots(characters):
@@ -167,8 +176,7 @@ def _rates(texts: pa.Array, feature_of_slot: np.ndarray) -> tuple[np.ndarray, np
         found.append(((owners << SLOT_BITS) + feature_of_slot[slots[starts]])[starts + size <= offsets[owners + 1]])
     keys = np.sort(np.concatenate(found))
     firsts = np.flatnonzero(arrays.starts_run(keys))
-    owners, counts = keys[firsts] >> SLOT_BITS, np.diff(firsts, append=len(keys))
-    return owners, keys[firsts] % 2**SLOT_BITS, np.log1p(1000 * counts / (np.diff(offsets)[owners] + _PRIOR_CHARACTERS))
+    return *np.divmod(keys[firsts], 2**SLOT_BITS), np.diff(firsts, append=len(keys)), np.diff(offsets)
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,11 +4,10 @@ import random
 import re
 from collections.abc import Sequence
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_in_duckdb
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -80,7 +79,7 @@ def table(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
 
 def assert_agrees_with_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The result has the rows that DuckDB computes, in the columns that the statement has."""
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
-        expected = database.sql(sql)
-        assert_same_rows(result.select(expected.columns).collect(), expected.fetchall())
+    columns, expected = run_in_duckdb(folder, sql)
+    found = result.select([name for name, _ in columns])
+    assert found.dtypes == columns
+    assert_same_rows(found.collect(), expected)

@@ -10,6 +10,7 @@ from tests.llm.support import edit_distance, edited, odd_rows, prose, table
 from tests.support import assert_same_rows
 
 ITEMS = "item_id long, text string"
+ONE_ITEM = [(1, "a b c d e")]
 
 
 def test_the_bit_vector_search_is_exact():
@@ -41,7 +42,8 @@ def test_edited_copies_are_found_with_the_promised_recall_and_nothing_else_is(sp
 
 def test_case_punctuation_and_odd_rows(spark):
     item, rng = "Was kostet ein Brötchen, wenn zwei davon vier Taler kosten?", random.Random(9)
-    leaks = [(1, f"{prose(rng, 20_000)} “{item.upper().replace(',', ' —')}”", "a"), (None, item, "a"), (9009, item, "a")]
+    shouted = item.upper().replace(",", " —")
+    leaks = [(1, f"{prose(rng, 20_000)} “{shouted}”", "a"), (None, item, "a"), (9009, item, "a")]
     halves = [(2, item[:25], "a"), (3, item[25:], "a")]
     benchmark = spark.createDataFrame([(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "one")], ITEMS)
     documents = table(spark, odd_rows() + leaks + halves)
@@ -50,7 +52,7 @@ def test_case_punctuation_and_odd_rows(spark):
     assert_same_rows([row[:3] for row in clean.collect()], odd_rows() + halves)
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c d e")]), ([(1, None)], [(1, "a b c d e")]), ([(1, "a")], [])])
+@pytest.mark.parametrize(("rows", "items"), [([], ONE_ITEM), ([(1, None)], ONE_ITEM), (ONE_ITEM, [])])
 def test_empty_sides(spark, rows, items):
     flagged = flag_contamination(table(spark, rows), spark.createDataFrame(items, ITEMS))
     assert [(row.contaminated, row.matches) for row in flagged.collect()] == [(False, [])] * len(rows)

@@ -15,7 +15,8 @@ def reshared(sizes: dict, weights: dict, budget: float) -> dict:
     full = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (budget - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        level = (budget - sum(full.values())) / sum(rest.values())
+        shares = {source: level * weight for source, weight in rest.items()}
         over = {source: 2 * sizes[source] for source, share in shares.items() if share > 2 * sizes[source]}
         if not over:
             return full | shares

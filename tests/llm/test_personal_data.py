@@ -55,7 +55,8 @@ def classifier(spark):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, classifier):
     rng = random.Random(10)
-    pieces = [*"0123456789..  --+@@_(é😀\n", "a", "b.c", "255.", "256.", "0007.", "+49 30", "4111111111111111", "1.2.3.4"]
+    pieces = [*"0123456789..  --+@@_(é😀\n", "a", "b.c", "255.", "256.", "0007."]
+    pieces += ["+49 30", "4111111111111111", "1.2.3.4"]
     rows = [(n, "".join(rng.choices(pieces, k=rng.randint(0, 80)))) for n in range(600)]
     rows.append((600, "a@b.c_d@e.f " * 3_000))
     for row in find_personal_data(table(spark, rows), classifier).collect():
@@ -68,7 +69,8 @@ def test_the_votes_add_spans_and_leave_lookalikes(spark, classifier):
 
 
 def test_odd_rows_and_endless_near_matches_have_no_spans(spark, classifier):
-    rows = odd_rows() + [(1, "1 " * 200_000), (2, "9" * 200_000), (3, "a" * 200_000 + " @ dot "), (4, "+1" + "." * 99_999)]
+    endless = ["1 " * 200_000, "9" * 200_000, "a" * 200_000 + " @ dot ", "+1" + "." * 99_999]
+    rows = [*odd_rows(), *enumerate(endless)]
     found = find_personal_data(table(spark, rows), classifier).select("spans", "key").collect()
     assert list(map(tuple, found)) == [([], "theirs")] * len(rows)
 
@@ -84,5 +86,6 @@ def test_accuracies_are_recovered_without_labels_and_beat_the_majority():
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(patterns, np.ones((len(patterns), 1)), counts)
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
-    weighted, majority = (np.mean((votes @ weights > 0) == (truth[:, 0] > 0)) for weights in (model.vote_weights, [1] * 5))
+    is_true = truth[:, 0] > 0
+    weighted, majority = (np.mean((votes @ weights > 0) == is_true) for weights in (model.vote_weights, [1] * 5))
     assert weighted > majority + 0.05
