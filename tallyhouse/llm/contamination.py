@@ -137,8 +137,12 @@ class _Index:
         for chunk in arrays.chunks(batches, 4 * arrays.CHUNK_BYTES):
             words, closest = _plain_words(chunk["text"]), {}
             for row, item, first, end in self._stretches(words, self._candidates(words, is_item_pair)):
-                pattern = self.words.hashes[self.words.bounds[item] : self.words.bounds[item + 1]]
-                edits, used = closest_stretch(pattern.tolist(), words.hashes[first:end].tolist())
+                pattern = self.words.hashes[self.words.bounds[item] : self.words.bounds[item + 1]].tolist()
+                stretch = words.hashes[first:end].tolist()
+                # Every word that the stretch lacks costs an edit, which rules out nearly all chance collisions.
+                if len(set(pattern).difference(stretch)) > self.edits[item]:
+                    continue
+                edits, used = closest_stretch(pattern, stretch)
                 if edits <= self.edits[item]:
                     match = edits, first + used - words.bounds[row]
                     closest[row, item] = min(match, closest.get((row, item), match))
