@@ -19,7 +19,7 @@ MANTISSA_BITS = 10
 REGISTERS = 2**BUCKET_BITS
 
 # The chance, at most, that banding misses a pair which lies exactly on the threshold.
-MISS_RATE = 1e-6
+MISS_RATE = 3e-6
 
 _FRACTION_BITS = 53
 _STANDARD_ERRORS = 6

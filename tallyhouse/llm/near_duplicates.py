@@ -35,7 +35,7 @@ _DIGEST = ["digest_high", "digest_low"]
 
 
 def near_duplicate_groups(
-    documents: DataFrame, percent: int = 85, shingle_words: int = 5, block_documents: int = BLOCK_DOCUMENTS
+    documents: DataFrame, percent: int = 80, shingle_words: int = 5, block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent``, and group them.
 
@@ -45,7 +45,7 @@ def near_duplicate_groups(
     return _groups(documents, _Likeness(percent, shingle_words), block_documents).drop("key")
 
 
-def drop_near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int = 5) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """The one row of each group that ``near_duplicate_groups`` keeps, with all its columns unchanged."""
     kept = _groups(documents, _Likeness(percent, shingle_words), BLOCK_DOCUMENTS).where("kept")
     keyed = documents.select(document_key().alias("key"), record(documents))

@@ -39,7 +39,7 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, at 85% of five-word shingles, and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"))
+    return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,29 +19,30 @@ def shingles(text: str | None) -> set:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
 
-def all_pairs(rows: list[tuple]) -> list[tuple]:
+def all_pairs(rows: list[tuple], percent: int) -> list[tuple]:
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     group = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             merged = group[a] | group[b]
             group |= dict.fromkeys(merged, merged)
     return sorted((n, len(sets[n]), min(group[n]), n == min(group[n])) for n in sets)
 
 
-@pytest.mark.parametrize("block_documents", [1_000, 4])
-def test_groups_are_exact_for_chains_crowds_and_pairs_at_the_threshold(spark, block_documents):
+@pytest.mark.parametrize(("percent", "block_documents"), [(85, 1_000), (85, 4), (80, 4)])
+def test_groups_are_exact_for_chains_crowds_and_pairs_at_the_threshold(spark, percent, block_documents):
     rng = random.Random(4)
     fresh, crowd, chain = prose(rng, 500).split(), prose(rng, 120).split(), [prose(rng, 100).split()]
     texts = [" ".join(edited(rng, crowd, rng.randint(0, 3), fresh)) for _ in range(60)]
     for _ in range(15):
         chain.append(edited(rng, chain[-1], 1, fresh))
     exact, passage = [f"u{n}" for n in range(24)], prose(rng, 60)
-    # Of 20 shingles, 17 are just enough and 16 are not.
+    # Of 20 shingles, 17 are exactly 85% and 16 are exactly 80%.
     texts += map(" ".join, [*chain, exact, exact[:21], exact[4:]])
     texts += [f"{passage} {prose(rng, rng.randint(2, 12))}" for _ in range(40)] + [None, "", "a b", "A\nB", "b a"]
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
-    assert rows_of(near_duplicate_groups(table(spark, rows), block_documents=block_documents)) == all_pairs(rows)
+    groups = near_duplicate_groups(table(spark, rows), percent, block_documents=block_documents)
+    assert rows_of(groups) == all_pairs(rows, percent)
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
