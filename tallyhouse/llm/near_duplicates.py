@@ -4,8 +4,10 @@
 2. Nodes that share a band of registers join the neighbourhood of that band's first node, its leader.
 3. Neighbourhoods are cut into blocks of bounded size. Within a block, a pair is checked on its full sets if the
    sketches' estimate allows it and nothing connects the two yet. Only the links of a spanning forest leave the task.
-4. A neighbourhood of several blocks is by then mostly one component. Its remaining nodes are compared with all its
-   other nodes, two blocks at a time, so no link is lost and the bulk is never compared with itself.
+4. A neighbourhood of several blocks is by then mostly one component. Its strays are compared with all its other
+   nodes, two blocks at a time, so no link is lost and the bulk is never compared with itself.
+5. Many strays mean texts that share a template and little else. Such a neighbourhood is first broken up by its
+   rarest shingles, which loses no link either.
 
 A text without words, null included, is linked to nothing. Rows with a null or repeated id are documents like any
 other, a null id counting as the largest; repeated rows are copies. An empty table gives an empty result.
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, hyperminhash
@@ -72,6 +74,11 @@ class _Likeness:
             keys = hyperminhash.band_keys(_registers(batch), self.percent / 100)
             yield pa.record_batch({"band": keys.ravel(), "row_id": np.repeat(batch["row_id"], keys.shape[1])})
 
+    def shingle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            sets = ShingleSets.of(chunk["text"], self.shingle_words)
+            yield pa.record_batch({"shingle": sets.hashes.view(np.int64), "node": np.repeat(chunk["node"], sets.sizes)})
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Links between the labels of a tile's nodes: within its one block, or from its first block to its second."""
         labels = tile["label"].to_numpy().copy()
@@ -168,7 +175,12 @@ def _components(members: DataFrame, nodes: DataFrame, likeness: _Likeness, block
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return roots
-    further = links(_pairs_of_blocks(_labelled(crowded, roots), block_documents))
+    unsettled = materialize(_with_strays(_labelled(crowded, roots).drop("blocks"), block_documents))
+    templated = unsettled.where("stray_blocks > 1")
+    if not templated.isEmpty():
+        regrouped = _with_strays(_by_rare_shingles(templated, nodes, likeness), block_documents)
+        unsettled = unsettled.where("stray_blocks = 1").unionByName(regrouped)
+    further = links(_pairs_of_blocks(unsettled))
     return roots if further.isEmpty() else connected_components(further.union(roots))
 
 
@@ -180,19 +192,44 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return placed.withColumns({"first": F.col("block"), "second": F.col("block"), "label": F.col("node")})
 
 
-def _pairs_of_blocks(members: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles in which the strays, the nodes outside a neighbourhood's main component, meet all of its nodes."""
+def _with_strays(members: DataFrame, block_documents: int) -> DataFrame:
+    """The members of neighbourhoods with nodes outside their ``main`` component, and the blocks that both need."""
     components = members.groupBy("leader", "label").agg(F.sum("places").alias("places"))
     shapes = components.groupBy("leader").agg(
         F.max(F.struct("places", "label"))["label"].alias("main"),
         F.ceil(F.max("places") / block_documents).alias("main_blocks"),
         F.ceil((F.sum("places") - F.max("places")) / block_documents).alias("stray_blocks"),
     )
+    return spread_join(members, shapes.where("stray_blocks > 0"), ["leader"])
+
+
+def _by_rare_shingles(members: DataFrame, nodes: DataFrame, likeness: _Likeness) -> DataFrame:
+    """New neighbourhoods that hold every link among these nodes, by prefix filtering (Xiao et al., 2008).
+
+    With shingles ordered from rare to common, two linked nodes have their whole overlap ahead of them at the first
+    shingle that they share. So only the start of each list can lead to a link, and less of it for the smaller node.
+    """
+    crowd, percent = materialize(members.select("node", "label", "n_shingles", "places").distinct()), likeness.percent
+    texts = nodes.join(crowd, "node", "semi").select("node", "text")
+    shingles = materialize_large(texts.mapInArrow(likeness.shingle, "shingle long, node long"))
+    shared = spread_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
+    ahead = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    starts = shared.withColumn("ahead", ahead.cast("long")).join(crowd, "node")
+    starts = materialize_large(starts.where(f"100 * ahead >= {percent:d} * n_shingles"))
+    groups = starts.groupBy("shingle").agg(
+        F.min("node").alias("leader"),
+        F.expr(f"min(label) < max(label) AND any({100 + percent:d} * ahead >= {2 * percent:d} * n_shingles) AS open"),
+    )
+    regrouped = spread_join(starts, groups.where("open"), ["shingle"]).select("leader", *crowd.columns)
+    return materialize_large(regrouped.distinct())
+
+
+def _pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which the strays of a neighbourhood meet all of its nodes."""
     is_stray, strays = F.col("label") != F.col("main"), F.col("stray_blocks")
     block = F.when(is_stray, _one_of("stray_blocks")).otherwise(strays + _one_of("main_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays) - 1)
-    placed = spread_join(members, shapes.where(strays > 0), ["leader"]).withColumn("block", block)
-    paired = placed.withColumn("partner", F.explode(partners))
+    paired = members.withColumn("block", block).withColumn("partner", F.explode(partners))
     return paired.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.hyperminhash import ShingleSets, band_keys, estimate_jaccard
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import edited, odd_rows, prose, table, words_of
@@ -45,6 +46,20 @@ def test_groups_are_exact_for_chains_crowds_and_pairs_at_the_threshold(spark, pe
     assert rows_of(groups) == all_pairs(rows, percent)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    def counting(members):
+        compared.append(members.select("node").distinct().count())
+        return pairs_of_blocks(members)
+
+    rng, compared, pairs_of_blocks = random.Random(5), [], near_duplicates._pairs_of_blocks
+    monkeypatch.setattr(near_duplicates, "_pairs_of_blocks", counting)
+    template = prose(rng, 100)
+    texts = [f"{template} {prose(rng, 12)}" for _ in range(600)]
+    rows = list(enumerate(texts + [f"{text} again" for text in texts[:10]]))
+    assert rows_of(near_duplicate_groups(table(spark, rows), 85, block_documents=60)) == all_pairs(rows, 85)
+    assert compared[0] < 150
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     rows, documents = odd_rows(), table(spark, odd_rows())
     kept = drop_near_duplicates(documents)
