@@ -17,6 +17,8 @@ from tallyhouse.storage.scratch import materialize_large
 # The lines under one segment are compared in lanes of this many, so that a common segment is no one task's work.
 LANE_LINES = 500
 
+_BITMAP_WORDS = 2**21
+
 
 def line_id(line: Column) -> Column:
     """A 128-bit name for a line's text."""
@@ -30,7 +32,7 @@ def similar_lines(lines: DataFrame, max_edits: int, lane_lines: int = LANE_LINES
     several times and may repeat lines.
     """
     lines = lines.select("line", F.length("line").alias("length"))
-    suspects = spread_join(lines.withColumn("hash", F.xxhash64("line")), _suspects(lines, max_edits), ["hash"], "semi")
+    suspects = _having(lines.withColumn("hash", F.xxhash64("line")), _suspects(lines, max_edits))
     described = {"id": line_id(F.col("line")), "parities": _parities(F.col("line"))}
     texts = materialize_large(suspects.drop("hash").distinct().withColumns(described))
     pairs = _candidates(texts, max_edits, lane_lines)
@@ -90,6 +92,14 @@ def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
     return materialize_large(hits.select(F.explode(F.array("hash", "low")).alias("hash")).distinct())
 
 
+def _having(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The lines whose ``hash`` is listed. A bitmap of fixed size keeps most other lines out of the shuffle."""
+    word, bit = F.expr(f"pmod(shiftright(hash, 6), {_BITMAP_WORDS}) AS word"), F.expr("shiftleft(1L, int(hash & 63))")
+    bitmap = F.broadcast(hashes.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = lines.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return spread_join(marked.select(lines.columns), hashes, ["hash"], "semi")
+
+
 def _candidates(texts: DataFrame, max_edits: int, lane_lines: int) -> DataFrame:
     """The distinct pairs that share a key and whose parities allow so few edits."""
 
