@@ -82,13 +82,9 @@ def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
 
     A line also probes its own segments, so it is enough to know the smallest and largest line of a key.
     """
-
-    def keyed(keys: Iterator[Column]) -> DataFrame:
-        return lines.withColumn("hash", F.xxhash64("line")).select("hash", F.explode(F.array(*keys)).alias("key"))
-
-    index = keyed(_segments(max_edits)).groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-    index = index.select("key", "low", (F.col("low") != F.col("high")).alias("is_shared"))
-    hits = spread_join(keyed(_probes(max_edits)), after_fan_out(index), ["key"]).where("is_shared OR low != hash")
+    index, probes = _keyed(lines.withColumn("hash", F.xxhash64("line")), "hash", max_edits)
+    index = index.groupBy("key").agg(F.min("hash").alias("low"), (F.min("hash") != F.max("hash")).alias("is_shared"))
+    hits = spread_join(probes, after_fan_out(index), ["key"]).where("is_shared OR low != hash")
     return materialize_large(hits.select(F.explode(F.array("hash", "low")).alias("hash")).distinct())
 
 
@@ -102,14 +98,10 @@ def _having(lines: DataFrame, hashes: DataFrame) -> DataFrame:
 
 def _candidates(texts: DataFrame, max_edits: int, lane_lines: int) -> DataFrame:
     """The distinct pairs that share a key and whose parities allow so few edits."""
-
-    def keyed(name: str, keys: Iterator[Column]) -> DataFrame:
-        return texts.select(F.struct("length", "id", "parities").alias(name), F.explode(F.array(*keys)).alias("key"))
-
-    index = keyed("indexed", _segments(max_edits))
+    index, probes = _keyed(texts.withColumn("indexed", F.struct("length", "id", "parities")), "indexed", max_edits)
     lanes = index.groupBy("key").agg(F.ceil(F.count("*") / lane_lines).alias("lanes"))
     index = spread_join(index, lanes, ["key"]).withColumn("lane", F.pmod(F.xxhash64("indexed.id"), F.col("lanes")))
-    probes = spread_join(keyed("probe", _probes(max_edits)), lanes, ["key"])
+    probes = spread_join(probes.withColumnRenamed("indexed", "probe"), lanes, ["key"])
     probes = probes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     met = before_fan_out(probes, "key", "lane").join(after_fan_out(index), ["key", "lane"])
     close = met.where(
@@ -120,8 +112,12 @@ def _candidates(texts: DataFrame, max_edits: int, lane_lines: int) -> DataFrame:
     return close.select(F.col("probe.id").alias("left"), F.col("indexed.id").alias("right")).distinct()
 
 
-def _segments(max_edits: int) -> Iterator[Column]:
-    return (_key(max_edits, 0, segment, 0) for segment in range(max_edits + 1))
+def _keyed(lines: DataFrame, column: str, max_edits: int) -> list[DataFrame]:
+    """A column of the lines beside each ``key`` under which they are indexed, and beside each that they probe."""
+    # With four bytes for every character, a segment is found without scanning the line up to it.
+    wide = lines.withColumn("wide", F.encode("line", "UTF-32"))
+    segments = (_key(max_edits, 0, segment, 0) for segment in range(max_edits + 1))
+    return [wide.select(column, F.explode(F.array(*keys)).alias("key")) for keys in (segments, _probes(max_edits))]
 
 
 def _probes(max_edits: int) -> Iterator[Column]:
@@ -137,7 +133,7 @@ def _key(max_edits: int, shorter: int, segment: int, shift: int) -> Column:
     """The key of a segment of a line that is ``shorter`` than this one, were it to lie ``shift`` further on here."""
     length = f"(length - {shorter})"
     start, end = (f"CAST({length} * {cut}L div {max_edits + 1} AS int)" for cut in (segment, segment + 1))
-    return F.expr(f"xxhash64({length}, {segment}, substring(line, {start} + {shift + 1}, {end} - {start}))")
+    return F.expr(f"xxhash64({length}, {segment}, substring(wide, 4 * ({start} + {shift}) + 1, 4 * ({end} - {start})))")
 
 
 def _parities(line: Column) -> Column:

@@ -1,5 +1,8 @@
 """Remove lines that the corpus has had before, exactly or with a few characters changed."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from tallyhouse.llm.expressions import count_below, let
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.storage.scratch import materialize_large
 
+_SPACES = " \t\r\f\v"
+
 
 def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Cut each line that is within ``max_edits`` of an earlier line of the input, in its own document or another.
@@ -24,7 +29,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
     """
     numbered = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
     numbered = numbered.select("key", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
-    lines = numbered.withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).where("line != ''")
+    lines = numbered.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
     occurrences = materialize_large(lines.select("key", "number", line_id(F.col("line")).alias("id")))
     links = similar_lines(lines.where(F.length("line") >= min_chars), max_edits)
 
@@ -71,6 +76,12 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _trimmed(line: Column) -> Column:
+    """Spark's ``btrim`` walks the whole line, so it is called only where there is something to trim."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _SPACES))
+    return F.when(is_padded, F.btrim(line, F.lit(_SPACES))).otherwise(line)
+
+
 def _without(text: Column, numbers: Column) -> Column:
     """The text without the lines that have these ascending numbers."""
 
