@@ -3,16 +3,22 @@
 See Li et al., "Pass-Join" (2011). A line is cut into one segment more than there may be edits, so any partner has one
 of the segments unchanged. Segments are indexed with the line's length and their number. Each line probes the few
 substrings at which a segment of a line as long or shorter could lie.
+
+Lines made from one template share most of their segments. If too many meet under one key, the segment is cut out of
+them and the remainders, which hold all the edits, are partitioned in turn. A line is thus compared with a number of
+others that depends on its length, not on the size of the corpus.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import let
+from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.skew import after_fan_out, before_fan_out, spread_join
-from tallyhouse.storage.scratch import materialize_large
+from tallyhouse.storage.scratch import materialize_counting, materialize_large
 
 # The lines under one segment are compared in lanes of this many, so that a common segment is no one task's work.
 LANE_LINES = 500
@@ -82,7 +88,11 @@ def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
 
     A line also probes its own segments, so it is enough to know the smallest and largest line of a key.
     """
-    index, probes = _keyed(lines.withColumn("hash", F.xxhash64("line")), "hash", max_edits)
+    lines = lines.withColumns({"hash": F.xxhash64("line"), "wide": _wide()})
+    index, probes = (
+        lines.select("hash", F.explode(F.array(*(cut.key for cut in cuts(max_edits)))).alias("key"))
+        for cuts in (_segments, _probes)
+    )
     index = index.groupBy("key").agg(F.min("hash").alias("low"), (F.min("hash") != F.max("hash")).alias("is_shared"))
     hits = spread_join(probes, after_fan_out(index), ["key"]).where("is_shared OR low != hash")
     return materialize_large(hits.select(F.explode(F.array("hash", "low")).alias("hash")).distinct())
@@ -97,12 +107,25 @@ def _having(lines: DataFrame, hashes: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, max_edits: int, lane_lines: int) -> DataFrame:
-    """The distinct pairs that share a key and whose parities allow so few edits."""
-    index, probes = _keyed(texts.withColumn("indexed", F.struct("length", "id", "parities")), "indexed", max_edits)
-    lanes = index.groupBy("key").agg(F.ceil(F.count("*") / lane_lines).alias("lanes"))
-    index = spread_join(index, lanes, ["key"]).withColumn("lane", F.pmod(F.xxhash64("indexed.id"), F.col("lanes")))
-    probes = spread_join(probes.withColumnRenamed("indexed", "probe"), lanes, ["key"])
-    probes = probes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    """The distinct pairs that share a key at the last level of partitioning, and whose parities allow so few edits."""
+    index = probes = texts.selectExpr("struct(length, id, parities) AS whole", "0L AS key", "line", "length")
+    # Partitioning down to the last characters multiplies a line's rows by less than the square of its length.
+    is_crowded = F.expr(f"count(1) > greatest({lane_lines:d}, pow(min(length), 2)) AND min(length) > {max_edits:d}")
+    found = []
+    while True:
+        index, probes = _cut(index, _segments(max_edits)), _cut(probes, _probes(max_edits))
+        keys = index.groupBy("key").agg(F.ceil(F.count("*") / lane_lines).alias("lanes"), is_crowded.alias("crowded"))
+        keys, crowded = materialize_counting(keys, F.col("crowded"))
+        sides = [spread_join(after_fan_out(side), keys, ["key"]) for side in (index, probes)]
+        found.append(_close_pairs(*(side.where("NOT crowded") for side in sides), max_edits))
+        if not crowded:
+            return union_all(found).distinct()
+        index, probes = (materialize_large(side.where("crowded").select(index.columns).distinct()) for side in sides)
+
+
+def _close_pairs(index: DataFrame, probes: DataFrame, max_edits: int) -> DataFrame:
+    index = index.selectExpr("key", "whole AS indexed", "pmod(xxhash64(whole.id), lanes) AS lane")
+    probes = probes.selectExpr("key", "whole AS probe", "explode(sequence(0, lanes - 1)) AS lane")
     met = before_fan_out(probes, "key", "lane").join(after_fan_out(index), ["key", "lane"])
     close = met.where(
         "(probe.length > indexed.length OR probe.id < indexed.id)"
@@ -112,28 +135,50 @@ def _candidates(texts: DataFrame, max_edits: int, lane_lines: int) -> DataFrame:
     return close.select(F.col("probe.id").alias("left"), F.col("indexed.id").alias("right")).distinct()
 
 
-def _keyed(lines: DataFrame, column: str, max_edits: int) -> list[DataFrame]:
-    """A column of the lines beside each ``key`` under which they are indexed, and beside each that they probe."""
-    # With four bytes for every character, a segment is found without scanning the line up to it.
-    wide = lines.withColumn("wide", F.encode("line", "UTF-32"))
-    segments = (_key(max_edits, 0, segment, 0) for segment in range(max_edits + 1))
-    return [wide.select(column, F.explode(F.array(*keys)).alias("key")) for keys in (segments, _probes(max_edits))]
+class _Cut(NamedTuple):
+    """Expressions for a stretch of a line: its key, and where it starts and ends."""
+
+    key: Column
+    start: Column
+    end: Column
+
+    @classmethod
+    def of(cls, max_edits: int, segment: int, shorter: int = 0, shift: int = 0) -> "_Cut":
+        """A segment of a line that is ``shorter`` than this one, were it to lie ``shift`` further on here."""
+        length = f"(length - {shorter})"
+        start, end = (f"int({length} * {cut}L div {max_edits + 1} + {shift})" for cut in (segment, segment + 1))
+        key = f"xxhash64({length}, {segment}, substring(wide, 4 * {start} + 1, 4 * ({end} - {start})))"
+        return cls(*map(F.expr, (key, start, end)))
+
+
+def _cut(lines: DataFrame, cuts: Iterator[_Cut]) -> DataFrame:
+    """For each cut of each line, the ``key`` refined by it and the ``line`` without it."""
+    options = F.array(*(F.struct(*(value.alias(name) for name, value in cut._asdict().items())) for cut in cuts))
+    each = lines.withColumn("wide", _wide()).withColumn("cut", F.explode(options))
+    return each.selectExpr(
+        "whole",
+        "xxhash64(key, cut.key) AS key",
+        "left(line, cut.start) || substr(line, cut.end + 1) AS line",
+        "length - (cut.end - cut.start) AS length",
+    )
+
+
+def _segments(max_edits: int) -> Iterator[_Cut]:
+    return (_Cut.of(max_edits, segment) for segment in range(max_edits + 1))
 
 
-def _probes(max_edits: int) -> Iterator[Column]:
+def _probes(max_edits: int) -> Iterator[_Cut]:
     """Some unchanged segment i has at most i edits before it and the rest after it, which bounds its shift."""
     for shorter in range(max_edits + 1):
         for segment in range(max_edits + 1):
             after = max_edits - segment
             for shift in range(max(-segment, shorter - after), min(segment, shorter + after) + 1):
-                yield _key(max_edits, shorter, segment, shift)
+                yield _Cut.of(max_edits, segment, shorter, shift)
 
 
-def _key(max_edits: int, shorter: int, segment: int, shift: int) -> Column:
-    """The key of a segment of a line that is ``shorter`` than this one, were it to lie ``shift`` further on here."""
-    length = f"(length - {shorter})"
-    start, end = (f"CAST({length} * {cut}L div {max_edits + 1} AS int)" for cut in (segment, segment + 1))
-    return F.expr(f"xxhash64({length}, {segment}, substring(wide, 4 * ({start} + {shift}) + 1, 4 * ({end} - {start})))")
+def _wide() -> Column:
+    """The line with four bytes for every character, in which a segment is found without scanning up to it."""
+    return F.encode("line", "UTF-32")
 
 
 def _parities(line: Column) -> Column:

@@ -3,10 +3,12 @@
 import hashlib
 import random
 from itertools import combinations
+from string import ascii_letters
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import edit_join
 from tallyhouse.llm.edit_join import banded_distance, similar_lines
 from tallyhouse.llm.repeated_lines import remove_repeated_lines
 from tests.llm.support import edit_distance, edited, odd_rows, table
@@ -38,6 +40,20 @@ def test_the_join_loses_no_link(spark, max_edits, lane_lines):
     assert_same_rows(links, [link for link in distances if link[2] <= max_edits])
 
 
+def test_lines_from_one_template_are_partitioned_again_and_lose_no_link(spark, monkeypatch):
+    def counting(index, probes, max_edits):
+        largest.append(index.groupBy("key").count().agg(F.max("count")).first()[0] or 0)
+        return close_pairs(index, probes, max_edits)
+
+    rng, largest, close_pairs = random.Random(4), [], edit_join._close_pairs
+    monkeypatch.setattr(edit_join, "_close_pairs", counting)
+    codes = ("".join(rng.choices(ascii_letters, k=4)) for _ in range(500))
+    lines = sorted({"".join(edited(rng, f"page {code}", rng.random() < 0.2, "xy")) for code in codes})
+    found = similar_lines(spark.createDataFrame(lines, "string").toDF("line"), 2, lane_lines=20).count()
+    assert found == sum(edit_distance(*pair) <= 2 for pair in combinations(lines, 2)) > 100
+    assert len(largest) > 1 and max(largest) < 50
+
+
 def test_later_lines_go_and_name_the_line_that_they_repeat(spark):
     line = "all rights reserved by the publisher"
     rows = [
