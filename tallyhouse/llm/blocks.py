@@ -17,18 +17,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, starts_run
 from tallyhouse.operators.columns import union_all
-from tallyhouse.operators.skew import before_fan_out
+from tallyhouse.operators.skew import shuffle_partitions
 
 PARCEL_BYTES = 8 * 2**20
 
 _ROW_BYTES = 64
-_SCHEMA = "address long, sender long, topic string, payload binary, amount long"
-_ARROW_TYPES = (pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.int64())
+_SCHEMA = "address int, sender int, topic string, payload binary, amount long"
+_ARROW_TYPES = (pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.int64())
 
 
 class Block(NamedTuple):
@@ -103,8 +103,8 @@ class Parcels:
             counted = documents.groupBy(documents.columns).agg(F.count("*").alias("copies"))
         else:
             counted = documents.withColumn("copies", F.lit(1).cast("long"))
-        addressed = counted.withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-        return cls(before_fan_out(addressed, "address"), count)
+        addressed = counted.withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+        return cls(addressed, count)
 
     def send(self, step: Callable[[pa.Table, Group], Iterable[Block]], *blocks: DataFrame) -> DataFrame:
         """The blocks that a step makes of each parcel and the blocks addressed to it."""
@@ -119,10 +119,9 @@ class Parcels:
         def together(key, parcel, received):
             return step(parcel, Group(key[0].as_py(), received.to_pylist()))
 
-        parcels = self.rows.groupBy("address")
         if not blocks:
-            return parcels.applyInArrow(alone, schema)
-        return parcels.cogroup(union_all(blocks).groupBy("address")).applyInArrow(together, schema)
+            return _grouped(self.rows).applyInArrow(alone, schema)
+        return _grouped(self.rows).cogroup(_grouped(*blocks)).applyInArrow(together, schema)
 
 
 def with_copies(results: DataFrame) -> DataFrame:
@@ -141,7 +140,7 @@ def finish(step: Callable[[Group], pa.Table], schema: str, *blocks: DataFrame) -
     def run(key, received):
         return step(Group(key[0].as_py(), received.to_pylist()))
 
-    return union_all(blocks).groupBy("address").applyInArrow(run, schema)
+    return _grouped(*blocks).applyInArrow(run, schema)
 
 
 def process_each(step: Callable[[Group], Iterable[Block]], blocks: DataFrame) -> DataFrame:
@@ -171,6 +170,12 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return hashes % np.uint64(buckets)
 
 
+def _grouped(*tables: DataFrame) -> GroupedData:
+    """Deal the addresses out to the tasks in turn. Hashing so few would give some tasks several times their share."""
+    rows = union_all(tables)
+    return rows.repartitionById(shuffle_partitions(rows), "address").groupBy("address")
+
+
 def _by_address(addresses: np.ndarray) -> np.ndarray:
     # NumPy sorts narrow integers in linear time.
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
