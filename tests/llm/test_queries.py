@@ -1,6 +1,8 @@
 """The queries and the pipeline on the sample corpus."""
 
+import json
 from collections import Counter
+from zlib import crc32
 
 import pytest
 
@@ -9,7 +11,7 @@ from tallyhouse.expected import expected_sql
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.storage.scratch import materialize
-from tests.llm.support import assert_agrees_with_sql, odd_rows, table
+from tests.llm.support import assert_agrees_with_sql, edit_distance, odd_rows, table, words_of
 from tests.support import sample_folder
 
 
@@ -26,6 +28,54 @@ def test_a_query_agrees_with_plain_sql(spark, sample_sources, query, statement):
     assert_agrees_with_sql(query(spark, sample_sources), sample_sources, expected_sql(statement))
 
 
+@pytest.fixture(scope="module")
+def texts(spark, sample_sources) -> dict[int, str]:
+    return dict(sorted(read_table(spark, sample_sources, "documents").select("doc_id", "text").collect()))
+
+
+def test_the_mix_spends_its_budget_close_to_every_target(spark, sample_sources, texts):
+    rows = queries.source_mix(spark, sample_sources).collect()
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
+    targets = {row.source: row.target for row in rows}
+    taken = {source: sum(row.taken for row in rows if row.source == source) for source in targets}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    assert taken == pytest.approx(targets, abs=max(sizes.values()))
+
+
+def test_the_shard_report_describes_every_text(spark, sample_sources, texts):
+    rows = queries.shard_assignment(spark, sample_sources).collect()
+    expected = [(doc_id, len(text.encode()) + 8, crc32(text.encode())) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in rows) == expected
+    assert all(row.grown_shard in (row.shard, 24) for row in rows)
+
+
+def test_the_documents_with_a_whole_item_are_flagged(spark, sample_sources, texts):
+    items = [item.text.lower() for item in read_table(spark, sample_sources, "benchmark").collect()]
+    expected = {doc_id: any(item in text.lower() for item in items) for doc_id, text in texts.items()}
+    flags = queries.benchmark_contamination(spark, sample_sources).select("doc_id", "contaminated")
+    assert dict(flags.collect()) == expected and any(expected.values())
+
+
+def test_every_removed_line_is_close_to_an_earlier_one_and_no_copy_stays(spark, sample_sources, texts):
+    lines = {(doc_id, at): line.strip() for doc_id, text in texts.items() for at, line in enumerate(text.split("\n"))}
+    repeats = {
+        (row.doc_id, cut["line"]): (cut["of_doc_id"], cut["of_line"])
+        for row in queries.repeated_lines(spark, sample_sources).collect()
+        for cut in json.loads(row.removed)
+    }
+    assert all(first < own and edit_distance(lines[first], lines[own]) <= 2 for own, first in repeats.items())
+    assert max(Counter(line for place, line in lines.items() if line and place not in repeats).values()) == 1
+
+
+def test_toxicity_is_predicted_for_held_out_labels(spark):
+    folder = sample_folder("sf0.01")
+    rows = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
+    assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
+    outcomes = Counter((row.toxic, row.predicted) for row in rows if row.held_out)
+    assert outcomes[1, 1] >= 3 * outcomes[1, 0] and outcomes[0, 0] >= 50 * outcomes[0, 1]
+
+
 def test_every_decision_of_the_pipeline_takes_effect(spark):
     folder = sample_folder("sf0.01")
     rows = corpus_pipeline.run(spark, folder).collect()
