@@ -6,7 +6,8 @@ that have enough of the benchmark's word pairs are embedded; as an edit breaks t
 
 Words are compared in lower case and without punctuation. Null and empty texts contain nothing. Items with a null
 text or fewer than ``min_words`` words are ignored, as they would match by chance. Ids of documents and items may be
-null or repeated, and repeated rows get the same result. If either table is empty, nothing is contaminated.
+null or repeated, and repeated rows get the same result. If either table is empty, nothing is contaminated. Texts and
+items of any length are compared in full, and of equally close copies the first is reported.
 """
 
 import math

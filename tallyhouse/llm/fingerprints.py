@@ -91,6 +91,7 @@ def fingerprint_documents(documents: DataFrame, shape: OrderMinHash = OrderMinHa
 
     Texts with the same words in the same order have the same fingerprint, and so do repeated rows. Null, empty and
     blank texts share one fingerprint. Other columns pass through, nulls included, and an empty table stays empty.
+    Every word of a very long text counts, though beyond 67 million words their order is no longer exact.
     """
     return documents.withColumn("fingerprint", shape.of(text_or_empty()))
 

@@ -55,6 +55,7 @@ def score_documents(
 
     Rows whose condition is null are held out. Ids may be null or repeated, repeated rows count each time, and other
     columns are ignored. With nothing to learn from all scores are 0, and an empty table gives an empty result.
+    Texts of any length are scored in full.
     """
     if sampler.samples < 1:
         raise ValueError("At least one sample is needed")

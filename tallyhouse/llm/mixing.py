@@ -6,7 +6,8 @@ proportion, and the mix ends where the budget does.
 
 Sizes are in words. Documents without words, null texts among them, are never taken. A null source is a source of
 its own, and null ids and repeated rows are documents like any other. An empty table gives an empty mix. Result
-columns replace input columns of the same name.
+columns replace input columns of the same name. A document is taken whole however long it is, and ties in finish time
+go by the shuffled order.
 """
 
 from collections.abc import Sequence

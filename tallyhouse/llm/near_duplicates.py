@@ -10,7 +10,8 @@
    rarest shingles, which loses no link either.
 
 A text without words, null included, is linked to nothing. Rows with a null or repeated id are documents like any
-other, a null id counting as the largest; repeated rows are copies. An empty table gives an empty result.
+other, a null id counting as the largest; repeated rows are copies. An empty table gives an empty result. Texts of any
+length are compared in full, and a pair exactly on the threshold is linked.
 """
 
 from collections.abc import Iterator

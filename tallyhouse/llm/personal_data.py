@@ -6,7 +6,7 @@ applies the classifier. Both are column expressions, and no text is shuffled.
 
 Spans are in code points, from 0, with the end excluded. Null and empty texts have none. Only the text decides, so ids
 may be null or repeated and repeated rows get the same spans. Other columns pass through, and an empty table stays
-empty and fits a classifier that trusts all labelers alike.
+empty and fits a classifier that trusts all labelers alike. Texts of any length are searched in full.
 """
 
 from collections.abc import Sequence

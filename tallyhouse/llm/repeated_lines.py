@@ -25,7 +25,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
     and ``removed``, which gives for each cut ``line``, from 0, the earliest line it repeats as ``of_doc_id``,
     ``of_line`` and ``edits``. Other columns pass through. A null text stays null and has no lines. Documents are
     ordered by id, null last, and then by a hash of the text; repeated rows are one document and get the same result.
-    An empty table stays empty.
+    Lines of any length are compared in full. An empty table stays empty.
     """
     numbered = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
     numbered = numbered.select("key", F.posexplode(_lines(F.col("text"))).alias("number", "line"))

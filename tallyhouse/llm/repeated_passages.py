@@ -30,7 +30,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, parcel_byte
     Returns ``doc_id``, the remaining ``text``, ``n_words`` and ``n_removed`` for every row; other columns are
     ignored. Runs are judged on the input. A word goes with the white space after it, and all else stays as it is.
     Null texts become empty. Rows with the same id, repeated rows among them, take nothing from each other, and a
-    null id counts as the largest. An empty table gives an empty result.
+    null id counts as the largest. Texts of any length are searched in full. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")

@@ -46,7 +46,7 @@ def assign_shards(rows: DataFrame, shards: int = 24, key: str = "doc_id", seed:
 
     Rows with equal keys, null included, share a shard, and every repeated row has a slot of its own. All other
     columns pass through whatever they hold, except that ``shard`` and ``slot`` are replaced. An empty table stays
-    empty. Slots are counted range by range, so no task has to hold a whole shard.
+    empty. Ties go by a hash of the row. Slots are counted range by range, so no task has to hold a whole shard.
     """
     draw = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
     records = stored_records(rows, shard_of(F.col(key), shards).alias("shard"), draw.alias("draw"))

@@ -90,7 +90,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace the column ``score``, from 0 to 1, without a shuffle.
 
     Only the text decides, so repeated rows score alike. Null and empty texts get the model's bias. Other columns
-    pass through, nulls included, and an empty table stays empty.
+    pass through, nulls included, and an empty table stays empty. Texts of any length are scored in full.
     """
     return documents.withColumn("score", model.probability(text_or_empty()))
 
