@@ -9,8 +9,7 @@ them and the remainders, which hold all the edits, are partitioned in turn. A li
 others that depends on its length, not on the size of the corpus.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,9 @@ LANE_LINES = 500
 
 _BITMAP_WORDS = 2**21
 
+# A cut is a segment's number, how much shorter the line is that has the segment, and how far it is shifted here.
+_Cuts = Callable[[int], Iterator[tuple[int, int, int]]]
+
 
 def line_id(line: Column) -> Column:
     """A 128-bit name for a line's text."""
@@ -88,11 +90,8 @@ def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
 
     A line also probes its own segments, so it is enough to know the smallest and largest line of a key.
     """
-    lines = lines.withColumns({"hash": F.xxhash64("line"), "wide": _wide()})
-    index, probes = (
-        lines.select("hash", F.explode(F.array(*(cut.key for cut in cuts(max_edits)))).alias("key"))
-        for cuts in (_segments, _probes)
-    )
+    lines = lines.withColumn("hash", F.xxhash64("line"))
+    index, probes = (_keyed(lines, cuts, max_edits).select("hash", "key") for cuts in (_segments, _probes))
     index = index.groupBy("key").agg(F.min("hash").alias("low"), (F.min("hash") != F.max("hash")).alias("is_shared"))
     hits = spread_join(probes, after_fan_out(index), ["key"]).where("is_shared OR low != hash")
     return materialize_large(hits.select(F.explode(F.array("hash", "low")).alias("hash")).distinct())
@@ -113,7 +112,7 @@ def _candidates(texts: DataFrame, max_edits: int, lane_lines: int) -> DataFrame:
     is_crowded = F.expr(f"count(1) > greatest({lane_lines:d}, pow(min(length), 2)) AND min(length) > {max_edits:d}")
     found = []
     while True:
-        index, probes = _cut(index, _segments(max_edits)), _cut(probes, _probes(max_edits))
+        index, probes = _remainders(index, _segments, max_edits), _remainders(probes, _probes, max_edits)
         keys = index.groupBy("key").agg(F.ceil(F.count("*") / lane_lines).alias("lanes"), is_crowded.alias("crowded"))
         keys, crowded = materialize_counting(keys, F.col("crowded"))
         sides = [spread_join(after_fan_out(side), keys, ["key"]) for side in (index, probes)]
@@ -135,50 +134,42 @@ def _close_pairs(index: DataFrame, probes: DataFrame, max_edits: int) -> DataFra
     return close.select(F.col("probe.id").alias("left"), F.col("indexed.id").alias("right")).distinct()
 
 
-class _Cut(NamedTuple):
-    """Expressions for a stretch of a line: its key, and where it starts and ends."""
-
-    key: Column
-    start: Column
-    end: Column
-
-    @classmethod
-    def of(cls, max_edits: int, segment: int, shorter: int = 0, shift: int = 0) -> "_Cut":
-        """A segment of a line that is ``shorter`` than this one, were it to lie ``shift`` further on here."""
-        length = f"(length - {shorter})"
-        start, end = (f"int({length} * {cut}L div {max_edits + 1} + {shift})" for cut in (segment, segment + 1))
-        key = f"xxhash64({length}, {segment}, substring(wide, 4 * {start} + 1, 4 * ({end} - {start})))"
-        return cls(*map(F.expr, (key, start, end)))
+def _keyed(lines: DataFrame, cuts: _Cuts, max_edits: int) -> DataFrame:
+    """A row for each cut of each line, with the ``start``, ``end`` and ``key`` of that stretch."""
+    # With four bytes for every character, a stretch is found without scanning the line up to it. The generator
+    # mentions that column so that Spark encodes a line once, not once per cut.
+    listed = ", ".join(f"struct{cut}" for cut in cuts(max_edits))
+    wide = lines.withColumn("wide", F.encode("line", "UTF-32"))
+    each = wide.selectExpr("*", f"inline(if(length(wide) >= 0, array({listed}), NULL)) AS (segment, shorter, shift)")
+    return each.selectExpr(
+        *lines.columns,
+        f"int(bigint(length - shorter) * segment div {max_edits + 1}) + shift AS start",
+        f"int(bigint(length - shorter) * (segment + 1) div {max_edits + 1}) + shift AS end",
+        "xxhash64(length - shorter, segment, substring(wide, 4 * start + 1, 4 * (end - start))) AS key",
+    )
 
 
-def _cut(lines: DataFrame, cuts: Iterator[_Cut]) -> DataFrame:
+def _remainders(lines: DataFrame, cuts: _Cuts, max_edits: int) -> DataFrame:
     """For each cut of each line, the ``key`` refined by it and the ``line`` without it."""
-    options = F.array(*(F.struct(*(value.alias(name) for name, value in cut._asdict().items())) for cut in cuts))
-    each = lines.withColumn("wide", _wide()).withColumn("cut", F.explode(options))
-    return each.selectExpr(
+    return _keyed(lines.withColumnRenamed("key", "parent"), cuts, max_edits).selectExpr(
         "whole",
-        "xxhash64(key, cut.key) AS key",
-        "left(line, cut.start) || substr(line, cut.end + 1) AS line",
-        "length - (cut.end - cut.start) AS length",
+        "xxhash64(parent, key) AS key",
+        "left(line, start) || substr(line, end + 1) AS line",
+        "length - (end - start) AS length",
     )
 
 
-def _segments(max_edits: int) -> Iterator[_Cut]:
-    return (_Cut.of(max_edits, segment) for segment in range(max_edits + 1))
+def _segments(max_edits: int) -> Iterator[tuple[int, int, int]]:
+    return ((segment, 0, 0) for segment in range(max_edits + 1))
 
 
-def _probes(max_edits: int) -> Iterator[_Cut]:
+def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
     """Some unchanged segment i has at most i edits before it and the rest after it, which bounds its shift."""
     for shorter in range(max_edits + 1):
         for segment in range(max_edits + 1):
             after = max_edits - segment
             for shift in range(max(-segment, shorter - after), min(segment, shorter + after) + 1):
-                yield _Cut.of(max_edits, segment, shorter, shift)
-
-
-def _wide() -> Column:
-    """The line with four bytes for every character, in which a segment is found without scanning up to it."""
-    return F.encode("line", "UTF-32")
+                yield segment, shorter, shift
 
 
 def _parities(line: Column) -> Column:
