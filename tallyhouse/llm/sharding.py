@@ -44,14 +44,17 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(rows: DataFrame, shards: int = 24, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add each row's ``shard`` and its ``slot``, a gapless number from 0 in a shuffled order of that shard.
 
-    Rows with equal keys, null included, share a shard, and every repeated row has a slot of its own. All other
-    columns pass through whatever they hold, except that ``shard`` and ``slot`` are replaced. An empty table stays
-    empty. Ties go by a hash of the row. Slots are counted range by range, so no task has to hold a whole shard.
+    Rows with equal keys, null included, share a shard. Each draws its slot on its own, so a trainer does not meet
+    the epochs of a document back to back. All other columns pass through whatever they hold, except that ``shard``
+    and ``slot`` are replaced. An empty table stays empty. Ties go by a hash of the row. Repeats and slots are counted
+    range by range, so no task has to hold a whole key or shard.
     """
-    draw = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
-    records = stored_records(rows, shard_of(F.col(key), shards).alias("shard"), draw.alias("draw"))
-    order = ["draw", "content", "row_id"]
-    counted = running_total_per_group(records.select("shard", *order), "shard", order, "number", F.lit(1))
+    hashed = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
+    records = stored_records(rows, shard_of(F.col(key), shards).alias("shard"), hashed.alias("key"))
+    ties = ["content", "row_id"]
+    turns = running_total_per_group(records.drop("record"), "key", ties, "turn", F.lit(1))
+    drawn = turns.select("shard", F.xxhash64("key", "turn").alias("draw"), *ties)
+    counted = running_total_per_group(drawn, "shard", ["draw", *ties], "number", F.lit(1))
     return unpack(records.join(counted.selectExpr("row_id", "number - 1 AS slot"), "row_id"), "shard", "slot")
 
 

@@ -2,8 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import batched
+from statistics import mean
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
@@ -45,5 +48,13 @@ def test_slots_are_gapless_and_written_in_order(spark, tmp_path):
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(size))
 
 
+def test_repeats_lie_apart_in_an_order_that_no_layout_of_the_input_changes(spark):
+    twice = spark.range(2_000).selectExpr("id % 1000 AS doc_id")
+    found, again = (sorted(assign_shards(rows, 1).collect()) for rows in (twice, twice.repartition(3)))
+    gaps = [second.slot - first.slot for first, second in batched(found, 2)]
+    # Two random places in a row of 2,000 are a third of its length apart on average.
+    assert found == again and mean(gaps) == pytest.approx(2_000 / 3, rel=0.1)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert assign_shards(table(spark, [])).isEmpty()
