@@ -38,8 +38,9 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies, at 85% of five-word shingles, and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
+    """Each document's group of near copies, at 85% of five-word shingles, and whether its id is the one to keep."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

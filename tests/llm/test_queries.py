@@ -12,7 +12,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.storage.scratch import materialize
 from tests.llm.support import assert_agrees_with_sql, edit_distance, odd_rows, table, words_of
-from tests.support import sample_folder
+from tests.support import rows_of, sample_folder
 
 
 @pytest.mark.parametrize(
@@ -28,6 +28,13 @@ def test_a_query_agrees_with_plain_sql(spark, sample_sources, query, statement):
     assert_agrees_with_sql(query(spark, sample_sources), sample_sources, expected_sql(statement))
 
 
+def test_repeated_rows_get_the_same_line_in_the_report_on_near_duplicates(spark, tmp_path):
+    rows = [(1, "same words"), (1, "same words"), (2, "SAME words"), (None, "other words")]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, None, True)]
+    assert rows_of(queries.near_duplicates(spark, str(tmp_path))) == expected
+
+
 @pytest.fixture(scope="module")
 def texts(spark, sample_sources) -> dict[int, str]:
     return dict(sorted(read_table(spark, sample_sources, "documents").select("doc_id", "text").collect()))
