@@ -23,6 +23,7 @@ from tallyhouse.plans import dimensions
 from tallyhouse.plans.queries import DEFAULT_CUTOFF
 from tallyhouse.plans.schemas import FACT, STAR_SCHEMAS
 from tallyhouse.plans.star import Star, open_star
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.catalog import ParquetCatalog, entered_between
 from tallyhouse.sources.readers import FileSource
 from tallyhouse.storage.csv_zone import read_csv
@@ -40,15 +41,20 @@ def build_warehouse(spark: SparkSession, source_dir: str, output_dir: str | None
     files = FileSource(source_dir)
     run = refresh(spark, files, files, raw_zone=raw_zone, clean_zone=clean_zone, warehouse=warehouse)
     require_success(run.outcomes)
-    zones = {
-        RAW: {name: read_csv(spark, f"{raw_zone}/{name}", schema) for name, schema in run.raw_schemas.items()},
-        CLEAN: export.read_clean_zone(spark, clean_zone),
-        WAREHOUSE: {name: warehouse.read(name) for name in STAR_SCHEMAS},
+    zones = {RAW: run.raw_schemas, CLEAN: export.CLEAN_TABLES, WAREHOUSE: STAR_SCHEMAS}
+    readers = {
+        RAW: lambda name: read_csv(spark, f"{raw_zone}/{name}", run.raw_schemas[name]),
+        CLEAN: lambda name: read_csv(spark, f"{clean_zone}/{name}", STAR_SCHEMAS[name]),
+        WAREHOUSE: warehouse.read,
     }
-    return union_all(
-        control_totals(tables).select(F.lit(zone).alias("zone"), "table_name", "row_count", "sales_amount")
-        for zone, tables in zones.items()
-    )
+
+    def measure(output: tuple[str, str]) -> DataFrame:
+        zone, name = output
+        totals = control_totals({name: readers[zone](name)})
+        return totals.select(F.lit(zone).alias("zone"), "table_name", "row_count", "sales_amount")
+
+    # Opening an output lists its files, so all are opened side by side.
+    return union_all(in_parallel(spark, measure, [(zone, name) for zone, names in zones.items() for name in names]))
 
 
 def raw_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """How the tables that both order systems have are merged."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import first_present, union_all
 from tallyhouse.operators.consolidate import SOURCE_RANK, consolidate, consolidation_counts, keep_first, stack
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.sources.catalog import Catalog, LazyTables
+from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.schemas import BRANCH, MAIN
-from tallyhouse.storage.scratch import materialize
 
 LINE_KEY = ("orderid", "productid")
 LINE_PRECEDENCE = ("enteredat", "unitprice", "quantity", "discount")
@@ -49,8 +47,11 @@ def stacked(tables: Catalog, name: str) -> DataFrame:
     return stack(tables[shared.main], tables.get(shared.branch))
 
 
-def consolidated(tables: Catalog, name: str) -> DataFrame:
-    """A shared table after merging. Without a branch it is main's table as delivered."""
+def consolidated(tables: Catalog, name: str, hot: HotKeys | None = None) -> DataFrame:
+    """A shared table after merging. Without a branch it is main's table as delivered.
+
+    A caller that knows the ``hot`` orders already spares the order lines a search for them.
+    """
     if name in tables:
         return tables[name]
     shared = SHARED_TABLES[name]
@@ -58,19 +59,12 @@ def consolidated(tables: Catalog, name: str) -> DataFrame:
     if branch is None or not shared.keys:
         return stack(main, branch).drop(SOURCE_RANK)
     precedence = [column for column in shared.precedence if column in main.columns + branch.columns]
-    # Looking for hot orders costs a light scan, and spares the largest table a sort.
-    hot = HotKeys.find("orderid", stack(main, branch)) if shared.keys == LINE_KEY else None
+    if hot is None and shared.keys == LINE_KEY:
+        # Looking for hot orders costs a light scan, and spares the largest table a sort.
+        hot = HotKeys.find("orderid", stack(main, branch))
     return consolidate(main, branch, shared.keys, precedence or None, hot)
 
 
-def with_stored_lines(tables: Catalog) -> Catalog:
-    """The catalog plus ``OrderDetails``: the consolidated lines, stored on first use for every step that needs them."""
-    if "branch_order_details" not in tables:
-        return tables
-    plans = {name: partial(tables.get, name) for name in tables}
-    return LazyTables(plans | {"OrderDetails": lambda: materialize(consolidated(tables, "OrderDetails"))})
-
-
 def audit(tables: Catalog) -> DataFrame:
     """Per shared table: the rows from each source, the rows kept and the duplicates removed."""
     return union_all(

@@ -1,7 +1,7 @@
 """The whole star schema as plans over a source catalog."""
 
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from tallyhouse.plans.consolidation import consolidated
 from tallyhouse.plans.schemas import FACT
 from tallyhouse.sources.catalog import Catalog, LazyTables, ParquetCatalog
 from tallyhouse.sources.schemas import MAIN_SCHEMAS, ORDER_TABLES
+from tallyhouse.storage.scratch import materialize
 
 # Dimensions and fact under their warehouse names: a ``Star``, or the tables read from a warehouse.
 StarTables = Mapping[str, DataFrame]
@@ -67,6 +68,8 @@ class Star(LazyTables):
     @cached_property
     def hot_orders(self) -> HotKeys:
         """The orders with too many lines times headers for one task. Finding them runs a light job."""
+        if isinstance(self.sources, StoredLines):
+            return self.sources.hot_orders(self._hot_rows)
         return HotKeys.of_join("orderid", self.raw_lines, self.headers, min_rows=self._hot_rows)
 
     @cached_property
@@ -91,6 +94,20 @@ class Star(LazyTables):
         return fact.fact_sales(lines, headers, self.hot_orders, self._merges_lines)
 
 
+class StoredLines(LazyTables):
+    """A catalog plus ``OrderDetails``: the consolidated lines, stored on first use for every step that needs them.
+
+    Consolidation only removes lines, so the ``hot_orders`` found for it also serve the join to the headers.
+    """
+
+    def __init__(self, sources: Catalog) -> None:
+        def store() -> DataFrame:
+            return materialize(consolidated(sources, "OrderDetails", self.hot_orders(HOT_ROWS)))
+
+        self.hot_orders = cache(lambda hot_rows: Star(sources, hot_rows).hot_orders)
+        super().__init__({name: partial(sources.get, name) for name in sources} | {"OrderDetails": store})
+
+
 def mapped_star(sources: Catalog, mappings: Mapping[str, Mapping[str, str]] = dimensions.BRANCH_COLUMNS) -> StarTables:
     """The star schema in which the dimensions named in ``mappings`` keep the branch's own members."""
     star = Star(sources)

@@ -19,6 +19,7 @@ from tallyhouse.reports import sales
 from tallyhouse.session import settings
 from tallyhouse.sources.catalog import ParquetCatalog
 from tallyhouse.sources.readers import FileSource
+from tallyhouse.storage.warehouse import FolderWarehouse
 from tests.support import assert_matches_sql, final_plan, rows_of
 
 # Settings under which a few thousand rows are planned like a table too large to broadcast.
@@ -131,6 +132,19 @@ def test_a_refresh_removes_repeated_lines_once(spark, shop, tmp_path, monkeypatc
     assert all(outcome.ok for outcome in run.outcomes) and calls.count(consolidation.LINE_KEY) == 1
 
 
+def test_a_refresh_searches_for_hot_orders_once_and_both_steps_take_them(spark, shop, tmp_path, monkeypatch):
+    def search(column, *_, **__):
+        searches.append(column)
+        return HotKeys(column, (None, 1, 2))
+
+    searches, files, warehouse = [], FileSource(shop), FolderWarehouse(spark, str(tmp_path / "warehouse"))
+    for method in ("find", "of_join"):
+        monkeypatch.setattr(HotKeys, method, search)
+    run = refresh(spark, files, files, raw_zone=str(tmp_path / "raw"), warehouse=warehouse)
+    assert all(outcome.ok for outcome in run.outcomes) and searches == ["orderid"]
+    assert_matches_sql(warehouse.read("FactSales"), shop, expected_sql("fact_sales"))
+
+
 def test_a_join_to_an_aggregate_of_the_same_rows_is_split(spark, lopsided):
     totals = lopsided.groupBy("key").count()
     with settings(spark, AS_IF_LARGE):
