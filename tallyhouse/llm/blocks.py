@@ -5,77 +5,86 @@ another is a single row with an ``address`` and compressed arrays, and Spark gro
 sends each of its keys once, so a very frequent key costs no more than a row per parcel. Answers come back in the
 order of the questions and need not repeat the keys.
 
+The larger the corpus, the fewer keys a parcel has for one bucket. Blocks too small to repay compression stay plain
+and are cut and joined all at once, so at worst the exchange is an ordinary shuffle with a row per key.
+
 Every step is a pure function of the rows in its group, whatever their order, so Spark can rerun any lost task.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, starts_run
+from tallyhouse.llm.arrays import binary_array, offsets_of, starts_run, text_bytes
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.skew import shuffle_partitions
 
 PARCEL_BYTES = 8 * 2**20
 
 _ROW_BYTES = 64
-_SCHEMA = "address int, sender int, topic string, payload binary, amount long"
-_ARROW_TYPES = (pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.int64())
-
+_PACKED_ROWS = 64
+_SCHEMA = "address int, sender int, topic string, rows int, payload binary, amount long"
+_FIELDS = pa.schema(
+    {"address": "int32", "sender": "int32", "topic": "string", "rows": "int32", "payload": "binary", "amount": "int64"}
+)
 
-class Block(NamedTuple):
-    """Packed arrays for an address, or an ``amount`` towards the ``totals`` of a topic."""
-
-    address: int
-    sender: int
-    topic: str
-    payload: bytes | None
-    amount: int | None = None
+# Each row has arrays for an address, or an ``amount`` towards the ``totals`` of a topic.
+Blocks = pa.Table
 
 
 class Group:
     """The blocks that reached one address, and the means to send new ones from there."""
 
-    def __init__(self, address: int, blocks: Iterable[dict] = ()) -> None:
+    def __init__(self, address: int, blocks: Blocks = _FIELDS.empty_table()) -> None:
         self.address = address
-        self.blocks: dict[str, list[Block]] = defaultdict(list)
-        for row in sorted(blocks, key=lambda row: row["sender"]):
-            self.blocks[row["topic"]].append(Block(**row))
+        self._received = blocks.sort_by("sender")
 
     def read(self, topic: str, width: int) -> list[np.ndarray]:
-        """The ``width`` arrays of a topic, each joined over all senders."""
-        parts = [_unpack(block.payload) for block in self.blocks[topic]] or [[np.zeros(0, np.int64)] * width]
-        return [np.concatenate(column) for column in zip(*parts)]
-
-    def keep(self, topic: str, *arrays: np.ndarray) -> Block:
-        """A block for this same address in a later step."""
-        return Block(self.address, self.address, topic, _pack(arrays))
-
-    def count(self, topic: str, amount: int) -> Block:
+        """The ``width`` arrays of a topic: as they were kept, or each joined over all senders."""
+        blocks = self._about(topic)
+        if blocks["rows"].null_count:
+            return _unpack(blocks["payload"][0].as_py())
+        rows = blocks["rows"].to_numpy()
+        bounds, is_plain = offsets_of(rows), rows < _PACKED_ROWS
+        columns = np.empty((width, bounds[-1]), np.int64)
+        for at in np.flatnonzero(~is_plain):
+            columns[:, bounds[at] : bounds[at + 1]] = _unpack(blocks["payload"][at].as_py())
+        if is_plain.any():
+            plain = text_bytes(blocks["payload"].filter(is_plain))[0].view(np.int64)
+            columns[:, np.repeat(is_plain, rows)] = plain.reshape(-1, width).T
+        return list(columns)
+
+    def keep(self, topic: str, *arrays: np.ndarray) -> Blocks:
+        """A block for this same address in a later step. Its arrays may differ in length."""
+        return self._blocks(topic, [self.address], payload=[_pack(arrays)])
+
+    def keep_all_but(self, *topics: str) -> Blocks:
+        """The blocks of all other topics, as they came."""
+        return self._received.filter(pc.invert(pc.is_in(self._received["topic"], pa.array(topics)))).cast(_FIELDS)
+
+    def count(self, topic: str, amount: int) -> Blocks:
         """This address's share of a total."""
-        return Block(self.address, self.address, topic, None, int(amount))
+        return self._blocks(topic, [self.address], amount=[int(amount)])
 
-    def send(self, topic: str, addresses: np.ndarray, *columns: np.ndarray) -> Iterator[Block]:
+    def send(self, topic: str, addresses: np.ndarray, *columns: np.ndarray) -> Iterator[Blocks]:
         """Send each row of the columns to its address."""
         order = _by_address(addresses)
-        for rows in np.split(order, np.flatnonzero(starts_run(addresses[order])))[1:]:
-            yield Block(int(addresses[rows[0]]), self.address, topic, _pack([column[rows] for column in columns]))
+        firsts = np.flatnonzero(starts_run(addresses[order]))
+        rows = np.diff(firsts, append=len(order))
+        return self._cut(topic, addresses[order[firsts]], rows, [column[order] for column in columns])
 
-    def answer(self, topic: str, *columns: np.ndarray) -> Iterator[Block]:
+    def answer(self, topic: str, *columns: np.ndarray) -> Iterator[Blocks]:
         """Return a row to its sender for each row of ``read(topic)``."""
-        first = 0
-        for question in self.blocks[topic]:
-            end = first + _lengths(question.payload)[0]
-            yield Block(question.sender, self.address, topic, _pack([column[first:end] for column in columns]))
-            first = end
+        questions = self._about(topic)
+        return self._cut(topic, questions["sender"].to_numpy(), questions["rows"].to_numpy(), columns)
 
     def answers(self, topic: str, addresses: np.ndarray, width: int) -> list[np.ndarray]:
         """The answers to ``send(topic, addresses, ...)``, in the order of the rows sent."""
@@ -83,6 +92,25 @@ class Group:
         place[_by_address(addresses)] = np.arange(len(addresses))
         return [column[place] for column in self.read(topic, width)]
 
+    def _about(self, topic: str) -> Blocks:
+        return self._received.filter(pc.equal(self._received["topic"], topic))
+
+    def _cut(self, topic: str, addresses: np.ndarray, rows: np.ndarray, columns: Sequence) -> Iterator[Blocks]:
+        """A block for each address in turn, with as many of the columns' next ``rows`` as are its own."""
+        bounds, is_plain = offsets_of(rows), rows < _PACKED_ROWS
+        packed = [_pack(column[bounds[at] : bounds[at + 1]] for column in columns) for at in np.flatnonzero(~is_plain)]
+        yield self._blocks(topic, addresses[~is_plain], rows=rows[~is_plain], payload=packed)
+        if is_plain.any():
+            chosen = np.repeat(is_plain, rows)
+            plain = np.column_stack([column[chosen].astype(np.int64) for column in columns])
+            payloads = binary_array(plain, offsets_of(rows[is_plain]) * plain[0].nbytes)
+            yield self._blocks(topic, addresses[is_plain], rows=rows[is_plain], payload=payloads)
+
+    def _blocks(self, topic: str, addresses: Sequence[int], **contents: Sequence) -> Blocks:
+        count = len(addresses)
+        labels = {"address": addresses, "sender": np.full(count, self.address), "topic": pa.repeat(topic, count)}
+        return pa.table(dict.fromkeys(_FIELDS.names, pa.nulls(count)) | labels | contents).cast(_FIELDS)
+
 
 @dataclass(frozen=True)
 class Parcels:
@@ -106,7 +134,7 @@ class Parcels:
         addressed = counted.withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
         return cls(addressed, count)
 
-    def send(self, step: Callable[[pa.Table, Group], Iterable[Block]], *blocks: DataFrame) -> DataFrame:
+    def send(self, step: Callable[[pa.Table, Group], Iterable[Blocks]], *blocks: DataFrame) -> DataFrame:
         """The blocks that a step makes of each parcel and the blocks addressed to it."""
         return self.apply(lambda parcel, group: _as_table(step(parcel, group)), _SCHEMA, *blocks)
 
@@ -117,7 +145,7 @@ class Parcels:
             return step(parcel, Group(key[0].as_py()))
 
         def together(key, parcel, received):
-            return step(parcel, Group(key[0].as_py(), received.to_pylist()))
+            return step(parcel, Group(key[0].as_py(), received))
 
         if not blocks:
             return _grouped(self.rows).applyInArrow(alone, schema)
@@ -129,7 +157,7 @@ def with_copies(results: DataFrame) -> DataFrame:
     return results.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
-def process(step: Callable[[Group], Iterable[Block]], *blocks: DataFrame) -> DataFrame:
+def process(step: Callable[[Group], Iterable[Blocks]], *blocks: DataFrame) -> DataFrame:
     """Group blocks by address, and return the blocks that a step makes of each group."""
     return finish(lambda group: _as_table(step(group)), _SCHEMA, *blocks)
 
@@ -138,19 +166,18 @@ def finish(step: Callable[[Group], pa.Table], schema: str, *blocks: DataFrame) -
     """Group blocks by address, and return the rows that a step makes of each group."""
 
     def run(key, received):
-        return step(Group(key[0].as_py(), received.to_pylist()))
+        return step(Group(key[0].as_py(), received))
 
     return _grouped(*blocks).applyInArrow(run, schema)
 
 
-def process_each(step: Callable[[Group], Iterable[Block]], blocks: DataFrame) -> DataFrame:
+def process_each(step: Callable[[Group], Iterable[Blocks]], blocks: DataFrame) -> DataFrame:
     """``process`` without a shuffle, for a table that has one block per address."""
 
     def run(batches):
         for batch in batches:
-            for at in range(batch.num_rows):
-                rows = batch.slice(at, 1).to_pylist()
-                yield from _as_table(step(Group(rows[0]["address"], rows))).to_batches()
+            for at, address in enumerate(batch["address"].to_pylist()):
+                yield from _as_table(step(Group(address, pa.table(batch.slice(at, 1))))).to_batches()
 
     return blocks.mapInArrow(run, _SCHEMA)
 
@@ -181,9 +208,8 @@ def _by_address(addresses: np.ndarray) -> np.ndarray:
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
 
 
-def _as_table(blocks: Iterable[Block]) -> pa.Table:
-    columns = list(zip(*blocks)) or [()] * len(Block._fields)
-    return pa.table([pa.array(column, kind) for column, kind in zip(columns, _ARROW_TYPES)], names=Block._fields)
+def _as_table(blocks: Iterable[Blocks]) -> Blocks:
+    return pa.concat_tables([_FIELDS.empty_table(), *blocks]).combine_chunks()
 
 
 def _pack(arrays: Iterable[np.ndarray]) -> bytes:

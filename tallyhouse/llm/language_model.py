@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, blocks
 from tallyhouse.llm.arrays import Words
-from tallyhouse.llm.blocks import PARCEL_BYTES, Block, Group, Parcels, about, bucket_of, process, process_each
+from tallyhouse.llm.blocks import PARCEL_BYTES, Blocks, Group, Parcels, about, bucket_of, process, process_each
 from tallyhouse.llm.corpus import ids_and_texts
 from tallyhouse.llm.pitman_yor import Restaurant
 from tallyhouse.storage.scratch import materialize_large
@@ -122,14 +122,14 @@ class _Layout:
 
     buckets: int
 
-    def send_words(self, parcel: pa.Table, group: Group) -> Iterator[Block]:
+    def send_words(self, parcel: pa.Table, group: Group) -> Iterator[Blocks]:
         hashes = arrays.distinct(_token_hashes(parcel)[0])
         return group.send("words", bucket_of(hashes, self.buckets), hashes)
 
-    def number_words(self, group: Group) -> Iterator[Block]:
+    def number_words(self, group: Group) -> Iterator[Blocks]:
         return group.answer("words", arrays.classes(*group.read("words", 1))[1] * self.buckets + group.address)
 
-    def encode(self, parcel: pa.Table, group: Group) -> Iterator[Block]:
+    def encode(self, parcel: pa.Table, group: Group) -> Iterator[Blocks]:
         hashes, lengths = _token_hashes(parcel)
         examples, tokens = arrays.classes(hashes)
         (ids,) = group.answers("words", bucket_of(hashes[examples], self.buckets), 1)
@@ -137,14 +137,14 @@ class _Layout:
         columns = [parcel["doc_id"].fill_null(0), parcel["doc_id"].is_null(), parcel["copies"], parcel["learn"]]
         yield group.keep("encoded", *(column.to_numpy() for column in columns), lengths, ids[ascending], places[tokens])
 
-    def send_training_pairs(self, group: Group) -> Iterator[Block]:
+    def send_training_pairs(self, group: Group) -> Iterator[Blocks]:
         parcel = _Encoded.read(group)
         contexts, dishes, pair_of_token = parcel.pairs()
         counts = _sum_by(pair_of_token, np.repeat(parcel.copies * parcel.learn, parcel.lengths))
         contexts, dishes = parcel.words[contexts[counts > 0]], parcel.words[dishes[counts > 0]]
         return group.send("counts", self.pair_bucket(contexts, dishes), contexts, dishes, counts[counts > 0])
 
-    def count_pairs(self, group: Group) -> Iterator[Block]:
+    def count_pairs(self, group: Group) -> Iterator[Blocks]:
         """Add up a bucket's pairs, and start the chain between one table per dish and one per customer."""
         contexts, dishes, counts = group.read("counts", 3)
         examples, pair = arrays.classes(_pair_keys(contexts, dishes))
@@ -154,7 +154,7 @@ class _Layout:
         yield group.keep("pairs", *pairs)
         yield from self.report_tables(group, pairs, np.rint(pairs.customers**0.8).astype(np.int64))
 
-    def report_tables(self, group: Group, pairs: _Pairs, tables: np.ndarray) -> Iterator[Block]:
+    def report_tables(self, group: Group, pairs: _Pairs, tables: np.ndarray) -> Iterator[Blocks]:
         """Send each word the customers and tables of its restaurant, and the tables that serve it elsewhere."""
         sums = ((pairs.contexts, pairs.customers), (pairs.contexts, tables), (pairs.dishes, tables))
         columns = [_sum_by(words, amounts, len(pairs.words)) for words, amounts in sums]
@@ -174,7 +174,7 @@ class _Sweep:
     number: int
     counts: dict[str, int]
 
-    def reseat_root(self, group: Group) -> Iterator[Block]:
+    def reseat_root(self, group: Group) -> Iterator[Blocks]:
         """Seat one customer per context table, then draw each word's probability and its restaurant's appetite."""
         root, rng = self.sampler.root, self._random(1, group.address)
         entries, *columns = group.read("by word", 4)
@@ -194,7 +194,7 @@ class _Sweep:
         yield group.count("root customers", root_customers.sum())
         yield group.count("root tables", root_tables.sum())
 
-    def reseat_contexts(self, group: Group) -> Iterator[Block]:
+    def reseat_contexts(self, group: Group) -> Iterator[Blocks]:
         """Draw the tables of a bucket's dishes, and pass on what the root's step left at this address."""
         pairs = _Pairs(*group.read("pairs", 4))
         answers = group.answers("by word", pairs.words % self.layout.buckets, 2)
@@ -203,8 +203,7 @@ class _Sweep:
         tables = self.sampler.contexts.draw_tables(pairs.customers, weight, self._random(2, group.address))
         yield group.keep(f"seating {self.number + 1}", tables[pairs.customers > 1])
         yield from self.layout.report_tables(group, pairs, tables)
-        for topic in group.blocks.keys() - {"pairs", "by word"}:
-            yield from group.blocks[topic]
+        yield group.keep_all_but("pairs", "by word")
 
     def _random(self, purpose: int, address: int) -> np.random.Generator:
         return np.random.default_rng([self.sampler.seed, self.number, purpose, address])
@@ -218,12 +217,12 @@ class _Scoring:
     layout: _Layout
     samples: dict[int, dict[str, int]]
 
-    def send_pairs(self, group: Group) -> Iterator[Block]:
+    def send_pairs(self, group: Group) -> Iterator[Blocks]:
         parcel = _Encoded.read(group)
         contexts, dishes = (parcel.words[places] for places in parcel.pairs()[:2])
         return group.send("pair lookup", self.layout.pair_bucket(contexts, dishes), contexts, dishes)
 
-    def answer_pairs(self, group: Group) -> Iterator[Block]:
+    def answer_pairs(self, group: Group) -> Iterator[Blocks]:
         """Each pair's customers, and its tables summed over the samples; predictions are linear in those."""
         pairs = _Pairs(*group.read("pairs", 4))
         tables = np.full(len(pairs.customers), len(self.samples))
@@ -232,11 +231,11 @@ class _Scoring:
         places = arrays.find(known, _pair_keys(*group.read("pair lookup", 2)))
         return group.answer("pair lookup", np.append(pairs.customers, 0)[places], np.append(tables, 0)[places])
 
-    def send_words(self, group: Group) -> Iterator[Block]:
+    def send_words(self, group: Group) -> Iterator[Blocks]:
         words = _Encoded.read(group).words
         return group.send("word lookup", words % self.layout.buckets, words // self.layout.buckets)
 
-    def answer_words(self, group: Group) -> Iterator[Block]:
+    def answer_words(self, group: Group) -> Iterator[Blocks]:
         """Each word's count, then its three seating figures in each sample."""
         (entries,) = group.read("word lookup", 1)
         roots = [group.read(f"root {number}", 4) for number in self.samples]

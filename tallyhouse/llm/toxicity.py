@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays, blocks
-from tallyhouse.llm.blocks import Block, Group, Parcels
+from tallyhouse.llm.blocks import Blocks, Group, Parcels
 from tallyhouse.llm.corpus import document_key, ids_and_texts, text_or_empty
 from tallyhouse.storage.scratch import materialize_large
 
@@ -117,7 +117,7 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found["slot"].to_numpy(), found["ratio"].to_numpy()
 
 
-def _send_counts(parcel: pa.Table, group: Group, buckets: int) -> Iterator[Block]:
+def _send_counts(parcel: pa.Table, group: Group, buckets: int) -> Iterator[Blocks]:
     """Each slot's occurrences in a parcel's toxic and clean texts, and the number of toxic texts that have it."""
     toxic, clean, texts = np.zeros((3, 2**SLOT_BITS), np.int64)
     every_slot = np.arange(2**SLOT_BITS, dtype=np.int32)
