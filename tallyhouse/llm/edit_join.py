@@ -40,7 +40,7 @@ def similar_lines(lines: DataFrame, max_edits: int, lane_lines: int = LANE_LINES
     several times and may repeat lines.
     """
     lines = lines.select("line", F.length("line").alias("length"))
-    suspects = _having(lines.withColumn("hash", F.xxhash64("line")), _suspects(lines, max_edits))
+    suspects = having(lines.withColumn("hash", F.xxhash64("line")), _suspects(lines, max_edits))
     described = {"id": line_id(F.col("line")), "parities": _parities(F.col("line"))}
     texts = materialize_large(suspects.drop("hash").distinct().withColumns(described))
     pairs = _candidates(texts, max_edits, lane_lines)
@@ -97,7 +97,7 @@ def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
     return materialize_large(hits.select(F.explode(F.array("hash", "low")).alias("hash")).distinct())
 
 
-def _having(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+def having(lines: DataFrame, hashes: DataFrame) -> DataFrame:
     """The lines whose ``hash`` is listed. A bitmap of fixed size keeps most other lines out of the shuffle."""
     word, bit = F.expr(f"pmod(shiftright(hash, 6), {_BITMAP_WORDS}) AS word"), F.expr("shiftleft(1L, int(hash & 63))")
     bitmap = F.broadcast(hashes.groupBy(word).agg(F.bit_or(bit).alias("bits")))

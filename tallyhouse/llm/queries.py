@@ -77,7 +77,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that each document loses to earlier ones within two edits, and a digest of the rest."""
+    """The lines that each document loses to earlier ones within two edits or 5%, and a digest of the rest."""
     cut = remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select(
         "doc_id",

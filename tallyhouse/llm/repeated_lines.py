@@ -1,4 +1,4 @@
-"""Remove lines that the corpus has had before, exactly or with a few characters changed."""
+"""Remove lines that the corpus has had before, exactly or with a small share of their characters changed."""
 
 from functools import reduce
 from operator import or_
@@ -7,16 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import document_key, record, text_or_empty, unpack
-from tallyhouse.llm.edit_join import line_id, similar_lines
+from tallyhouse.llm.edit_join import line_id
 from tallyhouse.llm.expressions import count_below, let
+from tallyhouse.llm.relative_edit_join import relatively_similar_lines
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.storage.scratch import materialize_large
 
 _SPACES = " \t\r\f\v"
 
 
-def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """Cut each line that is within ``max_edits`` of an earlier line of the input, in its own document or another.
+def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, percent: int = 5) -> DataFrame:
+    """Cut each line that is close to an earlier line of the input, in its own document or another.
+
+    Two lines are close within ``max_edits``, or within ``percent`` of the longer one's length if that is more: a line
+    may be a whole paragraph, in which one replaced word costs several edits.
 
     Lines end at a line feed and are compared without the white space around them. Blank lines stay. Lines under
     ``min_chars`` must be equal, as two edits turn one short word into another.
@@ -31,7 +35,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
     numbered = numbered.select("key", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
     lines = numbered.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
     occurrences = materialize_large(lines.select("key", "number", line_id(F.col("line")).alias("id")))
-    links = similar_lines(lines.where(F.length("line") >= min_chars), max_edits)
+    links = relatively_similar_lines(lines.where(F.length("line") >= min_chars), max_edits, percent)
 
     repeat = F.struct(
         F.col("number").alias("line"),

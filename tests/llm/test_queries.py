@@ -67,11 +67,13 @@ def test_the_documents_with_a_whole_item_are_flagged(spark, sample_sources, text
 def test_every_removed_line_is_close_to_an_earlier_one_and_no_copy_stays(spark, sample_sources, texts):
     lines = {(doc_id, at): line.strip() for doc_id, text in texts.items() for at, line in enumerate(text.split("\n"))}
     repeats = {
-        (row.doc_id, cut["line"]): (cut["of_doc_id"], cut["of_line"])
+        (row.doc_id, cut["line"]): ((cut["of_doc_id"], cut["of_line"]), cut["edits"])
         for row in queries.repeated_lines(spark, sample_sources).collect()
         for cut in json.loads(row.removed)
     }
-    assert all(first < own and edit_distance(lines[first], lines[own]) <= 2 for own, first in repeats.items())
+    for own, (first, edits) in repeats.items():
+        limit = max(2, len(lines[first]) // 20, len(lines[own]) // 20)
+        assert first < own and edit_distance(lines[first], lines[own]) == edits <= limit
     assert max(Counter(line for place, line in lines.items() if line and place not in repeats).values()) == 1
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import edit_join
 from tallyhouse.llm.edit_join import banded_distance, similar_lines
+from tallyhouse.llm.relative_edit_join import relatively_similar_lines
 from tallyhouse.llm.repeated_lines import remove_repeated_lines
-from tests.llm.support import edit_distance, edited, odd_rows, table
+from tests.llm.support import edit_distance, edited, odd_rows, prose, table
 from tests.support import assert_same_rows
 
 ALPHABET = "abcé😀"
@@ -54,6 +55,35 @@ def test_lines_from_one_template_are_partitioned_again_and_lose_no_link(spark, m
     assert len(largest) > 1 and max(largest) < 50
 
 
+@pytest.mark.parametrize(("percent", "sizes"), [(5, (58, 61, 76, 96, 120)), (20, (14, 19, 30, 48, 75))])
+def test_the_join_loses_no_link_when_the_limit_grows_with_the_line(spark, percent, sizes):
+    rng, lines = random.Random(percent), set()
+    for size in sizes:
+        original, limit = "".join(rng.choices(ALPHABET, k=size)), size * percent // 100
+        lines |= {original, original[limit:], original[:-limit], "z" * limit + original, "z" * (limit + 1) + original}
+        lines |= {"".join(edited(rng, original, rng.randint(1, limit + 2), ALPHABET)) for _ in range(12)}
+    text = {hashlib.md5(line.encode()).digest(): line for line in lines}
+    found = relatively_similar_lines(spark.createDataFrame(sorted(lines), "string").toDF("line"), 2, percent, 3)
+    links = [(*sorted([text[bytes(left)], text[bytes(right)]]), edits) for left, right, edits in found.collect()]
+    limits = {pair: max(2, max(map(len, pair)) * percent // 100) for pair in combinations(sorted(lines), 2)}
+    distances = [(a, b, edit_distance(a, b)) for (a, b), limit in limits.items() if abs(len(a) - len(b)) <= limit]
+    assert_same_rows(links, [link for link in distances if link[2] <= limits[link[:2]]])
+
+
+def test_a_paragraph_goes_with_a_word_replaced_and_up_to_a_twentieth_changed(spark):
+    def marred(line: str, mark: str, places: range) -> str:
+        return "".join(mark if at in places else letter for at, letter in enumerate(line))
+
+    # The paragraphs and the damage to them are made up for the test.
+    rng = random.Random(5)
+    before, after, long = prose(rng, 90), prose(rng, 90), prose(rng, 900)[:3_999] + "."
+    texts = [f"{before} moon {after}", f"{before} spur {after}", long]
+    texts += [marred(long, "#", range(0, 200 * 19, 19)), marred(long, "%", range(5, 201 * 19, 19))]
+    cut = remove_repeated_lines(table(spark, list(enumerate(texts)))).collect()
+    removed = {row.doc_id: list(map(tuple, row.removed)) for row in cut}
+    assert removed == {0: [], 1: [(0, 0, 0, 4)], 2: [], 3: [(0, 2, 0, 200)], 4: []}
+
+
 def test_later_lines_go_and_name_the_line_that_they_repeat(spark):
     line = "all rights reserved by the publisher"
     rows = [
