@@ -124,11 +124,11 @@ class Words:
         return cls.marked(data, offsets, (data != 32) & (data - np.uint8(9) > 4))
 
     @classmethod
-    def marked(cls, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> "Words":
-        """The runs of bytes for which ``in_word`` holds."""
+    def marked(cls, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, *cuts: np.ndarray) -> "Words":
+        """The runs of bytes for which ``in_word`` holds, split before each byte that ``cuts`` list."""
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = in_word[1:] & in_word[:-1]
-        joined[offsets] = False
+        joined[np.concatenate([offsets, *cuts])] = False
         starts, lasts = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:])
         return cls(_hash_bytes(data, starts, lasts + 1 - starts), starts, np.searchsorted(starts, offsets))
 

@@ -4,16 +4,19 @@ Windows about as long as the items slide over every text. They are matched to th
 and repeated bit sampling, and each match is confirmed by the exact edit distance of the whole item. Only windows
 that have enough of the benchmark's word pairs are embedded; as an edit breaks two pairs at most, that loses nothing.
 
-Words are compared in lower case and without punctuation. Null and empty texts contain nothing. Items with a null
+Words are compared in lower case and without punctuation. In scripts written without spaces, such as Chinese,
+Japanese and Thai, each character counts as a word. Null and empty texts contain nothing. Items with a null
 text or fewer than ``min_words`` words are ignored, as they would match by chance. Ids of documents and items may be
 null or repeated, and repeated rows get the same result. If either table is empty, nothing is contaminated. Texts and
 items of any length are compared in full, and of equally close copies the first is reported.
 """
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,24 @@ _WIDTHS = sorted({round(1.2**power) for power in range(4, 24)})
 _PAIR_BITS = 24
 _WINDOWS_AT_ONCE = 16_384
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x109F),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x1AAF),  # Tai scripts, Buginese
+    (0x1B00, 0x1B7F),  # Balinese
+    (0x2E80, 0x312F),  # Radicals, CJK punctuation, kana, Bopomofo
+    (0x3190, 0xA4CF),  # Han, Yi
+    (0xA980, 0xA9FF),  # Javanese, more Myanmar
+    (0xAA60, 0xAADF),  # More Myanmar, Tai Viet
+    (0xF900, 0xFAFF),  # Compatibility Han
+    (0xFE10, 0xFE1F),  # Vertical punctuation
+    (0xFE30, 0xFE6F),  # Compatibility and small punctuation
+    (0xFF00, 0xFF9F),  # Full-width forms, half-width kana
+    (0xFFE0, 0xFFEF),  # Full-width signs
+    (0x1AFF0, 0x1B2FF),  # Rare kana, Nushu
+    (0x20000, 0x3FFFF),  # Rare Han
+)
+_LETTER, _SIGN = 1, 2
 
 
 @dataclass(frozen=True)
@@ -177,13 +198,34 @@ class _Index:
 
 
 def _plain_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """Runs of letters and digits in lower case."""
+    """Runs of letters and digits in lower case, and single characters of the scripts that have no spaces."""
     data, offsets = arrays.text_bytes(pc.utf8_lower(texts))
     in_word = _IS_WORD_BYTE[data]
     # In UTF-8, Latin-1 signs begin with C2, and typographic quotes, dashes and spaces with E2 80.
     signs, marks = np.flatnonzero(data[:-1] == 0xC2), np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
     in_word[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-    return Words.marked(data, offsets, in_word)
+    starts, sizes, code_points = _wide_characters(data)
+    kinds = _unspaced_kinds()[code_points]
+    in_word[arrays.ranges(starts[kinds == _SIGN], sizes[kinds == _SIGN])] = False
+    return Words.marked(data, offsets, in_word, starts[kinds == _LETTER], (starts + sizes)[kinds == _LETTER])
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, size and code point of each character that takes three or four bytes in UTF-8."""
+    starts = np.flatnonzero(data >= 0xE0)
+    lead, second, third, fourth = (data.take(starts + at, mode="clip").astype(np.int32) & 0x3F for at in range(4))
+    has_four, leading = lead >= 0x30, (lead & 0x0F) << 12 | second << 6 | third
+    return starts, 3 + has_four, np.where(has_four, leading << 6 | fourth, leading)
+
+
+@cache
+def _unspaced_kinds() -> np.ndarray:
+    """Whether each code point is a letter or a sign of a script without spaces; 0 for all others."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for first, last in _UNSPACED_BLOCKS:
+        categories = (unicodedata.category(chr(code)) for code in range(first, last + 1))
+        kinds[first : last + 1] = [_SIGN if category[0] in "PSZ" else _LETTER for category in categories]
+    return kinds
 
 
 def _pair_slots(hashes: np.ndarray) -> np.ndarray:

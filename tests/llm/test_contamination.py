@@ -52,6 +52,21 @@ def test_case_punctuation_and_odd_rows(spark):
     assert_same_rows([row[:3] for row in clean.collect()], odd_rows() + halves)
 
 
+def test_items_in_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions and their altered copies are made up for the test.
+    items = ["小明有三个苹果，又买了五个，一共有几个？", "𠮷田さんはりんごをいくつ買いましたか。", "แมวมีกี่ขา", "苹果。"]
+    rows = [
+        (0, f"请看题目{items[0]}答案是八"),
+        (1, "小红有三个苹果 又买了五个、一共有几个!"),
+        (2, f"quiz{items[1]}"),
+        (3, f"ถาม{items[2]}"),
+        (4, "今天的苹果很便宜。"),
+    ]
+    flagged = flag_contamination(table(spark, rows), spark.createDataFrame(list(enumerate(items)), ITEMS))
+    found = {row.doc_id: list(map(tuple, row.matches)) for row in flagged.collect()}
+    assert found == {0: [(0, 0, 21)], 1: [(0, 1, 17)], 2: [(1, 0, 19)], 3: [(2, 0, 13)], 4: []}
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ONE_ITEM), ([(1, None)], ONE_ITEM), (ONE_ITEM, [])])
 def test_empty_sides(spark, rows, items):
     flagged = flag_contamination(table(spark, rows), spark.createDataFrame(items, ITEMS))
