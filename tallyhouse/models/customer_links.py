@@ -31,9 +31,14 @@ FEATURES = (*(f"{field}_likeness" for field in _LIKENESS_FIELDS), *(f"{field}_ne
 _ANCHORS = ("name", "contact", "address", "postcode", "phone")
 _END_CHARACTERS = 6
 
-# A signature is worth following unless the same record has one that is this many times more telling.
+# A signature waits for the second pass if the same record has one that is this many times more telling.
 _RARITY_RATIO = 8
 
+# A match is near certain from this mean of its features: equal names, contact and phone, and much the same address.
+# The model's score cannot say so. It learns from strangers, and may be sure of the wrong shop of a chain.
+_NEAR_CERTAIN = 0.95
+_MEAN_FEATURE = f"({' + '.join(FEATURES)}) / {len(FEATURES)}"
+
 _PAIRS_PER_TASK = 100_000
 
 
@@ -50,15 +55,14 @@ def known_pairs(main_orders: DataFrame, branch_orders: DataFrame, main_customers
 
 
 def candidate_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
-    """The pairs of ``branch_id`` and ``customerid`` that are worth comparing.
+    """The pairs of ``branch_id`` and ``customerid`` that are worth comparing first.
 
     A profile's signatures cover all its fields and survive a typo in any of them. A branch customer meets every
     main customer behind its most telling signatures, however many there are: those nearly as rare as its rarest.
     The name and phone of a chain thus pair up all its shops only for a record that tells nothing more. Main
     customers who agree in every field would score alike, and the first stands for them.
     """
-    distinct = main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid"))
-    held = materialize(_signatures(distinct, "customerid"))
+    held = materialize(_main_signatures(main))
     holders = held.groupBy("signature").agg(F.count("*").alias("holders"))
     shared = spread_join(after_fan_out(_signatures(branch, "branch_id")), holders, ["signature"])
     telling = shared.withColumn("rarest", F.min("holders").over(Window.partitionBy("branch_id")))
@@ -66,6 +70,12 @@ def candidate_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
     return spread_join(telling, held, ["signature"]).select("branch_id", "customerid").distinct()
 
 
+def all_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
+    """Like ``candidate_pairs``, but the pairs that share any signature, however common it is."""
+    sides = _signatures(branch, "branch_id"), _main_signatures(main)
+    return spread_join(*map(after_fan_out, sides), ["signature"]).select("branch_id", "customerid").distinct()
+
+
 def compare(pairs: DataFrame, main: DataFrame, branch: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` to pairs of ids. A field that either record lacks gets a middling value."""
     both = pairs.join(branch.select("branch_id", F.struct(*FIELDS).alias("branch")), "branch_id")
@@ -106,13 +116,23 @@ def best_matches(model: PipelineModel | None, compared: DataFrame) -> DataFrame:
     Without a model, the score is the mean of the features.
     """
     if model is None:
-        scored = compared.withColumn("score", F.expr(f"({' + '.join(FEATURES)}) / {len(FEATURES)}"))
+        scored = compared.withColumn("score", F.expr(_MEAN_FEATURE))
     else:
         scored = with_probability(model, compared, "score")
     best = keep_first(scored, ["branch_id"], [F.desc("score"), "customerid"])
     return best.where("score >= 0.5").selectExpr("branch_id", "customerid AS matched_customerid", "score")
 
 
+def match(model: PipelineModel | None, main: DataFrame, branch: DataFrame) -> DataFrame:
+    """The ``best_matches`` among the ``candidate_pairs`` where they are near certain, and else among ``all_pairs``."""
+    compared = materialize(compare(candidate_pairs(main, branch), main, branch))
+    certain = compared.where(F.expr(_MEAN_FEATURE) >= _NEAR_CERTAIN)
+    certain = certain.selectExpr("branch_id", "customerid AS matched_customerid")
+    settled = materialize(best_matches(model, compared).join(certain, certain.columns, "semi"))
+    unsettled = branch.join(settled, "branch_id", "anti")
+    return settled.unionByName(best_matches(model, compare(all_pairs(main, unsettled), main, branch)))
+
+
 def linked_fact(fact: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace the branch's customer ids in a fact with ``header_source`` by main's, where the mapping has one.
 
@@ -135,6 +155,10 @@ def unlinked_sales(linked: DataFrame) -> DataFrame:
     return unlinked.agg(F.count("*").alias("fact_rows"), F.sum("SalesAmount").alias("sales"))
 
 
+def _main_signatures(main: DataFrame) -> DataFrame:
+    return _signatures(main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid")), "customerid")
+
+
 def _signatures(profiles: DataFrame, key: str) -> DataFrame:
     """A row for the whole profile, and one for each anchor with each part of each other field that is filled."""
     signatures = [f"xxhash64({', '.join(FIELDS)})"]

@@ -120,8 +120,7 @@ def customer_match_model(spark: SparkSession, source_dir: str, output_dir: str |
     )
     is_held_out = F.col("branch_id") % 2 != 0
     model = customer_links.train(known.join(branch, "branch_id", "semi").where(~is_held_out), main, branch, output_dir)
-    candidates = customer_links.compare(customer_links.candidate_pairs(main, branch), main, branch)
-    matches = customer_links.best_matches(model, candidates)
+    matches = customer_links.match(model, main, branch)
     mapping = branch.select("branch_id").join(known, "branch_id", "left").join(matches, "branch_id", "left")
     mapping = save(mapping, "CustomerKeyMapping", output_dir)
     report(accuracy(mapping.where(is_held_out), "matched_customerid", "known_customerid"), output_dir)

@@ -217,6 +217,20 @@ def test_a_phone_that_everyone_shares_does_not_pair_everyone(spark):
     assert rows_of(customer_links.candidate_pairs(main, branch)) == [(key, key) for key in range(200)]
 
 
+def test_a_rare_signature_shared_by_chance_does_not_hide_the_shop_of_a_chain(spark, tmp_path):
+    # The shops are made up. The branch mistypes both ends of every field but the chain's name and phone.
+    chain = {"companyname": "Teahouse", "phone": "5550001234"}
+    main = [
+        {"customerid": f"M{key}", **chain, "contactname": own * 12, "address": own * 14, "city": own * 10}
+        for key, own in enumerate("abcdefghijkl")
+    ]
+    typed = {"last_name": f"x{'d' * 10}x", "address": f"x{'d' * 12}x", "city": f"x{'d' * 8}x"}
+    main.append({"customerid": "OTHER", "companyname": "Mill", "address": typed["address"], "city": typed["city"]})
+    branch = [{"id": 1, "kind": "customer", "company": "Teahouse", "business_phone": chain["phone"], **typed}]
+    rows = queries.customer_match_model(spark, write_sources(tmp_path, main_customers=main, branch_contacts=branch))
+    assert [row.matched_customerid for row in rows.collect()] == ["M3"]
+
+
 def test_shops_are_matched_in_chains_of_any_size(spark, tmp_path):
     def word() -> str:
         return "".join(rng.choices(ascii_lowercase, k=9))
