@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm import arrays, blocks
-from tallyhouse.llm.blocks import Blocks, Group, Parcels
+from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import document_key, ids_and_texts, text_or_empty
 from tallyhouse.storage.scratch import materialize_large
 
@@ -102,9 +101,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The slots whose n-grams tell the labels apart, and how much likelier each is in toxic text, as a logarithm."""
-    parcels = Parcels.deal(examples)
-    sent = parcels.send(partial(_send_counts, buckets=parcels.count))
-    counts = materialize_large(blocks.finish(_add_counts, "slot long, toxic long, clean long, texts long", sent))
+    counts = materialize_large(_slot_counts(examples))
     all_toxic, all_clean = (total or 1 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     shares = {"toxic": all_toxic / (all_toxic + all_clean), "clean": all_clean / (all_toxic + all_clean)}
     both = F.col("toxic") + F.col("clean")
@@ -117,25 +114,24 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found["slot"].to_numpy(), found["ratio"].to_numpy()
 
 
-def _send_counts(parcel: pa.Table, group: Group, buckets: int) -> Iterator[Blocks]:
-    """Each slot's occurrences in a parcel's toxic and clean texts, and the number of toxic texts that have it."""
+def _slot_counts(examples: DataFrame) -> DataFrame:
+    """Each ``slot``'s occurrences in ``toxic`` and ``clean`` texts, and the number of toxic ``texts`` that have it."""
+    counts = examples.select("text", "toxic").mapInArrow(_task_counts, "slot long, toxic long, clean long, texts long")
+    return counts.groupBy("slot").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+
+
+def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of the ``_slot_counts``, so that a frequent n-gram costs a row per task."""
     toxic, clean, texts = np.zeros((3, 2**SLOT_BITS), np.int64)
     every_slot = np.arange(2**SLOT_BITS, dtype=np.int32)
-    for chunk in arrays.chunks(parcel.to_batches(), arrays.CHUNK_BYTES // 4):
+    for chunk in arrays.chunks(batches, arrays.CHUNK_BYTES // 4):
         owners, slots, counts, _ = _occurrences(chunk["text"], every_slot)
         is_toxic, counts = np.asarray(chunk["toxic"])[owners], np.minimum(counts, _COUNTED_REPEATS)
         np.add.at(toxic, slots[is_toxic], counts[is_toxic])
         np.add.at(clean, slots[~is_toxic], counts[~is_toxic])
         np.add.at(texts, slots[is_toxic], 1)
     seen = np.flatnonzero(toxic + clean)
-    return group.send("counts", seen % buckets, seen, toxic[seen], clean[seen], texts[seen])
-
-
-def _add_counts(group: Group) -> pa.Table:
-    slots, *counts = group.read("counts", 4)
-    examples, numbers = arrays.classes(slots)
-    sums = [np.bincount(numbers, column).astype(np.int64) for column in counts]
-    return pa.table([slots[examples], *sums], names=["slot", "toxic", "clean", "texts"])
+    yield pa.record_batch({"slot": seen, "toxic": toxic[seen], "clean": clean[seen], "texts": texts[seen]})
 
 
 def _vectors(batches: Iterator[pa.RecordBatch], slots: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tallyhouse.llm.toxicity import _slot_counts, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import odd_rows, prose, table
 
 # Insults made up for the test.
@@ -34,6 +34,13 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in score_toxicity(table(spark, rows), model).collect())
 
 
+def test_ngram_counts_are_added_up_by_slot_over_all_tasks(spark):
+    # Between its spaces, a word of two letters is one n-gram, and one of three letters is three.
+    rows = [("ab", True)] * 3 + [("ab", False)] * 2 + [("xyz", False), ("", True)]
+    counts = _slot_counts(spark.createDataFrame(rows, "text string, toxic boolean").repartition(9)).collect()
+    assert sorted(row[1:] for row in counts) == [(0, 1, 0)] * 3 + [(3, 2, 3)]
+
+
 def test_a_score_depends_on_the_text_alone(spark, model):
     rows = [(1, "grub"), (2, "nick snarvle"), (3, ""), (4, "nick snarvle"), (5, None), (6, "grub")]
     scores = [row.score for row in score_toxicity(table(spark, rows), model).collect()]
