@@ -8,7 +8,7 @@ from string import ascii_letters
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import edit_join
+from tallyhouse.llm import edit_join, relative_edit_join
 from tallyhouse.llm.edit_join import banded_distance, similar_lines
 from tallyhouse.llm.relative_edit_join import relatively_similar_lines
 from tallyhouse.llm.repeated_lines import remove_repeated_lines
@@ -70,6 +70,19 @@ def test_the_join_loses_no_link_when_the_limit_grows_with_the_line(spark, percen
     assert_same_rows(links, [link for link in distances if link[2] <= limits[link[:2]]])
 
 
+def test_lines_are_paired_one_pass_of_length_classes_at_a_time(spark, monkeypatch):
+    def counting(hits, *more):
+        paired.append(hits.select("hash").distinct().count())
+        return close_pairs(hits, *more)
+
+    rng, paired, close_pairs = random.Random(6), [], relative_edit_join._close_pairs
+    monkeypatch.setattr(relative_edit_join, "_close_pairs", counting)
+    originals = ["".join(rng.choices(ascii_letters, k=size)) for size in (65, 85)]
+    lines = spark.createDataFrame([line + end for line in originals for end in ".!"], "string").toDF("line")
+    assert [link.edits for link in relatively_similar_lines(lines, 2, 5).collect()] == [1, 1]
+    assert max(paired) == 2
+
+
 def test_a_paragraph_goes_with_a_word_replaced_and_up_to_a_twentieth_changed(spark):
     def marred(line: str, mark: str, places: range) -> str:
         return "".join(mark if at in places else letter for at, letter in enumerate(line))
