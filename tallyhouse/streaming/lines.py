@@ -1,5 +1,7 @@
 """Jobs on streams of order lines."""
 
+import logging
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,9 @@ from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 from tallyhouse.streaming.feeds import END_OF_FEED, real_rows
 from tallyhouse.streaming.job import StreamJob
 
-# Spark's first watermark is 1970, and its last one trails the record that closes the feed.
+log = logging.getLogger(__name__)
+
+# The first watermark is 1970, and the last one trails the record that closes the feed.
 _EVENT_TIMES = (datetime(1971, 1, 1), END_OF_FEED - timedelta(days=36_500))
 
 
@@ -105,12 +109,18 @@ class LinePairing(StreamJob):
     """Pairs each line with the header of its order, if that was entered at about the same time.
 
     Every line is written once: at once if its header is there, otherwise when the header can no longer
-    come. The state holds only the rows of that period. After the last rows, ``close_feed`` both feeds.
+    come. After the last rows, ``close_feed`` both feeds.
+
+    A batch is joined as a whole, together with the rows that wait from earlier ones. Only rows whose partner may
+    still come are stored, where a join of two streams would put every row into the state store and take it out again.
     """
 
     SCHEMA = """orderid bigint, productid bigint, enteredat timestamp_ntz, amount decimal(37,8),
         matched boolean, customerid string, order_date_key int"""
 
+    _WAITING = """is_header boolean, orderid bigint, productid bigint, enteredat timestamp_ntz, event_time timestamp,
+        amount decimal(37,8), customerid string, order_date_key int"""
+
     def start(
         self,
         lines: DataFrame,
@@ -118,64 +128,71 @@ class LinePairing(StreamJob):
         hours_before: int = 24,
         hours_after: int = 7 * 24,
         disorder: str = "1 day",
-        lanes: int = 16,
     ) -> list[StreamingQuery]:
         """Pair lines entered from ``hours_before`` before their header to ``hours_after`` after it.
 
         ``disorder`` is how far a feed may depart from the order of entry; a line that is later still is written as
-        unmatched. Every order's lines are spread over ``lanes`` state keys, each with a copy of the header, so that
-        a huge order is no single task's work. Keep that number for the life of the job.
+        unmatched, and such a header is dropped with a warning.
         """
-        lines = lines.select(
-            "orderid",
-            "productid",
-            "enteredat",
-            net_amount().alias("amount"),
-            _event_time().alias("line_time"),
-            F.pmod(F.hash("productid", "enteredat"), F.lit(lanes)).alias("lane"),
-        )
-        headers = headers.select(
-            F.col("orderid").alias("header_id"),
-            F.col("enteredat").alias("header_enteredat"),
-            "customerid",
-            date_key("orderdate").alias("order_date_key"),
-            _event_time().alias("header_time"),
-            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("header_lane"),
-        )
-        # The wall-clock times decide. The instants only tell Spark when to let go of a row, and get two
-        # spare hours because adding to an instant follows the session's daylight saving.
+        lines = lines.select("orderid", "productid", "enteredat", net_amount().alias("amount"))
+        headers = headers.select("orderid", "enteredat", "customerid", date_key("orderdate").alias("order_date_key"))
+        both = stack(lines, headers).withColumns({"is_header": F.col(SOURCE_RANK) == 1, "event_time": _event_time()})
         in_time = F.expr(
-            f"""orderid = header_id AND lane = header_lane
+            f"""orderid = header_id
                 AND enteredat >= header_enteredat - INTERVAL {hours_before:d} HOURS
-                AND enteredat <= header_enteredat + INTERVAL {hours_after:d} HOURS
-                AND line_time >= header_time - INTERVAL {hours_before + 2:d} HOURS
-                AND line_time <= header_time + INTERVAL {hours_after + 2:d} HOURS"""
-        )
-        paired = (
-            lines.withWatermark("line_time", disorder)
-            .join(headers.withWatermark("header_time", disorder), in_time, "left")
-            .withColumn("matched", F.isnotnull("header_id"))
+                AND enteredat <= header_enteredat + INTERVAL {hours_after:d} HOURS"""
         )
-        # The join drops late lines, so every line also passes it by, with a null for ``matched``.
-        both = paired.unionByName(lines, allowMissingColumns=True)
-        return [self._start(both.writeStream.foreachBatch(self._append), "pairs")]
+        # The wall-clock times decide. The instants only say when to let go of a row, and get two
+        # spare hours because adding to an instant follows the session's daylight saving.
+        deadline = F.expr(f"event_time + if(is_header, {hours_after + 2:d}, {hours_before + 2:d}) * INTERVAL 1 HOUR")
+
+        def pair(rows: DataFrame, batch: int) -> None:
+            if not self._waiting().has_batch(batch):
+                self._pair(rows, batch, in_time, deadline, disorder)
+
+        return [self._start(conform(both, self._WAITING).writeStream.foreachBatch(pair), "pairs")]
 
     def paired_lines(self) -> DataFrame:
         """The lines written so far."""
         return self._table().read()
 
-    def _append(self, rows: DataFrame, batch: int) -> None:
-        table = self._table()
-        if table.has_batch(batch):
-            # A replayed batch must still be computed, or the join would not save its state.
-            rows.write.format("noop").mode("append").save()
-        else:
-            wanted = F.isnotnull("matched") | (F.col("line_time") <= self._too_late_up_to("pairs", batch))
-            table.append(real_rows(rows).where(wanted).fillna({"matched": False}), batch)
+    def _pair(self, new: DataFrame, batch: int, in_time: Column, deadline: Column, disorder: str) -> None:
+        table, waiting = self._table(), self._waiting()
+        latest = {feed: int(waiting.version().notes.get(feed, 0)) for feed in ("lines", "headers")}
+        is_late = F.col("event_time") <= _watermark(latest, disorder)
+        arrived = new.groupBy("is_header").agg(F.max(F.unix_millis("event_time")), F.count_if(is_late))
+        for is_header, time, late in arrived.collect():
+            feed = "headers" if is_header else "lines"
+            latest[feed] = max(latest[feed], time)
+            if late:
+                log.warning("%d %s came too late to be paired; consider allowing more disorder", late, feed)
+
+        rows = waiting.read().withColumn("is_late", F.lit(False)).union(real_rows(new).withColumn("is_late", is_late))
+        rows = rows.withColumn("may_wait", ~F.col("is_late") & (deadline >= _watermark(latest, disorder)))
+        lines, headers = rows.where("NOT is_header"), rows.where("is_header AND NOT is_late")
+        partners = headers.selectExpr(
+            "orderid AS header_id", "enteredat AS header_enteredat", "customerid", "order_date_key"
+        )
+        # Both sides are shuffled for this join alone, so adaptive execution can split a huge order.
+        paired = lines.drop("customerid", "order_date_key").join(partners, in_time & ~F.col("is_late"), "left")
+        paired = paired.withColumn("matched", F.isnotnull("header_id"))
+        # The output goes first. A replay then finds the same rows waiting as the first attempt did.
+        if not table.has_batch(batch):
+            table.append(paired.where("matched OR NOT may_wait"), batch)
+        held = paired.where("may_wait AND NOT matched").unionByName(headers.where("may_wait"), allowMissingColumns=True)
+        waiting.replace(held, batch=batch, **{feed: str(time) for feed, time in latest.items()})
 
     def _table(self) -> VersionedTable:
         return VersionedTable(self._spark, self._folder, "PairedLines", self.SCHEMA)
 
+    def _waiting(self) -> PartitionedTable:
+        return PartitionedTable(self._spark, self._folder, "WaitingRows", self._WAITING, F.expr("int(is_header)"))
+
+
+def _watermark(latest: Mapping[str, int], disorder: str) -> Column:
+    """The time up to which all feeds are taken to be complete, given the latest of each in milliseconds."""
+    return F.timestamp_millis(F.lit(min(latest.values()))) - F.lit(disorder).cast("interval")
+
 
 def _event_time() -> Column:
     """The time of entry as an instant, moved into the span that the watermark passes through."""

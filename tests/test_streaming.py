@@ -122,6 +122,18 @@ def test_a_batch_opens_only_the_ranges_of_its_orders(spark, shop, tmp_path, job,
     assert sorted(part.name for part in tmp_path.glob("job/*/*/part=?")) == ["part=0", "part=1", "part=1", "part=2"]
 
 
+def test_only_rows_whose_partner_may_still_come_are_kept_between_batches(spark, tmp_path, caplog):
+    rig = Rig(spark, tmp_path, LinePairing, ["main_order_details", "main_orders"])
+    days = {month: f"2024-{month:02d}-01" for month in range(1, 13)}
+    lines = [line(order, 1, enteredat=day) for order, day in (days | {13: days[12]}).items()]
+    rig.deliver(lines, [header(order, enteredat=day) for order, day in days.items()])
+    assert not list(tmp_path.glob("job/progress/pairs/state"))
+    assert rows_of(rig.job._waiting().read().select("orderid", "is_header")) == [(12, True), (13, False)]
+    rig.deliver([], [header(13, enteredat="2024-12-02"), header(14, enteredat=days[1])])
+    assert sorted(rows_of(rig.job.paired_lines().select("orderid", "matched"))) == [(n, True) for n in range(1, 14)]
+    assert "1 headers came too late" in caplog.text
+
+
 def test_one_failing_query_stops_the_others(spark, tmp_path):
     def fail(rows, batch):
         raise OSError("disk full")
