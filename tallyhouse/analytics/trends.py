@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import key_date, key_month, key_year, month_index
 from tallyhouse.functions.measures import exact_difference, or_zero, ratio
 from tallyhouse.operators.columns import decimals_as_doubles
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.lookup import look_up
 
 
 def with_category(rows: DataFrame, dim_products: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``category`` of each row's ``ProductID``."""
     categories = dim_products.selectExpr("ProductKey AS ProductID", "CategoryName AS category")
-    return spread_join(rows, categories, ["ProductID"], how)
+    return look_up(rows, categories, ["ProductID"], how)
 
 
 def with_country(rows: DataFrame, dim_customers: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``country`` of each row's ``CustomerID``."""
     countries = dim_customers.selectExpr("CustomerKey AS CustomerID", "CustomerCountry AS country")
-    return spread_join(rows, countries, ["CustomerID"], how)
+    return look_up(rows, countries, ["CustomerID"], how)
 
 
 def category_months(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
@@ -77,24 +77,26 @@ def sales_cube(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFram
 
     ``rolled_up`` adds 4, 2 and 1 where year, category and country are left out. An order has one year and
     one country, so its count adds up over both; only categories share orders. The fact is therefore
-    grouped just twice, with and without category, and the other subtotals come from those few rows.
+    grouped just twice, with and without category, and the other subtotals come from those few rows. Orders are
+    counted before their customers are joined, while each order's rows still lie together.
     """
-    described = with_country(with_category(fact, dim_products, "left"), dim_customers, "left")
     per_order, fixed = ["order_year", "country"], ["all_categories", "category"]
-    # Unlike grouping sets, exploding keeps the fact's partitioning by order, which the distinct count can use.
-    cells = (
-        described.withColumn("all_categories", F.explode(F.lit([0, 1])))
+    figures = ["line_count", "quantity", "sales", "order_count"]
+    # Unlike grouping sets, exploding keeps the fact's partitioning by order.
+    orders = (
+        with_category(fact, dim_products, "left")
+        .withColumn("all_categories", F.explode(F.lit([0, 1])))
         .withColumn("category", F.expr("if(all_categories = 0, category, NULL)"))
-        .withColumn("order_year", key_year("OrderDateKey"))
-        .groupBy(*per_order, *fixed)
+        .groupBy("OrderID", "CustomerID", key_year("OrderDateKey").alias("order_year"), *fixed)
         .agg(
             F.count("*").alias("line_count"),
             F.sum("OrderQuantity").alias("quantity"),
             F.sum("SalesAmount").alias("sales"),
-            F.count_distinct("OrderID").alias("order_count"),
         )
+        .withColumn("order_count", F.isnotnull("OrderID").cast("int"))
     )
-    figures = ["line_count", "quantity", "sales", "order_count"]
+    cells = with_country(orders, dim_customers, "left").groupBy(*per_order, *fixed)
+    cells = cells.agg(*(F.sum(figure).alias(figure) for figure in figures))
     subsets = [per_order, ["order_year"], ["country"], []]
     cube = cells.groupingSets([fixed + subset for subset in subsets], *fixed, *per_order).agg(
         F.expr("int(4 * grouping(order_year) + 2 * all_categories + grouping(country)) AS rolled_up"),

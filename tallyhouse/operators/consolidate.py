@@ -47,7 +47,7 @@ def keep_first(
         return top_per_group(rows, keys, order, 1, "_place").drop("_place")
     ordinary, crowded = hot.split(rows)
     is_repeat = F.lag(F.lit(True), 1, False).over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
-    firsts = ordinary.repartition(hot.column).withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
+    firsts = hot.together(ordinary).withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
     return firsts.unionByName(keep_first(crowded, keys, precedence)) if hot else firsts
 
 

@@ -1,5 +1,6 @@
 """How the tables that both order systems have are merged."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,15 +81,15 @@ def source_name() -> Column:
     return F.when(F.col(SOURCE_RANK) == 0, MAIN).otherwise(BRANCH).alias("source")
 
 
-def first_lines(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def first_lines(lines: DataFrame, hot: HotKeys | None = None, key: Sequence[str] = LINE_KEY) -> DataFrame:
     """One of the stacked lines per order and product: main's before the branch's, then the first entered."""
     precedence = [column for column in LINE_PRECEDENCE if column in lines.columns]
-    return keep_first(lines, LINE_KEY, [SOURCE_RANK, *precedence], hot)
+    return keep_first(lines, key, [SOURCE_RANK, *precedence], hot)
 
 
-def current_headers(headers: DataFrame) -> DataFrame:
+def current_headers(headers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The one stacked header that speaks for each order: main's, or else the branch's last entered."""
-    return keep_first(headers, ["orderid"], [F.asc(SOURCE_RANK), F.desc("enteredat")])
+    return keep_first(headers, ["orderid"], [F.asc(SOURCE_RANK), F.desc("enteredat")], hot)
 
 
 def current_orders(headers: DataFrame) -> DataFrame:

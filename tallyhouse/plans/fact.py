@@ -22,8 +22,10 @@ def lines_with_headers(lines: DataFrame, headers: DataFrame, hot: HotKeys, dedup
     """
     ordinary_lines, hot_lines = hot.split(lines)
     ordinary_headers, hot_headers = hot.split(headers)
+    if hot.needs_many_tasks(lines):
+        ordinary_lines, ordinary_headers = hot.together(ordinary_lines), hot.together(ordinary_headers)
     if deduplicate:
-        ordinary_lines = first_lines(ordinary_lines, HotKeys.none("orderid"))
+        ordinary_lines = first_lines(ordinary_lines, HotKeys.none("orderid", hot.rows))
     joined = ordinary_lines.join(ordinary_headers, "orderid", "left")
     if not hot:
         return joined

@@ -1,6 +1,6 @@
 """The whole star schema as plans over a source catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,13 +80,19 @@ class Star(LazyTables):
     @cached_property
     def current_fact(self) -> DataFrame:
         """The fact with one header per order, in which every line counts once."""
-        return fact.fact_sales(self.raw_lines, self.current_headers, self.hot_orders, self._merges_lines)
+        return self.current_fact_from(self.raw_lines, self.headers)
 
     @cached_property
     def sourced_fact(self) -> DataFrame:
         """``current_fact`` with the ``header_source``, whose ``CustomerID`` means something only in that source."""
-        headers = self.current_headers.withColumn("header_source", consolidation.source_name())
-        return fact.fact_sales(self.raw_lines, headers, self.hot_orders, self._merges_lines, keep=["header_source"])
+        headers = self.headers.withColumn("header_source", consolidation.source_name())
+        return self.current_fact_from(self.raw_lines, headers, keep=["header_source"])
+
+    def current_fact_from(self, lines: DataFrame, headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``current_fact`` followed by the columns in ``keep``, which were added to ``raw_lines`` or ``headers``."""
+        hot = self.hot_orders
+        current = consolidation.current_headers(headers, hot if hot.needs_many_tasks(headers) else None)
+        return fact.fact_sales(lines, current, hot, self._merges_lines, keep)
 
     def fact_of(self, orders: DataFrame) -> DataFrame:
         """The FactSales rows of just the orders whose ``orderid`` is listed, null included."""
