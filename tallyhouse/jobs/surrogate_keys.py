@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import conform, ensure_columns, union_all
 from tallyhouse.operators.consolidate import keep_first
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.ranking import row_numbers
 from tallyhouse.operators.skew import spread_join
+from tallyhouse.plans.consolidation import source_name
 from tallyhouse.plans.schemas import FACT
 from tallyhouse.plans.star import Star
 from tallyhouse.session import in_parallel
@@ -47,9 +49,10 @@ class KeyedWarehouse:
         """Give new members the next keys, and replace the fact.
 
         Members are never removed and the dimensions are committed first, so no reader meets an unknown key.
+        Headers and lines get their keys before they are joined, so the wide fact rows are never shuffled.
         """
         in_parallel(self._spark, lambda name: self._load_dimension(name, sources), MEMBERS)
-        fact = Star(sources).sourced_fact
+        star = Star(sources)
         suppliers = self.dimension("supplier").where(F.col("source") == MAIN)
         supplied = sources["main_products"].selectExpr("productid", "string(supplierid) AS natural_key")
         supplied = spread_join(supplied, suppliers, ["natural_key"])
@@ -62,10 +65,12 @@ class KeyedWarehouse:
         customers = self.dimension("customer").selectExpr(
             "source AS header_source", "natural_key AS CustomerID", "surrogate_key AS customer_key"
         )
-        keyed = spread_join(fact, customers, ["header_source", "CustomerID"], "left")
+        headers = star.headers.withColumn("header_source", source_name())
+        headers = spread_join(headers, customers, ["header_source", "CustomerID"], "left")
+        lines = look_up(star.raw_lines, products, ["ProductID"], "left")
         keys = [f"{name}_key" for name in MEMBERS]
-        keyed = spread_join(keyed, products, ["ProductID"], "left").fillna(UNKNOWN_KEY, keys)
-        self._fact.replace(keyed.select(*keys, *fact.columns))
+        keyed = star.current_fact_from(lines, headers, keep=["header_source", *keys]).fillna(UNKNOWN_KEY, keys)
+        self._fact.replace(keyed.select(*keys, *keyed.drop(*keys).columns))
 
     def usage(self) -> DataFrame:
         """Every member of every ``dimension`` with the number of ``fact_rows`` that carry its key."""

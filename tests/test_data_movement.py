@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.analytics.queries import sales_cube
 from tallyhouse.expected import expected_sql
+from tallyhouse.jobs.surrogate_keys import KeyedWarehouse
 from tallyhouse.operators import lookup, skew
 from tallyhouse.plans.star import Star
 from tallyhouse.session import settings
+from tallyhouse.sources.catalog import ParquetCatalog
 from tests.support import assert_matches_sql
 
 
@@ -39,3 +41,12 @@ def test_the_cube_is_the_same_with_many_tasks_and_no_broadcast(spark, awkward_so
     many = skew.ROWS_PER_TASK * (spark.sparkContext.defaultParallelism + 1)
     monkeypatch.setattr(Star, "hot_orders", skew.HotKeys("orderid", (None, 1), many))
     assert_matches_sql(sales_cube(spark, awkward_sources), awkward_sources, expected_sql("sales_cube"))
+
+
+def test_keying_the_fact_never_shuffles_its_wide_rows(spark, shop, tmp_path, shuffled, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    warehouse = KeyedWarehouse(spark, str(tmp_path))
+    warehouse.load(ParquetCatalog(spark, shop))
+    assert shuffled and not any("SalesAmount" in columns for columns in shuffled)
+    plain = warehouse.fact().drop("customer_key", "supplier_key", "product_key", "header_source")
+    assert_matches_sql(plain, shop, expected_sql("fact_sales_current"))
