@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.analytics.queries import sales_cube
 from tallyhouse.expected import expected_sql
+from tallyhouse.jobs.controls import described_fact
 from tallyhouse.jobs.surrogate_keys import KeyedWarehouse
 from tallyhouse.operators import lookup, skew
 from tallyhouse.plans.star import Star
 from tallyhouse.session import settings
 from tallyhouse.sources.catalog import ParquetCatalog
-from tests.support import assert_matches_sql
+from tallyhouse.storage.scratch import materialize
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -50,3 +52,13 @@ def test_keying_the_fact_never_shuffles_its_wide_rows(spark, shop, tmp_path, shu
     assert shuffled and not any("SalesAmount" in columns for columns in shuffled)
     plain = warehouse.fact().drop("customer_key", "supplier_key", "product_key", "header_source")
     assert_matches_sql(plain, shop, expected_sql("fact_sales_current"))
+
+
+def test_describing_the_fact_moves_it_only_if_a_dimension_is_large(spark, shop, shuffled, monkeypatch):
+    star = Star(ParquetCatalog(spark, shop))
+    stored = {name: materialize(star[name]) for name in ("FactSales", "DimCustomers", "DimProducts")}
+    shuffled.clear()
+    described = rows_of(materialize(described_fact(stored)))
+    assert not shuffled
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10)
+    assert rows_of(materialize(described_fact(stored))) == described and shuffled
