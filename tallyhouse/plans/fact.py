@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.measures import net_amount
 from tallyhouse.operators.skew import HotKeys, grid_join
-from tallyhouse.plans.consolidation import first_lines
+from tallyhouse.plans.consolidation import LINE_KEY, first_lines
 
 
-def lines_with_headers(lines: DataFrame, headers: DataFrame, hot: HotKeys, deduplicate: bool = True) -> DataFrame:
+def lines_with_headers(
+    lines: DataFrame, headers: DataFrame, hot: HotKeys, deduplicate: bool = True, group: Column | None = None
+) -> DataFrame:
     """Keep the first of the stacked lines per order and product, and left-join the headers to them.
 
     Lines without a header stay, and an order with several headers has its lines once per header.
@@ -19,14 +21,15 @@ def lines_with_headers(lines: DataFrame, headers: DataFrame, hot: HotKeys, dedup
     Ordinary orders are shuffled once, by order id. That one partitioning serves the de-duplication, the
     join and any later step per order. The ``hot`` orders, with very many lines times headers, are instead
     de-duplicated by order and product and then joined on a grid of all tasks.
+
+    With a ``group``, an integer that follows from the order id and is never null, the one shuffle goes by that.
     """
     ordinary_lines, hot_lines = hot.split(lines)
     ordinary_headers, hot_headers = hot.split(headers)
-    if hot.needs_many_tasks(lines):
-        ordinary_lines, ordinary_headers = hot.together(ordinary_lines), hot.together(ordinary_headers)
-    if deduplicate:
-        ordinary_lines = first_lines(ordinary_lines, HotKeys.none("orderid", hot.rows))
-    joined = ordinary_lines.join(ordinary_headers, "orderid", "left")
+    if group is None:
+        joined = _joined_by_order(ordinary_lines, ordinary_headers, hot, deduplicate)
+    else:
+        joined = _joined_by_group(ordinary_lines, ordinary_headers, hot, deduplicate, group)
     if not hot:
         return joined
     if deduplicate:
@@ -38,7 +41,12 @@ def lines_with_headers(lines: DataFrame, headers: DataFrame, hot: HotKeys, dedup
 
 
 def fact_sales(
-    lines: DataFrame, headers: DataFrame, hot: HotKeys, deduplicate: bool = True, keep: Sequence[str] = ()
+    lines: DataFrame,
+    headers: DataFrame,
+    hot: HotKeys,
+    deduplicate: bool = True,
+    keep: Sequence[str] = (),
+    group: Column | None = None,
 ) -> DataFrame:
     """The fact rows of stacked lines and headers, followed by the columns named in ``keep``.
 
@@ -56,7 +64,7 @@ def fact_sales(
         date_key("shippeddate").alias("ShippedDateKey"),
         *(name for name in keep if name not in lines.columns),
     )
-    joined = lines_with_headers(lines, header_columns, hot, deduplicate)
+    joined = lines_with_headers(lines, header_columns, hot, deduplicate, group)
     return joined.withColumn("SalesAmount", net_amount()).selectExpr(
         "orderid AS OrderID",
         "customerid AS CustomerID",
@@ -74,6 +82,18 @@ def fact_sales(
     )
 
 
+def as_lines(fact: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The order lines that fact rows were made of, followed by the columns named in ``keep``."""
+    return fact.selectExpr(
+        "OrderID AS orderid",
+        "ProductID AS productid",
+        "SaleUnitPrice AS unitprice",
+        "OrderQuantity AS quantity",
+        "Discount AS discount",
+        *keep,
+    )
+
+
 def look_up_date_keys(rows: DataFrame, dim_date: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Add a key from a supplied date dimension for each role, given as key column to date column.
 
@@ -84,3 +104,19 @@ def look_up_date_keys(rows: DataFrame, dim_date: DataFrame, roles: Mapping[str,
         days = F.broadcast(dim_date.select(F.col("Date").alias("_day"), F.col("DateKey").alias(key)))
         rows = rows.withColumn("_day", F.to_date(date)).join(days, "_day", "left").drop("_day")
     return rows
+
+
+def _joined_by_order(lines: DataFrame, headers: DataFrame, hot: HotKeys, deduplicate: bool) -> DataFrame:
+    if hot.needs_many_tasks(lines):
+        lines, headers = hot.together(lines), hot.together(headers)
+    if deduplicate:
+        lines = first_lines(lines, HotKeys.none("orderid", hot.rows))
+    return lines.join(headers, "orderid", "left")
+
+
+def _joined_by_group(lines: DataFrame, headers: DataFrame, hot: HotKeys, deduplicate: bool, group: Column) -> DataFrame:
+    tasks = hot.tasks(lines)
+    lines, headers = (rows.withColumn("_group", group).repartitionById(tasks, "_group") for rows in (lines, headers))
+    if deduplicate:
+        lines = first_lines(lines, key=["_group", *LINE_KEY])
+    return lines.join(headers, ["_group", "orderid"], "left").drop("_group")

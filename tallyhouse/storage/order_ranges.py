@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MOST_FILTERED_RANGES = 32
+_SLICES_PER_PART = 16
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,12 @@ class OrderRanges:
         """The part of a row's ``orderid``; null for a null id."""
         return F.expr(f"int(pmod(orderid div {self.ids_per_part:d}, {self.parts:d}))")
 
+    def slice(self) -> Column:
+        """One of the few slices of a row's part. Rows shuffled by it give each part few files."""
+        width = -(-self.ids_per_part // _SLICES_PER_PART)
+        within = F.expr(f"int(pmod(orderid, {self.ids_per_part:d}) div {width:d})")
+        return F.coalesce(self.part() * _SLICES_PER_PART + within, F.lit(0))
+
     def covering(self, orders: DataFrame) -> Column:
         """A condition that holds for these rows' non-null order ids, and lets a scan skip files that have none."""
         spans = orders.dropna(subset=["orderid"]).groupBy(self.part()).agg(F.min("orderid"), F.max("orderid"))

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import as_instant, date_key, wall_clock, year_month
 from tallyhouse.functions.measures import SALES_TYPE, net_amount
 from tallyhouse.operators.columns import conform, decimals_as_doubles
-from tallyhouse.operators.consolidate import SOURCE_RANK, keep_first, stack
+from tallyhouse.operators.consolidate import SOURCE_RANK, stack
+from tallyhouse.operators.lookup import shared_keys
 from tallyhouse.operators.skew import HotKeys, matching
 from tallyhouse.plans.consolidation import current_headers
-from tallyhouse.plans.fact import fact_sales
-from tallyhouse.plans.schemas import FACT, FACT_KEY, FACT_SCHEMA
+from tallyhouse.plans.fact import as_lines, fact_sales
+from tallyhouse.plans.schemas import FACT, FACT_SCHEMA
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import PartitionedTable, VersionedTable
 from tallyhouse.streaming.feeds import END_OF_FEED, real_rows
@@ -34,7 +35,7 @@ class FactLoad(StreamJob):
     has to be held in state or dropped for lateness.
     """
 
-    _PRECEDENCE = (SOURCE_RANK, "enteredat", "SaleUnitPrice", "OrderQuantity", "Discount")
+    _ORIGIN = (SOURCE_RANK, "enteredat")
 
     def start(
         self, main_lines: DataFrame, branch_lines: DataFrame, main_orders: DataFrame, branch_orders: DataFrame
@@ -46,11 +47,15 @@ class FactLoad(StreamJob):
             table = self._table()
             if table.has_batch(batch):
                 return
-            needed = matching(headers.where(self._ranges.covering(lines)), lines.select("orderid").distinct())
-            hot, parts = HotKeys.find("orderid", lines), table.parts_of(lines)
-            new = fact_sales(lines, current_headers(needed), hot, keep=[SOURCE_RANK, "enteredat"])
-            best = keep_first(table.read_parts(parts).unionByName(new), FACT_KEY, self._PRECEDENCE)
-            table.replace(best, parts, batch)
+            orders = materialize(lines.select("orderid").distinct())
+            parts = table.parts_of(orders)
+            nearby = table.read_parts(parts)
+            known = shared_keys(nearby, orders)
+            rivals = as_lines(matching(nearby, known), self._ORIGIN).unionByName(lines, allowMissingColumns=True)
+            needed = headers.where(self._ranges.covering(orders))
+            hot = HotKeys.find("orderid", rivals, needed)
+            best = fact_sales(rivals, current_headers(needed, hot), hot, keep=self._ORIGIN, group=self._ranges.slice())
+            table.replace(best.unionByName(matching(nearby, known, "anti")), parts, batch, rebalance=False)
 
         lines = real_rows(stack(main_lines, branch_lines))
         return [self._start(lines.writeStream.foreachBatch(upsert), "fact")]

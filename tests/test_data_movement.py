@@ -14,7 +14,10 @@ from tallyhouse.plans.star import Star
 from tallyhouse.session import settings
 from tallyhouse.sources.catalog import ParquetCatalog
 from tallyhouse.storage.scratch import materialize
-from tests.support import assert_matches_sql, rows_of
+from tallyhouse.streaming.feeds import read_feed
+from tallyhouse.streaming.job import wait_for
+from tallyhouse.streaming.lines import FactLoad
+from tests.support import assert_matches_sql, line, rows_of, write_table
 
 
 @pytest.fixture
@@ -62,3 +65,15 @@ def test_describing_the_fact_moves_it_only_if_a_dimension_is_large(spark, shop,
     assert not shuffled
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10)
     assert rows_of(materialize(described_fact(stored))) == described and shuffled
+
+
+def test_a_streamed_batch_shuffles_lines_and_no_fact_rows(spark, shop, tmp_path, shuffled):
+    job, tables = FactLoad(spark, str(tmp_path / "job")), ["main_order_details", "branch_order_details"]
+    orders = ParquetCatalog(spark, shop, ["main_orders", "branch_orders"]).values()
+    for number, rows in enumerate([[line(-1, 10, 5), line(2, 10, 6)], [line(2, 10, 4), line(3, 10, 7)]]):
+        for table in tables:
+            write_table(tmp_path / table / f"{number}.parquet", table, rows)
+        wait_for(job.start(*(read_feed(spark, str(tmp_path / table), table) for table in tables), *orders))
+    assert rows_of(job.fact().select("OrderID", "SalesAmount")) == [(-1, 5), (2, 4), (3, 7)]
+    assert not any("SalesAmount" in columns for columns in shuffled)
+    assert sum("unitprice" in columns for columns in shuffled) == 2
