@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import conform, struct_of
 from tallyhouse.operators.consolidate import SOURCE_RANK
+from tallyhouse.operators.lookup import shared_keys
 from tallyhouse.operators.skew import HotKeys, matching
 from tallyhouse.plans.consolidation import current_headers, stacked
-from tallyhouse.plans.fact import fact_sales
+from tallyhouse.plans.fact import as_lines, fact_sales
 from tallyhouse.plans.schemas import FACT, FACT_KEY, FACT_SCHEMA
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.storage.order_ranges import OrderRanges
@@ -35,6 +36,7 @@ class IncrementalFact:
     """
 
     def __init__(self, spark: SparkSession, root: str, ranges: OrderRanges = OrderRanges()) -> None:
+        self._ranges = ranges
         self._headers = PartitionedTable(spark, root, "OrderHeaders", _HEADER_SCHEMA, ranges.part())
         self._fact = PartitionedTable(spark, root, f"{FACT}_Merged", _STORED_SCHEMA, ranges.part())
 
@@ -52,29 +54,34 @@ class IncrementalFact:
             return 0
         new_headers, new_lines = stacked(delivery, "Orders"), stacked(delivery, "OrderDetails")
         if not self._headers.has_batch(batch):
-            parts = self._headers.parts_of(new_headers)
-            headers = self._headers.read_parts(parts).unionByName(conform(new_headers, _HEADER_SCHEMA))
-            self._headers.replace(current_headers(headers), parts, batch)
+            self._merge_headers(batch, conform(new_headers, _HEADER_SCHEMA))
         orders = materialize(new_lines.select("orderid").union(new_headers.select("orderid")).distinct())
         parts = self._fact.parts_of(orders)
-        nearby, headers = self._fact.read_parts(parts), matching(self._headers.read_parts(parts), orders)
-        stored = materialize(matching(nearby, orders))
-        lines = _as_lines(stored).unionByName(new_lines, allowMissingColumns=True)
-        rebuilt = fact_sales(lines, headers, HotKeys.find("orderid", lines), keep=_LINE_ORIGIN)
-        rebuilt, changed = materialize_counting(_dated(stored, rebuilt, batch), F.col("last_changed_batch") == batch)
-        self._fact.replace(matching(nearby, orders, "anti").unionByName(rebuilt), parts, batch)
-        return changed
-
-
-def _as_lines(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr(
-        "OrderID AS orderid",
-        "ProductID AS productid",
-        "SaleUnitPrice AS unitprice",
-        "OrderQuantity AS quantity",
-        "Discount AS discount",
-        *_LINE_ORIGIN,
-    )
+        nearby, headers = self._fact.read_parts(parts), self._headers.read_parts(parts)
+        known = shared_keys(nearby, orders)
+
+        stored, stored_count = materialize_counting(matching(nearby, known))
+        lines = as_lines(stored, _LINE_ORIGIN).unionByName(matching(new_lines, known), allowMissingColumns=True)
+        rebuilt = _dated(stored, self._fact_rows(lines, matching(headers, known)), batch)
+        rebuilt, same = materialize_counting(rebuilt, F.col("last_changed_batch") != batch)
+
+        # Most orders of a delivery are new, and have no stored rows to be compared with.
+        needed = headers.where(self._ranges.covering(matching(orders, known, "anti")))
+        inserted = self._fact_rows(matching(new_lines, known, "anti"), needed)
+        inserted = inserted.withColumns(dict.fromkeys(["first_batch", "last_changed_batch"], F.lit(batch)))
+        untouched = matching(nearby, known, "anti")
+        rows = self._fact.rebalanced(rebuilt).unionByName(inserted).unionByName(untouched)
+        return self._fact.replace(rows, parts, batch, rebalance=False) - same - (nearby.count() - stored_count)
+
+    def _merge_headers(self, batch: int, new: DataFrame) -> None:
+        parts = self._headers.parts_of(new)
+        nearby = self._headers.read_parts(parts)
+        known = shared_keys(nearby, new.select("orderid"))
+        current = self._headers.rebalanced(current_headers(matching(nearby, known).unionByName(new)))
+        self._headers.replace(current.unionByName(matching(nearby, known, "anti")), parts, batch, rebalance=False)
+
+    def _fact_rows(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        return fact_sales(lines, headers, HotKeys.find("orderid", lines), keep=_LINE_ORIGIN, group=self._ranges.slice())
 
 
 def _dated(stored: DataFrame, rebuilt: DataFrame, batch: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.analytics.queries import sales_cube
 from tallyhouse.expected import expected_sql
+from tallyhouse.jobs import incremental
 from tallyhouse.jobs.controls import described_fact
 from tallyhouse.jobs.surrogate_keys import KeyedWarehouse
 from tallyhouse.operators import lookup, skew
@@ -17,7 +18,7 @@ from tallyhouse.storage.scratch import materialize
 from tallyhouse.streaming.feeds import read_feed
 from tallyhouse.streaming.job import wait_for
 from tallyhouse.streaming.lines import FactLoad
-from tests.support import assert_matches_sql, line, rows_of, write_table
+from tests.support import assert_matches_sql, line, rows_of, write_sources, write_table
 
 
 @pytest.fixture
@@ -77,3 +78,18 @@ def test_a_streamed_batch_shuffles_lines_and_no_fact_rows(spark, shop, tmp_path,
     assert rows_of(job.fact().select("OrderID", "SalesAmount")) == [(-1, 5), (2, 4), (3, 7)]
     assert not any("SalesAmount" in columns for columns in shuffled)
     assert sum("unitprice" in columns for columns in shuffled) == 2
+
+
+def test_a_merge_compares_only_the_orders_that_it_has_stored(spark, tmp_path, monkeypatch):
+    def recording(stored, rebuilt, batch):
+        compared.append(rows_of(rebuilt.select("OrderID", "ProductID")))
+        return dated(stored, rebuilt, batch)
+
+    def merge(batch, *rows):
+        return fact.merge(batch, ParquetCatalog(spark, write_sources(tmp_path / str(batch), main_order_details=rows)))
+
+    compared, dated, fact = [], incremental._dated, incremental.IncrementalFact(spark, str(tmp_path / "fact"))
+    monkeypatch.setattr(incremental, "_dated", recording)
+    assert merge(1, line(1, 10), line(2, 10)) == 2
+    assert merge(2, line(2, 11), line(3, 10), line(None, 10)) == 3
+    assert compared == [[], [(2, 10), (2, 11)]] and fact.read().count() == 5
