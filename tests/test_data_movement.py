@@ -1,5 +1,6 @@
 """What the jobs shuffle and store, read from the plans of the tables that they write."""
 
+import random
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from tallyhouse.expected import expected_sql
 from tallyhouse.jobs import incremental
 from tallyhouse.jobs.controls import described_fact
 from tallyhouse.jobs.surrogate_keys import KeyedWarehouse
+from tallyhouse.models.recommendations import Recommender
 from tallyhouse.operators import lookup, skew
 from tallyhouse.plans.star import Star
 from tallyhouse.session import settings
@@ -93,3 +95,15 @@ def test_a_merge_compares_only_the_orders_that_it_has_stored(spark, tmp_path, mo
     assert merge(1, line(1, 10), line(2, 10)) == 2
     assert merge(2, line(2, 11), line(3, 10), line(None, 10)) == 3
     assert compared == [[], [(2, 10), (2, 11)]] and fact.read().count() == 5
+
+
+def test_popular_products_are_found_without_trying_every_rank(spark, shuffled):
+    rng = random.Random(3)
+    owned = {f"c{size}": rng.sample(range(12), size) for size in range(1, 13)}
+    pairs = [(customer, product) for customer, products in owned.items() for product in products]
+    ranked = sorted(range(12), key=lambda product: -sum(product in products for products in owned.values()))
+    lacking = {customer: [product for product in ranked if product not in owned[customer]] for customer in owned}
+    popular = Recommender(spark.createDataFrame(pairs, ["customerid", "productid"]), 3)._popular
+    expected = [(customer, product) for customer in owned for product in lacking[customer][:3]]
+    assert sorted(rows_of(popular.select("customerid", "productid"))) == sorted(expected)
+    assert not any({"customerid", "productid", "rank"} <= columns for columns in shuffled)
