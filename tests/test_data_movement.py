@@ -17,6 +17,7 @@ from tallyhouse.plans.star import Star
 from tallyhouse.session import settings
 from tallyhouse.sources.catalog import ParquetCatalog
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.tables import save
 from tallyhouse.streaming.feeds import read_feed
 from tallyhouse.streaming.job import wait_for
 from tallyhouse.streaming.lines import FactLoad
@@ -107,3 +108,8 @@ def test_popular_products_are_found_without_trying_every_rank(spark, shuffled):
     expected = [(customer, product) for customer in owned for product in lacking[customer][:3]]
     assert sorted(rows_of(popular.select("customerid", "productid"))) == sorted(expected)
     assert not any({"customerid", "productid", "rank"} <= columns for columns in shuffled)
+
+
+def test_stored_tables_and_steps_are_compressed_with_zstandard(spark):
+    files = save(spark.range(5), "Numbers").inputFiles() + materialize(spark.range(5)).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
