@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import edit_similarity
 from tallyhouse.models.training import fit_and_save, with_probability
 from tallyhouse.operators.consolidate import keep_first
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.skew import after_fan_out, spread_join
 from tallyhouse.sources.schemas import BRANCH
 from tallyhouse.storage.scratch import materialize
@@ -54,15 +55,24 @@ def known_pairs(main_orders: DataFrame, branch_orders: DataFrame, main_customers
     )
 
 
-def candidate_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
+def shared_signatures(main: DataFrame, branch: DataFrame) -> DataFrame:
+    """Each ``signature`` of a main ``customerid`` that some branch customer has too. No other one can make a pair."""
+    own = _signatures(main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid")), "customerid")
+    wanted = _signatures(branch, "branch_id").select("signature")
+    return materialize(own.join(after_fan_out(wanted), "signature", "semi"))
+
+
+def candidate_pairs(main: DataFrame, branch: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """The pairs of ``branch_id`` and ``customerid`` that are worth comparing first.
 
     A profile's signatures cover all its fields and survive a typo in any of them. A branch customer meets every
     main customer behind its most telling signatures, however many there are: those nearly as rare as its rarest.
     The name and phone of a chain thus pair up all its shops only for a record that tells nothing more. Main
     customers who agree in every field would score alike, and the first stands for them.
+
+    A caller that has the ``shared_signatures`` already passes them as ``held``.
     """
-    held = materialize(_main_signatures(main))
+    held = shared_signatures(main, branch) if held is None else held
     holders = held.groupBy("signature").agg(F.count("*").alias("holders"))
     shared = spread_join(after_fan_out(_signatures(branch, "branch_id")), holders, ["signature"])
     telling = shared.withColumn("rarest", F.min("holders").over(Window.partitionBy("branch_id")))
@@ -70,9 +80,9 @@ def candidate_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
     return spread_join(telling, held, ["signature"]).select("branch_id", "customerid").distinct()
 
 
-def all_pairs(main: DataFrame, branch: DataFrame) -> DataFrame:
+def all_pairs(main: DataFrame, branch: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Like ``candidate_pairs``, but the pairs that share any signature, however common it is."""
-    sides = _signatures(branch, "branch_id"), _main_signatures(main)
+    sides = _signatures(branch, "branch_id"), shared_signatures(main, branch) if held is None else held
     return spread_join(*map(after_fan_out, sides), ["signature"]).select("branch_id", "customerid").distinct()
 
 
@@ -125,12 +135,13 @@ def best_matches(model: PipelineModel | None, compared: DataFrame) -> DataFrame:
 
 def match(model: PipelineModel | None, main: DataFrame, branch: DataFrame) -> DataFrame:
     """The ``best_matches`` among the ``candidate_pairs`` where they are near certain, and else among ``all_pairs``."""
-    compared = materialize(compare(candidate_pairs(main, branch), main, branch))
+    held = shared_signatures(main, branch)
+    compared = materialize(compare(candidate_pairs(main, branch, held), main, branch))
     certain = compared.where(F.expr(_MEAN_FEATURE) >= _NEAR_CERTAIN)
     certain = certain.selectExpr("branch_id", "customerid AS matched_customerid")
     settled = materialize(best_matches(model, compared).join(certain, certain.columns, "semi"))
     unsettled = branch.join(settled, "branch_id", "anti")
-    return settled.unionByName(best_matches(model, compare(all_pairs(main, unsettled), main, branch)))
+    return settled.unionByName(best_matches(model, compare(all_pairs(main, unsettled, held), main, branch)))
 
 
 def linked_fact(fact: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -144,7 +155,7 @@ def linked_fact(fact: DataFrame, mapping: DataFrame) -> DataFrame:
         "coalesce(known_customerid, matched_customerid) AS linked_id",
         "nvl2(known_customerid, 'orders', 'model') AS linked_by",
     )
-    linked = spread_join(fact, links.dropna(), ["header_source", "CustomerID"], "left")
+    linked = look_up(fact, links.dropna(), ["header_source", "CustomerID"], "left")
     columns = {"source_customerid": F.col("CustomerID"), "CustomerID": F.coalesce("linked_id", "CustomerID")}
     return linked.withColumns(columns).select(*fact.columns[:-1], "source_customerid", "header_source", "linked_by")
 
@@ -155,10 +166,6 @@ def unlinked_sales(linked: DataFrame) -> DataFrame:
     return unlinked.agg(F.count("*").alias("fact_rows"), F.sum("SalesAmount").alias("sales"))
 
 
-def _main_signatures(main: DataFrame) -> DataFrame:
-    return _signatures(main.groupBy(*FIELDS).agg(F.min("customerid").alias("customerid")), "customerid")
-
-
 def _signatures(profiles: DataFrame, key: str) -> DataFrame:
     """A row for the whole profile, and one for each anchor with each part of each other field that is filled."""
     signatures = [f"xxhash64({', '.join(FIELDS)})"]

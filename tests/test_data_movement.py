@@ -11,6 +11,7 @@ from tallyhouse.expected import expected_sql
 from tallyhouse.jobs import incremental
 from tallyhouse.jobs.controls import described_fact
 from tallyhouse.jobs.surrogate_keys import KeyedWarehouse
+from tallyhouse.models import customer_links
 from tallyhouse.models.recommendations import Recommender
 from tallyhouse.operators import lookup, skew
 from tallyhouse.plans.star import Star
@@ -113,3 +114,16 @@ def test_popular_products_are_found_without_trying_every_rank(spark, shuffled):
 def test_stored_tables_and_steps_are_compressed_with_zstandard(spark):
     files = save(spark.range(5), "Numbers").inputFiles() + materialize(spark.range(5)).inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_both_matching_passes_share_the_signatures_of_the_main_customers(spark, monkeypatch):
+    def recording(profiles, key):
+        keys.append(key)
+        return signatures(profiles, key)
+
+    keys, signatures, fields = [], customer_links._signatures, customer_links.FIELDS
+    monkeypatch.setattr(customer_links, "_signatures", recording)
+    main = spark.range(3).selectExpr("string(id) AS customerid", *(f"md5(id || '{name}') {name}" for name in fields))
+    branch = main.where("customerid = '1'").selectExpr("7L AS branch_id", *fields)
+    assert rows_of(customer_links.match(None, materialize(main), materialize(branch))) == [(7, "1", 1.0)]
+    assert keys.count("customerid") == 1
