@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import key_month, year_month
 from tallyhouse.functions.measures import or_zero, percentage, ratio
 from tallyhouse.operators import ranking
 from tallyhouse.operators.columns import decimals_as_doubles
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.schemas import FACT, FOREIGN_KEYS
 from tallyhouse.plans.star import Star, StarTables
@@ -105,7 +106,8 @@ def category_volume(star: StarTables) -> Report:
     counts once towards its product, and sets its order's bit in a word of 64 neighbouring ids. That is exact
     for any ids, and leaves far fewer groups when they are consecutive.
     """
-    tallies = _described(star[FACT], star, "ProductID").selectExpr(
+    categories = star["DimProducts"].selectExpr("ProductKey AS ProductID", "CategoryName")
+    tallies = look_up(star[FACT], categories, ["ProductID"]).selectExpr(
         "CategoryName",
         """stack(2,
                ProductID, OrderQuantity, SalesAmount, NULL, NULL,
@@ -210,7 +212,12 @@ def product_performance(star: StarTables, broadcast_namesakes: int = BROADCAST_N
         F.count("SaleUnitPrice").alias("priced"),
     ]
     if count <= broadcast_namesakes:
-        totals = star[FACT].join(F.broadcast(namesakes), "ProductID", "left").groupBy(merged_id).agg(*sums)
+        merged = star[FACT].join(F.broadcast(namesakes), "ProductID", "left").groupBy(merged_id)
+        totals = merged.agg(*sums)
+        if not isinstance(star, Star):
+            # A stored fact is shuffled to count its orders. Counted apart, they need not carry the sums along.
+            orders = merged.agg(_orders().alias("TotalOrders"))
+            totals = totals.drop("TotalOrders").join(orders, "first_id").select(totals.columns)
     else:
         own = star[FACT].groupBy("ProductID").agg(*sums)
         merged = spread_join(own, namesakes, ["ProductID"], "left").groupBy(merged_id)

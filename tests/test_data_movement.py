@@ -15,6 +15,7 @@ from tallyhouse.models import customer_links
 from tallyhouse.models.recommendations import Recommender
 from tallyhouse.operators import lookup, skew
 from tallyhouse.plans.star import Star
+from tallyhouse.reports import sales
 from tallyhouse.session import settings
 from tallyhouse.sources.catalog import ParquetCatalog
 from tallyhouse.storage.scratch import materialize
@@ -127,3 +128,11 @@ def test_both_matching_passes_share_the_signatures_of_the_main_customers(spark,
     branch = main.where("customerid = '1'").selectExpr("7L AS branch_id", *fields)
     assert rows_of(customer_links.match(None, materialize(main), materialize(branch))) == [(7, "1", 1.0)]
     assert keys.count("customerid") == 1
+
+
+@pytest.mark.parametrize("name", ["category_volume", "product_performance"])
+def test_reports_on_a_stored_fact_shuffle_order_ids_without_the_measures(spark, awkward_sources, shuffled, name):
+    star = Star(ParquetCatalog(spark, awkward_sources))
+    stored = {table: materialize(star[table]) for table in ("FactSales", "DimProducts")}
+    assert_matches_sql(materialize(sales.REPORTS[name](stored).table()), awkward_sources, expected_sql(name))
+    assert all(len(columns) <= 2 for columns in shuffled if "OrderID" in columns)
