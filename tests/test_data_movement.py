@@ -5,6 +5,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics.queries import sales_cube
 from tallyhouse.expected import expected_sql
@@ -136,3 +137,13 @@ def test_reports_on_a_stored_fact_shuffle_order_ids_without_the_measures(spark,
     stored = {table: materialize(star[table]) for table in ("FactSales", "DimProducts")}
     assert_matches_sql(materialize(sales.REPORTS[name](stored).table()), awkward_sources, expected_sql(name))
     assert all(len(columns) <= 2 for columns in shuffled if "OrderID" in columns)
+
+
+@pytest.mark.parametrize("rows_per_core", [6_000, 12_000])
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark, shop, monkeypatch, rows_per_core):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2_000)
+    sources = dict(ParquetCatalog(spark, shop))
+    lines = spark.range(rows_per_core * spark.sparkContext.defaultParallelism).toDF("orderid")
+    sources["main_order_details"] = sources["main_order_details"].unionByName(lines, allowMissingColumns=True)
+    sizes = Star(sources).fact.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 3_000
