@@ -147,3 +147,10 @@ def test_more_lines_make_more_tasks_and_not_larger_ones(spark, shop, monkeypatch
     sources["main_order_details"] = sources["main_order_details"].unionByName(lines, allowMissingColumns=True)
     sizes = Star(sources).fact.groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) < 3_000
+
+
+def test_the_product_report_shuffles_lines_and_headers_once_into_many_tasks(spark, shop, shuffled):
+    star = Star(ParquetCatalog(spark, shop))
+    star.hot_orders = skew.HotKeys.none("orderid", skew.ROWS_PER_TASK * (spark.sparkContext.defaultParallelism + 1))
+    assert_matches_sql(materialize(sales.product_performance(star).table()), shop, expected_sql("product_performance"))
+    assert sum("orderid" in map(str.lower, columns) for columns in shuffled) == 2
