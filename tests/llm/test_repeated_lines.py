@@ -2,16 +2,18 @@
 
 import hashlib
 import random
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_letters
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import edit_join, relative_edit_join
+from tallyhouse.llm.edit_distance import distance_within
 from tallyhouse.llm.edit_join import banded_distance, similar_lines
 from tallyhouse.llm.relative_edit_join import relatively_similar_lines
 from tallyhouse.llm.repeated_lines import remove_repeated_lines
+from tallyhouse.operators.skew import HotKeys
 from tests.llm.support import edit_distance, edited, odd_rows, prose, table
 from tests.support import assert_same_rows
 
@@ -83,6 +85,43 @@ def test_lines_are_paired_one_pass_of_length_classes_at_a_time(spark, monkeypatc
     assert max(paired) == 2
 
 
+def test_the_distance_by_diagonals_is_exact_up_to_any_limit(spark):
+    rng = random.Random(7)
+    long = [rng.choices(ALPHABET, k=128), "ab" * 40]
+    texts = ["", "a", "aa", "aba", "ababab", *variants(rng, 30)]
+    texts += ["".join(edited(rng, text, edits, ALPHABET)) for text in long for edits in (0, 1, 2, 5, 12, 25)]
+    distances = {pair: edit_distance(*pair) for pair in product(texts, repeat=2)}
+    cases = [(*pair, limit) for pair, edits in distances.items() for limit in {0, 4, 30, edits, max(edits - 1, 0)}]
+    rows = spark.createDataFrame(cases, "a string, b string, allowed int")
+    for left, right, allowed, found in rows.select("*", distance_within(*map(F.col, rows.columns))).collect():
+        assert found == (distances[left, right] if distances[left, right] <= allowed else -1)
+
+
+def test_lines_of_a_million_characters_are_compared_only_where_they_differ(spark):
+    left, right = (F.expr(f"repeat('é', 500000) || '{word}' || repeat('b', 500000) || id") for word in ("moon", "m"))
+    assert spark.range(1).select(distance_within(left, right, F.lit(50_000))).first()[0] == 3
+
+
+def test_the_filter_passes_every_segment_and_few_other_keys(spark, monkeypatch):
+    monkeypatch.setattr(relative_edit_join, "_FILTER_BLOCKS", 256)
+    keys = spark.range(110_000).selectExpr("id < 10000 AS is_segment", "xxhash64(id) AS key")
+    passed = relative_edit_join._maybe_among(keys, relative_edit_join._bloom_filter(keys.where("is_segment")))
+    segments, others = passed.selectExpr("count_if(is_segment)", "count_if(NOT is_segment)").first()
+    assert segments == 10_000 and others < 500
+
+
+def test_lines_that_meet_only_under_hot_keys_lose_no_link(spark, monkeypatch):
+    def everything(column, probes, min_rows):
+        return HotKeys(column, tuple(row[0] for row in probes.select(column).distinct().collect()))
+
+    monkeypatch.setattr(relative_edit_join, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(HotKeys, "find", everything)
+    rng = random.Random(8)
+    template, loner = ("".join(rng.choices(ascii_letters, k=70)) for _ in range(2))
+    lines = spark.createDataFrame([loner, loner, *(template + end for end in "abcde")], "string").toDF("line")
+    assert [link.edits for link in relatively_similar_lines(lines, 2, 5).collect()] == [1] * 10
+
+
 def test_a_paragraph_goes_with_a_word_replaced_and_up_to_a_twentieth_changed(spark):
     def marred(line: str, mark: str, places: range) -> str:
         return "".join(mark if at in places else letter for at, letter in enumerate(line))
