@@ -85,6 +85,21 @@ def test_lines_are_paired_one_pass_of_length_classes_at_a_time(spark, monkeypatc
     assert max(paired) == 2
 
 
+def test_a_line_is_probed_as_often_with_copies_as_without(spark, monkeypatch):
+    def counting(lines, percent):
+        rows = probes(lines, percent)
+        counts.append(sorted(count for _, count in rows.groupBy("hash").count().collect()))
+        return rows
+
+    counts, probes = [], relative_edit_join._probes
+    monkeypatch.setattr(relative_edit_join, "_probes", counting)
+    line = "".join(random.Random(9).choices(ascii_letters, k=64))
+    lines = spark.createDataFrame([line + "."] * 50 + [line + "!"], "string").toDF("line")
+    assert [link.edits for link in relatively_similar_lines(lines, 2, 5).collect()] == [1]
+    single, copied = max(counts, key=sum)
+    assert single == copied
+
+
 def test_the_distance_by_diagonals_is_exact_up_to_any_limit(spark):
     rng = random.Random(7)
     long = [rng.choices(ALPHABET, k=128), "ab" * 40]
