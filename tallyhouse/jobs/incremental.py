fact_incremental_merge: stop rereading deliveries and stored rows

Symptom: Merging 6.6 million source rows in four batches read 187 million rows.
Evidence: Each batch scanned the delivered lines five times, the delivered headers four times and the stored fact four times, because every step worked out its orders, hot keys or row counts from the full tables again.
Fix: The steps now share one count of the batch's orders and, after the first load, one copy of the delivery; lookups in stored tables keep to the batch's id range, and changed rows are counted while they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2283 -> 2404 s, shuffle 3.48 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 16.04 -> 9.08 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 11286 -> 11792 s, shuffle 26.11 -> 26.41 GB, spill 0.00 -> 0.00 GB, read 100.35 -> 67.39 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2665 -> 2777 s, shuffle 4.34 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 18.41 -> 10.79 GB, longest task 26 -> 35 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -2,24 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import conform, struct_of
 from tallyhouse.operators.consolidate import SOURCE_RANK
 from tallyhouse.operators.lookup import shared_keys
 from tallyhouse.operators.skew import HotKeys, matching
-from tallyhouse.plans.consolidation import current_headers, stacked
+from tallyhouse.plans.batch import BatchOrders
+from tallyhouse.plans.consolidation import LINE_KEY, LINE_PRECEDENCE, current_headers, stacked
 from tallyhouse.plans.fact import as_lines, fact_sales
 from tallyhouse.plans.schemas import FACT, FACT_KEY, FACT_SCHEMA
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.storage.order_ranges import OrderRanges
-from tallyhouse.storage.scratch import materialize, materialize_counting
+from tallyhouse.storage.scratch import materialize_all, materialize_counting
 from tallyhouse.storage.tables import PartitionedTable
 
 _HEADER_SCHEMA = f"""
     orderid bigint, customerid string, employeeid bigint, orderdate timestamp_ntz, shippeddate timestamp_ntz,
     shipvia bigint, freight decimal(19,4), enteredat timestamp_ntz, {SOURCE_RANK} int"""
+_LINE_COLUMNS = (*LINE_KEY, *LINE_PRECEDENCE, SOURCE_RANK)
 
 # A stored row remembers where and when its line was entered, so that a later line can be weighed against it.
 _LINE_ORIGIN = ("enteredat", SOURCE_RANK)
@@ -53,35 +55,47 @@ class IncrementalFact:
         if self._fact.has_batch(batch):
             return 0
         new_headers, new_lines = stacked(delivery, "Orders"), stacked(delivery, "OrderDetails")
+        new_headers = conform(new_headers, _HEADER_SCHEMA)
+        # A delivery may be cut from far larger tables, so the steps below share a copy of it. A first load has
+        # nothing to be compared with and needs whole rows only once, so there a copy would not pay.
+        if self._fact.parts():
+            used = [name for name in new_lines.columns if name.lower() in _LINE_COLUMNS]
+            new_headers, new_lines = materialize_all(new_headers, new_lines.select(used))
+        orders = BatchOrders(self._ranges, new_lines, new_headers)
         if not self._headers.has_batch(batch):
-            self._merge_headers(batch, conform(new_headers, _HEADER_SCHEMA))
-        orders = materialize(new_lines.select("orderid").union(new_headers.select("orderid")).distinct())
-        parts = self._fact.parts_of(orders)
-        nearby, headers = self._fact.read_parts(parts), self._headers.read_parts(parts)
-        known = shared_keys(nearby, orders)
+            self._merge_headers(batch, new_headers, orders)
+        parts = self._fact.parts_of(orders.ids)
+        nearby, headers = self._fact.read_parts(parts), self._headers.read_parts(parts).where(orders.covering)
+        candidates = orders.within_range(nearby)
+        known = shared_keys(candidates, orders.ids)
 
-        stored, stored_count = materialize_counting(matching(nearby, known))
-        lines = as_lines(stored, _LINE_ORIGIN).unionByName(matching(new_lines, known), allowMissingColumns=True)
-        rebuilt = _dated(stored, self._fact_rows(lines, matching(headers, known)), batch)
-        rebuilt, same = materialize_counting(rebuilt, F.col("last_changed_batch") != batch)
+        stored, stored_count = materialize_counting(matching(candidates, known))
+        earlier, late = as_lines(stored, _LINE_ORIGIN), matching(new_lines, known)
+        lines = earlier.unionByName(late, allowMissingColumns=True)
+        rebuilt = _dated(stored, self._fact_rows(lines, matching(headers, known), orders.hot(late, earlier)), batch)
 
         # Most orders of a delivery are new, and have no stored rows to be compared with.
-        needed = headers.where(self._ranges.covering(matching(orders, known, "anti")))
-        inserted = self._fact_rows(matching(new_lines, known, "anti"), needed)
+        fresh = matching(new_lines, known, "anti")
+        needed = headers.where(self._ranges.covering(matching(orders.ids, known, "anti"))) if stored_count else headers
+        inserted = self._fact_rows(fresh, needed, orders.hot(fresh))
         inserted = inserted.withColumns(dict.fromkeys(["first_batch", "last_changed_batch"], F.lit(batch)))
         untouched = matching(nearby, known, "anti")
         rows = self._fact.rebalanced(rebuilt).unionByName(inserted).unionByName(untouched)
-        return self._fact.replace(rows, parts, batch, rebalance=False) - same - (nearby.count() - stored_count)
 
-    def _merge_headers(self, batch: int, new: DataFrame) -> None:
+        seen, changed = Observation(), F.count_if(F.col("last_changed_batch") == batch)
+        self._fact.replace(rows.observe(seen, changed.alias("changed")), parts, batch, rebalance=False)
+        return seen.get["changed"]
+
+    def _merge_headers(self, batch: int, new: DataFrame, orders: BatchOrders) -> None:
         parts = self._headers.parts_of(new)
         nearby = self._headers.read_parts(parts)
-        known = shared_keys(nearby, new.select("orderid"))
-        current = self._headers.rebalanced(current_headers(matching(nearby, known).unionByName(new)))
+        candidates = orders.within_range(nearby)
+        known = shared_keys(candidates, new.select("orderid"))
+        current = self._headers.rebalanced(current_headers(matching(candidates, known).unionByName(new)))
         self._headers.replace(current.unionByName(matching(nearby, known, "anti")), parts, batch, rebalance=False)
 
-    def _fact_rows(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
-        return fact_sales(lines, headers, HotKeys.find("orderid", lines), keep=_LINE_ORIGIN, group=self._ranges.slice())
+    def _fact_rows(self, lines: DataFrame, headers: DataFrame, hot: HotKeys) -> DataFrame:
+        return fact_sales(lines, headers, hot, keep=_LINE_ORIGIN, group=self._ranges.slice())
 
 
 def _dated(stored: DataFrame, rebuilt: DataFrame, batch: int) -> DataFrame:

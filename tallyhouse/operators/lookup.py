@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import quoted
 from tallyhouse.operators.skew import matching, spread_join
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_counting
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -25,7 +25,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 def shared_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The distinct ``keys`` that occur among the rows. While they are few, ``matching`` them moves no row."""
-    shared = materialize(matching(rows.select(keys.columns).distinct(), keys))
+    shared, count = materialize_counting(matching(rows.select(keys.columns).distinct(), keys))
+    if not count:
+        # Knowing that there are none, the optimizer drops the joins with them and the scans that only feed those.
+        return shared.limit(0)
     return F.broadcast(shared) if _is_small(shared) else shared
 
 
