@@ -13,7 +13,8 @@ from tallyhouse.functions.measures import SALES_TYPE, net_amount
 from tallyhouse.operators.columns import conform, decimals_as_doubles
 from tallyhouse.operators.consolidate import SOURCE_RANK, stack
 from tallyhouse.operators.lookup import shared_keys
-from tallyhouse.operators.skew import HotKeys, matching
+from tallyhouse.operators.skew import matching
+from tallyhouse.plans.batch import BatchOrders
 from tallyhouse.plans.consolidation import current_headers
 from tallyhouse.plans.fact import as_lines, fact_sales
 from tallyhouse.plans.schemas import FACT, FACT_SCHEMA
@@ -47,13 +48,15 @@ class FactLoad(StreamJob):
             table = self._table()
             if table.has_batch(batch):
                 return
-            orders = materialize(lines.select("orderid").distinct())
-            parts = table.parts_of(orders)
+            orders = BatchOrders(self._ranges, lines)
+            parts = table.parts_of(orders.ids)
             nearby = table.read_parts(parts)
-            known = shared_keys(nearby, orders)
-            rivals = as_lines(matching(nearby, known), self._ORIGIN).unionByName(lines, allowMissingColumns=True)
-            needed = headers.where(self._ranges.covering(orders))
-            hot = HotKeys.find("orderid", rivals, needed)
+            candidates = orders.within_range(nearby)
+            known = shared_keys(candidates, orders.ids)
+            earlier = as_lines(matching(candidates, known), self._ORIGIN)
+            rivals = earlier.unionByName(lines, allowMissingColumns=True)
+            needed = headers.where(orders.covering)
+            hot = orders.hot(lines, earlier, needed)
             best = fact_sales(rivals, current_headers(needed, hot), hot, keep=self._ORIGIN, group=self._ranges.slice())
             table.replace(best.unionByName(matching(nearby, known, "anti")), parts, batch, rebalance=False)
 

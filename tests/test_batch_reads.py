@@ -14,7 +14,10 @@ from tallyhouse.session import settings
 from tallyhouse.sources.catalog import ParquetCatalog
 from tallyhouse.sources.schemas import ORDER_TABLES
 from tallyhouse.storage.order_ranges import OrderRanges
-from tests.support import final_plan, header, line, rows_of, write_sources
+from tallyhouse.streaming.feeds import read_feed
+from tallyhouse.streaming.job import wait_for
+from tallyhouse.streaming.lines import FactLoad
+from tests.support import final_plan, header, line, rows_of, write_sources, write_table
 
 
 @pytest.fixture
@@ -41,6 +44,17 @@ def delivery(spark, folder, **tables) -> dict:
     return dict(ParquetCatalog(spark, write_sources(folder, **tables), ORDER_TABLES))
 
 
+def stream(spark, job: FactLoad, folder, sources: str, number: int, main=(), branch=()) -> int:
+    """Drop a file into each feed of lines and run the job. Returns how many rows it read from the feeds."""
+    feeds = {"main_order_details": main, "branch_order_details": branch}
+    for table, rows in feeds.items():
+        write_table(folder / table / f"{number}.parquet", table, rows)
+    orders = ParquetCatalog(spark, sources, ["main_orders", "branch_orders"]).values()
+    queries = job.start(*(read_feed(spark, str(folder / table), table) for table in feeds), *orders)
+    wait_for(queries)
+    return sum(progress.numInputRows for progress in queries[0].recentProgress)
+
+
 def test_a_merge_reads_its_delivery_once_and_each_stored_part_whole_only_once(spark, tmp_path, scans):
     def counting() -> bool:
         reads.add(1)
@@ -80,6 +94,38 @@ def test_a_merge_of_null_keys_repeats_and_empty_deliveries(spark, tmp_path, monk
     ]
 
 
+def test_a_streamed_batch_is_read_twice_and_each_stored_part_whole_only_once(spark, shop, tmp_path, scans):
+    job = FactLoad(spark, str(tmp_path / "job"))
+    stream(spark, job, tmp_path, shop, 1, [line(1, 10), line(2, 10)])
+    scans.clear()
+    assert stream(spark, job, tmp_path, shop, 2, [line(2, 11), line(3, 10)], [line(3, 11)]) == 2 * 3
+    assert whole_scans(scans, "FactSales_Streamed") == 1
+    assert job.fact().count() == 5
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, -1])
+def test_a_stream_of_null_keys_repeats_and_empty_files(spark, shop, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    job = FactLoad(spark, str(tmp_path / "job"), ranges=OrderRanges(ids_per_part=10, parts=2))
+    first = [line(None, 10, 7), line(None, None, 7), line(-3, None, 7), line(1, 10, 7), line(21, 10, 7)]
+    deliveries = [
+        ([], []),
+        ([], first * 2),
+        ([], []),
+        ([], [line(None, 10, 6), line(None, None, 8)]),
+        ([line(-3, None, None), line(1, 10, 9)], []),
+    ]
+    for number, (main, branch) in enumerate(deliveries):
+        stream(spark, job, tmp_path, shop, number, main, branch)
+    assert rows_of(job.fact().select("OrderID", "ProductID", "CustomerID", "SalesAmount")) == [
+        (-3, None, None, None),
+        (1, 10, "AAAAA", 9),
+        (21, 10, None, 7),
+        (None, 10, None, 6),
+        (None, None, None, 7),
+    ]
+
+
 @pytest.mark.parametrize("order", [7, None])
 def test_a_hot_order_is_found_in_the_batch_or_beside_it(spark, order):
     spread = spark.range(2 * HOT_ROWS).toDF("orderid")
